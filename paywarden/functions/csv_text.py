@@ -1,5 +1,6 @@
 """CSV text as in RFC 4180: quotes are doubled and a backslash is an ordinary character."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -35,7 +36,8 @@ def typed(text: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.DateType):
         return parse_date(text)
     if isinstance(kind, T.DoubleType):
-        return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
+        number = text.try_cast(kind)
+        return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
     return text
 
 

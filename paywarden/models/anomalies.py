@@ -28,33 +28,14 @@ DEFAULT_INPUTS = (
 )
 OUTLIER_SHARE = Fraction(1, 100)
 
-_RANK_ACCURACY = 1000
 
+def _among_highest(scored: DataFrame, outliers: int, floor: float) -> Column:
+    """True for exactly the first ``outliers`` rows by score descending, then by id.
 
-def learn_anomaly_score(payments: DataFrame, inputs: Sequence[Input] = DEFAULT_INPUTS) -> Column:
-    """A finite score that is higher the less a payment resembles the given ones."""
-    levels, counts = model_inputs.count_cells(payments, inputs, F.count("*"))
-    surprises = []
-    for item, column in zip(inputs, levels.T):
-        seen = np.bincount(column, weights=counts[:, 0], minlength=len(item.labels)) + 1
-        surprises.append(item.pick((-np.log(seen / seen.sum())).tolist()))
-    return added(surprises)
-
-
-def _among_highest(scored: DataFrame, share: Fraction) -> Column:
-    """True for exactly the first ``share`` of the rows by score descending, then by id.
-
-    A quantile sketch gives a score that surely lies below the boundary. Only the rows that reach
-    it are ranked, to find the last outlier, and every row is then compared with that one.
+    Only the rows that reach ``floor`` are ranked, to find the last outlier. Every row is then
+    compared with that one, so the table itself is never sorted.
     """
     score = F.col("anomaly_score")
-    safely_below = max(0.0, 1 - float(share) - 2 / _RANK_ACCURACY)
-    rows, floor = scored.agg(
-        F.count("*"), F.percentile_approx(score, safely_below, _RANK_ACCURACY)
-    ).first()
-    outliers = math.ceil(rows * share)
-    if not outliers:
-        return F.lit(False)
     with shared_folder(scored.sparkSession).scratch("outliers") as scratch:
         highest = scored.where(score >= floor).select((-score).alias("negated"), "transaction_id")
         highest = saved(highest.withColumn("all", F.lit(0)), "highest", within=scratch)
@@ -64,9 +45,24 @@ def _among_highest(scored: DataFrame, share: Fraction) -> Column:
     return (score > -last["negated"]) | tied
 
 
-def anomaly_scores(payments: DataFrame, share: Fraction = OUTLIER_SHARE) -> DataFrame:
-    """Each timed payment's ``anomaly_score``, and whether it is among the most unusual."""
+def anomaly_scores(
+    payments: DataFrame, inputs: Sequence[Input] = DEFAULT_INPUTS, share: Fraction = OUTLIER_SHARE
+) -> DataFrame:
+    """Each timed payment's ``anomaly_score``, and whether it is in the most unusual ``share``."""
     timed = payments.where(F.isnotnull("transaction_ts"))
-    score = learn_anomaly_score(timed).alias("anomaly_score")
-    scored = timed.select("transaction_id", "is_fraud", score)
-    return scored.withColumn("is_outlier", _among_highest(scored, share))
+    levels, counts = model_inputs.count_cells(timed, inputs, F.count("*"))
+    sizes = counts[:, 0]
+    surprises = []
+    for item, column in zip(inputs, levels.T):
+        seen = np.bincount(column, weights=sizes, minlength=len(item.labels)) + 1
+        surprises.append(-np.log(seen / seen.sum()))
+    score = added(item.pick(surprise.tolist()) for item, surprise in zip(inputs, surprises))
+    scored = timed.select("transaction_id", "is_fraud", score.alias("anomaly_score"))
+    outliers = math.ceil(int(sizes.sum()) * share)
+    if not outliers:
+        return scored.withColumn("is_outlier", F.lit(False))
+    # The counts per cell already tell the score of the last outlier, up to rounding.
+    cell_scores = sum(surprise[column] for surprise, column in zip(surprises, levels.T))
+    descending = np.argsort(-cell_scores)
+    boundary = cell_scores[descending[np.searchsorted(sizes[descending].cumsum(), outliers)]]
+    return scored.withColumn("is_outlier", _among_highest(scored, outliers, float(boundary) - 1e-9))

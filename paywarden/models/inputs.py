@@ -8,6 +8,7 @@ are combinations of levels. No input reads ``is_fraud`` or ``fraud_type``.
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -42,17 +43,17 @@ class Input:
         return F.get(F.lit(list(per_level)), self.level())
 
 
-def amount_bands(limits: Iterable[float]) -> Input:
-    bands = {f"up to {limit:g}": f"amount <= {limit}" for limit in limits}
-    return Input("amount", bands, "above all bands")
+def amount_bands(limits: Sequence[float]) -> Input:
+    """The amount, in bands that end at the given ascending limits."""
+    bands = {f"up to {limits[0]:g}": f"amount <= {limits[0]}"}
+    bands |= {f"{low:g} to {high:g}": f"amount <= {high}" for low, high in pairwise(limits)}
+    return Input("amount", bands, f"above {limits[-1]:g}")
 
 
 def hour_bands(hours: int) -> Input:
     """The time of the UTC day, in bands of the given number of hours."""
-    bands = {
-        f"{end - hours:02}-{end:02} UTC": f"pmod(unix_seconds(transaction_ts), 86400) < {end * 3600}"
-        for end in range(hours, 24, hours)
-    }
+    hour = "pmod(unix_seconds(transaction_ts), 86400) div 3600"
+    bands = {f"{end - hours:02}-{end:02} UTC": f"{hour} < {end}" for end in range(hours, 24, hours)}
     return Input("time", bands, f"{len(bands) * hours:02}-24 UTC")
 
 

@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.workspace import saved_with
+from paywarden.workspace import saved, saved_with, shared_folder
 
 SHARES = {
     "night_share": "night_transaction_flag",
@@ -16,7 +16,11 @@ SHARES = {
 
 
 def customer_segments(features: DataFrame, segments: int = 5, min_payments: int = 5) -> DataFrame:
-    """Customers with enough scored payments, their four ``SHARES`` and a k-means ``segment``."""
+    """Customers with enough scored payments, their four ``SHARES`` and a k-means ``segment``.
+
+    Shares are ratios of small counts, so many customers have the same. The clustering runs on
+    the distinct points, each weighted by its customers.
+    """
     profiles = (
         features.groupBy("customer_id")
         .agg(
@@ -25,11 +29,16 @@ def customer_segments(features: DataFrame, segments: int = 5, min_payments: int
         )
         .where(F.col("payment_count") >= min_payments)
     )
-    profiles, customers = saved_with(profiles, F.count("*"), "customer-shares")
-    if not customers:
-        return profiles.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=list(SHARES), outputCol="point").transform(profiles)
-    clustering = KMeans(
-        k=segments, featuresCol="point", predictionCol="segment", maxIter=50, tol=1e-3, seed=0
-    )
-    return clustering.fit(points).transform(points).drop("point")
+    profiles = saved(profiles, "customer-shares")
+    as_point = VectorAssembler(inputCols=list(SHARES), outputCol="point")
+    with shared_folder(features.sparkSession).scratch("segments") as scratch:
+        points = profiles.groupBy(*SHARES).count()
+        points, distinct = saved_with(points, F.count("*"), "points", within=scratch)
+        if distinct < 2:
+            return profiles.withColumn("segment", F.lit(0))
+        # The fit fails if its seeding finds fewer than k centres; k steps make sure of enough.
+        k = min(segments, distinct)
+        clustering = KMeans(k=k, initSteps=k, maxIter=50, tol=1e-3, seed=0)
+        clustering.setParams(featuresCol="point", weightCol="count", predictionCol="segment")
+        model = clustering.fit(as_point.transform(points))
+    return model.transform(as_point.transform(profiles)).drop("point")

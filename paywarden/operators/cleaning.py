@@ -1,5 +1,6 @@
 """From raw rows to one complete row per transaction, and an account of what that leaves out."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from paywarden import schemas
 from paywarden.functions.rows import all_present, as_rows, nulls_last_key
 from paywarden.functions.times import arrival_date, parse_event_time
 from paywarden.operators.frames import first_per_key
+from paywarden.operators.skew import in_oversized_group
 
 # A row without one of these is not a payment.
 REQUIRED = ("transaction_id", "customer_id", "amount")
@@ -16,13 +18,14 @@ RETENTION_DAYS = 30
 
 # Among copies of a transaction the least by these columns wins. The order covers every column,
 # so the winner does not depend on row order or on how the copies were divided into batches.
-_EARLIEST = ("transaction_ts", *schemas.ARRIVAL_DAY)
-PRECEDENCE = (*_EARLIEST, *(name for name in schemas.PAYMENT_FIELDS[1:] if name not in _EARLIEST))
+TIMING = ("transaction_ts", *schemas.ARRIVAL_DAY)
+DETAILS = tuple(name for name in schemas.PAYMENT_FIELDS if name not in ("transaction_id", *TIMING))
+PRECEDENCE = TIMING + DETAILS
 
 
-def precedence_key() -> Column:
-    """A value that is least for the copy of a transaction that wins."""
-    return nulls_last_key(map(F.col, PRECEDENCE))
+def precedence_key(columns: Sequence[str] = PRECEDENCE) -> Column:
+    """A value that is least for the copy of a transaction that wins on these columns."""
+    return nulls_last_key(map(F.col, columns))
 
 
 def complete_rows(raw: DataFrame) -> DataFrame:
@@ -53,26 +56,31 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that do not reach the feature table, unchanged, each with its ``reason``.
 
     Losing copies are wanted here, so they cannot be dropped before the shuffle as in
-    :func:`clean`. Instead copies first compete within the input split that they were read from,
-    and only those winners meet. No task sees all copies of an id that is sent over and over.
+    :func:`clean`. Instead the copies of an id that is sent over and over first compete within the
+    input split that they were read from, and only those winners meet. Every other id is settled
+    in that first heat, and its winner takes no part in the second shuffle.
     """
-    reason, split = F.col("reason"), F.col("_split")
+    reason, split, crowded = F.col("reason"), F.col("_split"), F.col("_crowded")
     missing = [F.when(F.isnull(name), f"missing_{name}") for name in REQUIRED]
     order = [F.asc_nulls_last(name) for name in ("_time", *PRECEDENCE[1:], "transaction_ts")]
+    verdict = F.coalesce(reason, F.when(F.isnull("_time"), "unreadable_time"))
+
+    def compete(rows: DataFrame, within_split: Column) -> DataFrame:
+        rivals = Window.partitionBy("transaction_id", reason, F.when(within_split, split))
+        lost = F.when(F.row_number().over(rivals.orderBy(*order)) > 1, "duplicate")
+        return rows.withColumn("reason", F.coalesce(reason, lost))
+
     rows = raw.withColumns(
         {
             "reason": F.coalesce(*missing),
             "_time": parse_event_time(F.col("transaction_ts")),
             "_split": F.spark_partition_id(),
+            "_crowded": in_oversized_group(raw, ["transaction_id"]),
         }
     )
-    for heat in (split, F.when(reason.isNotNull(), split)):
-        rivals = Window.partitionBy("transaction_id", reason, heat).orderBy(*order)
-        lost = F.when(F.row_number().over(rivals) > 1, "duplicate")
-        rows = rows.withColumn("reason", F.coalesce(reason, lost))
-    unreadable = F.when(F.isnull("_time"), "unreadable_time")
-    judged = rows.select(*schemas.RAW.names, F.coalesce(reason, unreadable).alias("reason"))
-    return judged.where(reason.isNotNull())
+    rows = compete(rows, reason.isNotNull() | crowded).where(verdict.isNotNull() | crowded)
+    rows = compete(rows, reason.isNotNull()).where(verdict.isNotNull())
+    return rows.select(*schemas.RAW.names, verdict.alias("reason"))
 
 
 def stage_counts(raw: DataFrame) -> DataFrame:

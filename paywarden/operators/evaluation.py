@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from paywarden.functions.rows import added, as_rows
 from paywarden.functions.rules import FLAG_COLUMNS, GEO_ANOMALY, HIGH_VALUE, SCORES, VELOCITY
 from paywarden.functions.times import arrival_date
-from paywarden.operators.ordered import SlicedWindow, Total
+from paywarden.operators.measures import Total
+from paywarden.operators.ordered import SlicedWindow
 
 # Added to every score's count before shares are compared, so that no share is zero.
 _DRIFT_SMOOTHING = 0.5

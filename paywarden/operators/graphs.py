@@ -24,20 +24,15 @@ _SIDES = {"customer": "customer_id", "merchant": "merchant_id"}
 _HOPS_PER_SAVE = 4
 
 
-def _shared_device_users(payments: DataFrame) -> DataFrame:
-    """Distinct ``device`` and ``customer_id`` of shared devices, with each one's least user."""
+def _shared_device_users(payments: DataFrame, scratch: Folder) -> DataFrame:
+    """The distinct ``device`` and ``customer_id`` of the devices that several customers used."""
     device = F.col("device_fingerprint")
-    users = (
-        payments.where(~device.isin("", PLACEHOLDER_DEVICE))
-        .select(device.alias("device"), "customer_id")
-        .distinct()
-    )
-    shared = (
-        users.groupBy("device")
-        .agg(F.min("customer_id").alias("least_user"), F.count("*").alias("users"))
-        .where(F.col("users") > 1)
-    )
-    return attach(users, shared.drop("users"), ["device"], "inner")
+    linking = payments.where(~device.isin("", PLACEHOLDER_DEVICE))
+    users = linking.select(device.alias("device"), "customer_id").distinct()
+    users = saved(users, "device-users", scratch)
+    shared = users.groupBy("device").count().where(F.col("count") > 1)
+    shared = saved(shared, "shared-devices", scratch)
+    return saved(users.join(shared, "device", "left_semi"), "shared-device-users", scratch)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -73,15 +68,13 @@ def _to_stars(edges: DataFrame, scratch: Folder) -> DataFrame:
 
 def device_rings(payments: DataFrame) -> DataFrame:
     """Each customer's ring: all customers that chains of shared devices connect to them."""
-    links = (
-        _shared_device_users(payments)
-        .select(F.col("customer_id").alias("high"), F.col("least_user").alias("low"))
-        .where(F.col("high") != F.col("low"))
-    )
     activity = payments.groupBy("customer_id").agg(
         F.count("*").alias("payments"), F.count_if("is_fraud").alias("frauds")
     )
     with shared_folder(payments.sparkSession).scratch("rings") as scratch:
+        users = _shared_device_users(payments, scratch).withColumnRenamed("customer_id", "high")
+        least_users = users.groupBy("device").agg(F.min("high").alias("low"))
+        links = attach(users, least_users, ["device"]).where("high > low").drop("device")
         stars = _to_stars(links, scratch).withColumnRenamed("high", "customer_id")
         members = activity.join(stars, "customer_id", "left").select(
             *activity.columns, F.coalesce("low", "customer_id").alias("ring_id")
@@ -105,7 +98,7 @@ def fraud_link_distance(payments: DataFrame) -> DataFrame:
     customers = payments.groupBy("customer_id").agg(F.bool_or("is_fraud").alias("is_source"))
     with shared_folder(payments.sparkSession).scratch("link-search") as scratch:
         customers = saved(customers, "customers", within=scratch)
-        users = saved(_shared_device_users(payments).drop("least_user"), "users", within=scratch)
+        users = _shared_device_users(payments, scratch)
         levels = [
             customers.where("is_source").select(
                 "customer_id", F.lit(0).alias("hops"), F.col("customer_id").alias("nearest_source")

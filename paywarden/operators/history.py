@@ -1,22 +1,23 @@
 """Features that describe a payment by what came before it. None of them looks ahead.
 
-Trailing windows are computed as sweeps: a payment adds to a running total when it enters the
-window and subtracts when it leaves. A sliding window frame would add up the whole window again
-for every row, which takes quadratic time for a busy customer.
+A trailing total is the running total now less the running total one window length ago. A sliding
+window frame would add up the whole window again for every row, in quadratic time.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paywarden.functions import money
-from paywarden.functions.rows import as_rows, flag
+from paywarden.functions.rows import as_rows, flag, is_true
 from paywarden.functions.rules import DEFAULT_RULES
 from paywarden.functions.times import arrival_date, micros, period_number, utc_date
 from paywarden.operators.enrichment import look_up
-from paywarden.operators.frames import attach
-from paywarden.operators.ordered import Greatest, Moments, Total, as_of
+from paywarden.operators.frames import attach, union_all
+from paywarden.operators.measures import Greatest, Moments, Total
+from paywarden.operators.ordered import SlicedWindow
+from paywarden.operators.skew import in_oversized_group
 from paywarden.workspace import saved
 
 DAY = timedelta(hours=24)
@@ -35,51 +36,23 @@ NOVELTY_FLAGS = {
 LIMIT_MARGIN = 0.001
 
 
-def _on_timeline(payments: DataFrame, *columns: str) -> DataFrame:
-    """Timed payments with the position and tie-break that :func:`as_of` needs."""
-    return payments.where(F.isnotnull("transaction_ts")).select(
-        "transaction_id",
-        "customer_id",
-        *columns,
-        F.unix_micros("transaction_ts").alias("at"),
-        F.hash("transaction_id").alias("tie"),
-    )
+def _timed(payments: DataFrame) -> DataFrame:
+    """The payments that have a time, with that time in microseconds as ``at``."""
+    timed = payments.where(F.isnotnull("transaction_ts"))
+    return timed.withColumn("at", F.unix_micros("transaction_ts"))
 
 
-def _recent_counts(payments: DataFrame) -> DataFrame:
-    probes = _on_timeline(payments)
-    at, age = F.col("at"), F.col("age")
-    # A payment enters at age 0, is "previous" from age 1 and leaves each window at its length.
-    ages = F.array(*(F.lit(n).cast("long") for n in (0, 1, *map(micros, COUNT_WINDOWS.values()))))
-    events = probes.select("customer_id", "at", "tie", F.explode(ages).alias("age"))
-    measures = {
-        name: Total(F.when(age == 0, 1).when(age == micros(length), -1))
-        for name, length in COUNT_WINDOWS.items()
-    }
-    measures["previous"] = Greatest(F.when(age == 1, at - 1))
-    return as_of(probes, events.withColumn("at", at + age), ["customer_id"], measures).select(
-        "transaction_id",
-        "customer_id",
-        *COUNT_WINDOWS,
-        ((at - F.col("previous")) / 1e6).alias("seconds_since_previous"),
-    )
+def _by_customer(payments: DataFrame) -> DataFrame:
+    """Shuffle once for all :func:`_per_customer` windows. A hash sorts faster than the key."""
+    return payments.withColumn("_customer", F.xxhash64("customer_id")).repartition("_customer")
 
 
-def _recent_spend(payments: DataFrame) -> DataFrame:
-    keys = ["customer_id", "currency"]
-    timed = _on_timeline(payments, "currency", "amount")
-    at, amount, sign = F.col("at"), F.col("amount"), F.col("sign")
-    moves = as_rows({"at": at, "sign": F.lit(1)}, {"at": at + micros(DAY), "sign": F.lit(-1)})
-    measures = {
-        "exact": Total(money.exact_part(sign * amount)),
-        "oversized": Total(money.oversized_part(sign * amount)),
-        "oversized_count": Total(F.when(money.oversized_part(amount).isNotNull(), sign)),
-    }
-    spend = as_of(timed.drop("amount"), timed.select(*keys, "tie", "amount", moves), keys, measures)
-    # Oversized amounts may leave a residue when they cancel; it must not outlive them.
-    oversized = F.when(F.col("oversized_count") > 0, F.col("oversized"))
-    total = money.rounded_total(F.col("exact"), oversized)
-    return spend.select("transaction_id", total.alias("amount_24h"))
+def _per_customer(*columns: str) -> WindowSpec:
+    return Window.partitionBy("_customer", "customer_id", *columns)
+
+
+def _since(total: str, expired: str) -> Column:
+    return F.zeroifnull(total) - F.zeroifnull(expired)
 
 
 def velocity(payments: DataFrame) -> DataFrame:
@@ -87,19 +60,52 @@ def velocity(payments: DataFrame) -> DataFrame:
 
     A window ends at the payment's own time, and includes all payments at that time.
     """
-    both = _recent_counts(payments).join(_recent_spend(payments), "transaction_id")
-    return both.select(
-        "transaction_id", "customer_id", *COUNT_WINDOWS, "amount_24h", "seconds_since_previous"
+    timed, one, amount = _timed(payments), F.lit(1), F.col("amount")
+    expired = {f"old_{name}": Total(one, micros(span)) for name, span in COUNT_WINDOWS.items()}
+    counted = SlicedWindow(["customer_id"], ["at"], like=timed).apply(
+        timed, through={"count": Total(one), **expired, "previous": Greatest("at", lag=1)}
+    )
+    parts = {
+        "exact": money.exact_part(amount),
+        "oversized": money.oversized_part(amount),
+        "oversized_count": flag(money.oversized_part(amount).isNotNull()),
+    }
+    sums = {name: Total(part) for name, part in parts.items()}
+    sums |= {f"old_{name}": Total(part, micros(DAY)) for name, part in parts.items()}
+    spent = SlicedWindow(["customer_id", "currency"], ["at"], like=timed).apply(
+        counted, through=sums, origin=timed
+    )
+    # Oversized amounts may leave a residue when they cancel; it must not outlive them.
+    any_oversized = _since("oversized_count", "old_oversized_count") > 0
+    oversized = F.when(any_oversized, _since("oversized", "old_oversized"))
+    return spent.select(
+        "transaction_id",
+        "customer_id",
+        *(_since("count", f"old_{name}").alias(name) for name in COUNT_WINDOWS),
+        money.rounded_total(_since("exact", "old_exact"), oversized).alias("amount_24h"),
+        ((F.col("at") - F.col("previous")) / 1e6).alias("seconds_since_previous"),
     )
 
 
-def rolling_distincts(payments: DataFrame) -> DataFrame:
-    """Exact numbers of merchants, devices and countries that the customer used in 24 hours.
+def _distincts_per_customer(timed: DataFrame) -> DataFrame:
+    """Mark the uses that open and close spans and count them, all after one shuffle."""
+    at, day = F.col("at"), micros(DAY)
+    in_order = _per_customer().orderBy(at)
+    marks, counts = {}, []
+    for name, source in DISTINCT_COUNTS.items():
+        uses, counted = _per_customer(source).orderBy(at), F.col(source) != ""
+        marks[f"opens_{name}"] = flag(counted & ~is_true(at - F.lag(at).over(uses) < day))
+        marks[f"closes_{name}"] = flag(counted & ~is_true(F.lead(at).over(uses) - at < day))
+        opened, closed = (
+            F.sum(f"{mark}_{name}").over(in_order.rangeBetween(Window.unboundedPreceding, -lag))
+            for mark, lag in (("opens", 0), ("closes", day))
+        )
+        counts.append((opened - F.zeroifnull(closed)).alias(name))
+    return _by_customer(timed).withColumns(marks).select("transaction_id", "customer_id", *counts)
 
-    A value is in view from its first use on a calendar day until 24 hours after its last use on
-    that day. Trimmed so that they do not overlap, these spans need only be counted: the number
-    open at a payment's time is the number of distinct values.
-    """
+
+def _distincts_in_slices(timed: DataFrame) -> DataFrame:
+    """The same counts for customers too large for a task: spans are found from daily aggregates."""
     uses = as_rows(
         *(
             {"facet": F.lit(facet), "value": F.col(source)}
@@ -108,29 +114,42 @@ def rolling_distincts(payments: DataFrame) -> DataFrame:
     )
     same_value = ["customer_id", "facet", "value"]
     daily = (
-        _on_timeline(payments, *DISTINCT_COUNTS.values())
-        .select("customer_id", "at", uses)
+        timed.select("customer_id", "transaction_ts", "at", uses)
         .where(F.col("value") != "")
-        .groupBy(*same_value, period_number(F.timestamp_micros("at"), DAY))
+        .groupBy(*same_value, period_number(F.col("transaction_ts"), DAY))
         .agg(F.min("at").alias("opens"), (F.max("at") + micros(DAY)).alias("closes"))
     )
-    # This window sees one row per day on which the value was used.
+    # A day's span begins no earlier than the previous one ends. The window sees a row per day.
     covered_until = F.lag("closes").over(Window.partitionBy(*same_value).orderBy("opens"))
     opens = F.greatest("opens", covered_until).alias("opens")
-    spans = saved(
-        daily.select("customer_id", "facet", F.hash("value").alias("tie"), opens, "closes"),
-        "value-spans",
-    )
+    spans = saved(daily.select("customer_id", "facet", opens, "closes"), "value-spans")
     edges = as_rows(
         {"at": F.col("opens"), "sign": F.lit(1)}, {"at": F.col("closes"), "sign": F.lit(-1)}
     )
-    in_view = {
+    timeline = union_all([timed, spans.select("customer_id", "facet", edges)])
+    open_spans = {
         name: Total(F.when(F.col("facet") == facet, F.col("sign")).otherwise(0))
         for facet, name in enumerate(DISTINCT_COUNTS)
     }
-    events = spans.select("customer_id", "facet", "tie", edges)
-    counted = as_of(_on_timeline(payments), events, ["customer_id"], in_view)
-    return counted.select("transaction_id", "customer_id", *DISTINCT_COUNTS)
+    return (
+        SlicedWindow(["customer_id"], ["at"], like=timeline)
+        .apply(timeline, through=open_spans)
+        .where(F.isnull("facet"))
+        .select("transaction_id", "customer_id", *DISTINCT_COUNTS)
+    )
+
+
+def rolling_distincts(payments: DataFrame) -> DataFrame:
+    """Exact numbers of merchants, devices and countries that the customer used in 24 hours.
+
+    A value is in view from a use until 24 hours pass without another. These spans never overlap,
+    so the number that are open at a payment's time is the number of distinct values, and no set
+    of values is ever held. Null and empty values are not counted.
+    """
+    timed = _timed(payments)
+    busy = in_oversized_group(timed, ["customer_id"])
+    ordinary, oversized = timed.where(~busy), timed.where(busy)
+    return _distincts_per_customer(ordinary).union(_distincts_in_slices(oversized))
 
 
 def amount_deviation(
@@ -143,16 +162,15 @@ def amount_deviation(
 
     Until there are ``min_history`` of those, ``default_limit`` decides what is unusual.
     """
-    keys = ["customer_id", "currency"]
     amount, past = F.col("amount"), F.col("past")
-    probes = _on_timeline(payments.where(amount > 0), "currency", "amount")
-    events = probes.select(*keys, "at", "tie", amount.alias("spent"))
+    used = _timed(payments.where(amount > 0))
+    window = SlicedWindow(["customer_id", "currency"], ["at"], like=used)
     variance = F.when(past["low"] == past["high"], 0.0).otherwise(past["m2"] / (past["n"] - 1))
     stddev = F.when(past["n"] >= 2, F.sqrt(variance))
     unusual = F.when(
         past["n"] >= min_history, amount - (past["mean"] + deviations * stddev) > LIMIT_MARGIN
     ).otherwise(amount > default_limit)
-    return as_of(probes, events, keys, {"past": Moments("spent")}, strictly_before=True).select(
+    return window.apply(used, through={"past": Moments(amount, lag=1)}).select(
         "transaction_id",
         F.zeroifnull(past["n"]).alias("prior_count"),
         past["mean"].alias("prior_mean"),
@@ -164,20 +182,28 @@ def amount_deviation(
 def first_seen(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Whether the device, merchant and country are new to the customer, and the tenure in days.
 
-    The time is part of each join key, so a customer's many later uses of one value scatter.
+    Most customers' payments are compared within one task. For those too large for that, first
+    uses are aggregated and joined back; the time is in the join key, so later uses scatter.
     """
-    timed = payments.where(F.isnotnull("transaction_ts"))
-    flagged = look_up(timed, customers, "customer_id", opened="account_open_date")
+    timed, at = _timed(payments), F.col("at")
+    busy = in_oversized_group(timed, ["customer_id"])
+    tenure = F.datediff(utc_date(F.col("transaction_ts")), "opened")
+    dated = look_up(timed, customers, "customer_id", opened="account_open_date")
+    dated = dated.withColumn("tenure_days", tenure)
+    ordinary, oversized = _by_customer(dated.where(~busy)), dated.where(busy)
     for name, source in NOVELTY_FLAGS.items():
+        counted = F.col(source) != ""
+        first_use = F.min(at).over(_per_customer(source))
+        ordinary = ordinary.withColumn(name, counted & (at == first_use))
         first_uses = (
-            timed.where(F.col(source) != "")
+            timed.where(busy & counted)
             .groupBy("customer_id", source)
-            .agg(F.min("transaction_ts").alias("transaction_ts"), F.lit(1).alias(name))
+            .agg(F.min(at).alias("at"), F.lit(True).alias(name))
         )
-        flagged = attach(flagged, first_uses, ["transaction_ts", "customer_id", source])
-    tenure = F.datediff(utc_date(F.col("transaction_ts")), "opened").alias("tenure_days")
-    flags = (F.zeroifnull(name).alias(name) for name in NOVELTY_FLAGS)
-    return flagged.select("transaction_id", "customer_id", *flags, tenure)
+        oversized = attach(oversized, first_uses, ["at", "customer_id", source])
+    flags = (flag(F.col(name)).alias(name) for name in NOVELTY_FLAGS)
+    everyone = union_all([ordinary, oversized])
+    return everyone.select("transaction_id", "customer_id", *flags, "tenure_days")
 
 
 def merchant_history(payments: DataFrame) -> DataFrame:

@@ -4,168 +4,102 @@
 customer or currency holds a large share of the table. A :class:`SlicedWindow` gives the same
 answers as a parallel prefix scan:
 
-1. A small sample finds the oversized groups, and points in their sort order that cut them into
-   slices of about half a task's fair share. All other groups are a single slice.
+1. A sample yields points in the sort order that cut each oversized group into slices. All other
+   groups are a single slice.
 2. An ordinary window runs inside each slice. This is the only shuffle of the rows.
 3. Each slice of a cut group is summed up in one row, and what precedes a slice is merged into
    its rows. There are a few such rows per shuffle partition, however large the table is, so
    they are broadcast.
 
-The sample only decides how the work is divided. It never changes a result.
+The rows that tie with a cut form a slice of their own. They all get the same answer, from the
+summaries alone, so they can be scattered over tasks however many they are.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paywarden.functions.rows import flag, is_true
 from paywarden.operators.frames import attach, union_all
-from paywarden.session import shuffle_partitions
+from paywarden.operators.measures import Greatest, Measure, Scope, Total
+from paywarden.operators.skew import SAMPLED_PER_SLICE, load_sample
 
-_SLICES_PER_TASK = 2
-_SAMPLED_PER_SLICE = 32
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
-# Last row of each kind of frame, relative to the current row.
-_THROUGH, _BEFORE, _OVERALL = Window.currentRow, -1, Window.unboundedFollowing
-
-# Turns a plain aggregate into one over a window frame, or leaves it as it is for a groupBy.
-Scope = Callable[[Column], Column]
-
-
-class Measure(Protocol):
-    """An aggregate that can be put together from the aggregates of consecutive slices."""
-
-    def of_rows(self, scope: Scope) -> Column: ...
-
-    def of_slices(self, summary: Column, scope: Scope) -> Column: ...
-
-    def merge(self, earlier: Column, later: Column) -> Column: ...
-
-
-@dataclass(frozen=True, eq=False)
-class Total:
-    """The sum of the non-null values; null if there are none."""
-
-    value: Column | str
-
-    def of_rows(self, scope: Scope) -> Column:
-        return scope(F.sum(self.value))
-
-    def of_slices(self, summary: Column, scope: Scope) -> Column:
-        return scope(F.sum(summary))
-
-    def merge(self, earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier + later, earlier, later)
 
+def _over(frame: WindowSpec) -> Scope:
+    return lambda aggregate: aggregate.over(frame)
 
-@dataclass(frozen=True, eq=False)
-class Greatest:
-    """The greatest non-null value. For a struct led by the sort columns, that is the last row."""
 
-    value: Column | str
+def _at_cut() -> Column:
+    """Slices between cuts have even numbers, and those of the rows at a cut odd ones."""
+    return F.col("_slice") % 2 == 1
 
-    def of_rows(self, scope: Scope) -> Column:
-        return scope(F.max(self.value))
 
-    def of_slices(self, summary: Column, scope: Scope) -> Column:
-        return scope(F.max(summary))
+class _Output(NamedTuple):
+    """One column that :meth:`SlicedWindow.apply` adds; ``extent`` is the argument it came in."""
 
-    def merge(self, earlier: Column, later: Column) -> Column:
-        return F.greatest(earlier, later)
+    name: str
+    measure: Measure
+    extent: str
 
+    def _value(self) -> Column:
+        return F.when(F.col(f"_counts_{self.measure.lag}"), self.measure.value)
 
-@dataclass(frozen=True, eq=False)
-class Moments:
-    """A struct of count ``n``, ``mean``, sum of squared deviations ``m2``, ``low`` and ``high``.
+    def inside_slice(self, rows: WindowSpec) -> Column:
+        frame = {
+            "through": rows.rangeBetween(_START, -self.measure.lag),
+            "before": rows.rowsBetween(_START, -1),
+            "overall": rows.rowsBetween(_START, _END),
+        }[self.extent]
+        return self.measure.of_rows(self._value(), _over(frame))
 
-    Slices are merged by the pairwise formula of Chan, Golub and LeVeque (1979), which stays
-    accurate where a plain sum of squares would cancel. Null if there are no values.
-    """
+    def of_whole_slice(self) -> Column:
+        return self.measure.of_rows(self._value(), lambda aggregate: aggregate).alias(self.name)
 
-    value: Column | str
-
-    @staticmethod
-    def _pack(n: Column, mean: Column, m2: Column, low: Column, high: Column) -> Column:
-        fields = {"n": n, "mean": mean, "m2": m2, "low": low, "high": high}
-        return F.when(n > 0, F.struct(*(value.alias(name) for name, value in fields.items())))
-
-    def of_rows(self, scope: Scope) -> Column:
-        aggregates = (F.count, F.avg, F.var_pop, F.min, F.max)
-        n, mean, variance, low, high = (scope(of(self.value)) for of in aggregates)
-        return self._pack(n, mean, variance * n, low, high)
-
-    def of_slices(self, summary: Column, scope: Scope) -> Column:
-        origin = scope(F.first(summary["mean"], ignorenulls=True))
-        offset = F.coalesce(summary["mean"] - origin, F.lit(0.0))
-        n = scope(F.sum(summary["n"]))
-        drift = scope(F.sum(summary["n"] * offset)) / n
-        m2 = scope(F.sum(summary["m2"] + summary["n"] * offset * offset)) - n * drift * drift
-        low, high = scope(F.min(summary["low"])), scope(F.max(summary["high"]))
-        return self._pack(n, origin + drift, F.greatest(m2, F.lit(0.0)), low, high)
-
-    def merge(self, earlier: Column, later: Column) -> Column:
-        n = earlier["n"] + later["n"]
-        step = later["mean"] - earlier["mean"]
-        share = later["n"] / n
-        both = self._pack(
-            n,
-            earlier["mean"] + step * share,
-            earlier["m2"] + later["m2"] + step * step * earlier["n"] * share,
-            F.least(earlier["low"], later["low"]),
-            F.greatest(earlier["high"], later["high"]),
-        )
-        return F.coalesce(both, earlier, later)
+    def from_summaries(self, slices: WindowSpec) -> Column:
+        def up_to(last: int) -> Column:
+            return self.measure.of_slices(F.col(self.name), _over(slices.rowsBetween(_START, last)))
 
+        carried = up_to(_END if self.extent == "overall" else -1)
+        if self.extent == "through":
+            carried = F.when(_at_cut(), up_to(0)).otherwise(carried)
+        return carried.alias(f"_carried_{self.name}")
 
-def _up_to(window: WindowSpec, last_row: int) -> Scope:
-    frame = window.rowsBetween(Window.unboundedPreceding, last_row)
-    return lambda aggregate: aggregate.over(frame)
+    def merged(self) -> Column:
+        carried, own = F.col(f"_carried_{self.name}"), F.col(self.name)
+        if self.extent == "overall":
+            return F.coalesce(carried, own)
+        return F.when(_at_cut(), carried).otherwise(self.measure.merge(carried, own))
 
 
 class SlicedWindow:
     """Groups by ``keys`` (nulls equal), each sorted ascending by ``order``.
 
     ``like`` is sampled to place the cuts. It is usually the rows that the window will run over,
-    but for an aggregate its cheaper input does as well. ``order`` should leave no large ties,
-    since tied rows stay in one slice.
+    but for an aggregate its cheaper input does as well.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame) -> None:
         self.keys = tuple(keys)
         self.order = tuple(order)
-        spark = like.sparkSession
-        sample_size = shuffle_partitions(spark) * _SLICES_PER_TASK * _SAMPLED_PER_SLICE
-        place = F.row_number().over(Window.partitionBy("_hash").orderBy("_point"))
+        self._position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        place = F.row_number().over(Window.partitionBy("_hash").orderBy(*order))
+        # About two points per shuffle partition. Fixing them here makes every branch of the
+        # plan, and every retried task, cut in the same places.
         cuts = (
-            like.select(*keys, *order)
-            .sample(min(1.0, sample_size / max(like.count(), 1)), seed=0)
-            .select(F.xxhash64(*keys).alias("_hash"), F.struct(*order).alias("_point"))
+            load_sample(like, keys, *order)
             .withColumn("_place", place)
-            .where(F.col("_place") % _SAMPLED_PER_SLICE == 0)
+            .where(F.col("_place") % SAMPLED_PER_SLICE == 0)
             .groupBy("_hash")
-            .agg(F.sort_array(F.collect_set("_point")).alias("_cuts"))
-            # About two points per shuffle partition. Fixing them here makes every branch of the
-            # plan, and every retried task, cut in the same places.
+            .agg(F.sort_array(F.collect_set(self._position)).alias("_cuts"))
             .toArrow()
         )
-        self._cuts = spark.createDataFrame(cuts) if cuts.num_rows else None
+        self._cuts = like.sparkSession.createDataFrame(cuts) if cuts.num_rows else None
         self._most_cuts = max(map(len, cuts["_cuts"]), default=0)
 
-    def _with_slices(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or before a row, found by binary search."""
-        rows = rows.withColumns({"_hash": F.xxhash64(*self.keys), "_slice": F.lit(0)})
-        if self._cuts is None:
-            return rows
-        rows = rows.join(F.broadcast(self._cuts), "_hash", how)
-        found, point = F.col("_slice"), F.struct(*self.order)
-        for power in reversed(range(self._most_cuts.bit_length())):
-            further = found + 2**power
-            passed = F.get("_cuts", further - 1) <= point
-            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(found))
-        return rows.drop("_cuts")
-
     def apply(
         self,
         rows: DataFrame,
@@ -173,42 +107,84 @@ class SlicedWindow:
         through: Mapping[str, Measure] | None = None,
         before: Mapping[str, Measure] | None = None,
         overall: Mapping[str, Measure] | None = None,
+        origin: DataFrame | None = None,
     ) -> DataFrame:
         """Add one new column per named measure.
 
         Args:
-            through: measures of the group's rows up to and including the current one.
-            before: measures of the rows that precede the current one.
+            through: measures of the group's rows up to the current one, and those tied with it.
+            before: measures of the rows that precede the current one, in an order without ties.
             overall: measures of the whole group.
+            origin: the same rows from before other columns were added at some cost. The slices
+                are then summed up from there.
         """
-        wanted = [
-            (name, measure, last_row)
-            for last_row, measures in ((_THROUGH, through), (_BEFORE, before), (_OVERALL, overall))
+        extents = {"through": through, "before": before, "overall": overall}
+        outputs = [
+            _Output(name, measure, extent)
+            for extent, measures in extents.items()
             for name, measure in (measures or {}).items()
         ]
+        lags = sorted({0, *(output.measure.lag for output in outputs)})
         # The hash leads because Spark sorts on the first eight bytes, which text keys share.
         slice_key = ["_hash", *self.keys, "_slice"]
-        inside = Window.partitionBy(*slice_key).orderBy(*self.order)
-        result = self._with_slices(rows, "left").withColumns(
-            {name: measure.of_rows(_up_to(inside, last)) for name, measure, last in wanted}
+        inside = Window.partitionBy(*slice_key, "_scatter").orderBy(*self.order)
+        result = (
+            self._in_slices(rows, lags, "left")
+            .withColumn("_scatter", F.when(_at_cut(), F.spark_partition_id()))
+            .withColumns({output.name: output.inside_slice(inside) for output in outputs})
         )
         if self._cuts is not None:
-            summaries = (
-                self._with_slices(rows, "inner")
+            across = Window.partitionBy(*self.keys).orderBy("_slice")
+            carried = (
+                self._in_slices(rows if origin is None else origin, lags, "inner")
                 .groupBy(*slice_key)
-                .agg(*(measure.of_rows(lambda a: a).alias(name) for name, measure, _ in wanted))
+                .agg(*(output.of_whole_slice() for output in outputs))
+                .select(*slice_key, *(output.from_summaries(across) for output in outputs))
             )
-            across = Window.partitionBy(*self.keys).orderBy("_slice")
-            outside, merged = [], {}
-            for name, measure, last in wanted:
-                other, own = F.col(f"_other_{name}"), F.col(name)
-                whole = last == _OVERALL
-                scope = _up_to(across, _OVERALL if whole else _BEFORE)
-                outside.append(measure.of_slices(own, scope).alias(f"_other_{name}"))
-                merged[name] = F.coalesce(other, own) if whole else measure.merge(other, own)
-            carried = F.broadcast(summaries.select(*slice_key, *outside))
-            result = attach(result, carried, slice_key).withColumns(merged)
-        return result.select(*rows.columns, *(name for name, _, _ in wanted))
+            originals = result.where("_counts_0")
+            result = attach(originals, F.broadcast(carried), slice_key).withColumns(
+                {output.name: output.merged() for output in outputs}
+            )
+        return result.select(*rows.columns, *(output.name for output in outputs))
+
+    def _in_slices(self, rows: DataFrame, lags: Sequence[int], how: str) -> DataFrame:
+        """Each row in its own ``_slice``, and a copy in any other where a lag makes it count.
+
+        ``_counts_<lag>`` tells whether the row begins to count in this slice under that lag.
+        """
+        everywhere = {f"_counts_{lag}": F.lit(True) for lag in lags}
+        rows = rows.withColumns({"_hash": F.xxhash64(*self.keys), "_slice": F.lit(0), **everywhere})
+        if self._cuts is None:
+            return rows
+        rows = rows.join(F.broadcast(self._cuts), "_hash", how)
+        if len(lags) == 1:
+            return self._located(rows, self._position)
+        shifts = F.when(F.isnull("_cuts"), F.lit([0])).otherwise(F.lit(list(lags)))
+        rows = rows.withColumn("_lag", F.explode(shifts))
+        rows = self._located(rows, self._position + F.col("_lag"))
+
+        def lands_here(lag: int) -> Column:
+            start = self._position + lag
+            beyond = is_true((start <= F.col("_lower")) | (start >= F.col("_upper")))
+            return F.when(_at_cut(), F.col("_lag") == lag).otherwise(~beyond)
+
+        rows = rows.withColumns({f"_counts_{lag}": lands_here(lag) for lag in lags})
+        first_to_land = F.coalesce(*(F.when(F.col(f"_counts_{lag}"), lag) for lag in lags))
+        return rows.where(F.col("_lag") == first_to_land)
+
+    def _located(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Add the ``_slice`` of a position and the cuts around it, found by binary search."""
+        passed, point = F.col("_passed"), F.col("_point")
+        rows = rows.withColumns({"_passed": F.lit(0), "_point": position})
+        for power in reversed(range(self._most_cuts.bit_length())):
+            reached = F.get("_cuts", passed + (2**power - 1)) <= point
+            rows = rows.withColumn("_passed", F.when(reached, passed + 2**power).otherwise(passed))
+        # The optimizer does not look through a generator. Without this one it would inline the
+        # steps into later filters and join keys, tripling the expression's size with each step.
+        rows = rows.withColumn("_passed", F.explode(F.array(passed)))
+        lower, upper = F.get("_cuts", passed - 1), F.get("_cuts", passed)
+        number = 2 * passed - flag(lower == point)
+        return rows.withColumns({"_slice": number, "_lower": lower, "_upper": upper})
 
 
 def with_previous(
@@ -227,25 +203,12 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return SlicedWindow(keys, order, like=rows).apply(rows, through={name: Total(F.lit(1))})
 
 
-def as_of(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Measure],
-    strictly_before: bool = False,
-) -> DataFrame:
-    """Give each probe the measures of its group's events up to its own position.
+def with_latest_event(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``latest_event``: the greatest ``at`` of the group's events up to the probe's ``at``.
 
-    Probes and events are sorted into one timeline, so the cost is that of a sort and no pairs
-    are formed. Both have the ``keys``, a position ``at``, and ``tie``: any hash that tells rows
-    at one position apart, so that a crowded position can be divided too.
+    Both are sorted into one timeline, so the cost is that of a sort and no pairs are formed.
     """
-    timeline = union_all(
-        [
-            probes.withColumn("_turn", F.lit(0)),
-            events.withColumn("_turn", F.lit(1 if strictly_before else -1)),
-        ]
-    )
-    window = SlicedWindow(keys, ["at", "_turn", "tie"], like=timeline)
-    answered = window.apply(timeline, through=measures).where(F.col("_turn") == 0)
-    return answered.select(*probes.columns, *measures)
+    timeline = union_all([probes, events.select(*keys, "at", F.col("at").alias("_event"))])
+    latest = {"latest_event": Greatest("_event")}
+    answered = SlicedWindow(keys, ["at"], like=timeline).apply(timeline, through=latest)
+    return answered.where(F.isnull("_event")).drop("_event")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paywarden.functions.rows import all_present, is_true
 from paywarden.functions.rules import VELOCITY
 from paywarden.functions.times import micros, period_number, seconds_between
-from paywarden.operators.ordered import Greatest, as_of, with_previous
+from paywarden.operators.ordered import with_latest_event, with_previous
 
 _TIME_ORDER = ("transaction_ts", "transaction_id")
 _CARD_AT_MERCHANT = ("customer_id", "account_id", "merchant_id")
@@ -102,12 +102,10 @@ def velocity_bursts(
 def foreign_after_home(payments: DataFrame, max_gap: timedelta) -> DataFrame:
     """Foreign payments at most ``max_gap`` after one at home, with the latest such time."""
     at_home = F.col("country_code") == F.col("registered_country")
-    place = [F.col("transaction_ts").alias("at"), F.hash("transaction_id").alias("tie")]
-    reported = ["transaction_id", "customer_id", "country_code", "transaction_ts"]
-    abroad = payments.where(~at_home).select(*reported, *place)
-    home = payments.where(at_home).select("customer_id", *place).withColumn("home_ts", F.col("at"))
+    timed = payments.withColumn("at", F.col("transaction_ts"))
     return (
-        as_of(abroad, home, ["customer_id"], {"last_home_ts": Greatest("home_ts")})
+        with_latest_event(timed.where(~at_home), timed.where(at_home), ["customer_id"])
+        .withColumnRenamed("latest_event", "last_home_ts")
         .where(_within("last_home_ts", "transaction_ts", max_gap))
-        .select(*reported, "last_home_ts")
+        .select("transaction_id", "customer_id", "country_code", "transaction_ts", "last_home_ts")
     )

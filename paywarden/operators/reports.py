@@ -10,7 +10,9 @@ from paywarden.functions.rows import all_present
 from paywarden.functions.times import arrival_date, micros, utc_date
 from paywarden.operators.evaluation import fraud_counts, fraud_rate, labelled
 from paywarden.operators.frames import attach
-from paywarden.operators.ordered import SlicedWindow, Total
+from paywarden.operators.measures import Total
+from paywarden.operators.ordered import SlicedWindow
+from paywarden.session import shuffle_partitions
 from paywarden.workspace import saved
 
 CUBE_DIMENSIONS = ("merchant_category", "registered_country", "country_code", "device_type")
@@ -96,21 +98,37 @@ def fraud_rate_cube(payments: DataFrame) -> DataFrame:
     """Payments, customers and fraud for every subset of ``CUBE_DIMENSIONS``.
 
     ``rolled_up`` has a bit for each dimension that is left out, which tells a subtotal from a
-    real null. Rows are merged per customer before the cube multiplies them by sixteen.
+    real null. The built-in cube would shuffle every customer sixteen times to count them. Here
+    a customer's distinct cells are brought together once, and rolled up where they are.
     """
-    cells = payments.groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
-        F.count("*").alias("payments"),
-        F.count("is_fraud").alias("labelled"),
-        F.count_if("is_fraud").alias("frauds"),
-    )
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("payments").alias("payment_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("frauds").alias("fraud_count"),
-        F.try_divide(F.sum("frauds"), F.sum("labelled")).alias("fraud_rate"),
-    )
-    return cube.select("rolled_up", *(name for name in cube.columns if name != "rolled_up"))
+    counts = {
+        "payment_count": F.count("*"),
+        "labelled": F.count("is_fraud"),
+        "fraud_count": F.count_if("is_fraud"),
+    }
+    sums = [F.sum(name).alias(name) for name in counts]
+    kept = (
+        F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name)).alias(name)
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    )
+    return (
+        payments.groupBy("customer_id", *CUBE_DIMENSIONS)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .repartition(shuffle_partitions(payments.sparkSession), "customer_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
+        .groupBy("customer_id", "rolled_up", *kept)
+        .agg(*sums)
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(*sums, F.count("*").alias("customer_count"))
+        .select(
+            "rolled_up",
+            *CUBE_DIMENSIONS,
+            "payment_count",
+            "customer_count",
+            "fraud_count",
+            F.try_divide("fraud_count", "labelled").alias("fraud_rate"),
+        )
+    )
 
 
 def daily_fraud_trend(payments: DataFrame) -> DataFrame:

@@ -95,9 +95,10 @@ def hot_keys(raw: DataFrame, share: float = 0.001, tolerance: float = 0.0002) ->
             for name in HOT_KEY_COLUMNS
         )
     )
+    each_leader = F.inline("leaders").alias("key_value", "estimated_rows")
     return (
         merged.select(leaders, "total_rows")
-        .select("key_column", F.inline("leaders").alias("key_value", "estimated_rows"), "total_rows")
+        .select("key_column", each_leader, "total_rows")
         .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= cut * F.col("total_rows")))
     )
 

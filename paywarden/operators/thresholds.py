@@ -9,7 +9,8 @@ from paywarden.functions.rows import is_true
 from paywarden.functions.rules import DEFAULT_RULES
 from paywarden.operators.frames import attach
 from paywarden.operators.history import LIMIT_MARGIN
-from paywarden.operators.ordered import Greatest, SlicedWindow, Total, as_of
+from paywarden.operators.measures import Total
+from paywarden.operators.ordered import SlicedWindow, with_latest_event
 from paywarden.sources.folders import Folder
 from paywarden.workspace import saved, saved_with, shared_folder
 
@@ -32,9 +33,8 @@ def customer_thresholds(
     keys = ["customer_id", "currency"]
     amount = F.col("amount")
     used = payments.where((amount > 0) & ~is_true("is_fraud"))
-    histogram = used.groupBy(*keys, "amount").count()
     ranked = SlicedWindow(keys, ["amount"], like=used).apply(
-        histogram, through={"so_far": Total("count")}, overall={"n": Total("count")}
+        used, through={"so_far": Total(F.lit(1))}, overall={"n": Total(F.lit(1))}
     )
 
     def quantile(share: float) -> Column:
@@ -52,9 +52,8 @@ def customer_thresholds(
         )
         .withColumn("threshold", threshold)
     )
-    above = F.sum(F.when(amount > F.col("threshold"), F.col("count")).otherwise(0))
-    compared = attach(histogram, limits, keys, "inner")
-    return compared.groupBy(*limits.columns).agg(above.alias("above_count"))
+    above = F.count_if(amount > F.col("threshold")).alias("above_count")
+    return attach(used, limits, keys, "inner").groupBy(*limits.columns).agg(above)
 
 
 def _baselines(histogram: DataFrame, deviations: float) -> DataFrame:
@@ -88,12 +87,10 @@ def _baselines(histogram: DataFrame, deviations: float) -> DataFrame:
 def _single_rounds(baselines: DataFrame) -> DataFrame:
     """For each amount that its own baseline rejects: the greatest amount that would be left."""
     reach = F.col("threshold") + LIMIT_MARGIN
-    tie = F.hash("amount").alias("tie")
-    rejected = baselines.where(F.col("amount") > reach)
-    probes = rejected.select(*_PEERS, "amount", "is_start", reach.alias("at"), tie)
-    amounts = baselines.select(*_PEERS, F.col("amount").alias("at"), tie)
-    left = as_of(probes, amounts.withColumn("kept", F.col("at")), _PEERS, {"left": Greatest("kept")})
-    return left.select(*_PEERS, "amount", "is_start", "left", F.lit(1).alias("rounds"))
+    rejected = baselines.where(F.col("amount") > reach).withColumn("at", reach)
+    found = with_latest_event(rejected, baselines.withColumn("at", F.col("amount")), _PEERS)
+    left = F.col("latest_event").alias("left")
+    return found.select(*_PEERS, "amount", "is_start", left, F.lit(1).alias("rounds"))
 
 
 def _follow_to_the_end(jumps: DataFrame, scratch: Folder) -> DataFrame:

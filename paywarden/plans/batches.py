@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paywarden import schemas
 from paywarden.operators import quality
 from paywarden.operators.enrichment import Masters
+from paywarden.plans.reporting import log_table
 from paywarden.sources import lake
 from paywarden.sources.deliveries import batch_records, parse_batch_files, read_files
 from paywarden.sources.master_csv import read_master_csv
@@ -29,7 +30,10 @@ def validate_files(
         entity: read_master_csv(spark, paths[entity], entity).select(key).fillna("").distinct()
         for entity, key in schemas.MASTER_KEYS.items()
     }
-    return quality.validate_batches(parse_batch_files(read_files(spark, batches_path)), masters)
+    outcome = quality.validate_batches(parse_batch_files(read_files(spark, batches_path)), masters)
+    log_table(log, f"quality of {batches_path}", outcome.report)
+    log_table(log, "fraud records per type", outcome.fraud_types.orderBy(F.desc("fraud_count")))
+    return outcome
 
 
 def gate_files(files: DataFrame, masters: Masters, target_path: str) -> DataFrame:

@@ -18,15 +18,10 @@ from paywarden.sources.partitioned_table import partition_path
 
 FILE_BYTES = 128 * 2**20
 
-_LISTING = (
-    "path string, modificationTime timestamp, length long, content binary, "
-    "year string, month string, day string"
-)
-
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """``file_count`` and compressed ``bytes`` per arrival day, from the file listing alone."""
-    files = spark.read.format("binaryFile").schema(_LISTING).load(path)
+    files = lake.list_raw_files(spark, path)
     return files.groupBy(*schemas.ARRIVAL_DAY).agg(
         F.count("*").alias("file_count"), F.sum("length").alias("bytes")
     )

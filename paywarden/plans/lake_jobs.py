@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.functions.times import arrival_date
 from paywarden.operators import cleaning, scoring
+from paywarden.plans.reporting import log_table
 from paywarden.sources import lake
 from paywarden.sources.catalog import CatalogTable
 from paywarden.sources.folders import require_apart
@@ -77,10 +78,8 @@ def write_features(
     The source is filed by day already, so its files map to the target's without a shuffle.
     """
     report = _run(job_name, processed, lambda rows: scoring.score(rows, rules), target_path)
-    if log.isEnabledFor(logging.INFO):
-        view = scoring.feature_view(lake.read_features(processed.sparkSession, target_path))
-        preview = view.limit(scoring.PREVIEW_ROWS).toPandas().to_string(index=False)
-        log.info("%s preview:\n%s", job_name, preview)
+    view = scoring.feature_view(scoring.score(processed, rules))
+    log_table(log, f"{job_name} preview", view, scoring.PREVIEW_ROWS)
     return report
 
 

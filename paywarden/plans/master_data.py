@@ -20,6 +20,10 @@ from paywarden.workspace import saved_with, shared_folder
 log = logging.getLogger(__name__)
 
 
+def _records(files: DataFrame, entity: str) -> DataFrame:
+    return master_records(files.where(F.col("entity") == entity), entity)
+
+
 def load_masters(files: DataFrame, target_path: str) -> dict[str, DataFrame]:
     """Replace one typed table per entity with the records of the delivered CSV files.
 
@@ -27,7 +31,7 @@ def load_masters(files: DataFrame, target_path: str) -> dict[str, DataFrame]:
     """
     tables = {}
     for entity, schema in schemas.MASTER.items():
-        records = master_records(files, entity).select("file_name", *schema.names)
+        records = _records(files, entity).select("file_name", *schema.names)
         tables[entity] = replace_table(records, f"{target_path}/{entity}")
     return tables
 
@@ -97,7 +101,7 @@ class CustomerTable:
 
         The latest delivery wins, then the greatest file name, then the last record in the file.
         """
-        records = master_records(files, "customers").withColumnRenamed("file_name", "source_file")
+        records = _records(files, "customers").withColumnRenamed("file_name", "source_file")
         self._upsert(records.where(F.isnotnull("customer_id")))
 
     def _upsert(self, rows: DataFrame) -> None:

@@ -4,30 +4,36 @@ A full rerun of cleaning would lose every payment whose raw files have expired.
 them, and rewrites only the days in which something changes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden import schemas
-from paywarden.operators import cleaning
+from paywarden.operators.cleaning import DETAILS, TIMING, clean, precedence_key
 from paywarden.operators.frames import union_all
 from paywarden.sources.partitioned_table import PartitionedTable, partition_path
 from paywarden.workspace import saved_with
 
 
 def _stored_rivals(table: PartitionedTable, arrival_days: set[str]) -> DataFrame:
-    """The id, rank and day of every stored row.
+    """The id and day of every stored row, and what it takes to compare it with a new copy.
 
     Time and arrival day rank first among copies. So the other columns can matter, and are read,
     only on the days on which the new rows arrived themselves.
     """
-    stored = table.read()
-    contested = partition_path().isin(*arrival_days)
-    elsewhere = stored.select("transaction_id", "transaction_ts", *schemas.ARRIVAL_DAY)
-    return union_all([stored.where(contested), elsewhere.where(~contested)]).select(
+    stored = table.read().select(
         "transaction_id",
-        cleaning.precedence_key().alias("stored_rank"),
         partition_path().alias("stored_day"),
+        precedence_key(TIMING).alias("stored_timing"),
+        precedence_key(DETAILS).alias("stored_details"),
     )
+    contested = F.col("stored_day").isin(*arrival_days)
+    return union_all([stored.where(contested), stored.where(~contested).drop("stored_details")])
+
+
+def _beats_stored() -> Column:
+    timing, stored_timing = precedence_key(TIMING), F.col("stored_timing")
+    wins_tie = (timing == stored_timing) & (precedence_key(DETAILS) < F.col("stored_details"))
+    return (timing < stored_timing) | wins_tie
 
 
 def merge_into_processed(raw: DataFrame, processed_path: str) -> DataFrame:
@@ -42,11 +48,11 @@ def merge_into_processed(raw: DataFrame, processed_path: str) -> DataFrame:
     rivals = _stored_rivals(table, table.partitions_of(raw))
     is_new = F.isnull("stored_day")
     winners = (
-        cleaning.clean(raw)
+        clean(raw)
         .join(rivals, "transaction_id", "left")
-        .where(is_new | (cleaning.precedence_key() < F.col("stored_rank")))
+        .where(is_new | _beats_stored())
         .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
-        .drop("stored_rank")
+        .drop("stored_timing", "stored_details")
     )
     touched = F.array_union(F.collect_set(partition_path()), F.collect_set("stored_day"))
     changes, days = saved_with(winners, touched, "merge-changes")

@@ -1,5 +1,6 @@
 """Jobs that learn from the processed table and store what scoring needs."""
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,9 +12,12 @@ from paywarden.models.scorecard import Scorecard
 from paywarden.operators.evaluation import area_under_roc
 from paywarden.operators.scoring import score
 from paywarden.operators.thresholds import customer_thresholds
+from paywarden.plans.reporting import log_table
 from paywarden.sources.folders import Folder
 from paywarden.sources.lake import replace_table
 
+log = logging.getLogger(__name__)
+
 
 def ensure_model(processed: DataFrame, model_path: str) -> Scorecard:
     """The model saved at ``model_path``; it is trained on ``processed`` only if there is none."""
@@ -50,7 +54,9 @@ def train_and_backtest(processed: DataFrame, cutoff: datetime, run_path: str) ->
     )
     scores = replace_table(later, (run / "scores").path)
     areas = area_under_roc(scores, "fraud_probability", "fraud_risk_score")
-    return Backtest(scores, replace_table(areas, (run / "quality").path))
+    quality = replace_table(areas, (run / "quality").path)
+    log_table(log, f"model and rules on the payments from {cutoff} on", quality)
+    return Backtest(scores, quality)
 
 
 def write_flag_weights(processed: DataFrame, target_path: str) -> DataFrame:

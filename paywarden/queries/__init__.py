@@ -7,3 +7,35 @@ a new folder under ``spark.checkpoint.dir``; the snapshot is only read.
 Beside most queries stands a constant ``<NAME>_SQL``. It states the same result in DuckDB's SQL,
 in the plainest way and with no thought for scale, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    "lake",
+    "quality",
+    "rules",
+    "reports",
+    "behaviour",
+    "networks",
+    "estimates",
+    "learning",
+    "streams",
+    "steps",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: member
+        for module in modules
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }

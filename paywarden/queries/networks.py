@@ -68,7 +68,8 @@ nodes AS (
 spread AS (
     SELECT node_type, node_id, strength, base AS risk, 0 AS step FROM nodes
     UNION ALL
-    SELECT n.node_type, n.node_id, n.strength, 0.15 * n.base + 0.85 * sum(risk / s.strength), step + 1
+    SELECT n.node_type, n.node_id, n.strength,
+        0.15 * n.base + 0.85 * sum(risk / s.strength), step + 1
     FROM spread s JOIN edges e USING (node_type, node_id)
     JOIN nodes n ON n.node_id = e.other AND n.node_type <> e.node_type
     WHERE step < 20 GROUP BY n.node_type, n.node_id, n.strength, n.base, step)

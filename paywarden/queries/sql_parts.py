@@ -49,8 +49,8 @@ def currency_of(country: str) -> str:
 
 def least_copies(rows: str) -> str:
     """The winning copy of each transaction among rows with parsed times."""
-    return f"""(FROM {rows} QUALIFY row_number() OVER (
-        PARTITION BY transaction_id ORDER BY transaction_ts, year, month, day, {OTHER_FIELDS}) = 1)"""
+    return f"""(FROM {rows} QUALIFY row_number() OVER (PARTITION BY transaction_id
+        ORDER BY transaction_ts, year, month, day, {OTHER_FIELDS}) = 1)"""
 
 
 def cleaned(raw: str) -> str:

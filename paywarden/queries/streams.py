@@ -16,8 +16,8 @@ _ARRIVAL_DAY = """strftime(timezone('UTC', arrival_ts), '%Y') AS year,
     strftime(timezone('UTC', arrival_ts), '%d') AS day"""
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderStream(spark, table_path(data_dir, "stream_records")).follow(batch_bytes(spark))
+def _messages(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    return FolderStream(spark, table_path(data_dir, "stream_records")).follow(limit)
 
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +45,14 @@ STREAM_SOURCE_SQL = "SELECT * FROM stream_records"
 def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches in which the stream is delivered under the size hint, with what each held."""
     archive = ingestion.MessageArchive(spark, work_path(spark, "archive"))
-    archive.catch_up(_messages(spark, data_dir))
+    archive.catch_up(_messages(spark, data_dir, batch_bytes(spark)))
     return archive.batch_sizes()
 
 
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream landed unchanged in the raw area, as gzip lines filed by arrival date."""
     job = ingestion.RawLanding(spark, work_path(spark, "landing"))
-    return job.catch_up(_messages(spark, data_dir))
+    return job.catch_up(_messages(spark, data_dir, batch_bytes(spark)))
 
 
 STREAM_LAND_RAW_SQL = rf"""

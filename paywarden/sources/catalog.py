@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paywarden import schemas
 from paywarden.operators.frames import union_all
+from paywarden.session import overridden
 from paywarden.sources.folders import Folder
 
 # Schema and file format of each area of the lake.
@@ -16,6 +17,10 @@ AREAS = {
     "features": (schemas.FEATURES, "parquet"),
 }
 
+# If Spark sees the landing job's file log while it creates a table, it discards the declared
+# schema and partitioning. Reads of the table still follow the log.
+_WITHOUT_LANDING_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -52,10 +57,12 @@ class CatalogTable:
         location = Folder(self.spark, path).create().qualified()
         create_database(self.spark, self.database)
         if not self.spark.catalog.tableExists(self.name):
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({schema.toDDL()}) USING {file_format} "
-                f"PARTITIONED BY ({', '.join(schemas.ARRIVAL_DAY)}) LOCATION {_literal(location)}"
-            )
+            with overridden(self.spark, _WITHOUT_LANDING_LOG):
+                self.spark.sql(
+                    f"CREATE TABLE {self.name} ({schema.toDDL()}) USING {file_format} "
+                    f"PARTITIONED BY ({', '.join(schemas.ARRIVAL_DAY)}) "
+                    f"LOCATION {_literal(location)}"
+                )
         elif self.location() != location:
             raise ValueError(f"{self.name} is already registered at {self.location()}")
         self.add_new_days()

@@ -11,6 +11,12 @@ from pyspark.sql import types as T
 
 from paywarden import schemas
 from paywarden.functions import csv_text, json_text
+from paywarden.operators.frames import union_all
+from paywarden.sources.folders import Folder
+
+
+def _is_archive(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -18,7 +24,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
     A path that ends in ``.parquet`` is read as an archive of such rows instead.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_archive(path):
         return spark.read.parquet(path)
     return (
         spark.read.format("binaryFile")
@@ -31,6 +37,20 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_master_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_files`, with the ``entity`` of each file: the name of its subfolder."""
+    if _is_archive(path):
+        return read_files(spark, path)
+    root = Folder(spark, path)
+    entities = [name for name in root.names() if name in schemas.MASTER]
+    if not entities:
+        raise FileNotFoundError(f"{path} has none of the folders {', '.join(schemas.MASTER)}")
+    return union_all(
+        read_files(spark, (root / entity).path).withColumn("entity", F.lit(entity))
+        for entity in entities
+    )
+
+
 def parse_batch_files(files: DataFrame) -> DataFrame:
     """Add ``records``, the file's payments; null if the file is unreadable.
 
@@ -60,8 +80,6 @@ def master_records(files: DataFrame, entity: str) -> DataFrame:
     Empty, missing and unreadable fields are null; surplus fields and empty lines are ignored.
     """
     schema = schemas.MASTER[entity]
-    if "entity" in files.columns:
-        files = files.where(F.col("entity") == entity)
     carried = [name for name in files.columns if name != "content"]
     lines = F.posexplode(csv_text.split_records(F.col("content"))).alias("position", "record")
     values = [

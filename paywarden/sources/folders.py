@@ -5,7 +5,7 @@ Only names and small marker files pass through here; rows are always read and wr
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -51,30 +51,34 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def change_extension(self, old: str, new: str) -> None:
+        """Rename the direct children that end in ``old`` so that they end in ``new``."""
+        for name in self.names():
+            if name.endswith(old):
+                self._rename(name, name.removesuffix(old) + new)
+
+    def _rename(self, name: str, new_name: str) -> None:
+        system, location = (self / name)._resolve()
+        if not system.rename(location, (self / new_name)._resolve()[1]):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def read_marker(self, name: str) -> str | None:
         """The text of a small file in this folder, or None if there is no such file."""
         system, location = (self / name)._resolve()
         if not system.exists(location):
             return None
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
 
     def write_marker(self, name: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
-        system, location = (self / name)._resolve()
-        if system.exists(location):
+        if (self / name).exists():
             raise FileExistsError(f"{self.path}/{name} exists; is a second writer running?")
-        _, draft = (self / f".{name}.{uuid.uuid4().hex}")._resolve()
-        stream = system.create(draft)
-        try:
+        draft = f".{name}.{uuid.uuid4().hex}"
+        system, location = (self / draft)._resolve()
+        with closing(system.create(location)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if not system.rename(draft, location):
-            raise OSError(f"could not create {self.path}/{name}")
+        self._rename(draft, name)
 
     @contextmanager
     def scratch(self, label: str) -> Iterator["Folder"]:

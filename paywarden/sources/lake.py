@@ -1,8 +1,10 @@
 """The raw, processed and feature areas, each filed in ``year=/month=/day=`` folders of arrival."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from paywarden import schemas
+from paywarden.sources.folders import Folder
 
 
 def read_raw(spark: SparkSession, path: str, ignore_missing_files: bool = False) -> DataFrame:
@@ -18,7 +20,19 @@ def read_raw(spark: SparkSession, path: str, ignore_missing_files: bool = False)
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw area without parsing: each non-empty ``line`` and its arrival day."""
     lines = spark.read.schema("line string, year string, month string, day string").text(path)
-    return lines.where(lines["line"] != "")
+    if not any(name.startswith("year=") for name in Folder(spark, path).names()):
+        # Without any day folder Spark would look for the day's columns inside the text.
+        return lines.limit(0)
+    return lines.where(F.col("line") != "")
+
+
+def list_raw_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and arrival day of each raw file. No file is opened."""
+    day = (
+        F.regexp_extract("path", f".*/{part}=([^/]+)/", 1).alias(part)
+        for part in schemas.ARRIVAL_DAY
+    )
+    return spark.read.format("binaryFile").load(path).select("path", "length", *day)
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paywarden import schemas
 from paywarden.functions import csv_text
+from paywarden.sources.folders import Folder
 
 # Quoted line breaks make a CSV file unsplittable, so exports are cut into modest files.
 RECORDS_PER_FILE = 250_000
@@ -32,8 +33,11 @@ def write_csv(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_FI
     record = csv_text.format_record(map(F.col, rows.columns))
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % records_per_file == 0
     header = F.when(opens_file, ",".join(rows.columns) + csv_text.LINE_END).otherwise("")
+    # Observing first also makes sure that rows are numbered by the task that writes them: for
+    # a table held in memory the optimizer would otherwise number them all in one go.
     written = Observation()
-    lines = rows.select(F.concat(header, record)).observe(written, F.count("*").alias("rows"))
+    lines = rows.observe(written, F.count("*").alias("rows")).select(F.concat(header, record))
     writer = lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file)
     writer.text(path, lineSep=csv_text.LINE_END)
+    Folder(rows.sparkSession, path).change_extension(".txt", ".csv")
     return written.get["rows"]

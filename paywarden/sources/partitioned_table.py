@@ -7,6 +7,7 @@ next writer finishes any replacement that was begun. One writer at a time is ass
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Sequence
 
@@ -20,6 +21,7 @@ from paywarden.workspace import saved_with
 
 _BEGUN = ".begun"
 _DONE = ".done"
+_PLAIN_PARTITION = re.compile(r"\w+=\w+(/\w+=\w+)*")
 
 
 def partition_path(partition_by: Sequence[str] = schemas.ARRIVAL_DAY) -> Column:
@@ -75,6 +77,9 @@ class PartitionedTable:
         """
         if not partitions:
             return
+        for partition in partitions:
+            if not _PLAIN_PARTITION.fullmatch(partition):
+                raise ValueError(f"{partition!r} is not the name of a partition folder")
         change = change or uuid.uuid4().hex
         clustered = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         with self._journal.scratch("contents") as staging:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paywarden import schemas
 
-_SCHEMAS = {
+TABLES = {
     "raw_transactions": schemas.RAW,
     "processed_history": schemas.PROCESSED,
     "stream_records": schemas.MESSAGE,
@@ -21,7 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the snapshot, stored as a single file or as a folder of files."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_masters(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

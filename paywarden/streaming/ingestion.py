@@ -71,7 +71,8 @@ class ErrorRouting(StreamJob):
         super().__init__(spark, path)
         message = schemas.MESSAGE.toDDL()
         self.good = BatchLog(self.folder / "good", message)
-        self.errors = BatchLog(self.folder / "errors", f"{message}, error_type string", "error_type")
+        rejected = f"{message}, error_type string"
+        self.errors = BatchLog(self.folder / "errors", rejected, partition_by="error_type")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return classify(stream).drop("payment").writeStream.foreachBatch(self._route)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from paywarden.functions.times import utc_date
-from paywarden.session import overridden
+from paywarden.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from paywarden.sources.folders import Folder
 from paywarden.streaming.job import INTERVAL_SECONDS, StreamJob
 from paywarden.streaming.messages import decode_payments
@@ -45,7 +45,7 @@ def newly_counted(payments: DataFrame) -> DataFrame:
         payments.withColumn("counted_at", now)
         .groupBy("transaction_id")
         .agg(
-            F.min_by(version, "sequence_number").alias("version"),
+            F.min_by(version, F.struct("sequence_number", "counted_at")).alias("version"),
             F.min("counted_at").alias("first_seen"),
             F.max("counted_at").alias("last_seen"),
         )
@@ -155,5 +155,5 @@ class LedgerJob(StreamJob):
     ) -> StreamingQuery:
         spark = stream.sparkSession
         settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-        with overridden(spark, settings):
+        with overridden(spark, settings | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
             return super().start(stream, interval_seconds)
