@@ -1,7 +1,9 @@
 """Comparing results with each other and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -65,3 +67,10 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
     assert frame.columns == expected.column_names
     assert_same_rows(_tuples(frame.toArrow()), _tuples(expected))
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
