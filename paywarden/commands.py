@@ -129,10 +129,14 @@ def quarantine(spark: SparkSession, raw_path: str, target_path: str) -> None:
 
 
 def compact(
-    spark: SparkSession, source_path: str, target_path: str, file_bytes: int = compaction.FILE_BYTES
+    spark: SparkSession,
+    source_path: str,
+    target_path: str,
+    first_day: date | None = None,
+    file_bytes: int = compaction.FILE_BYTES,
 ) -> None:
-    """Copy the raw area into few large files per day."""
-    compaction.compact_raw(spark, source_path, target_path, file_bytes)
+    """Copy the raw area, all or from --first-day on, into few large files per day."""
+    compaction.compact_raw(spark, source_path, target_path, first_day, file_bytes)
 
 
 def summarise(
@@ -203,6 +207,22 @@ def train(spark: SparkSession, processed_path: str, cutoff: datetime, run_path:
     training.train_and_backtest(lake.read_processed(spark, processed_path), cutoff, run_path)
 
 
+def calibrate(spark: SparkSession, processed_path: str, tables_path: str) -> None:
+    """Learn and store each customer's amount limits and a weight for each flag."""
+    require_apart(spark, processed_path, tables_path)
+    training.calibrate(lake.read_processed(spark, processed_path), tables_path)
+
+
+def score_calibrated(
+    spark: SparkSession, processed_path: str, tables_path: str, target_path: str
+) -> None:
+    """Score payments with the stored limits and weights, beside their rule score."""
+    for source_path in (processed_path, tables_path):
+        require_apart(spark, source_path, target_path)
+    scores = training.score_calibrated(lake.read_processed(spark, processed_path), tables_path)
+    lake.replace_table(scores, target_path)
+
+
 def publish(spark: SparkSession, source_table: str, sink: str) -> None:
     """Publish a processed table, by catalog name or path, to a folder or kafka://servers/topic."""
     is_path = "/" in source_table
@@ -321,6 +341,8 @@ COMMANDS = (
     export_masters,
     update_customers,
     train,
+    calibrate,
+    score_calibrated,
     stream,
     stream_checks,
     stream_model,

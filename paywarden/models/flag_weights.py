@@ -2,8 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from paywarden.functions.rows import added
+from paywarden.functions.rules import FLAG_COLUMNS
 from paywarden.models.logistic import fit_logistic
 from paywarden.operators.evaluation import flag_combinations
 
@@ -27,3 +30,13 @@ def flag_weights(features: DataFrame, penalty: float = 0.0005) -> DataFrame:
     intercept, weights = fit_logistic(flags, payments, frauds, penalty)
     columns = [TERMS, [intercept, *weights], [payments.sum(), *(payments @ flags)]]
     return spark.createDataFrame(pa.table(columns, schema=_SCHEMA))
+
+
+def weighted_probability(weights: DataFrame) -> Column:
+    """The fraud probability that a table of weights gives a payment's flags, if it has any."""
+    weight = dict(weights.select("term", "weight").take(len(TERMS)))
+    if not weight:
+        return F.lit(None).cast("double")
+    intercept, *per_flag = (weight[term] for term in TERMS)
+    log_odds = intercept + added(F.col(name) * w for name, w in zip(FLAG_COLUMNS, per_flag))
+    return 1 / (1 + F.exp(-log_odds))

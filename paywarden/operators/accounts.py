@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.functions.money import sum_money
-from paywarden.functions.rows import is_true
+from paywarden.functions.rows import flag, is_true
 from paywarden.operators.enrichment import look_up
+from paywarden.operators.frames import union_all
 
 
 def customer_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -44,32 +45,40 @@ def customers_without_account(
 def account_misuse(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts that are suspended yet used, or that someone other than their owner paid from.
 
-    What strangers did is the account's total less what its owner did. Both joins are then one to
+    Owners are sorted in among the payers rather than joined to them. So the only join is one to
     one, even for an account that a great many customers used.
     """
-    per_payer = payments.groupBy("account_id", "customer_id").agg(
-        F.count("*").alias("paid"), F.max("transaction_ts").alias("last_paid")
+    pair = ["account_id", "customer_id"]
+    owners = accounts.select(*pair, F.lit(True).alias("owns"))
+    per_payer = (
+        union_all([payments.select(*pair, "transaction_ts"), owners])
+        .groupBy(*pair)
+        .agg(
+            F.count_if(F.isnull("owns")).alias("paid"),
+            (F.count("owns") == 0).alias("stranger"),
+            F.max("transaction_ts").alias("last_ts"),
+        )
     )
     per_account = per_payer.groupBy("account_id").agg(
         F.sum("paid").alias("payment_count"),
-        F.count("*").alias("payers"),
-        F.max("last_paid").alias("last_ts"),
+        F.sum(F.col("paid") * flag(F.col("stranger"))).alias("stranger_payments"),
+        F.count_if("stranger").alias("stranger_count"),
+        F.max("last_ts").alias("last_ts"),
     )
-    used = accounts.join(per_payer, ["account_id", "customer_id"], "left").join(
-        per_account, "account_id"
+    owned = flag(F.isnotnull("customer_id"))
+    return (
+        accounts.join(per_account.where(F.col("payment_count") > 0), "account_id")
+        .select(
+            "account_id",
+            F.col("customer_id").alias("owner_id"),
+            is_true(F.upper("account_status") == "SUSPENDED").alias("suspended"),
+            "payment_count",
+            (owned * F.col("stranger_payments")).alias("stranger_payments"),
+            (owned * F.col("stranger_count")).alias("stranger_count"),
+            "last_ts",
+        )
+        .where(F.col("suspended") | (F.col("stranger_payments") > 0))
     )
-    owned = F.isnotnull("customer_id")
-    stranger_payments = F.col("payment_count") - F.zeroifnull("paid")
-    strangers = F.col("payers") - F.isnotnull("paid").cast("int")
-    return used.select(
-        "account_id",
-        F.col("customer_id").alias("owner_id"),
-        is_true(F.upper("account_status") == "SUSPENDED").alias("suspended"),
-        "payment_count",
-        F.when(owned, stranger_payments).otherwise(0).alias("stranger_payments"),
-        F.when(owned, strangers).otherwise(0).alias("stranger_count"),
-        "last_ts",
-    ).where(F.col("suspended") | (F.col("stranger_payments") > 0))
 
 
 def kyc_exposure(accounts: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:

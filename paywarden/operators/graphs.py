@@ -116,8 +116,9 @@ def fraud_link_distance(payments: DataFrame) -> DataFrame:
             if not size:
                 break
             levels.append(level)
-        distances = customers.select("customer_id").join(union_all(levels), "customer_id", "left")
-        return saved(distances, "link-distances")
+        further = scratch.spark.read.schema(level.schema).parquet((scratch / "level-*").path)
+        distances = customers.join(levels[0].union(further), "customer_id", "left")
+        return saved(distances.drop("is_source"), "link-distances")
 
 
 def _as_nodes(*carried: str) -> Column:

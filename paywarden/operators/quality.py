@@ -9,7 +9,7 @@ from paywarden import schemas
 from paywarden.functions.rows import added, as_rows
 from paywarden.functions.rules import GEO_ANOMALY, HIGH_VALUE
 from paywarden.functions.times import arrival_date, day_columns
-from paywarden.operators.enrichment import Masters
+from paywarden.operators.enrichment import Masters, look_up
 from paywarden.operators.frames import union_all
 from paywarden.workspace import saved
 
@@ -53,16 +53,15 @@ def orphans(payments: DataFrame, master: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_keys(raw: DataFrame, masters: Masters) -> DataFrame:
-    """One row per raw row and key of it that is null or unknown."""
-    return union_all(
-        orphans(raw, masters[entity], key).select(
-            "transaction_id",
-            F.lit(key).alias("key_column"),
-            F.col(key).alias("key_value"),
-            *schemas.ARRIVAL_DAY,
+    """One row per raw row and key of it that is null or unknown, from one pass over the rows."""
+    checks = []
+    for entity, key in schemas.MASTER_KEYS.items():
+        raw = look_up(raw, masters[entity], key, known=f"in_{entity}")
+        checks.append(
+            {"key_column": F.lit(key), "key_value": F.col(key), "known": F.col(f"in_{entity}")}
         )
-        for entity, key in schemas.MASTER_KEYS.items()
-    )
+    checked = raw.select("transaction_id", as_rows(*checks), *schemas.ARRIVAL_DAY)
+    return checked.where(~F.col("known")).drop("known")
 
 
 def master_keys(masters: Masters) -> DataFrame:
@@ -109,10 +108,13 @@ def label_counts() -> list[Column]:
 
 def fraud_distribution(payments: DataFrame) -> DataFrame:
     """Fraud rows per ``fraud_type``, each beside the table's total, fraud and normal counts."""
-    totals = payments.agg(F.struct(*label_counts())).scalar()
-    fraud = payments.where("is_fraud")
-    per_type = fraud.groupBy("fraud_type").agg(F.count("*").alias("type_count"))
-    return per_type.withColumn("totals", totals).select("fraud_type", "type_count", "totals.*")
+    per_type = saved(payments.groupBy("fraud_type").agg(*label_counts()), "fraud-types")
+    sums = (F.sum(name).alias(name) for name in per_type.drop("fraud_type").columns)
+    return (
+        per_type.where(F.col("fraud_count") > 0)
+        .withColumn("totals", per_type.agg(F.struct(*sums)).scalar())
+        .select("fraud_type", F.col("fraud_count").alias("type_count"), "totals.*")
+    )
 
 
 def _facts(payments: DataFrame, scope: str, is_payment: Column, **further: Column) -> DataFrame:
@@ -140,11 +142,11 @@ def _facts(payments: DataFrame, scope: str, is_payment: Column, **further: Colum
 def _file_facts(parsed_files: DataFrame) -> DataFrame:
     """The facts of all records. A file without records leaves one fact that says why."""
     unreadable, absent = F.col("unreadable"), F.isnull("record")
-    records = parsed_files.select(
-        "file_name",
-        F.isnull("records").alias("unreadable"),
-        F.explode_outer("records").alias("record"),
-    ).select("*", "record.*")
+    records = (
+        parsed_files.withColumn("unreadable", F.isnull("records"))
+        .select("file_name", "unreadable", F.explode_outer("records").alias("record"))
+        .select("*", "record.*")
+    )
     return _facts(records, "file_name", ~absent, unreadable=unreadable, empty=absent & ~unreadable)
 
 

@@ -8,6 +8,7 @@ from paywarden.functions.rows import added, all_present, flag
 from paywarden.functions.rules import DEFAULT_RULES, FLAG_COLUMNS, RiskRules
 from paywarden.functions.times import utc_hour
 from paywarden.operators.cleaning import REQUIRED
+from paywarden.operators.frames import attach
 
 # What an analyst looks at: the payment, the features behind its score, and its label.
 VIEW_COLUMNS = (
@@ -38,6 +39,24 @@ def score(processed: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def with_personal_score(
+    features: DataFrame, thresholds: DataFrame, rules: RiskRules = DEFAULT_RULES
+) -> DataFrame:
+    """Add the score and band that result when each customer's own amount limit applies.
+
+    ``thresholds`` has a ``threshold`` per customer and currency; without one the fixed limit stays.
+    """
+    keys = ["customer_id", "currency"]
+    above = flag(F.col("amount") > F.col("amount_limit"))
+    return (
+        attach(features, thresholds.select(*keys, "threshold"), keys)
+        .withColumn("amount_limit", F.coalesce("threshold", F.lit(rules.high_amount)))
+        .withColumn("personal_score", F.col("fraud_risk_score") - F.col("high_amount_flag") + above)
+        .withColumn("personal_band", rules.band(F.col("personal_score")))
+        .drop("threshold")
+    )
+
+
 def feature_view(features: DataFrame) -> DataFrame:
     return features.select(*VIEW_COLUMNS)
 

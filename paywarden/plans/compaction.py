@@ -5,6 +5,7 @@ another folder and the source is only read: a stop can lose or double nothing, a
 replaces whatever days the first one had written.
 """
 
+from datetime import date
 from itertools import accumulate
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden import schemas
+from paywarden.functions.times import arrival_date
 from paywarden.sources import lake
 from paywarden.sources.folders import Folder, require_apart
 from paywarden.sources.partitioned_table import partition_path
@@ -27,9 +29,8 @@ def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _sizes_by_day(spark: SparkSession, path: str) -> dict[str, Row]:
-    days = file_sizes(spark, path).withColumn("folder", partition_path()).collect()
-    return {day["folder"]: day for day in days}
+def _by_folder(sizes: DataFrame) -> dict[str, Row]:
+    return {day["folder"]: day for day in sizes.withColumn("folder", partition_path()).collect()}
 
 
 def _copy_days(spark: SparkSession, source: str, target: str, files: dict[str, int]) -> None:
@@ -54,16 +55,21 @@ def _copy_days(spark: SparkSession, source: str, target: str, files: dict[str, i
 
 
 def compact_raw(
-    spark: SparkSession, source_path: str, target_path: str, file_bytes: int = FILE_BYTES
+    spark: SparkSession,
+    source_path: str,
+    target_path: str,
+    first_day: date | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Copy each day of the raw area into files of about ``file_bytes``, in the same layout.
+    """Copy each day, from ``first_day`` on, into files of about ``file_bytes`` in the same layout.
 
     Large files compress better than small ones, by a factor that is not known beforehand. A day
     whose files come out below half the wanted size is copied again, going by its measured size.
     """
     require_apart(spark, source_path, target_path)
     Folder(spark, target_path).create()
-    pending = _sizes_by_day(spark, source_path)
+    sizes = file_sizes(spark, source_path)
+    pending = _by_folder(sizes.where(arrival_date() >= first_day) if first_day else sizes)
     while pending:
         files = {day: max(1, round(size["bytes"] / file_bytes)) for day, size in pending.items()}
         _copy_days(spark, source_path, target_path, files)
@@ -71,7 +77,7 @@ def compact_raw(
             break
         pending = {
             day: size
-            for day, size in _sizes_by_day(spark, target_path).items()
+            for day, size in _by_folder(file_sizes(spark, target_path)).items()
             if files.get(day, 1) > 1 and size["bytes"] < size["file_count"] * file_bytes / 2
         }
 

@@ -126,6 +126,20 @@ def backfill_features(
     )
 
 
+def read_retained(
+    spark: SparkSession,
+    raw_path: str,
+    as_of: date | None = None,
+    days: int = cleaning.RETENTION_DAYS,
+) -> DataFrame:
+    """The raw area's rows within the retention period. Older days are neither read nor deleted.
+
+    ``as_of`` defaults to the latest day that has files, which the listing alone tells.
+    """
+    as_of = as_of or lake.list_raw_files(spark, raw_path).agg(F.max(arrival_date())).first()[0]
+    return cleaning.within_retention(lake.read_raw(spark, raw_path), as_of, days)
+
+
 def quarantine_rejected(raw: DataFrame, quarantine_path: str) -> DataFrame:
     """Replace the quarantine with the raw rows that never get a score, one folder per reason."""
     return lake.replace_table(cleaning.rejected_rows(raw), quarantine_path, "reason")

@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.models.flag_weights import flag_weights
+from paywarden.models.flag_weights import flag_weights, weighted_probability
 from paywarden.models.scorecard import Scorecard
 from paywarden.operators.evaluation import area_under_roc
-from paywarden.operators.scoring import score
+from paywarden.operators.scoring import score, with_personal_score
 from paywarden.operators.thresholds import customer_thresholds
 from paywarden.plans.reporting import log_table
 from paywarden.sources.folders import Folder
@@ -67,3 +67,24 @@ def write_flag_weights(processed: DataFrame, target_path: str) -> DataFrame:
 def write_customer_thresholds(processed: DataFrame, target_path: str) -> DataFrame:
     """Replace the table of each customer's high-amount limits, and return it."""
     return replace_table(customer_thresholds(processed), target_path)
+
+
+def calibrate(processed: DataFrame, tables_path: str) -> None:
+    """Learn and store the two tables that :func:`score_calibrated` reads."""
+    write_customer_thresholds(processed, f"{tables_path}/customer_thresholds")
+    write_flag_weights(processed, f"{tables_path}/flag_weights")
+
+
+def score_calibrated(processed: DataFrame, tables_path: str) -> DataFrame:
+    """Each payment's rule score, beside what the stored limits and weights make of it."""
+    read = processed.sparkSession.read.parquet
+    probability = weighted_probability(read(f"{tables_path}/flag_weights"))
+    return with_personal_score(score(processed), read(f"{tables_path}/customer_thresholds")).select(
+        "transaction_id",
+        "is_fraud",
+        "fraud_risk_score",
+        "amount_limit",
+        "personal_score",
+        "personal_band",
+        probability.alias("weighted_probability"),
+    )

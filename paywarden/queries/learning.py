@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.models import anomalies, segments
+from paywarden.operators.cleaning import clean
 from paywarden.operators.scoring import score
 from paywarden.plans import training
 from paywarden.sources.snapshot import read_table
@@ -35,6 +36,13 @@ def learned_flag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.write_flag_weights(history, work_path(spark, "flag-weights"))
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New payments scored with the customer limits and flag weights learned from the history."""
+    tables = work_path(spark, "calibration")
+    training.calibrate(read_table(spark, data_dir, "processed_history"), tables)
+    return training.score_calibrated(clean(read_table(spark, data_dir, "raw_transactions")), tables)
+
+
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each payment is, judged without labels, and the most unusual hundredth."""
     return anomalies.anomaly_scores(read_table(spark, data_dir, "processed_history"))

@@ -220,8 +220,8 @@ FRAUD_RISK_BAND_SQL = _feature_sql("fraud_risk_score, fraud_risk_band")
 
 
 def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the three master tables, against which payments are checked."""
-    return quality.master_keys(read_masters(spark, data_dir))
+    """The distinct keys of the three master tables, against which payments are checked."""
+    return quality.master_keys(read_masters(spark, data_dir)).distinct()
 
 
 DIMENSION_KEYS_SQL = " UNION ALL ".join(

@@ -19,8 +19,7 @@ from paywarden import schemas
 from paywarden.sources.folders import Folder
 from paywarden.workspace import saved_with
 
-_BEGUN = ".begun"
-_DONE = ".done"
+_ENTRY = "entry.json"
 _PLAIN_PARTITION = re.compile(r"\w+=\w+(/\w+=\w+)*")
 
 
@@ -43,7 +42,8 @@ class PartitionedTable:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._journal = self.folder / "_journal"
+        self._pending = self.folder / "_journal" / "pending"
+        self._applied = self.folder / "_journal" / "applied"
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the files of the given partitions."""
@@ -58,15 +58,13 @@ class PartitionedTable:
     def open_for_writing(self) -> "PartitionedTable":
         """Create the table if it is new, and finish a replacement that was stopped midway."""
         self.folder.create()
-        markers = set(self._journal.names())
-        for marker in markers:
-            change = marker.removesuffix(_BEGUN)
-            if marker.endswith(_BEGUN) and change + _DONE not in markers:
-                self._publish(change)
+        for name in self._pending.names():
+            if (self._pending / name / _ENTRY).exists():
+                self._publish(self._pending / name)
         return self
 
     def has_applied(self, change: str) -> bool:
-        return (self._journal / (change + _DONE)).exists()
+        return (self._applied / change).exists()
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, change: str | None = None
@@ -80,24 +78,23 @@ class PartitionedTable:
         for partition in partitions:
             if not _PLAIN_PARTITION.fullmatch(partition):
                 raise ValueError(f"{partition!r} is not the name of a partition folder")
-        change = change or uuid.uuid4().hex
         clustered = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        with self._journal.scratch("contents") as staging:
+        with self._pending.scratch("change") as staging:
             occupied = F.collect_set(partition_path(self.partition_by))
             _, filled = saved_with(clustered, occupied, "rows", within=staging)
-            entry = {
-                "rows": staging.path.rpartition("/")[2] + "/rows",
-                "emptied": sorted(set(partitions) - set(filled)),
-            }
-            self._journal.write_marker(change + _BEGUN, json.dumps(entry))
-            self._publish(change)
-
-    def _publish(self, change: str) -> None:
-        entry = json.loads(self._journal.read_marker(change + _BEGUN))
-        rows = self.spark.read.schema(self.schema).parquet((self._journal / entry["rows"]).path)
+            emptied = sorted(set(partitions) - set(filled))
+            entry = {"change": change or uuid.uuid4().hex, "emptied": emptied}
+            staging.write_marker(_ENTRY, json.dumps(entry))
+            self._publish(staging)
+
+    def _publish(self, staging: Folder) -> None:
+        entry = json.loads(staging.read_marker(_ENTRY))
+        if self.has_applied(entry["change"]):
+            return
+        rows = self.spark.read.schema(self.schema).parquet((staging / "rows").path)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
         for partition in entry["emptied"]:
             nothing = rows.drop(*self.partition_by).limit(0)
             nothing.write.parquet((self.folder / partition).path, mode="overwrite")
-        self._journal.write_marker(change + _DONE)
+        self._applied.write_marker(entry["change"])

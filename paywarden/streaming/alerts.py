@@ -14,7 +14,7 @@ from paywarden.operators.frames import attach, union_all
 from paywarden.operators.patterns import foreign_after_home
 from paywarden.streaming.ledger import Ledger, LedgerJob, Movement
 from paywarden.streaming.tables import LiveTable
-from paywarden.workspace import saved
+from paywarden.workspace import saved, shared_folder
 
 
 def _earlier_neighbours(ledger: Ledger, movement: Movement, reach: timedelta) -> DataFrame:
@@ -99,7 +99,7 @@ class GeoAlerts(LedgerJob):
 
     def _update(self, movement: Movement) -> None:
         neighbours = _earlier_neighbours(self.ledger, movement, self.MAX_GAP)
-        with self.folder.scratch("_neighbours") as scratch:
+        with shared_folder(self.spark).scratch("neighbours") as scratch:
             payments = movement.added.unionByName(saved(neighbours, "payments", within=scratch))
             alerts = foreign_after_home(payments, self.MAX_GAP)
             self.table.update(movement.batch, alerts, self._in_doubt(payments, movement.withdrawn))

@@ -14,7 +14,7 @@ from paywarden.sources.partitioned_table import PartitionedTable, partition_path
 from paywarden.streaming.ingestion import RawLanding
 from paywarden.streaming.job import StreamJob
 from paywarden.streaming.messages import decode
-from paywarden.workspace import saved_with
+from paywarden.workspace import saved_with, shared_folder
 
 
 def follow_raw(spark: SparkSession, raw_path: str, batch_bytes: int | None = None) -> DataFrame:
@@ -55,12 +55,17 @@ class ProcessedUpdates(StreamJob):
         table, change = self.table.open_for_writing(), f"batch-{batch}"
         if table.has_applied(change):
             return
-        with self.folder.scratch("_incoming") as scratch:
-            arrival_days = F.collect_set(partition_path())
-            incoming, days = saved_with(_merged_copies(copies), arrival_days, "rows", scratch)
-            known = table.read().join(incoming, "transaction_id", "left_semi")
-            days = table.partitions_of(known).union(days)
-            table.replace(days, _merged_copies(table.read(days).unionByName(incoming)), change)
+        days = F.collect_set(partition_path())
+        with shared_folder(self.spark).scratch("raw-batch") as scratch:
+            incoming, new_days = saved_with(_merged_copies(copies), days, "incoming", scratch)
+            stored_ids = table.read().select("transaction_id", *schemas.ARRIVAL_DAY)
+            resent = stored_ids.join(incoming, "transaction_id", "left_semi")
+            resent, old_days = saved_with(resent, days, "resent", scratch)
+            touched = {*new_days, *old_days}
+            rows = table.read(touched).unionByName(incoming)
+            contested = _merged_copies(rows.join(resent, "transaction_id", "left_semi"))
+            settled = rows.join(resent, "transaction_id", "left_anti")
+            table.replace(touched, settled.unionByName(contested), change)
 
     def read(self) -> DataFrame:
         return self.table.read()

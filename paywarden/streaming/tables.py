@@ -18,6 +18,8 @@ from paywarden.sources.folders import Folder
 
 SNAPSHOT_EVERY = 60
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class BatchLog:
     """An append-only table: ``batch=N`` folders, optionally below those of a partition column."""
@@ -46,19 +48,23 @@ class BatchLog:
             return earlier_attempt
         observation = Observation()
         wanted = (figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items())
-        if self.partition_by is None:
-            observed = rows.observe(observation, *wanted)
-            observed.write.parquet((self.folder / f"batch={batch}").path, mode="overwrite")
-        else:
-            # Stateful streams switch adaptive execution off, and rebalancing depends on it.
-            with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                observed = rows.hint("rebalance", self.partition_by).observe(observation, *wanted)
-                writer = observed.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-                writer.partitionBy(self.partition_by, "batch").parquet(self.folder.path)
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        # Streams may switch adaptive execution off; rebalancing and skewed joins depend on it.
+        switched_off = rows.sparkSession.conf.get(_ADAPTIVE) == "false"
+        with overridden(rows.sparkSession, {_ADAPTIVE: "true"} if switched_off else {}):
+            self._write(batch, rows.observe(observation, *wanted))
         self._markers.write_marker(str(batch), json.dumps(observation.get))
         return observation.get
 
+    def _write(self, batch: int, rows: DataFrame) -> None:
+        if self.partition_by:
+            writer = rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(self.partition_by, "batch").parquet(self.folder.path)
+        else:
+            rows.write.parquet((self.folder / f"batch={batch}").path, mode="overwrite")
+
     def read(
         self, batches: range | None = None, partitions: Collection[Any] | None = None
     ) -> DataFrame:

@@ -83,12 +83,16 @@ def test_master_data_and_batch_files(spark, run, awkward_dir, tmp_path, caplog):
     assert verdicts == [("bad.json", "FAIL"), ("good.json", "PASS")]
 
 
-def test_training_and_stream_jobs(run, awkward_dir, tmp_path, caplog):
+def test_training_and_stream_jobs(spark, run, awkward_dir, tmp_path, caplog):
     run(
         f"train --processed-path {awkward_dir}/processed_history.parquet",
         f"--cutoff 2025-11-30T00:00Z --run-path {tmp_path}/run",
     )
     assert "roc_auc" in caplog.text
+    paths = f"--processed-path {awkward_dir}/processed_history.parquet --tables-path {tmp_path}/t"
+    run("calibrate", paths)
+    run("score-calibrated", paths, f"--target-path {tmp_path}/scores")
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == 380
     jobs = {
         "model": f"stream-model --model-path {tmp_path}/run/model",
         "checks": f"stream-checks --masters-path {awkward_dir}",

@@ -146,7 +146,7 @@ def test_a_merge_stopped_after_dropping_a_day_loses_nothing(spark, tmp_path, mon
     lake.write_days(payments_frame(spark, payment("expired from raw")), str(tmp_path))
     raw = raw_frame(spark, raw_row("new"))
 
-    def drop_the_day_and_stop(table, change):
+    def drop_the_day_and_stop(table, staging):
         for path in data_files(tmp_path):
             path.unlink()
         raise InterruptedError
@@ -179,6 +179,8 @@ def test_compaction_keeps_every_line_on_its_day(spark, tmp_path):
         # The unreadable lines are made up for the test.
         land_file(source, "01", f"f{number}", record("a"), record(f"t{number}", tip=1), "{cut", " ")
         land_file(source, "02", f"f{number}", record(None))
+    compaction.compact_raw(spark, str(source), str(target), first_day=date(2025, 12, 2))
+    assert [path.parent.name for path in data_files(target)] == ["day=02"]
     for _ in range(2):
         compaction.compact_raw(spark, str(source), str(target))
         assert lines_per_day(target) == lines_per_day(source)

@@ -117,6 +117,26 @@ def test_flag_weights_need_both_labels_but_not_an_overlap(spark):
     assert weights["online"] > 5 and weights["night"] == 0
 
 
+def test_a_customer_s_own_limit_replaces_the_fixed_one(spark, tmp_path):
+    usual = [payment(f"t{n}", amount=10.0 + n) for n in range(12)]
+    training.calibrate(payments_frame(spark, *usual), str(tmp_path))
+    new = [
+        payment("above own limit", amount=36.01, is_online=True),
+        payment("at own limit", amount=36.0),
+        payment("new currency", amount=500.0, currency=None),
+    ]
+    assert rows_of(training.score_calibrated(payments_frame(spark, *new), str(tmp_path))) == [
+        ("above own limit", False, 1, 36.0, 2, "MEDIUM", None),
+        ("at own limit", False, 0, 36.0, 0, "LOW", None),
+        ("new currency", False, 0, 1000.0, 0, "LOW", None),
+    ]
+
+
+def test_learned_weights_beat_equal_ones_on_new_payments(spark, sample_dir):
+    scores = learning.calibrated_scores(spark, sample_dir).toPandas()
+    assert roc_auc(scores, "weighted_probability") > roc_auc(scores, "fraud_risk_score")
+
+
 @pytest.mark.parametrize("snapshot", ["sample_dir", "awkward_dir"])
 def test_outliers_are_exactly_the_first_hundredth(spark, request, snapshot):
     scored = learning.anomaly_scores(spark, request.getfixturevalue(snapshot)).toPandas()

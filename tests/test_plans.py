@@ -1,7 +1,6 @@
 """The physical plans have the shapes that make them scale."""
 
 import re
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -11,9 +10,9 @@ from paywarden import workspace
 from paywarden.operators import cleaning, scoring
 from paywarden.operators.measures import Total
 from paywarden.operators.ordered import SlicedWindow
+from paywarden.plans.lake_jobs import read_retained
 from paywarden.queries import all_queries
 from paywarden.session import overridden
-from paywarden.sources import lake
 from paywarden.sources.folders import Folder
 from paywarden.sources.snapshot import read_table
 from paywarden.streaming.messages import decode_payments
@@ -67,8 +66,7 @@ def test_retention_does_not_open_expired_days(spark, tmp_path):
     for day in ("01", "20"):
         land_file(tmp_path, day, "a", record(day))
     (tmp_path / "year=2025/month=12/day=01/a.json.gz").write_text("not gzip")
-    raw = lake.read_raw(spark, str(tmp_path))
-    assert len(cleaning.within_retention(raw, as_of=date(2026, 1, 10)).collect()) == 1
+    assert len(read_retained(spark, str(tmp_path), days=18).collect()) == 1
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir):
