@@ -17,7 +17,7 @@ from paywarden.plans.reporting import log_table
 from paywarden.queries import all_queries
 from paywarden.sources import deliveries, lake
 from paywarden.sources.catalog import CatalogTable
-from paywarden.sources.folders import require_apart
+from paywarden.sources.folders import Folder, require_apart
 from paywarden.streaming import alerts, ingestion, lake_updates, scoring, totals
 from paywarden.streaming.job import BUFFER_BYTES, INTERVAL_SECONDS, StreamJob, batch_bytes
 from paywarden.streaming.messages import open_stream
@@ -37,8 +37,10 @@ _STREAM_JOBS = {
 
 
 def _masters(spark: SparkSession, path: str) -> Masters:
+    """The Parquet tables in a folder, named ``customers`` or ``customers.parquet`` and so on."""
+    names = {name.removesuffix(".parquet"): name for name in Folder(spark, path).names()}
     return {
-        entity: spark.read.schema(schema).parquet(f"{path}/{{{entity},{entity}.parquet}}")
+        entity: spark.read.schema(schema).parquet(f"{path}/{names.get(entity, entity)}")
         for entity, schema in schemas.MASTER.items()
     }
 

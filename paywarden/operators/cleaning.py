@@ -11,6 +11,7 @@ from paywarden.functions.rows import all_present, as_rows, nulls_last_key
 from paywarden.functions.times import arrival_date, parse_event_time
 from paywarden.operators.frames import first_per_key
 from paywarden.operators.skew import in_oversized_group
+from paywarden.session import shuffle_partitions
 
 # A row without one of these is not a payment.
 REQUIRED = ("transaction_id", "customer_id", "amount")
@@ -56,25 +57,27 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that do not reach the feature table, unchanged, each with its ``reason``.
 
     Losing copies are wanted here, so they cannot be dropped before the shuffle as in
-    :func:`clean`. Instead the copies of an id that is sent over and over first compete within the
-    input split that they were read from, and only those winners meet. Every other id is settled
-    in that first heat, and its winner takes no part in the second shuffle.
+    :func:`clean`. Instead the copies of an id that is sent over and over first compete in many
+    heats, and only the winners of those meet. Every other id is settled in a single heat, and its
+    winner takes no part in the second shuffle.
     """
-    reason, split, crowded = F.col("reason"), F.col("_split"), F.col("_crowded")
+    reason, heat, crowded = F.col("reason"), F.col("_heat"), F.col("_crowded")
     missing = [F.when(F.isnull(name), f"missing_{name}") for name in REQUIRED]
     order = [F.asc_nulls_last(name) for name in ("_time", *PRECEDENCE[1:], "transaction_ts")]
     verdict = F.coalesce(reason, F.when(F.isnull("_time"), "unreadable_time"))
 
-    def compete(rows: DataFrame, within_split: Column) -> DataFrame:
-        rivals = Window.partitionBy("transaction_id", reason, F.when(within_split, split))
+    def compete(rows: DataFrame, in_heats: Column) -> DataFrame:
+        rivals = Window.partitionBy("transaction_id", reason, F.when(in_heats, heat))
         lost = F.when(F.row_number().over(rivals.orderBy(*order)) > 1, "duplicate")
         return rows.withColumn("reason", F.coalesce(reason, lost))
 
+    # The input split scatters even identical rows and, unlike a random number, survives a retry.
+    scatter = F.xxhash64(F.spark_partition_id(), *schemas.RAW.names)
     rows = raw.withColumns(
         {
             "reason": F.coalesce(*missing),
             "_time": parse_event_time(F.col("transaction_ts")),
-            "_split": F.spark_partition_id(),
+            "_heat": scatter % (4 * shuffle_partitions(raw.sparkSession)),
             "_crowded": in_oversized_group(raw, ["transaction_id"]),
         }
     )

@@ -9,6 +9,7 @@ from paywarden import schemas
 from paywarden.functions.rows import added, as_rows, is_true
 from paywarden.functions.rules import DEFAULT_RULES
 from paywarden.functions.times import arrival_date
+from paywarden.session import shuffle_partitions
 
 # A HyperLogLog sketch of 2^14 registers takes at most 16 kB; its standard error is 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -52,7 +53,10 @@ def amount_quantiles(
     Each estimate is an amount that occurs, within ``rank_error`` of the group from its true rank.
     """
     estimates = F.percentile_approx("amount", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    return payments.groupBy("merchant_category", "currency").agg(
+    # One task merges all sketches of a group, so their number must not grow with the table.
+    spark = payments.sparkSession
+    shares = payments.coalesce(shuffle_partitions(spark) + spark.sparkContext.defaultParallelism)
+    return shares.groupBy("merchant_category", "currency").agg(
         F.count("*").alias("payment_count"),
         F.count_if(F.col("amount") > limit).alias("above_limit_count"),
         *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),

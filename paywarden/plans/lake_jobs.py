@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paywarden import schemas
 from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.functions.times import arrival_date
 from paywarden.operators import cleaning, scoring
@@ -20,6 +21,7 @@ from paywarden.plans.reporting import log_table
 from paywarden.sources import lake
 from paywarden.sources.catalog import CatalogTable
 from paywarden.sources.folders import require_apart
+from paywarden.sources.partitioned_table import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -116,10 +118,15 @@ def backfill_features(
     if first_day > last_day:
         raise ValueError(f"the range {first_day} to {last_day} is empty")
     require_apart(spark, processed_path, features_path)
-    processed = lake.read_processed(spark, processed_path)
+    chosen = arrival_date().between(first_day, last_day)
+    processed = lake.read_processed(spark, processed_path).where(chosen)
+    features = PartitionedTable(spark, features_path, schemas.FEATURES)
+    scored_before = features.partitions_of(features.read().where(chosen))
+    to_be_scored = features.partitions_of(scoring.scorable(processed))
+    features.replace_with_nothing(scored_before - to_be_scored)
     return _run(
         f"backfill of {first_day} to {last_day}",
-        processed.where(arrival_date().between(first_day, last_day)),
+        processed,
         lambda rows: scoring.score(rows, rules),
         features_path,
         keep_other_days=True,

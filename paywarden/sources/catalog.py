@@ -54,7 +54,7 @@ class CatalogTable:
         Registering the same folder again only brings the list of days up to date.
         """
         schema, file_format = AREAS[area]
-        location = Folder(self.spark, path).create().qualified()
+        location = Folder(self.spark, path).existing().qualified()
         create_database(self.spark, self.database)
         if not self.spark.catalog.tableExists(self.name):
             with overridden(self.spark, _WITHOUT_LANDING_LOG):

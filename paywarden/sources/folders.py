@@ -39,6 +39,16 @@ class Folder:
         system, location = self._resolve()
         return system.exists(location)
 
+    def existing(self) -> "Folder":
+        """This folder, after making sure that its path is not a mistyped one."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return self
+
+    def is_file(self) -> bool:
+        system, location = self._resolve()
+        return system.getFileStatus(location).isFile()
+
     def create(self) -> "Folder":
         system, location = self._resolve()
         system.mkdirs(location)

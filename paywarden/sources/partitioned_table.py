@@ -28,6 +28,13 @@ def partition_path(partition_by: Sequence[str] = schemas.ARRIVAL_DAY) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in partition_by))
 
 
+def _require_plain(partitions: Collection[str]) -> None:
+    """Partition values come from the data, and must not be able to name any other folder."""
+    for partition in partitions:
+        if not _PLAIN_PARTITION.fullmatch(partition):
+            raise ValueError(f"{partition!r} is not the name of a partition folder")
+
+
 class PartitionedTable:
     """Partitions are days or hash buckets: few enough to list, and named by their folders."""
 
@@ -75,9 +82,7 @@ class PartitionedTable:
         """
         if not partitions:
             return
-        for partition in partitions:
-            if not _PLAIN_PARTITION.fullmatch(partition):
-                raise ValueError(f"{partition!r} is not the name of a partition folder")
+        _require_plain(partitions)
         clustered = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         with self._pending.scratch("change") as staging:
             occupied = F.collect_set(partition_path(self.partition_by))
@@ -87,6 +92,13 @@ class PartitionedTable:
             staging.write_marker(_ENTRY, json.dumps(entry))
             self._publish(staging)
 
+    def replace_with_nothing(self, partitions: Collection[str]) -> None:
+        """Write partitions that have no rows any more, which a partitioned write would skip."""
+        _require_plain(partitions)
+        for partition in partitions:
+            nothing = self.spark.read.schema(self.schema).parquet().drop(*self.partition_by)
+            nothing.write.parquet((self.folder / partition).path, mode="overwrite")
+
     def _publish(self, staging: Folder) -> None:
         entry = json.loads(staging.read_marker(_ENTRY))
         if self.has_applied(entry["change"]):
@@ -94,7 +106,5 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).parquet((staging / "rows").path)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
-        for partition in entry["emptied"]:
-            nothing = rows.drop(*self.partition_by).limit(0)
-            nothing.write.parquet((self.folder / partition).path, mode="overwrite")
+        self.replace_with_nothing(entry["emptied"])
         self._applied.write_marker(entry["change"])

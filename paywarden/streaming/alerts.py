@@ -1,7 +1,7 @@
 """Alerts on several payments of one customer that are close in event time.
 
 Such payments may arrive in any order and any number of batches apart. So each batch is put
-beside its neighbours from the ledger, which is read only for the event days around the batch's.
+beside its neighbours from the ledger, which is read only for the event hours around the batch's.
 """
 
 from datetime import timedelta
@@ -20,13 +20,13 @@ from paywarden.workspace import saved, shared_folder
 def _earlier_neighbours(ledger: Ledger, movement: Movement, reach: timedelta) -> DataFrame:
     """Payments from earlier batches that still count, near a changed one of the same customer.
 
-    Near means in the same or an adjacent clock period of length ``reach``, at most half a day.
+    Near means in the same or an adjacent clock period of length ``reach``, at most an hour.
     """
     period = period_number(F.col("transaction_ts"), reach)
     adjacent = F.explode(F.array(period - 1, period, period + 1)).alias("period")
     wanted = movement.changed.select("customer_id", adjacent).distinct()
-    days = {day + step for day in movement.event_days for step in (-1, 0, 1)}
-    earlier = ledger.read(movement.batch - 1, days).withColumn("period", period)
+    hours = {hour + step for hour in movement.event_hours for step in (-1, 0, 1)}
+    earlier = ledger.read(movement.batch - 1, hours).withColumn("period", period)
     if movement.withdrawn is not None:
         earlier = earlier.join(movement.withdrawn, "sequence_number", "left_anti")
     return attach(earlier, wanted, ["customer_id", "period"], "left_semi").drop("period")

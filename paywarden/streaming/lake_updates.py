@@ -62,13 +62,17 @@ class ProcessedUpdates(StreamJob):
             resent = stored_ids.join(incoming, "transaction_id", "left_semi")
             resent, old_days = saved_with(resent, days, "resent", scratch)
             touched = {*new_days, *old_days}
-            rows = table.read(touched).unionByName(incoming)
+            rows = self._stored(touched).unionByName(incoming)
             contested = _merged_copies(rows.join(resent, "transaction_id", "left_semi"))
             settled = rows.join(resent, "transaction_id", "left_anti")
             table.replace(touched, settled.unionByName(contested), change)
 
+    def _stored(self, days: set[str] | None = None) -> DataFrame:
+        """Rows that a batch job wrote have no count of their own, and stand for one copy."""
+        return self.table.read(days).fillna({"copy_count": 1})
+
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._stored()
 
 
 def stream_to_features(

@@ -10,13 +10,14 @@ counted so far is withdrawn, so that outputs never depend on how the stream was
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from paywarden.functions.times import utc_date
+from paywarden.functions.times import period_number
 from paywarden.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from paywarden.sources.folders import Folder
 from paywarden.streaming.job import INTERVAL_SECONDS, StreamJob
@@ -63,7 +64,7 @@ class Movement:
     batch: int
     added: DataFrame
     withdrawn: DataFrame | None
-    event_days: frozenset[int]
+    event_hours: frozenset[int]
 
     @property
     def changed(self) -> DataFrame:
@@ -73,52 +74,61 @@ class Movement:
 class Ledger:
     """Two append-only logs: the versions that began to count, and the few that ceased to.
 
-    With ``by_event_day`` the entries are filed by UTC event day, counted from 1970, so that the
-    neighbours in time of a payment can be read without the rest of the history.
+    Entries carry their UTC event hour and day, counted from 1970. With ``by_event_day`` they are
+    filed by that day. The neighbours in time of a payment can then be read without the rest of
+    the history: other days are not listed, and Parquet's statistics skip the other hours.
     """
 
     def __init__(self, folder: Folder, schema: str, by_event_day: bool) -> None:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self._by_event_day = by_event_day
-        entry = f"{schema}, counted_at long, replaces_since long, event_day int"
+        entry = f"{schema}, counted_at long, replaces_since long, event_hour long, event_day long"
         self._entries = BatchLog(folder / "payments", entry, "event_day" if by_event_day else None)
         self._withdrawals = BatchLog(folder / "withdrawn", entry)
 
     def record(self, batch: int, versions: DataFrame) -> Movement:
         """Store the output of :func:`newly_counted`, and withdraw the versions that it replaces."""
-        this_batch, days = range(batch, batch + 1), F.collect_set("event_day")
-        dated = versions.withColumn("event_day", F.unix_date(utc_date(F.col("transaction_ts"))))
-        stored = self._entries.append(batch, dated, days=days, since=F.min("replaces_since"))
-        added = self._entries.read(this_batch, stored["days"] if self._by_event_day else None)
+        this_batch, hours = range(batch, batch + 1), F.collect_set("event_hour")
+        dated = versions.withColumns(
+            {
+                "event_hour": period_number(F.col("transaction_ts"), timedelta(hours=1)),
+                "event_day": period_number(F.col("transaction_ts"), timedelta(days=1)),
+            }
+        )
+        stored = self._entries.append(batch, dated, hours=hours, since=F.min("replaces_since"))
+        added = self._entries.read(this_batch, self._folders(stored["hours"]))
         if stored["since"] is None:
-            return Movement(batch, added.select(*self.columns), None, frozenset(stored["days"]))
+            return Movement(batch, added.select(*self.columns), None, frozenset(stored["hours"]))
         replaced = (
             self._counted(batch - 1)
             .where(F.col("counted_at") >= stored["since"])
             .join(added.where(F.isnotnull("replaces_since")), "transaction_id", "left_semi")
         )
-        withdrawn = self._withdrawals.append(batch, replaced.drop("batch"), days=days)
+        withdrawn = self._withdrawals.append(batch, replaced.drop("batch"), hours=hours)
         return Movement(
             batch,
             added.select(*self.columns),
             self._withdrawals.read(this_batch).select(*self.columns),
-            frozenset(stored["days"] + withdrawn["days"]),
+            frozenset(stored["hours"] + withdrawn["hours"]),
         )
 
-    def read(
-        self, batch: int | None = None, event_days: Collection[int] | None = None
-    ) -> DataFrame:
-        """One row per payment as of the given batch, by default the last one fully recorded."""
+    def read(self, batch: int | None = None, hours: Collection[int] | None = None) -> DataFrame:
+        """Each payment of all or some event hours, as of the given or the last whole batch."""
         if batch is None:
             batch = self._entries.last_batch()
             replaces = batch >= 0 and self._entries.figures(batch)["since"] is not None
             if replaces and self._withdrawals.figures(batch) is None:
                 batch -= 1
-        return self._counted(batch, event_days).select(*self.columns)
+        return self._counted(batch, hours).select(*self.columns)
+
+    def _folders(self, hours: Collection[int] | None) -> set[int] | None:
+        filed_by_day = hours is not None and self._entries.partition_by
+        return {hour // 24 for hour in hours} if filed_by_day else None
 
-    def _counted(self, batch: int, event_days: Collection[int] | None = None) -> DataFrame:
-        entries = self._entries.read(range(batch + 1), event_days)
+    def _counted(self, batch: int, hours: Collection[int] | None = None) -> DataFrame:
+        entries = self._entries.read(range(batch + 1), self._folders(hours))
+        if hours is not None:
+            entries = entries.where(F.col("event_hour").isin(*hours))
         if not self._withdrawals.folder.exists():
             return entries
         return entries.join(self._withdrawals.read(range(batch + 1)), "sequence_number", "anti")

@@ -91,8 +91,10 @@ class FolderStream:
         reader = self.spark.readStream.schema(schemas.MESSAGE)
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        if not Folder(self.spark, self.path).existing().is_file():
+            return reader.parquet(self.path)
         # Spark streams from a single file only if the path is a pattern.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        parent, slash, name = self.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

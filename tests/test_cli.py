@@ -113,3 +113,18 @@ def test_queries_are_listed_shown_or_written(spark, run, awkward_dir, tmp_path,
     assert spark.read.parquet(str(tmp_path)).count() == 9
     with pytest.raises(SystemExit, match="no query"):
         run(f"query --data-dir {awkward_dir} --name nonsense")
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "clean --job-name x --source-database cli --source-table typo --source-path",
+        "land --once --source",
+    ],
+)
+def test_a_mistyped_source_is_an_error_and_leaves_the_target_alone(run, tmp_path, command):
+    (tmp_path / "target").mkdir()
+    (tmp_path / "target/kept").touch()
+    with pytest.raises(FileNotFoundError):
+        run(command, f"{tmp_path}/typo --target-path {tmp_path}/target")
+    assert data_files(tmp_path) == [tmp_path / "target/kept"]

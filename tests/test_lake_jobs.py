@@ -83,6 +83,7 @@ def test_the_catalog_follows_new_days_and_keeps_its_folder(spark, database, tmp_
     expected = [("raw", "2025", "12", "01", 3, 1, 2), ("raw", "2025", "12", "02", 1, 1, 1)]
     assert rows_of(catalog.day_inventory(table)) == expected
     assert rows_of(catalog.day_inventory(table.register("raw", str(area)))) == expected
+    (tmp_path / "elsewhere").mkdir()
     with pytest.raises(ValueError, match="already registered"):
         table.register("raw", str(tmp_path / "elsewhere"))
 
@@ -102,6 +103,15 @@ def test_a_backfill_replaces_only_its_days(spark, tmp_path):
     assert first.exists() and last.exists()
 
 
+def test_a_backfill_follows_a_payment_that_moved_to_another_day(spark, tmp_path):
+    processed, features = str(tmp_path / "processed"), str(tmp_path / "features")
+    lake_jobs.write_features("score", payments_frame(spark, payment("a", day="01")), features)
+    lake.write_days(payments_frame(spark, payment("a", day="02")), processed)
+    span = date(2025, 12, 1), date(2025, 12, 2)
+    lake_jobs.backfill_features(spark, processed, features, *span, RiskRules())
+    assert rows_of(lake.read_features(spark, features), "transaction_id", "day") == [("a", "02")]
+
+
 def test_the_quarantine_is_filed_by_reason(spark, tmp_path):
     raw = raw_frame(spark, raw_row("a"), raw_row("a"), raw_row("b", amount=None))
     lake_jobs.quarantine_rejected(raw, str(tmp_path))

@@ -65,6 +65,7 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir):
 def test_retention_does_not_open_expired_days(spark, tmp_path):
     for day in ("01", "20"):
         land_file(tmp_path, day, "a", record(day))
+    # This file is corrupted for the test: reading it would fail.
     (tmp_path / "year=2025/month=12/day=01/a.json.gz").write_text("not gzip")
     assert len(read_retained(spark, str(tmp_path), days=18).collect()) == 1
 

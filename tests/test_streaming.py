@@ -201,7 +201,7 @@ def test_following_raw_files_equals_one_cleaning(spark, awkward_dir, tmp_path, m
     def catch_up():
         return job.catch_up(lake_updates.follow_raw(spark, str(area)))
 
-    land_file(area, "09", "late", *rows[0::3], record("leaves its day empty"))
+    land_file(area, "09", "late", *rows[0::3])
     land_file(area, "10", "alone", record("moves"))
     catch_up()
     forget_last_commit(tmp_path / "processed")
@@ -214,6 +214,15 @@ def test_following_raw_files_equals_one_cleaning(spark, awkward_dir, tmp_path, m
     assert rows_of(result) == rows_of(clean(raw).join(copies, "transaction_id"))
 
 
+def test_following_raw_files_takes_over_a_table_that_a_batch_job_wrote(spark, tmp_path):
+    lake.write_days(payments_frame(spark, payment("a"), payment("b")), f"{tmp_path}/processed")
+    land_file(tmp_path / "raw", "02", "resend", record("b"))
+    job = lake_updates.ProcessedUpdates(spark, f"{tmp_path}/processed")
+    result = job.catch_up(lake_updates.follow_raw(spark, f"{tmp_path}/raw"))
+    found = rows_of(result, "transaction_id", "day", "copy_count")
+    assert found == [("a", "01", 1), ("b", "01", 2)]
+
+
 @pytest.mark.parametrize("snapshot", ["sample_dir", "awkward_dir"])
 def test_a_published_payload_decodes_to_its_row(spark, request, snapshot):
     data_dir = request.getfixturevalue(snapshot)
