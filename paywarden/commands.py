@@ -7,17 +7,16 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywarden import schemas
 from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.functions.times import arrival_date
-from paywarden.operators.enrichment import Masters
 from paywarden.plans import batches, compaction, lake_jobs, master_data, summaries, training
+from paywarden.plans.master_data import current_masters
 from paywarden.plans.merge import merge_into_processed
 from paywarden.plans.reporting import log_table
 from paywarden.queries import all_queries
 from paywarden.sources import deliveries, lake
 from paywarden.sources.catalog import CatalogTable
-from paywarden.sources.folders import Folder, require_apart
+from paywarden.sources.folders import require_apart
 from paywarden.streaming import alerts, ingestion, lake_updates, scoring, totals
 from paywarden.streaming.job import BUFFER_BYTES, INTERVAL_SECONDS, StreamJob, batch_bytes
 from paywarden.streaming.messages import open_stream
@@ -36,15 +35,6 @@ _STREAM_JOBS = {
 }
 
 
-def _masters(spark: SparkSession, path: str) -> Masters:
-    """The Parquet tables in a folder, named ``customers`` or ``customers.parquet`` and so on."""
-    names = {name.removesuffix(".parquet"): name for name in Folder(spark, path).names()}
-    return {
-        entity: spark.read.schema(schema).parquet(f"{path}/{names.get(entity, entity)}")
-        for entity, schema in schemas.MASTER.items()
-    }
-
-
 def _raw_since(spark: SparkSession, raw_path: str, first_day: date | None) -> DataFrame:
     raw = lake.read_raw(spark, raw_path)
     return raw.where(arrival_date() >= first_day) if first_day else raw
@@ -164,7 +154,7 @@ def gate(spark: SparkSession, batches_path: str, masters_path: str, target_path:
     """Pass on the clean batch files and quarantine the others."""
     require_apart(spark, batches_path, target_path)
     files = deliveries.read_files(spark, batches_path)
-    verdicts = batches.gate_files(files, _masters(spark, masters_path), target_path)
+    verdicts = batches.gate_files(files, current_masters(spark, masters_path), target_path)
     log_table(log, "files", verdicts.groupBy("verdict").count())
 
 
@@ -188,7 +178,7 @@ def load_masters(spark: SparkSession, files_path: str, target_path: str) -> None
 def export_masters(spark: SparkSession, masters_path: str, target_path: str) -> None:
     """Export the customers, accounts and merchants tables as CSV."""
     require_apart(spark, masters_path, target_path)
-    master_data.export_masters(_masters(spark, masters_path), target_path)
+    master_data.export_masters(current_masters(spark, masters_path), target_path)
 
 
 def update_customers(
@@ -200,7 +190,7 @@ def update_customers(
     """
     table = master_data.CustomerTable(spark, table_path)
     if masters_path:
-        table.add(_masters(spark, masters_path)["customers"])
+        table.add(current_masters(spark, masters_path)["customers"])
     table.apply(deliveries.read_master_files(spark, files_path))
 
 
@@ -267,7 +257,7 @@ def stream_checks(
     once: bool = False,
 ) -> None:
     """Check and enrich the stream's records against the master tables."""
-    job = ingestion.ReferenceChecks(spark, target_path, _masters(spark, masters_path))
+    job = ingestion.ReferenceChecks(spark, target_path, current_masters(spark, masters_path))
     _follow(job, open_stream(spark, source).follow(), interval_seconds, once)
 
 

@@ -120,17 +120,18 @@ def backfill_features(
     require_apart(spark, processed_path, features_path)
     chosen = arrival_date().between(first_day, last_day)
     processed = lake.read_processed(spark, processed_path).where(chosen)
-    features = PartitionedTable(spark, features_path, schemas.FEATURES)
+    features = PartitionedTable(spark, features_path, schemas.FEATURES).open_for_writing()
     scored_before = features.partitions_of(features.read().where(chosen))
     to_be_scored = features.partitions_of(scoring.scorable(processed))
-    features.replace_with_nothing(scored_before - to_be_scored)
-    return _run(
+    report = _run(
         f"backfill of {first_day} to {last_day}",
         processed,
         lambda rows: scoring.score(rows, rules),
         features_path,
         keep_other_days=True,
     )
+    features.replace_with_nothing(scored_before - to_be_scored)
+    return report
 
 
 def read_retained(

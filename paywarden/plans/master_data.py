@@ -15,10 +15,17 @@ from paywarden.sources.folders import Folder
 from paywarden.sources.lake import replace_table
 from paywarden.sources.master_csv import write_csv
 from paywarden.sources.partitioned_table import PartitionedTable, partition_path
-from paywarden.workspace import saved_with, shared_folder
+from paywarden.workspace import saved, saved_with, shared_folder
 
 log = logging.getLogger(__name__)
 
+# Where a record stands among all deliveries. Of several records of one key the greatest wins.
+_DELIVERY = {
+    "delivered_at": T.TimestampType(),
+    "file_name": T.StringType(),
+    "position": T.IntegerType(),
+}
+
 
 def _records(files: DataFrame, entity: str) -> DataFrame:
     return master_records(files.where(F.col("entity") == entity), entity)
@@ -27,15 +34,30 @@ def _records(files: DataFrame, entity: str) -> DataFrame:
 def load_masters(files: DataFrame, target_path: str) -> dict[str, DataFrame]:
     """Replace one typed table per entity with the records of the delivered CSV files.
 
-    Each record keeps its ``file_name``. Returns the written tables by entity.
+    Repeated keys stay, each with its delivery. Returns the written tables by entity.
     """
     tables = {}
     for entity, schema in schemas.MASTER.items():
-        records = _records(files, entity).select("file_name", *schema.names)
+        records = _records(files, entity).select(*_DELIVERY, *schema.names)
         tables[entity] = replace_table(records, f"{target_path}/{entity}")
     return tables
 
 
+def current_masters(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The latest row per key of the tables ``customers`` or ``customers.parquet`` and so on.
+
+    The result is a copy, so a long-running job is not disturbed when the tables are loaded anew.
+    """
+    stored = {name.removesuffix(".parquet"): name for name in Folder(spark, path).names()}
+    tables = {}
+    for entity, key in schemas.MASTER_KEYS.items():
+        reader = spark.read.schema(schemas.extended(schemas.MASTER[entity], **_DELIVERY))
+        rows = reader.parquet(f"{path}/{stored.get(entity, entity)}").where(F.isnotnull(key))
+        latest = first_per_key(rows, [key], [F.desc(name) for name in _DELIVERY])
+        tables[entity] = saved(latest.drop(*_DELIVERY), entity)
+    return tables
+
+
 def export_masters(masters: Masters, target_path: str) -> dict[str, int]:
     """Export each table as CSV into a folder of its name, and return the row counts.
 
@@ -77,20 +99,15 @@ class CustomerTable:
     """
 
     BUCKETS = 16
-    _STORED = schemas.extended(
-        schemas.CUSTOMERS,
-        source_file=T.StringType(),
-        delivered_at=T.TimestampType(),
-        position=T.IntegerType(),
-        bucket=T.IntegerType(),
-    )
+    _STORED = schemas.extended(schemas.CUSTOMERS, **_DELIVERY, bucket=T.IntegerType())
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = PartitionedTable(spark, path, self._STORED, ["bucket"])
 
     def read(self) -> DataFrame:
         """Current customers, with the ``source_file`` of those that a delivery set."""
-        return self._table.read().select(*schemas.CUSTOMERS.names, "source_file")
+        source_file = F.col("file_name").alias("source_file")
+        return self._table.read().select(*schemas.CUSTOMERS.names, source_file)
 
     def add(self, customers: DataFrame) -> None:
         """Insert the customers that the table lacks. Any delivery takes precedence over them."""
@@ -101,14 +118,13 @@ class CustomerTable:
 
         The latest delivery wins, then the greatest file name, then the last record in the file.
         """
-        records = _records(files, "customers").withColumnRenamed("file_name", "source_file")
-        self._upsert(records.where(F.isnotnull("customer_id")))
+        self._upsert(_records(files, "customers").where(F.isnotnull("customer_id")))
 
     def _upsert(self, rows: DataFrame) -> None:
         table = self._table.open_for_writing()
         bucket = F.pmod(F.xxhash64("customer_id"), F.lit(self.BUCKETS)).cast("int")
         rows = rows.withColumns({"bucket": bucket, "incoming": F.lit(True)})
-        newest_first = [F.desc(name) for name in ("delivered_at", "source_file", "position")]
+        newest_first = [F.desc(name) for name in _DELIVERY]
         with shared_folder(table.spark).scratch("customer-upsert") as scratch:
             named = F.collect_set(partition_path(table.partition_by))
             rows, buckets = saved_with(rows, named, "incoming", within=scratch)

@@ -9,12 +9,13 @@ from paywarden import schemas
 from paywarden.operators.frames import union_all
 from paywarden.session import overridden
 from paywarden.sources.folders import Folder
+from paywarden.sources.lake import RAW_OPTIONS, has_day_folders
 
-# Schema and file format of each area of the lake.
+# Schema, file format and reading options of each area of the lake.
 AREAS = {
-    "raw": (schemas.RAW, "json"),
-    "processed": (schemas.PROCESSED, "parquet"),
-    "features": (schemas.FEATURES, "parquet"),
+    "raw": (schemas.RAW, "json", RAW_OPTIONS),
+    "processed": (schemas.PROCESSED, "parquet", {}),
+    "features": (schemas.FEATURES, "parquet", {}),
 }
 
 # If Spark sees the landing job's file log while it creates a table, it discards the declared
@@ -53,21 +54,28 @@ class CatalogTable:
 
         Registering the same folder again only brings the list of days up to date.
         """
-        schema, file_format = AREAS[area]
-        location = Folder(self.spark, path).existing().qualified()
+        folder = Folder(self.spark, path).existing()
+        if not has_day_folders(folder) and any(name[0] not in "._" for name in folder.names()):
+            raise ValueError(f"{path} holds no year= folders, and would read as an empty table")
+        location = folder.qualified()
         create_database(self.spark, self.database)
         if not self.spark.catalog.tableExists(self.name):
-            with overridden(self.spark, _WITHOUT_LANDING_LOG):
-                self.spark.sql(
-                    f"CREATE TABLE {self.name} ({schema.toDDL()}) USING {file_format} "
-                    f"PARTITIONED BY ({', '.join(schemas.ARRIVAL_DAY)}) "
-                    f"LOCATION {_literal(location)}"
-                )
+            self._create(area, location)
         elif self.location() != location:
             raise ValueError(f"{self.name} is already registered at {self.location()}")
         self.add_new_days()
         return self
 
+    def _create(self, area: str, location: str) -> None:
+        schema, file_format, options = AREAS[area]
+        options = options | {"path": location}
+        settings = (f"{key} {_literal(value)}" for key, value in options.items())
+        with overridden(self.spark, _WITHOUT_LANDING_LOG):
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({schema.toDDL()}) USING {file_format} "
+                f"OPTIONS ({', '.join(settings)}) PARTITIONED BY ({', '.join(schemas.ARRIVAL_DAY)})"
+            )
+
     def add_new_days(self) -> None:
         """Pick up day folders and files that were written since the table was last listed."""
         self.spark.catalog.recoverPartitions(self.name)

@@ -20,20 +20,19 @@ def _is_archive(path: str) -> bool:
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each UTF-8 file of a folder as ``file_name``, ``delivered_at`` and ``content``.
+    """Each UTF-8 file under a folder as ``file_name``, ``delivered_at`` and ``content``.
 
-    A path that ends in ``.parquet`` is read as an archive of such rows instead.
+    The name is the path below that folder. Spark does not list files of zero bytes, or whose
+    names begin with ``.`` or ``_``. A path that ends in ``.parquet`` is read as an archive.
     """
     if _is_archive(path):
         return spark.read.parquet(path)
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("delivered_at"),
-            F.col("content").cast("string"),
-        )
+    depth = Folder(spark, path).qualified().count("/") + 1
+    below = F.regexp_replace("path", f"^(?:[^/]*/){{1,{depth}}}", "")
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        below.alias("file_name"),
+        F.col("modificationTime").alias("delivered_at"),
+        F.col("content").cast("string"),
     )
 
 

@@ -6,24 +6,33 @@ from pyspark.sql import functions as F
 from paywarden import schemas
 from paywarden.sources.folders import Folder
 
+# Readers follow the landing job's log of files, which still names those that have expired since.
+# A line with NaN or single quotes is not JSON, and reads as a row of nulls.
+RAW_OPTIONS = {
+    "ignoreMissingFiles": "true",
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
 
-def read_raw(spark: SparkSession, path: str, ignore_missing_files: bool = False) -> DataFrame:
+
+def has_day_folders(folder: Folder) -> bool:
+    return any(name.startswith("year=") for name in folder.names())
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw area: gzip JSON lines, with the arrival day taken from the folder names.
 
-    The landing job lists its files in a log that readers follow. Set ``ignore_missing_files``
-    where a storage lifecycle rule expires old files behind that log's back.
+    A field of the wrong type is null, and so are all fields of an unreadable line.
     """
-    reader = spark.read.schema(schemas.RAW).option("ignoreMissingFiles", ignore_missing_files)
-    return reader.json(path)
+    return spark.read.schema(schemas.RAW).options(**RAW_OPTIONS).json(path)
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw area without parsing: each non-empty ``line`` and its arrival day."""
-    lines = spark.read.schema("line string, year string, month string, day string").text(path)
-    if not any(name.startswith("year=") for name in Folder(spark, path).names()):
-        # Without any day folder Spark would look for the day's columns inside the text.
-        return lines.limit(0)
-    return lines.where(F.col("line") != "")
+    reader = spark.read.schema("line string, year string, month string, day string")
+    lines = reader.options(**RAW_OPTIONS).text(path)
+    # Without any day folder Spark would look for the day's columns inside the text.
+    return lines.where("line <> ''") if has_day_folders(Folder(spark, path)) else lines.limit(0)
 
 
 def list_raw_files(spark: SparkSession, path: str) -> DataFrame:

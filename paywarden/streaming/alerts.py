@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paywarden.functions.times import period_number
 from paywarden.operators.frames import attach, union_all
 from paywarden.operators.patterns import foreign_after_home
-from paywarden.streaming.ledger import Ledger, LedgerJob, Movement
+from paywarden.streaming.ledger import VERSION_KEY, Ledger, LedgerJob, Movement
 from paywarden.streaming.tables import LiveTable
 from paywarden.workspace import saved, shared_folder
 
@@ -28,7 +28,7 @@ def _earlier_neighbours(ledger: Ledger, movement: Movement, reach: timedelta) ->
     hours = {hour + step for hour in movement.event_hours for step in (-1, 0, 1)}
     earlier = ledger.read(movement.batch - 1, hours).withColumn("period", period)
     if movement.withdrawn is not None:
-        earlier = earlier.join(movement.withdrawn, "sequence_number", "left_anti")
+        earlier = earlier.join(movement.withdrawn, VERSION_KEY, "left_anti")
     return attach(earlier, wanted, ["customer_id", "period"], "left_semi").drop("period")
 
 

@@ -3,7 +3,8 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from paywarden.sources.folders import Folder
 
@@ -17,10 +18,18 @@ def batch_bytes(spark: SparkSession, buffer_bytes: int = BUFFER_BYTES) -> int:
     return buffer_bytes * spark.sparkContext.defaultParallelism
 
 
+def file_stream(spark: SparkSession, schema: StructType, max_bytes: int | None) -> DataStreamReader:
+    """A reader of new files. A batch takes files up to ``max_bytes``, and at least one."""
+    # By default Spark would skip a new file whose modification time is a week behind the others.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+
+
 class StreamJob(ABC):
     """A job that keeps its outputs and its checkpoint together in one folder.
 
     Started again on the same folder, it resumes where it stopped, without losing or doubling rows.
+    To start afresh, give it a new folder: outputs are numbered by the checkpoint's batches.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -1,5 +1,7 @@
 """From the stream and the raw area onwards to the processed and feature tables."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,17 +14,14 @@ from paywarden.plans.lake_jobs import write_features, write_processed
 from paywarden.sources import lake
 from paywarden.sources.partitioned_table import PartitionedTable, partition_path
 from paywarden.streaming.ingestion import RawLanding
-from paywarden.streaming.job import StreamJob
+from paywarden.streaming.job import StreamJob, file_stream
 from paywarden.streaming.messages import decode
 from paywarden.workspace import saved_with, shared_folder
 
 
 def follow_raw(spark: SparkSession, raw_path: str, batch_bytes: int | None = None) -> DataFrame:
     """The rows of newly landed raw files, as a stream."""
-    reader = spark.readStream.schema(schemas.RAW)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.json(raw_path)
+    return file_stream(spark, schemas.RAW, batch_bytes).options(**lake.RAW_OPTIONS).json(raw_path)
 
 
 def _merged_copies(copies: DataFrame) -> DataFrame:
@@ -52,7 +51,9 @@ class ProcessedUpdates(StreamJob):
         return copies.withColumn("copy_count", F.lit(1)).writeStream.foreachBatch(self._upsert)
 
     def _upsert(self, copies: DataFrame, batch: int) -> None:
-        table, change = self.table.open_for_writing(), f"batch-{batch}"
+        # The table may outlive a checkpoint, and the next one numbers its batches from 0 again.
+        checkpoint = json.loads((self.folder / "_checkpoint").read_marker("metadata"))["id"]
+        table, change = self.table.open_for_writing(), f"{checkpoint}-{batch}"
         if table.has_applied(change):
             return
         days = F.collect_set(partition_path())

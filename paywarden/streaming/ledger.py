@@ -24,6 +24,8 @@ from paywarden.streaming.job import INTERVAL_SECONDS, StreamJob
 from paywarden.streaming.messages import decode_payments
 from paywarden.streaming.tables import BatchLog
 
+VERSION_KEY = ["transaction_id", "sequence_number"]
+
 # One state row per transaction outgrows the heap, so state is kept on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -131,7 +133,7 @@ class Ledger:
             entries = entries.where(F.col("event_hour").isin(*hours))
         if not self._withdrawals.folder.exists():
             return entries
-        return entries.join(self._withdrawals.read(range(batch + 1)), "sequence_number", "anti")
+        return entries.join(self._withdrawals.read(range(batch + 1)), VERSION_KEY, "left_anti")
 
 
 class LedgerJob(StreamJob):

@@ -15,6 +15,7 @@ from paywarden.functions.times import format_event_time
 from paywarden.operators.cleaning import with_parsed_time
 from paywarden.operators.scoring import scorable
 from paywarden.sources.folders import Folder
+from paywarden.streaming.job import file_stream
 
 EMPTY_PAYLOAD = "empty_payload"
 MALFORMED_RECORD = "malformed_record"
@@ -84,13 +85,12 @@ class FolderStream:
 
     def read_all(self) -> DataFrame:
         """The messages published so far, as a batch."""
-        return self.spark.read.schema(schemas.MESSAGE).parquet(self.path)
+        return self.spark.read.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def follow(self, batch_bytes: int | None = None) -> DataFrame:
-        """The messages as a stream. A batch takes files up to ``batch_bytes``, and at least one."""
-        reader = self.spark.readStream.schema(schemas.MESSAGE)
-        if batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        """The messages as a stream, optionally in batches of limited size."""
+        reader = file_stream(self.spark, schemas.MESSAGE, batch_bytes)
+        reader = reader.option("recursiveFileLookup", True)
         if not Folder(self.spark, self.path).existing().is_file():
             return reader.parquet(self.path)
         # Spark streams from a single file only if the path is a pattern.

@@ -119,6 +119,24 @@ def test_a_small_delivery_leaves_most_customer_files_alone(spark, tmp_path):
     assert len(before - set(data_files(tmp_path))) == 1
 
 
+def test_the_current_master_row_is_the_last_one_delivered(spark, tmp_path):
+    contents = {"a": [["c1", "first"]], "b": [["c1", "second"], ["c1", "last"], ["", "no key"]]}
+    files = [(n, "customers", NOON, csv_content("customers", *r)) for n, r in contents.items()]
+    master_data.load_masters(frame(spark, files, schemas.MASTER_FILES), str(tmp_path))
+    current = master_data.current_masters(spark, str(tmp_path))["customers"]
+    master_data.load_masters(frame(spark, [], schemas.MASTER_FILES), str(tmp_path))
+    assert rows_of(current, "customer_id", "full_name") == [("c1", "last")]
+
+
+def test_files_are_named_by_their_path_below_the_folder(spark, tmp_path):
+    (tmp_path / "monday").mkdir()
+    for name in ("a b.json", "monday/a b.json"):
+        (tmp_path / name).write_text("[]")
+    found = rows_of(deliveries.read_files(spark, f"{tmp_path}/"), "file_name")
+    assert found == [("a b.json",), ("monday/a b.json",)]
+    assert rows_of(deliveries.read_files(spark, f"{tmp_path}/a b.json"), "file_name") == found[:1]
+
+
 def validate(spark, folder, *contents: str):
     (folder / "batches").mkdir()
     for number, content in enumerate(contents):

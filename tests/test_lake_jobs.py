@@ -88,6 +88,12 @@ def test_the_catalog_follows_new_days_and_keeps_its_folder(spark, database, tmp_
         table.register("raw", str(tmp_path / "elsewhere"))
 
 
+def test_a_folder_above_the_days_is_not_registered_as_an_empty_table(spark, database, tmp_path):
+    land_file(tmp_path / "transactions", "01", "a", record("a"))
+    with pytest.raises(ValueError, match="no year= folders"):
+        CatalogTable(spark, database, "raw").register("raw", str(tmp_path))
+
+
 def test_a_backfill_replaces_only_its_days(spark, tmp_path):
     processed, features = str(tmp_path / "processed"), str(tmp_path / "features")
     days = ("01", "02", "03", "04")
@@ -108,8 +114,9 @@ def test_a_backfill_follows_a_payment_that_moved_to_another_day(spark, tmp_path)
     lake_jobs.write_features("score", payments_frame(spark, payment("a", day="01")), features)
     lake.write_days(payments_frame(spark, payment("a", day="02")), processed)
     span = date(2025, 12, 1), date(2025, 12, 2)
-    lake_jobs.backfill_features(spark, processed, features, *span, RiskRules())
-    assert rows_of(lake.read_features(spark, features), "transaction_id", "day") == [("a", "02")]
+    for target in (features, str(tmp_path / "new")):
+        lake_jobs.backfill_features(spark, processed, target, *span, RiskRules())
+        assert rows_of(lake.read_features(spark, target), "transaction_id", "day") == [("a", "02")]
 
 
 def test_the_quarantine_is_filed_by_reason(spark, tmp_path):

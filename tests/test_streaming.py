@@ -2,7 +2,9 @@
 
 import gzip
 import json
+import os
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from paywarden import schemas
 from paywarden.operators.cleaning import clean, complete_rows
 from paywarden.queries import streams
 from paywarden.sources import lake
+from paywarden.sources.catalog import CatalogTable
 from paywarden.sources.folders import Folder
 from paywarden.streaming import alerts, ingestion, lake_updates, messages, scoring, totals
 from paywarden.streaming.tables import LiveTable
@@ -177,6 +180,33 @@ def test_a_running_job_lands_gzip_lines_by_utc_arrival_date(spark, producer, tmp
     assert landed == {"year=2025/month=12/day=01": "é \n", "year=2025/month=12/day=02": "no end\n"}
 
 
+def test_a_stream_opened_while_empty_finds_files_in_new_subfolders(spark, producer, tmp_path):
+    stream = producer.stream.follow()
+    Producer(spark, producer.folder / "hour=1").send([(1, "key", "text", NOON)])
+    archived = ingestion.MessageArchive(spark, str(tmp_path / "archive")).catch_up(stream)
+    assert rows_of(archived) == [(1, "key", "text", NOON, 0)]
+
+
+def test_a_new_file_counts_however_old_it_looks(spark, producer, tmp_path):
+    archive = ingestion.MessageArchive(spark, str(tmp_path / "archive"))
+    archive.catch_up(producer.send_records({1: record("a")}))
+    stream = producer.send_records({2: record("restored")})
+    os.utime(data_files(producer.folder)[-1], (1e9, 1e9))
+    assert archive.catch_up(stream).count() == 2
+
+
+def test_the_raw_area_stays_readable_after_files_expire(spark, producer, tmp_path):
+    job = ingestion.RawLanding(spark, str(tmp_path / "lake"))
+    job.catch_up(producer.send_records({1: record("expired")}))
+    [expired] = data_files(tmp_path / "lake")
+    job.catch_up(producer.send_records({2: record("kept"), 3: record("x", amount=float("nan"))}))
+    expired.unlink()
+    table = CatalogTable(spark, "expiry", "raw").register("raw", job.raw_path)
+    for raw in (lake.read_raw(spark, job.raw_path), table.read()):
+        assert rows_of(clean(raw), "transaction_id") == [("kept",)]
+    assert len(job.read().collect()) == 2
+
+
 def test_the_size_hint_divides_a_backlog_into_batches(spark, producer, tmp_path):
     for number in range(3):
         producer.send([(number, "key", "four", NOON)])
@@ -214,13 +244,18 @@ def test_following_raw_files_equals_one_cleaning(spark, awkward_dir, tmp_path, m
     assert rows_of(result) == rows_of(clean(raw).join(copies, "transaction_id"))
 
 
-def test_following_raw_files_takes_over_a_table_that_a_batch_job_wrote(spark, tmp_path):
+def test_following_raw_files_takes_over_a_table_that_others_wrote(spark, tmp_path):
     lake.write_days(payments_frame(spark, payment("a"), payment("b")), f"{tmp_path}/processed")
+    (tmp_path / "raw").mkdir()
+    opened_while_empty = lake_updates.follow_raw(spark, f"{tmp_path}/raw")
     land_file(tmp_path / "raw", "02", "resend", record("b"))
     job = lake_updates.ProcessedUpdates(spark, f"{tmp_path}/processed")
-    result = job.catch_up(lake_updates.follow_raw(spark, f"{tmp_path}/raw"))
+    result = job.catch_up(opened_while_empty)
     found = rows_of(result, "transaction_id", "day", "copy_count")
     assert found == [("a", "01", 1), ("b", "01", 2)]
+    shutil.rmtree(tmp_path / "processed/_checkpoint")
+    land_file(tmp_path / "other", "02", "new", record("c"))
+    assert job.catch_up(lake_updates.follow_raw(spark, f"{tmp_path}/other")).count() == 3
 
 
 @pytest.mark.parametrize("snapshot", ["sample_dir", "awkward_dir"])
