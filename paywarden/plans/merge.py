@@ -42,7 +42,7 @@ def merge_into_processed(raw: DataFrame, processed_path: str) -> DataFrame:
     Merging the same rows again, or in several portions, leaves the same table.
 
     Returns:
-        ``transaction_id`` and ``merge_action``, inserted or updated, of the rows that changed.
+        The rows that changed, each with its ``merge_action``: inserted or updated.
     """
     table = PartitionedTable(raw.sparkSession, processed_path, schemas.PROCESSED).open_for_writing()
     rivals = _stored_rivals(table, table.partitions_of(raw))
@@ -56,12 +56,14 @@ def merge_into_processed(raw: DataFrame, processed_path: str) -> DataFrame:
     )
     touched = F.array_union(F.collect_set(partition_path()), F.collect_set("stored_day"))
     changes, days = saved_with(winners, touched, "merge-changes")
-    kept = table.read(days).join(changes.where(~is_new), "transaction_id", "left_anti")
-    table.replace(days, union_all([kept, changes]))
-    return changes.select("transaction_id", "merge_action")
+    table.swap_rows(days, changes.where(~is_new).select("transaction_id"), changes)
+    return changes.drop("stored_day")
 
 
-def with_merge_actions(processed: DataFrame, changes: DataFrame) -> DataFrame:
+def with_merge_actions(changes: DataFrame, processed_path: str) -> DataFrame:
     """The merged table with what a merge did to each row: inserted, updated or unchanged."""
-    marked = processed.join(changes, "transaction_id", "left")
-    return marked.fillna({"merge_action": "unchanged"})
+    table = PartitionedTable(changes.sparkSession, processed_path, schemas.PROCESSED)
+    received_rows = partition_path().isin(*table.partitions_of(changes))
+    beside_changes = table.read().where(received_rows).join(changes, "transaction_id", "left_anti")
+    unchanged = table.read().where(~received_rows).unionByName(beside_changes)
+    return unchanged.withColumn("merge_action", F.lit("unchanged")).unionByName(changes)

@@ -19,6 +19,9 @@ from paywarden import schemas
 from paywarden.sources.folders import Folder
 from paywarden.workspace import saved_with
 
+BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_HASHED_ROW = 100
 _ENTRY = "entry.json"
 _PLAIN_PARTITION = re.compile(r"\w+=\w+(/\w+=\w+)*")
 
@@ -73,20 +76,41 @@ class PartitionedTable:
     def has_applied(self, change: str) -> bool:
         return (self._applied / change).exists()
 
-    def replace(
-        self, partitions: Collection[str], rows: DataFrame, change: str | None = None
+    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole contents of ``partitions``; they may derive from this table."""
+        self._rewrite(partitions, self._clustered(rows), change=None)
+
+    def swap_rows(
+        self,
+        partitions: Collection[str],
+        outgoing: DataFrame,
+        incoming: DataFrame,
+        change: str | None = None,
     ) -> None:
-        """Make ``rows`` the whole contents of ``partitions``; they may derive from this table.
+        """Within ``partitions``, drop the rows that ``outgoing`` names and add ``incoming``.
 
-        A caller that must not apply a change twice names it, and asks :meth:`has_applied` first.
+        ``outgoing`` is one column of text keys. If they are few enough to broadcast, the rows that
+        stay are copied without being shuffled. A caller that must not apply a change twice names
+        it, and asks :meth:`has_applied` first.
         """
+        [key] = outgoing.columns
+        size = outgoing.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW)).first()[0] or 0
+        if size <= BROADCAST_BYTES:
+            kept = self.read(partitions).join(F.broadcast(outgoing), key, "left_anti")
+        else:
+            kept = self._clustered(self.read(partitions).join(outgoing, key, "left_anti"))
+        self._rewrite(partitions, kept.unionByName(self._clustered(incoming)), change)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+
+    def _rewrite(self, partitions: Collection[str], rows: DataFrame, change: str | None) -> None:
         if not partitions:
             return
         _require_plain(partitions)
-        clustered = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         with self._pending.scratch("change") as staging:
             occupied = F.collect_set(partition_path(self.partition_by))
-            _, filled = saved_with(clustered, occupied, "rows", within=staging)
+            _, filled = saved_with(rows, occupied, "rows", within=staging)
             emptied = sorted(set(partitions) - set(filled))
             entry = {"change": change or uuid.uuid4().hex, "emptied": emptied}
             staging.write_marker(_ENTRY, json.dumps(entry))

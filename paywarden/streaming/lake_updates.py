@@ -62,13 +62,13 @@ class ProcessedUpdates(StreamJob):
             stored_ids = table.read().select("transaction_id", *schemas.ARRIVAL_DAY)
             resent = stored_ids.join(incoming, "transaction_id", "left_semi")
             resent, old_days = saved_with(resent, days, "resent", scratch)
-            touched = {*new_days, *old_days}
-            rows = self._stored(touched).unionByName(incoming)
-            contested = _merged_copies(rows.join(resent, "transaction_id", "left_semi"))
-            settled = rows.join(resent, "transaction_id", "left_anti")
-            table.replace(touched, settled.unionByName(contested), change)
+            earlier = self._stored(old_days).join(resent, "transaction_id", "left_semi")
+            contested = earlier.unionByName(incoming.join(resent, "transaction_id", "left_semi"))
+            new = incoming.join(resent, "transaction_id", "left_anti")
+            rows = new.unionByName(_merged_copies(contested))
+            table.swap_rows({*new_days, *old_days}, resent.select("transaction_id"), rows, change)
 
-    def _stored(self, days: set[str] | None = None) -> DataFrame:
+    def _stored(self, days: list[str] | None = None) -> DataFrame:
         """Rows that a batch job wrote have no count of their own, and stand for one copy."""
         return self.table.read(days).fillna({"copy_count": 1})
 

@@ -130,6 +130,8 @@ class KafkaStream:
             **{"kafka.bootstrap.servers": self.servers},
             subscribe=self.topic,
             startingOffsets="earliest",
+            # Divides the partition of a very busy customer among several tasks.
+            minPartitions=self.spark.sparkContext.defaultParallelism,
         )
         if batch_bytes:
             reader = reader.option("maxOffsetsPerTrigger", batch_bytes // self.MESSAGE_BYTES + 1)

@@ -12,7 +12,7 @@ from paywarden import schemas
 from paywarden.functions.rules import RiskRules
 from paywarden.operators.cleaning import clean
 from paywarden.plans import compaction, lake_jobs, merge
-from paywarden.sources import catalog, lake
+from paywarden.sources import catalog, lake, partitioned_table
 from paywarden.sources.catalog import CatalogTable
 from paywarden.sources.partitioned_table import PartitionedTable
 from tests.builders import (
@@ -138,7 +138,7 @@ def test_a_merge_rewrites_only_the_days_that_change(spark, tmp_path):
         raw_row("new", day="09"),
     )
     changes = merge.merge_into_processed(raw, str(tmp_path))
-    merged = merge.with_merge_actions(lake.read_processed(spark, str(tmp_path)), changes)
+    merged = merge.with_merge_actions(changes, str(tmp_path))
     assert rows_of(merged, "transaction_id", "day", "amount", "merge_action") == [
         ("kept", "01", 10.0, "unchanged"),
         ("moved", "09", 10.0, "updated"),
@@ -151,7 +151,9 @@ def test_a_merge_rewrites_only_the_days_that_change(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
-def test_merging_in_portions_equals_one_cleaning(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, partitioned_table.BROADCAST_BYTES])
+def test_merging_in_portions_equals_one_cleaning(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(partitioned_table, "BROADCAST_BYTES", broadcast_bytes)
     rows = awkward_tables()["raw_transactions"]
     for portion in range(3):
         merge.merge_into_processed(raw_frame(spark, *rows[portion::3]), str(tmp_path))
