@@ -1,4 +1,4 @@
-"""Model inputs: each sorts a payment into one of a few levels, from its own fields alone.
+"""Model inputs: each sorts a payment into one of a few levels, from the columns of its row.
 
 Payments with the same levels are interchangeable for a model. So a model learns from every row
 of a table of any size through one aggregation, whose result has at most as many rows as there
@@ -73,6 +73,13 @@ PLACE = Input(
 CHANNEL = Input("channel", {"online": "is_online", "in person": "NOT is_online"}, "unknown")
 RISK_TIER = one_of("risk_tier", "customer_risk_tier", ["LOW", "MEDIUM", "HIGH"])
 
+# These need the columns of paywarden.operators.history.with_behaviour.
+BEHAVIOUR = (
+    Input("last_minute", {"1 payment": "count_1m = 1", "2 payments": "count_1m = 2"}, "3 or more"),
+    Input("device_history", {"new to the customer": "new_device_flag = 1"}, "not new"),
+    Input("spending", {"unusual for the customer": "unusual_amount_flag = 1"}, "usual"),
+)
+
 
 def count_cells(
     payments: DataFrame, inputs: Sequence[Input], *counts: Column

@@ -230,3 +230,11 @@ def merchant_history(payments: DataFrame) -> DataFrame:
             F.try_divide("fraud_30d", "labelled_30d").alias("fraud_rate_30d"),
         )
     )
+
+
+def with_behaviour(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each timed payment with its velocity, first-seen and amount deviation features."""
+    enriched = payments.where(F.isnotnull("transaction_ts"))
+    for part in (velocity(payments), first_seen(payments, customers), amount_deviation(payments)):
+        enriched = enriched.join(part.drop("customer_id"), "transaction_id", "left")
+    return enriched

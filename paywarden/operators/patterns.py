@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from paywarden.functions.rows import all_present, is_true
 from paywarden.functions.rules import VELOCITY
 from paywarden.functions.times import micros, period_number, seconds_between
-from paywarden.operators.ordered import with_latest_event, with_previous
+from paywarden.operators.measures import Greatest
+from paywarden.operators.ordered import SlicedWindow, with_previous
 
 _TIME_ORDER = ("transaction_ts", "transaction_id")
 _CARD_AT_MERCHANT = ("customer_id", "account_id", "merchant_id")
@@ -102,10 +103,10 @@ def velocity_bursts(
 def foreign_after_home(payments: DataFrame, max_gap: timedelta) -> DataFrame:
     """Foreign payments at most ``max_gap`` after one at home, with the latest such time."""
     at_home = F.col("country_code") == F.col("registered_country")
-    timed = payments.withColumn("at", F.col("transaction_ts"))
+    last_home = Greatest(F.when(at_home, F.col("transaction_ts")))
     return (
-        with_latest_event(timed.where(~at_home), timed.where(at_home), ["customer_id"])
-        .withColumnRenamed("latest_event", "last_home_ts")
-        .where(_within("last_home_ts", "transaction_ts", max_gap))
+        SlicedWindow(["customer_id"], ["transaction_ts"], like=payments)
+        .apply(payments, through={"last_home_ts": last_home})
+        .where(~at_home & _within("last_home_ts", "transaction_ts", max_gap))
         .select("transaction_id", "customer_id", "country_code", "transaction_ts", "last_home_ts")
     )

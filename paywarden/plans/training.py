@@ -1,6 +1,7 @@
 """Jobs that learn from the processed table and store what scoring needs."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.models.flag_weights import flag_weights, weighted_probability
-from paywarden.models.scorecard import Scorecard
+from paywarden.models.inputs import BEHAVIOUR, Input
+from paywarden.models.scorecard import DEFAULT_INPUTS, Scorecard
 from paywarden.operators.evaluation import area_under_roc
+from paywarden.operators.history import with_behaviour
 from paywarden.operators.scoring import score, with_personal_score
 from paywarden.operators.thresholds import customer_thresholds
 from paywarden.plans.reporting import log_table
@@ -19,11 +22,13 @@ from paywarden.sources.lake import replace_table
 log = logging.getLogger(__name__)
 
 
-def ensure_model(processed: DataFrame, model_path: str) -> Scorecard:
+def ensure_model(
+    processed: DataFrame, model_path: str, inputs: Sequence[Input] = DEFAULT_INPUTS
+) -> Scorecard:
     """The model saved at ``model_path``; it is trained on ``processed`` only if there is none."""
     spark = processed.sparkSession
     if not Scorecard.is_saved(spark, model_path):
-        Scorecard.train(processed).save(spark, model_path)
+        Scorecard.train(processed, inputs).save(spark, model_path)
     return Scorecard.load(spark, model_path)
 
 
@@ -36,7 +41,9 @@ class Backtest(NamedTuple):
     """The area under the ROC curve of the model and of the rules."""
 
 
-def train_and_backtest(processed: DataFrame, cutoff: datetime, run_path: str) -> Backtest:
+def train_and_backtest(
+    processed: DataFrame, cutoff: datetime, run_path: str, inputs: Sequence[Input] = DEFAULT_INPUTS
+) -> Backtest:
     """Train on payments before ``cutoff`` and score those from then on with the saved model.
 
     ``run_path`` receives ``model``, ``scores`` and ``quality``. Each training run needs a path of
@@ -45,7 +52,7 @@ def train_and_backtest(processed: DataFrame, cutoff: datetime, run_path: str) ->
     if cutoff.tzinfo is None:
         raise ValueError("the cutoff needs a time zone")
     run, time = Folder(processed.sparkSession, run_path), F.col("transaction_ts")
-    model = ensure_model(processed.where(time < cutoff), (run / "model").path)
+    model = ensure_model(processed.where(time < cutoff), (run / "model").path, inputs)
     later = score(processed.where(time >= cutoff)).select(
         "transaction_id",
         "is_fraud",
@@ -59,6 +66,18 @@ def train_and_backtest(processed: DataFrame, cutoff: datetime, run_path: str) ->
     return Backtest(scores, quality)
 
 
+def train_on_behaviour(
+    processed: DataFrame, customers: DataFrame, cutoff: datetime, run_path: str
+) -> Backtest:
+    """:func:`train_and_backtest` with the customer's earlier behaviour as further inputs.
+
+    The features are stored as ``behaviour``. Such a model needs them to score, so it serves batch
+    scoring and not the stream.
+    """
+    enriched = replace_table(with_behaviour(processed, customers), f"{run_path}/behaviour")
+    return train_and_backtest(enriched, cutoff, run_path, DEFAULT_INPUTS + BEHAVIOUR)
+
+
 def write_flag_weights(processed: DataFrame, target_path: str) -> DataFrame:
     """Replace the table of learned flag weights, and return it."""
     return replace_table(flag_weights(score(processed)).coalesce(1), target_path)

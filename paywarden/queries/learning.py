@@ -23,6 +23,16 @@ def fraud_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = CUTO
     return backtest.scores.drop("fraud_risk_score")
 
 
+def behavioural_classifier(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Fraud probabilities of later payments, from a model that also sees earlier behaviour."""
+    history = read_table(spark, data_dir, "processed_history")
+    customers, run = read_table(spark, data_dir, "customers"), work_path(spark, "classifier")
+    backtest = training.train_on_behaviour(history, customers, cutoff, run)
+    return backtest.scores.drop("fraud_risk_score")
+
+
 def model_alert_reasons(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The later payments on which the model alerts, each with the inputs that made it do so."""
     history, time = read_table(spark, data_dir, "processed_history"), F.col("transaction_ts")

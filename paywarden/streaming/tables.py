@@ -84,9 +84,10 @@ class BatchLog:
             folders = [self.folder / f"batch={n}" for n in batches] if few else [self.folder]
             folders = [folder for folder in folders if folder.exists()]
         reader = self.folder.spark.read.schema(f"{self.schema}, batch long")
-        if folders:
-            reader = reader.option("basePath", self.folder.path)
-        rows = reader.parquet(*(folder.path for folder in folders))
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so that it drops their joins.
+            return reader.parquet().limit(0)
+        rows = reader.option("basePath", self.folder.path).parquet(*(f.path for f in folders))
         return rows.where(F.col("batch").between(batches.start, batches.stop - 1))
 
 

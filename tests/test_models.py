@@ -54,6 +54,17 @@ def test_later_labels_and_fraud_types_change_no_probability(spark, sample_dir, h
     assert rows_of(changed, *shown) == rows_of(original, *shown)
 
 
+def test_behaviour_improves_the_model_without_looking_ahead(spark, sample_dir, history, tmp_path):
+    informed = learning.behavioural_classifier(spark, sample_dir)
+    plain = learning.fraud_classifier(spark, sample_dir)
+    areas = [roc_auc(scores.toPandas(), "fraud_probability") for scores in (informed, plain)]
+    assert areas[0] > areas[1]
+    so_far = history.where(F.col("transaction_ts") < learning.CUTOFF + timedelta(days=7))
+    customers = read_table(spark, sample_dir, "customers")
+    early = training.train_on_behaviour(so_far, customers, learning.CUTOFF, str(tmp_path)).scores
+    assert set() < set(rows_of(early, *informed.columns)) < set(rows_of(informed))
+
+
 def test_a_saved_model_is_loaded_whole_and_not_trained_again(spark, history, tmp_path):
     model = training.ensure_model(history, str(tmp_path))
     assert model == Scorecard.train(history)
