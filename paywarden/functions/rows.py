@@ -33,6 +33,11 @@ def nulls_last_key(values: Iterable[Column]) -> Column:
     return F.struct(*(part.alias(f"part_{position}") for position, part in enumerate(parts)))
 
 
+def values_of_key(key: Column, names: Iterable[str]) -> list[Column]:
+    """The values that a :func:`nulls_last_key` was made of, under the given names."""
+    return [key[f"part_{2 * position + 1}"].alias(name) for position, name in enumerate(names)]
+
+
 def as_rows(*rows: dict[str, Column]) -> Column:
     """Generator: turn one input row into several, each given as column names and values."""
     names = list(rows[0])

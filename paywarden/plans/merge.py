@@ -4,14 +4,19 @@ A full rerun of cleaning would lose every payment whose raw files have expired.
 them, and rewrites only the days in which something changes.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paywarden import schemas
 from paywarden.operators.cleaning import DETAILS, TIMING, clean, precedence_key
 from paywarden.operators.frames import union_all
-from paywarden.sources.partitioned_table import PartitionedTable, partition_path
-from paywarden.workspace import saved_with
+from paywarden.sources.partitioned_table import REPLACED_IN, PartitionedTable, partition_path
+
+# A row remembers the merge that wrote it. Other readers of the table do not see these columns.
+_STORED = schemas.extended(schemas.PROCESSED, merge_id=T.StringType(), replaced_in=T.StringType())
 
 
 def _stored_rivals(table: PartitionedTable, arrival_days: set[str]) -> DataFrame:
@@ -22,11 +27,11 @@ def _stored_rivals(table: PartitionedTable, arrival_days: set[str]) -> DataFrame
     """
     stored = table.read().select(
         "transaction_id",
-        partition_path().alias("stored_day"),
+        partition_path().alias(REPLACED_IN),
         precedence_key(TIMING).alias("stored_timing"),
         precedence_key(DETAILS).alias("stored_details"),
     )
-    contested = F.col("stored_day").isin(*arrival_days)
+    contested = F.col(REPLACED_IN).isin(*arrival_days)
     return union_all([stored.where(contested), stored.where(~contested).drop("stored_details")])
 
 
@@ -36,34 +41,34 @@ def _beats_stored() -> Column:
     return (timing < stored_timing) | wins_tie
 
 
+def _action() -> Column:
+    return F.when(F.isnull(REPLACED_IN), "inserted").otherwise("updated")
+
+
 def merge_into_processed(raw: DataFrame, processed_path: str) -> DataFrame:
     """Keep the winning copy of each id among the stored rows and ``raw``, over all days.
 
     Merging the same rows again, or in several portions, leaves the same table.
 
     Returns:
-        The rows that changed, each with its ``merge_action``: inserted or updated.
+        The table's rows that changed, each with the ``merge_id`` of this run and its
+        ``merge_action``: inserted or updated. Read them before the table is changed again.
     """
-    table = PartitionedTable(raw.sparkSession, processed_path, schemas.PROCESSED).open_for_writing()
-    rivals = _stored_rivals(table, table.partitions_of(raw))
-    is_new = F.isnull("stored_day")
+    table = PartitionedTable(raw.sparkSession, processed_path, _STORED).open_for_writing()
+    merge_id = uuid.uuid4().hex
     winners = (
         clean(raw)
-        .join(rivals, "transaction_id", "left")
-        .where(is_new | _beats_stored())
-        .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
-        .drop("stored_timing", "stored_details")
+        .join(_stored_rivals(table, table.partitions_of(raw)), "transaction_id", "left")
+        .where(F.isnull(REPLACED_IN) | _beats_stored())
     )
-    touched = F.array_union(F.collect_set(partition_path()), F.collect_set("stored_day"))
-    changes, days = saved_with(winners, touched, "merge-changes")
-    table.swap_rows(days, changes.where(~is_new).select("transaction_id"), changes)
-    return changes.drop("stored_day")
+    table.upsert(winners.withColumn("merge_id", F.lit(merge_id)), "transaction_id", merge_id)
+    changes = table.read().where(F.col("merge_id") == merge_id)
+    return changes.withColumn("merge_action", _action()).drop(REPLACED_IN)
 
 
 def with_merge_actions(changes: DataFrame, processed_path: str) -> DataFrame:
     """The merged table with what a merge did to each row: inserted, updated or unchanged."""
-    table = PartitionedTable(changes.sparkSession, processed_path, schemas.PROCESSED)
-    received_rows = partition_path().isin(*table.partitions_of(changes))
-    beside_changes = table.read().where(received_rows).join(changes, "transaction_id", "left_anti")
-    unchanged = table.read().where(~received_rows).unionByName(beside_changes)
-    return unchanged.withColumn("merge_action", F.lit("unchanged")).unionByName(changes)
+    changed = F.col("merge_id").isin([row[0] for row in changes.select("merge_id").take(1)])
+    action = F.when(changed, _action()).otherwise("unchanged").alias("merge_action")
+    table = PartitionedTable(changes.sparkSession, processed_path, _STORED)
+    return table.read().select(*schemas.PROCESSED.names, action)

@@ -22,7 +22,7 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def qualified(self) -> str:
@@ -65,12 +65,24 @@ class Folder:
         """Rename the direct children that end in ``old`` so that they end in ``new``."""
         for name in self.names():
             if name.endswith(old):
-                self._rename(name, name.removesuffix(old) + new)
+                (self / name)._rename(self / (name.removesuffix(old) + new))
 
-    def _rename(self, name: str, new_name: str) -> None:
-        system, location = (self / name)._resolve()
-        if not system.rename(location, (self / new_name)._resolve()[1]):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+    def move_to(self, target: "Folder") -> None:
+        """Give this file or folder a new path, without replacing anything that is there.
+
+        An object store moves a folder file by file. If that was stopped, this moves the rest.
+        """
+        if not target.exists():
+            self._rename(target)
+        elif not target.is_file():
+            for name in self.names():
+                (self / name).move_to(target / name)
+
+    def _rename(self, target: "Folder") -> None:
+        system, destination = target._resolve()
+        system.mkdirs(destination.getParent())
+        if not system.rename(self._resolve()[1], destination):
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_marker(self, name: str) -> str | None:
         """The text of a small file in this folder, or None if there is no such file."""
@@ -88,7 +100,7 @@ class Folder:
         system, location = (self / draft)._resolve()
         with closing(system.create(location)) as stream:
             stream.write(text.encode())
-        self._rename(draft, name)
+        (self / draft)._rename(self / name)
 
     @contextmanager
     def scratch(self, label: str) -> Iterator["Folder"]:

@@ -4,22 +4,26 @@ Spark replaces a partition by dropping the old folder and then moving the new on
 partition after the other. A job that is stopped in between has lost rows that it can no longer
 recompute. So the new contents are first saved under ``_journal``, which readers ignore, and the
 next writer finishes any replacement that was begun. One writer at a time is assumed.
+
+A new partition replaces nothing. It is moved out of the journal, so its rows are written once.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paywarden import schemas
 from paywarden.sources.folders import Folder
-from paywarden.workspace import saved_with
 
 BROADCAST_BYTES = 64 * 2**20
+# The column in which an upserted row names the partition of the row that it replaces, if any.
+REPLACED_IN = "replaced_in"
 
 _BYTES_PER_HASHED_ROW = 100
 _ENTRY = "entry.json"
@@ -78,43 +82,35 @@ class PartitionedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of ``partitions``; they may derive from this table."""
-        self._rewrite(partitions, self._clustered(rows), change=None)
+        if partitions:
+            with self._pending.scratch("change") as staging:
+                filled = self._stage(self._clustered(rows), staging)["filled"]
+                self._commit(staging, partitions, filled, uuid.uuid4().hex)
 
-    def swap_rows(
-        self,
-        partitions: Collection[str],
-        outgoing: DataFrame,
-        incoming: DataFrame,
-        change: str | None = None,
-    ) -> None:
-        """Within ``partitions``, drop the rows that ``outgoing`` names and add ``incoming``.
+    def upsert(self, rows: DataFrame, key: str, change: str) -> None:
+        """Add ``rows``, and drop the stored rows with the same text ``key``.
 
-        ``outgoing`` is one column of text keys. If they are few enough to broadcast, the rows that
-        stay are copied without being shuffled. A caller that must not apply a change twice names
-        it, and asks :meth:`has_applied` first.
+        The ``REPLACED_IN`` column tells where those are. If they are few enough to broadcast, the
+        rows that stay are copied without being shuffled. A caller that must not apply a change
+        twice asks :meth:`has_applied` for its name first.
         """
-        [key] = outgoing.columns
-        size = outgoing.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW)).first()[0] or 0
-        if size <= BROADCAST_BYTES:
-            kept = self.read(partitions).join(F.broadcast(outgoing), key, "left_anti")
-        else:
-            kept = self._clustered(self.read(partitions).join(outgoing, key, "left_anti"))
-        self._rewrite(partitions, kept.unionByName(self._clustered(incoming)), change)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-
-    def _rewrite(self, partitions: Collection[str], rows: DataFrame, change: str | None) -> None:
-        if not partitions:
-            return
-        _require_plain(partitions)
+        replaces = F.isnotnull(REPLACED_IN)
         with self._pending.scratch("change") as staging:
-            occupied = F.collect_set(partition_path(self.partition_by))
-            _, filled = saved_with(rows, occupied, "rows", within=staging)
-            emptied = sorted(set(partitions) - set(filled))
-            entry = {"change": change or uuid.uuid4().hex, "emptied": emptied}
-            staging.write_marker(_ENTRY, json.dumps(entry))
-            self._publish(staging)
+            added = self._stage(
+                self._clustered(rows),
+                staging,
+                vacated=F.collect_set(REPLACED_IN),
+                key_bytes=F.sum(F.when(replaces, F.octet_length(key) + _BYTES_PER_HASHED_ROW)),
+            )
+            filled, partitions = added["filled"], {*added["filled"], *added["vacated"]}
+            if any((self.folder / partition).exists() for partition in partitions):
+                outgoing = self._staged(staging).where(replaces).select(key)
+                if (added["key_bytes"] or 0) <= BROADCAST_BYTES:
+                    kept = self.read(partitions).join(F.broadcast(outgoing), key, "left_anti")
+                else:
+                    kept = self._clustered(self.read(partitions).join(outgoing, key, "left_anti"))
+                filled = filled + self._stage(kept, staging)["filled"]
+            self._commit(staging, partitions, filled, change)
 
     def replace_with_nothing(self, partitions: Collection[str]) -> None:
         """Write partitions that have no rows any more, which a partitioned write would skip."""
@@ -123,12 +119,45 @@ class PartitionedTable:
             nothing = self.spark.read.schema(self.schema).parquet().drop(*self.partition_by)
             nothing.write.parquet((self.folder / partition).path, mode="overwrite")
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+
+    def _stage(self, rows: DataFrame, staging: Folder, **figures: Column) -> dict[str, Any]:
+        """Add rows to the journal; return the partitions that they ``filled``, and ``figures``."""
+        figures["filled"] = F.collect_set(partition_path(self.partition_by))
+        observation = Observation()
+        rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+        rows.write.partitionBy(*self.partition_by).parquet((staging / "rows").path, mode="append")
+        return observation.get
+
+    def _staged(self, staging: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet((staging / "rows").path)
+
+    def _commit(
+        self, staging: Folder, partitions: Collection[str], filled: Collection[str], change: str
+    ) -> None:
+        """Write the journal's entry, after which the change is certain to happen, and apply it."""
+        _require_plain({*partitions, *filled})
+        stored = {partition for partition in filled if (self.folder / partition).exists()}
+        entry = {
+            "change": change,
+            "new": sorted(set(filled) - stored),
+            "rewritten": sorted(stored),
+            "emptied": sorted(set(partitions) - set(filled)),
+        }
+        staging.write_marker(_ENTRY, json.dumps(entry))
+        self._publish(staging)
+
     def _publish(self, staging: Folder) -> None:
         entry = json.loads(staging.read_marker(_ENTRY))
         if self.has_applied(entry["change"]):
             return
-        rows = self.spark.read.schema(self.schema).parquet((staging / "rows").path)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.folder.path)
+        for partition in entry["new"]:
+            (staging / "rows" / partition).move_to(self.folder / partition)
+        if entry["rewritten"]:
+            rewritten = partition_path(self.partition_by).isin(entry["rewritten"])
+            writer = self._staged(staging).where(rewritten).write.partitionBy(*self.partition_by)
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.folder.path)
         self.replace_with_nothing(entry["emptied"])
         self._applied.write_marker(entry["change"])

@@ -8,16 +8,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from paywarden import schemas
+from paywarden.functions.rows import values_of_key
 from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.operators import cleaning
+from paywarden.operators.frames import union_all
 from paywarden.plans.lake_jobs import write_features, write_processed
 from paywarden.sources import lake
-from paywarden.sources.partitioned_table import PartitionedTable, partition_path
+from paywarden.sources.folders import Folder
+from paywarden.sources.partitioned_table import REPLACED_IN, PartitionedTable, partition_path
 from paywarden.streaming.ingestion import RawLanding
 from paywarden.streaming.job import StreamJob, file_stream
 from paywarden.streaming.messages import decode
 from paywarden.workspace import saved_with, shared_folder
 
+_STORED = schemas.extended(schemas.PROCESSED, copy_count=T.LongType(), replaced_in=T.StringType())
+
 
 def follow_raw(spark: SparkSession, raw_path: str, batch_bytes: int | None = None) -> DataFrame:
     """The rows of newly landed raw files, as a stream."""
@@ -26,12 +31,12 @@ def follow_raw(spark: SparkSession, raw_path: str, batch_bytes: int | None = Non
 
 def _merged_copies(copies: DataFrame) -> DataFrame:
     """The winning copy of each transaction, with the sum of all copies' ``copy_count``."""
-    winner = F.min_by(F.struct(*cleaning.PRECEDENCE), cleaning.precedence_key())
-    return (
-        copies.groupBy("transaction_id")
-        .agg(winner.alias("winner"), F.sum("copy_count").alias("copy_count"))
-        .select("transaction_id", "winner.*", "copy_count")
+    merged = copies.groupBy("transaction_id").agg(
+        F.min(cleaning.precedence_key()).alias("winner"),
+        F.sum("copy_count").alias("copy_count"),
+        F.max(REPLACED_IN).alias(REPLACED_IN),
     )
+    return merged.select("*", *values_of_key(F.col("winner"), cleaning.PRECEDENCE)).drop("winner")
 
 
 class ProcessedUpdates(StreamJob):
@@ -43,8 +48,7 @@ class ProcessedUpdates(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        schema = schemas.extended(schemas.PROCESSED, copy_count=T.LongType())
-        self.table = PartitionedTable(spark, path, schema)
+        self.table = PartitionedTable(spark, path, _STORED)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         copies = cleaning.with_parsed_time(cleaning.complete_rows(stream))
@@ -56,21 +60,24 @@ class ProcessedUpdates(StreamJob):
         table, change = self.table.open_for_writing(), f"{checkpoint}-{batch}"
         if table.has_applied(change):
             return
-        days = F.collect_set(partition_path())
         with shared_folder(self.spark).scratch("raw-batch") as scratch:
-            incoming, new_days = saved_with(_merged_copies(copies), days, "incoming", scratch)
-            stored_ids = table.read().select("transaction_id", *schemas.ARRIVAL_DAY)
-            resent = stored_ids.join(incoming, "transaction_id", "left_semi")
-            resent, old_days = saved_with(resent, days, "resent", scratch)
-            earlier = self._stored(old_days).join(resent, "transaction_id", "left_semi")
-            contested = earlier.unionByName(incoming.join(resent, "transaction_id", "left_semi"))
-            new = incoming.join(resent, "transaction_id", "left_anti")
-            rows = new.unionByName(_merged_copies(contested))
-            table.swap_rows({*new_days, *old_days}, resent.select("transaction_id"), rows, change)
+            earlier = self._earlier_copies(copies, scratch)
+            rivals = union_all([earlier.withColumn(REPLACED_IN, partition_path()), copies])
+            table.upsert(_merged_copies(rivals), "transaction_id", change)
+
+    def _earlier_copies(self, copies: DataFrame, scratch: Folder) -> DataFrame:
+        """The stored rows of resent payments. Only days that have any are read in full."""
+        stored_ids = self.table.read().select("transaction_id", *schemas.ARRIVAL_DAY)
+        if stored_ids.isEmpty():
+            return self._stored()
+        new_ids = copies.select("transaction_id").distinct()
+        resent = stored_ids.join(new_ids, "transaction_id", "left_semi")
+        resent, days = saved_with(resent, F.collect_set(partition_path()), "resent", scratch)
+        return self._stored(days).join(resent, "transaction_id", "left_semi")
 
     def _stored(self, days: list[str] | None = None) -> DataFrame:
         """Rows that a batch job wrote have no count of their own, and stand for one copy."""
-        return self.table.read(days).fillna({"copy_count": 1})
+        return self.table.read(days).fillna({"copy_count": 1}).drop(REPLACED_IN)
 
     def read(self) -> DataFrame:
         return self._stored()

@@ -3,8 +3,10 @@
 import gzip
 import logging
 import random
+import shutil
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,8 +14,10 @@ from paywarden import schemas
 from paywarden.functions.rules import RiskRules
 from paywarden.operators.cleaning import clean
 from paywarden.plans import compaction, lake_jobs, merge
+from paywarden.session import overridden
 from paywarden.sources import catalog, lake, partitioned_table
 from paywarden.sources.catalog import CatalogTable
+from paywarden.sources.folders import Folder
 from paywarden.sources.partitioned_table import PartitionedTable
 from tests.builders import (
     data_files,
@@ -178,6 +182,30 @@ def test_a_merge_stopped_after_dropping_a_day_loses_nothing(spark, tmp_path, mon
     assert found == [("expired from raw",), ("new",)]
 
 
+@pytest.mark.parametrize("moved_files", [0, 1])
+def test_a_merge_stopped_while_moving_a_new_day_is_finished(
+    spark, tmp_path, monkeypatch, moved_files
+):
+    lake.write_days(payments_frame(spark, payment("kept"), payment("moved")), str(tmp_path))
+    rows = [raw_row(name, transaction_ts=EARLIER, day="09") for name in ("moved", "new", "newer")]
+
+    def move_like_an_object_store_and_stop(source, target):
+        """Some files have moved, one is in both places, and the others have not been reached."""
+        files, folder = data_files(Path(source.path)), target.create().path
+        for path in files[:moved_files]:
+            shutil.move(path, folder)
+        shutil.copy(files[moved_files], folder)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_like_an_object_store_and_stop)
+        with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            merge.merge_into_processed(raw_frame(spark, *rows), str(tmp_path))
+    assert merge.merge_into_processed(raw_frame(spark), str(tmp_path)).isEmpty()
+    found = rows_of(lake.read_processed(spark, str(tmp_path)), "transaction_id", "day")
+    assert found == [("kept", "01"), ("moved", "09"), ("new", "09"), ("newer", "09")]
+
+
 def test_a_partition_value_cannot_name_another_folder(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), schemas.PROCESSED)
     with pytest.raises(ValueError, match="partition folder"):
