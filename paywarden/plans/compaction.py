@@ -6,20 +6,23 @@ replaces whatever days the first one had written.
 """
 
 from datetime import date
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden import schemas
 from paywarden.functions.times import arrival_date
+from paywarden.operators.frames import union_all
+from paywarden.session import overridden
 from paywarden.sources import lake
 from paywarden.sources.folders import Folder, require_apart
 from paywarden.sources.partitioned_table import partition_path
 
 FILE_BYTES = 128 * 2**20
 
+# Small files are packed into even shares, of which each large file takes about this many.
+_SHARES_PER_FILE = 8
+
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """``file_count`` and compressed ``bytes`` per arrival day, from the file listing alone."""
@@ -33,25 +36,23 @@ def _by_folder(sizes: DataFrame) -> dict[str, Row]:
     return {day["folder"]: day for day in sizes.withColumn("folder", partition_path()).collect()}
 
 
-def _copy_days(spark: SparkSession, source: str, target: str, files: dict[str, int]) -> None:
-    """Deal each day's lines evenly to as many tasks as it is to have files."""
-    first_tasks = [0, *accumulate(files.values())]
-    # One row per calendar day.
-    layout = spark.createDataFrame(
-        pa.table({"folder": list(files), "files": list(files.values()), "first": first_tasks[:-1]})
-    )
-    # Dealing by position rather than by content spreads identical lines too.
-    task = F.col("first") + F.pmod(F.xxhash64("position"), F.col("files"))
-    lines = (
-        lake.read_raw_lines(spark, source)
-        .where(partition_path().isin(*files))
-        .withColumns({"folder": partition_path(), "position": F.monotonically_increasing_id()})
-        .join(F.broadcast(layout), "folder")
-        .repartitionById(first_tasks[-1], task.cast("int"))
-        .select("line", *schemas.ARRIVAL_DAY)
-    )
-    writer = lake.day_writer(lines, keep_other_days=True).option("maxRecordsPerFile", 0)
-    writer.text(target, compression="gzip")
+def _copy_days(
+    spark: SparkSession, source: str, target: str, files: dict[str, int], file_bytes: int
+) -> None:
+    """Divide each day's small files among as many tasks as it is to have files, with no shuffle."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(file_bytes // _SHARES_PER_FILE + 1),
+        "spark.sql.files.openCostInBytes": "0",
+        # Otherwise days of one file each would all be given to the same task.
+        "spark.sql.unionOutputPartitioning": "false",
+        # A task has one day only, so its lines need not be sorted by day before they are written.
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
+    }
+    lines = lake.read_raw_lines(spark, source).withColumn("folder", partition_path())
+    days = union_all(lines.where(lines.folder == day).coalesce(n) for day, n in files.items())
+    writer = lake.day_writer(days.drop("folder"), keep_other_days=True)
+    with overridden(spark, settings):
+        writer.option("maxRecordsPerFile", 0).text(target, compression="gzip")
 
 
 def compact_raw(
@@ -65,6 +66,7 @@ def compact_raw(
 
     Large files compress better than small ones, by a factor that is not known beforehand. A day
     whose files come out below half the wanted size is copied again, going by its measured size.
+    A source file that is larger than wanted stays whole.
     """
     require_apart(spark, source_path, target_path)
     Folder(spark, target_path).create()
@@ -72,7 +74,7 @@ def compact_raw(
     pending = _by_folder(sizes.where(arrival_date() >= first_day) if first_day else sizes)
     while pending:
         files = {day: max(1, round(size["bytes"] / file_bytes)) for day, size in pending.items()}
-        _copy_days(spark, source_path, target_path, files)
+        _copy_days(spark, source_path, target_path, files, file_bytes)
         if max(files.values()) == 1:
             break
         pending = {

@@ -1,6 +1,7 @@
 """Loading, exporting and updating customers, accounts and merchants."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from paywarden.sources.deliveries import master_records, read_files
 from paywarden.sources.folders import Folder
 from paywarden.sources.lake import replace_table
 from paywarden.sources.master_csv import write_csv
-from paywarden.sources.partitioned_table import PartitionedTable, partition_path
-from paywarden.workspace import saved, saved_with, shared_folder
+from paywarden.sources.partitioned_table import REPLACED_IN, PartitionedTable, partition_path
+from paywarden.workspace import saved
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,10 @@ def _records(files: DataFrame, entity: str) -> DataFrame:
     return master_records(files.where(F.col("entity") == entity), entity)
 
 
+def _latest(records: DataFrame, key: str) -> DataFrame:
+    return first_per_key(records.where(F.isnotnull(key)), [key], list(map(F.desc, _DELIVERY)))
+
+
 def load_masters(files: DataFrame, target_path: str) -> dict[str, DataFrame]:
     """Replace one typed table per entity with the records of the delivered CSV files.
 
@@ -52,9 +57,8 @@ def current_masters(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     tables = {}
     for entity, key in schemas.MASTER_KEYS.items():
         reader = spark.read.schema(schemas.extended(schemas.MASTER[entity], **_DELIVERY))
-        rows = reader.parquet(f"{path}/{stored.get(entity, entity)}").where(F.isnotnull(key))
-        latest = first_per_key(rows, [key], [F.desc(name) for name in _DELIVERY])
-        tables[entity] = saved(latest.drop(*_DELIVERY), entity)
+        rows = reader.parquet(f"{path}/{stored.get(entity, entity)}")
+        tables[entity] = saved(_latest(rows, key).drop(*_DELIVERY), entity)
     return tables
 
 
@@ -95,11 +99,13 @@ class CustomerTable:
     """The stored customer table, to which CSV deliveries are applied.
 
     Each row remembers the delivery that it came from, so that files may be applied again or out
-    of order. Rows are filed in hash buckets, and a delivery rewrites only the buckets it names.
+    of order. Rows are filed in hash buckets, and a delivery rewrites only the buckets it changes.
     """
 
     BUCKETS = 16
-    _STORED = schemas.extended(schemas.CUSTOMERS, **_DELIVERY, bucket=T.IntegerType())
+    _STORED = schemas.extended(
+        schemas.CUSTOMERS, **_DELIVERY, replaced_in=T.StringType(), bucket=T.IntegerType()
+    )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = PartitionedTable(spark, path, self._STORED, ["bucket"])
@@ -111,23 +117,25 @@ class CustomerTable:
 
     def add(self, customers: DataFrame) -> None:
         """Insert the customers that the table lacks. Any delivery takes precedence over them."""
-        self._upsert(customers.select(*schemas.CUSTOMERS.names))
+        undelivered = {name: F.lit(None).cast(kind) for name, kind in _DELIVERY.items()}
+        self._upsert(customers.select(*schemas.CUSTOMERS.names).withColumns(undelivered))
 
     def apply(self, files: DataFrame) -> None:
         """Replace or insert whole rows from deliveries. Nobody is deleted.
 
         The latest delivery wins, then the greatest file name, then the last record in the file.
         """
-        self._upsert(_records(files, "customers").where(F.isnotnull("customer_id")))
-
-    def _upsert(self, rows: DataFrame) -> None:
-        table = self._table.open_for_writing()
-        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(self.BUCKETS)).cast("int")
-        rows = rows.withColumns({"bucket": bucket, "incoming": F.lit(True)})
-        newest_first = [F.desc(name) for name in _DELIVERY]
-        with shared_folder(table.spark).scratch("customer-upsert") as scratch:
-            named = F.collect_set(partition_path(table.partition_by))
-            rows, buckets = saved_with(rows, named, "incoming", within=scratch)
-            versions = union_all([table.read(buckets), rows])
-            winners = first_per_key(versions, ["customer_id"], [*newest_first, F.asc("incoming")])
-            table.replace(buckets, winners)
+        self._upsert(_records(files, "customers"))
+
+    def _upsert(self, records: DataFrame) -> None:
+        table, delivery = self._table.open_for_writing(), F.struct(*_DELIVERY)
+        stored = table.read().select(
+            "customer_id", partition_path(["bucket"]).alias(REPLACED_IN), delivery.alias("stored")
+        )
+        winners = (
+            _latest(records, "customer_id")
+            .join(stored, "customer_id", "left")
+            .where(F.isnull(REPLACED_IN) | (delivery > F.col("stored")))
+            .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(self.BUCKETS)))
+        )
+        table.upsert(winners, "customer_id", uuid.uuid4().hex)

@@ -116,7 +116,10 @@ def test_a_small_delivery_leaves_most_customer_files_alone(spark, tmp_path):
     before = set(data_files(tmp_path))
     delivery = ("f.csv", "customers", NOON, csv_content("customers", ["c7", "New Name"]))
     table.apply(frame(spark, [delivery], schemas.MASTER_FILES))
-    assert len(before - set(data_files(tmp_path))) == 1
+    applied = set(data_files(tmp_path))
+    assert len(before - applied) == 1
+    table.apply(frame(spark, [delivery], schemas.MASTER_FILES))
+    assert set(data_files(tmp_path)) == applied
 
 
 def test_the_current_master_row_is_the_last_one_delivered(spark, tmp_path):
