@@ -22,6 +22,7 @@ PLACEHOLDER_DEVICE = "00000000-0000-4000-8000-000000000000"
 
 _SIDES = {"customer": "customer_id", "merchant": "merchant_id"}
 _HOPS_PER_SAVE = 4
+_LAYERS_PER_AVALANCHE = 10
 
 
 def _shared_device_users(payments: DataFrame, scratch: Folder) -> DataFrame:
@@ -127,20 +128,46 @@ def _as_nodes(*carried: str) -> Column:
     return as_rows(*(end | {name: F.col(name) for name in carried} for end in ends))
 
 
+def _without_avalanches(ties: DataFrame, k: int, scratch: Folder) -> DataFrame:
+    """Remove the nodes with fewer than ``k`` partners, and all that are bound to fall with them.
+
+    A node with exactly ``k`` partners falls when any of them does. So a connected set of nodes
+    with at most ``k`` goes as a whole if one of them has fewer. See Goltsev, Dorogovtsev and
+    Mendes, "k-core (Bootstrap) Percolation on Complex Networks" (2006).
+    """
+    ends = {"low": F.concat(F.lit("c"), "customer_id"), "high": F.concat(F.lit("m"), "merchant_id")}
+    kept = brittle = ties.withColumns(ends)
+    partners = kept.select(F.explode(F.array(*ends)).alias("node")).groupBy("node").count()
+    fragile = saved(partners.where(F.col("count") <= k), "fragile", within=scratch)
+    for end in ends:
+        brittle = brittle.join(fragile.select(F.col("node").alias(end)), end, "left_semi")
+    stars = _to_stars(brittle.select(*ends), scratch).withColumnRenamed("high", "node")
+    sets = fragile.join(stars, "node", "left").withColumn("root", F.coalesce("low", "node"))
+    unstable = sets.where(F.col("count") < k).select("root").distinct()
+    falling = saved(attach(sets, unstable, ["root"], "left_semi"), "falling", within=scratch)
+    for end in ends:
+        kept = kept.join(falling.select(F.col("node").alias(end)), end, "left_anti")
+    return kept.drop(*ends)
+
+
 def collusion_core(payments: DataFrame, k: int = 2) -> DataFrame:
     """The k-core of customers and merchants tied by fraud, with each member's ties inside it.
 
-    Nodes with fewer than ``k`` partners are peeled off until a round removes nothing.
+    Nodes with fewer than ``k`` partners are peeled off until a round removes nothing. Where that
+    drags on, as along a chain, whole avalanches of nodes are removed at once.
     """
     fraud = payments.where(F.col("is_fraud") & F.isnotnull("merchant_id"))
     ties = fraud.groupBy(*_SIDES.values()).count()
     with shared_folder(payments.sparkSession).scratch("core") as scratch:
         size = None
-        for step in count():
+        for step in count(1):
             before = size
             current, size = saved_with(ties, F.count("*"), f"ties-{step}", within=scratch)
             if size in (0, before):
                 break
+            if step % _LAYERS_PER_AVALANCHE == 0:
+                ties = _without_avalanches(current, k, scratch / f"avalanches-{step}")
+                continue
             ties = current
             for key in _SIDES.values():
                 weak = current.groupBy(key).count().where(F.col("count") < k).select(key)

@@ -66,6 +66,36 @@ def test_a_tail_is_peeled_off_the_core_one_node_after_the_other(spark):
     ]
 
 
+def fraud_between(spark, ties: list[tuple[str, str]]):
+    rows = [
+        payment(f"t{number}", customer_id=customer, merchant_id=merchant, is_fraud=True)
+        for number, (customer, merchant) in enumerate(ties)
+    ]
+    return payments_frame(spark, *rows)
+
+
+def test_a_tail_of_thousands_goes_at_once_and_a_long_loop_stays(spark):
+    loop = [(f"{n}", f"{(n + step) % 50}") for n in range(50) for step in (0, 1)]
+    tail = [("0", "t0")] + [(f"t{n}", f"t{n + step}") for n in range(2000) for step in (0, 1)]
+    core = graphs.collusion_core(fraud_between(spark, loop + tail))
+    expected = [(side, f"{n}", 2, 2) for side in ("customer", "merchant") for n in range(50)]
+    assert_same_rows(rows_of(core), expected)
+
+
+@pytest.mark.parametrize("k", [2, 3])
+def test_avalanches_leave_the_same_core_as_peeling_one_by_one(spark, monkeypatch, k):
+    monkeypatch.setattr(graphs, "_LAYERS_PER_AVALANCHE", 2)
+    draw = random.Random(k)
+    ties = sorted({(f"{draw.randrange(40)}", f"{draw.randrange(40)}") for _ in range(20 * k * k)})
+    left, before = {(("customer", a), ("merchant", b)) for a, b in ties}, None
+    while left != before:
+        before, partners = left, Counter(node for tie in left for node in tie)
+        left = {tie for tie in left if min(map(partners.get, tie)) >= k}
+    assert 0 < len(left) < len(ties)
+    found = rows_of(graphs.collusion_core(fraud_between(spark, ties), k))
+    assert_same_rows(found, [(*node, count, count) for node, count in partners.items()])
+
+
 def spread_risk(rows: list[dict], rounds: int) -> dict[tuple, float]:
     edges = [(("customer", r["customer_id"]), ("merchant", r["merchant_id"])) for r in rows]
     edges += [(b, a) for a, b in edges]
