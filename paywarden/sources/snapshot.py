@@ -1,8 +1,13 @@
-"""A snapshot of the lake: one folder that holds each table as ``<name>.parquet``."""
+"""A snapshot of the lake: one folder that holds each table as ``<name>.parquet``.
+
+The folder may also be a live lake, whose raw and processed areas then stand in for two tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden import schemas
+from paywarden.sources import lake
+from paywarden.sources.folders import Folder
 
 TABLES = {
     "raw_transactions": schemas.RAW,
@@ -13,6 +18,10 @@ TABLES = {
     "master_files": schemas.MASTER_FILES,
     **schemas.MASTER,
 }
+_LAKE_AREAS = {
+    "raw_transactions": ("raw/transactions", lake.read_raw),
+    "processed_history": ("processed", lake.read_processed),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,7 +30,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the snapshot, stored as a single file or as a folder of files."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if name in _LAKE_AREAS and not Folder(spark, path).exists():
+        area, read = _LAKE_AREAS[name]
+        return read(spark, (Folder(spark, data_dir) / area).path)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_masters(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

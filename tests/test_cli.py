@@ -8,6 +8,7 @@ import pytest
 
 from paywarden import cli, schemas
 from paywarden.commands import COMMANDS
+from paywarden.operators.evaluation import band_summary
 from paywarden.operators.scoring import score
 from paywarden.sources import lake
 from paywarden.sources.snapshot import read_table
@@ -47,6 +48,11 @@ def test_payments_travel_from_a_table_through_the_whole_lake(spark, run, awkward
     expected = score(published).drop("year", "month", "day")
     for path in (features, tmp_path / "whole/features"):
         assert rows_of(lake.read_features(spark, str(path)), *expected.columns) == rows_of(expected)
+    for name in ("velocity_features", "risk_band_summary"):
+        run(f"query --data-dir {tmp_path}/whole --name {name} --target-path {tmp_path}/{name}")
+    assert spark.read.parquet(f"{tmp_path}/velocity_features").count() == expected.count()
+    bands = spark.read.parquet(f"{tmp_path}/risk_band_summary")
+    assert rows_of(bands) == rows_of(band_summary(expected))
 
     run(f"compact --source-path {raw} --target-path {tmp_path}/compacted")
     run(f"merge --raw-path {tmp_path}/compacted --processed-path {tmp_path}/merged")
