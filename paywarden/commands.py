@@ -153,7 +153,7 @@ def validate(
 def gate(spark: SparkSession, batches_path: str, masters_path: str, target_path: str) -> None:
     """Pass on the clean batch files and quarantine the others."""
     require_apart(spark, batches_path, target_path)
-    files = deliveries.read_files(spark, batches_path)
+    files = deliveries.read_batch_files(spark, batches_path)
     verdicts = batches.gate_files(files, current_masters(spark, masters_path), target_path)
     log_table(log, "files", verdicts.groupBy("verdict").count())
 

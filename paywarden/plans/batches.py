@@ -10,7 +10,7 @@ from paywarden.operators import quality
 from paywarden.operators.enrichment import Masters
 from paywarden.plans.reporting import log_table
 from paywarden.sources import lake
-from paywarden.sources.deliveries import batch_records, parse_batch_files, read_files
+from paywarden.sources.deliveries import batch_records, parse_batch_files, read_batch_files
 from paywarden.sources.master_csv import read_master_csv
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,8 @@ def validate_files(
         entity: read_master_csv(spark, paths[entity], entity).select(key).fillna("").distinct()
         for entity, key in schemas.MASTER_KEYS.items()
     }
-    outcome = quality.validate_batches(parse_batch_files(read_files(spark, batches_path)), masters)
+    files = read_batch_files(spark, batches_path)
+    outcome = quality.validate_batches(parse_batch_files(files), masters)
     log_table(log, f"quality of {batches_path}", outcome.report)
     log_table(log, "fraud records per type", outcome.fraud_types.orderBy(F.desc("fraud_count")))
     return outcome

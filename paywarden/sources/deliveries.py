@@ -5,7 +5,10 @@ Neither format can be split, so files are the unit of parallel work. A DataFrame
 archive that packs many small files, one to a row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,23 +22,45 @@ def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _listed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+
+def _name_below(folder: Folder) -> Column:
+    """A file's ``path`` without the folders that lead to it; the bare name for a single file."""
+    depth = len([part for part in folder.qualified().split("/") if part])
+    return F.regexp_replace("path", f"^(?:[^/]*/+){{1,{depth}}}", "").alias("file_name")
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Each UTF-8 file under a folder as ``file_name``, ``delivered_at`` and ``content``.
 
-    The name is the path below that folder. Spark does not list files of zero bytes, or whose
+    The name is the path below that folder. Spark skips files of zero bytes, and those whose
     names begin with ``.`` or ``_``. A path that ends in ``.parquet`` is read as an archive.
     """
     if _is_archive(path):
         return spark.read.parquet(path)
-    depth = Folder(spark, path).qualified().count("/") + 1
-    below = F.regexp_replace("path", f"^(?:[^/]*/){{1,{depth}}}", "")
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
-        below.alias("file_name"),
+    return _listed(spark, path).select(
+        _name_below(Folder(spark, path)),
         F.col("modificationTime").alias("delivered_at"),
         F.col("content").cast("string"),
     )
 
 
+def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_files`, with the files of zero bytes that a failed export leaves behind."""
+    files = read_files(spark, path)
+    if _is_archive(path):
+        return files
+    listed, name = _listed(spark, path), _name_below(Folder(spark, path))
+    paths = pa.array(map(unquote, listed.inputFiles()), pa.string())
+    if len(paths) == listed.count():
+        return files
+    names = spark.createDataFrame(pa.table({"path": paths})).select(name)
+    empty = names.join(listed.select(name), "file_name", "left_anti")
+    return union_all([files, empty.withColumn("content", F.lit(""))])
+
+
 def read_master_files(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_files`, with the ``entity`` of each file: the name of its subfolder."""
     if _is_archive(path):

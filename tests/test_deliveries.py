@@ -155,6 +155,14 @@ def test_no_files_pass_validation(spark, tmp_path):
     assert rows_of(validate(spark, tmp_path).report) == [(0,) * 9 + ("PASS",)]
 
 
+def test_a_file_of_zero_bytes_is_unreadable(spark, tmp_path):
+    report = validate(spark, tmp_path, json.dumps([record("a")]), "").report
+    assert rows_of(report) == [(1, 1, 0, 0, 0, 0, 0, 0, 1, "FAIL")]
+    (tmp_path / "batches/100% a+b.json").touch()
+    files = deliveries.read_batch_files(spark, str(tmp_path / "batches"))
+    assert rows_of(files.where("content = ''"), "file_name") == [("1.json",), ("100% a+b.json",)]
+
+
 def test_labels_at_their_limits_pass_validation(spark, tmp_path, caplog):
     records = [
         record("a", is_fraud=True, fraud_type="HIGH_VALUE", amount=1000),
