@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.functions.times import arrival_date
+from paywarden.models.scorecard import Scorecard
+from paywarden.operators.scoring import scorable
 from paywarden.plans import batches, compaction, lake_jobs, master_data, summaries, training
 from paywarden.plans.master_data import current_masters
 from paywarden.plans.merge import merge_into_processed
@@ -35,9 +37,8 @@ _STREAM_JOBS = {
 }
 
 
-def _raw_since(spark: SparkSession, raw_path: str, first_day: date | None) -> DataFrame:
-    raw = lake.read_raw(spark, raw_path)
-    return raw.where(arrival_date() >= first_day) if first_day else raw
+def _since(rows: DataFrame, first_day: date | None) -> DataFrame:
+    return rows.where(arrival_date() >= first_day) if first_day else rows
 
 
 def _follow(job: StreamJob, source: DataFrame, interval_seconds: int, once: bool) -> None:
@@ -105,11 +106,23 @@ def backfill(
     lake_jobs.backfill_features(spark, processed_path, features_path, first_day, last_day, rules)
 
 
+def refresh(
+    spark: SparkSession,
+    processed_path: str,
+    features_path: str,
+    high_amount: float = DEFAULT_RULES.high_amount,
+) -> None:
+    """Rescore the arrival days that have changed since the last refresh."""
+    lake_jobs.refresh_features(spark, processed_path, features_path, RiskRules(high_amount))
+
+
 def merge(
     spark: SparkSession, raw_path: str, processed_path: str, first_day: date | None = None
 ) -> None:
     """Upsert raw rows, all or from --first-day on, into the processed table."""
-    changes = merge_into_processed(_raw_since(spark, raw_path, first_day), processed_path)
+    raw = _since(lake.read_raw(spark, raw_path), first_day)
+    raw_files = _since(lake.list_files(spark, raw_path), first_day)
+    changes = merge_into_processed(raw, processed_path, raw_files)
     log_table(log, f"changes to {processed_path}", changes.groupBy("merge_action").count())
 
 
@@ -136,7 +149,29 @@ def summarise(
 ) -> None:
     """Store daily customer summaries that outlive the raw files."""
     require_apart(spark, raw_path, summary_path)
-    summaries.store_daily_customers(_raw_since(spark, raw_path, first_day), summary_path)
+    summaries.store_daily_customers(_since(lake.read_raw(spark, raw_path), first_day), summary_path)
+
+
+def screen_replays(
+    spark: SparkSession,
+    raw_path: str,
+    filter_path: str,
+    target_path: str,
+    processed_path: str | None = None,
+    first_day: date | None = None,
+) -> None:
+    """Tell which raw ids, all or from --first-day on, may have been processed before.
+
+    With --processed-path the stored filter of processed ids is first built anew.
+    """
+    for source_path in filter(None, (raw_path, filter_path, processed_path)):
+        require_apart(spark, source_path, target_path)
+    if processed_path:
+        for source_path in (raw_path, processed_path):
+            require_apart(spark, source_path, filter_path)
+        summaries.store_id_filter(lake.read_processed(spark, processed_path), filter_path)
+    raw = _since(lake.read_raw(spark, raw_path), first_day)
+    lake.replace_table(summaries.screen_replays(raw, filter_path), target_path)
 
 
 def validate(
@@ -199,6 +234,20 @@ def train(spark: SparkSession, processed_path: str, cutoff: datetime, run_path:
     training.train_and_backtest(lake.read_processed(spark, processed_path), cutoff, run_path)
 
 
+def explain_alerts(
+    spark: SparkSession,
+    processed_path: str,
+    model_path: str,
+    target_path: str,
+    first_day: date | None = None,
+) -> None:
+    """List a saved model's alerts, all or from --first-day on, with their reasons."""
+    for source_path in (processed_path, model_path):
+        require_apart(spark, source_path, target_path)
+    payments = scorable(_since(lake.read_processed(spark, processed_path), first_day))
+    lake.replace_table(Scorecard.load(spark, model_path).explain_alerts(payments), target_path)
+
+
 def calibrate(spark: SparkSession, processed_path: str, tables_path: str) -> None:
     """Learn and store each customer's amount limits and a weight for each flag."""
     require_apart(spark, processed_path, tables_path)
@@ -296,7 +345,7 @@ def run_lake(spark: SparkSession, source: str, lake_path: str) -> None:
 def query(
     spark: SparkSession, data_dir: str, name: str | None = None, target_path: str | None = None
 ) -> None:
-    """Run a ready-made query over a snapshot; without --name, list them.
+    """Run a ready-made query over a snapshot or a lake; without --name, list them.
 
     The result is written to --target-path as Parquet, or else its first rows are shown.
     """
@@ -322,10 +371,12 @@ COMMANDS = (
     run_lake,
     merge,
     follow_raw,
+    refresh,
     backfill,
     quarantine,
     compact,
     summarise,
+    screen_replays,
     validate,
     gate,
     export_payments,
@@ -333,6 +384,7 @@ COMMANDS = (
     export_masters,
     update_customers,
     train,
+    explain_alerts,
     calibrate,
     score_calibrated,
     stream,

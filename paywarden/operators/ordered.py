@@ -203,12 +203,16 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return SlicedWindow(keys, order, like=rows).apply(rows, through={name: Total(F.lit(1))})
 
 
-def with_latest_event(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_latest_event(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], values: Sequence[str] = ()
+) -> DataFrame:
     """Add ``latest_event``: the greatest ``at`` of the group's events up to the probe's ``at``.
 
-    Both are sorted into one timeline, so the cost is that of a sort and no pairs are formed.
+    With ``values`` it is a struct of that event's ``at`` and those columns. Probes and events are
+    sorted into one timeline, so the cost is that of a sort and no pairs are formed.
     """
-    timeline = union_all([probes, events.select(*keys, "at", F.col("at").alias("_event"))])
+    event = F.struct("at", *values) if values else F.col("at")
+    timeline = union_all([probes, events.select(*keys, "at", event.alias("_event"))])
     latest = {"latest_event": Greatest("_event")}
     answered = SlicedWindow(keys, ["at"], like=timeline).apply(timeline, through=latest)
     return answered.where(F.isnull("_event")).drop("_event")

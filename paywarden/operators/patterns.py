@@ -1,14 +1,16 @@
-"""Suspicious sequences of payments: double charges, bursts, and travel that is too fast."""
+"""Suspicious sequences of payments: repeats, splits, bursts, and travel that is too fast."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paywarden.functions.money import exact_part
 from paywarden.functions.rows import all_present, is_true
-from paywarden.functions.rules import VELOCITY
+from paywarden.functions.rules import DEFAULT_RULES, VELOCITY
 from paywarden.functions.times import micros, period_number, seconds_between
-from paywarden.operators.measures import Greatest
+from paywarden.operators.measures import Greatest, Total
 from paywarden.operators.ordered import SlicedWindow, with_previous
 
 _TIME_ORDER = ("transaction_ts", "transaction_id")
@@ -61,36 +63,68 @@ def country_hops(payments: DataFrame, max_gap: timedelta = timedelta(hours=2)) -
     )
 
 
-def velocity_bursts(
-    payments: DataFrame, max_gap: timedelta = timedelta(seconds=60), min_payments: int = 5
+def split_payments(
+    payments: DataFrame,
+    span: timedelta = timedelta(hours=1),
+    limit: float = DEFAULT_RULES.high_amount,
+) -> DataFrame:
+    """Payments that stay within ``limit`` one by one, but pass it together within ``span``.
+
+    Parts have the same customer, merchant and currency. A payment is listed when the parts later
+    than ``span`` before it, up to its own time, add up to more than the limit.
+    """
+    keys, amount = ["customer_id", "merchant_id", "currency"], F.col("amount")
+    parts = payments.where(
+        all_present("transaction_ts", "merchant_id") & (amount > 0) & (amount <= limit)
+    ).withColumn("at", F.unix_micros("transaction_ts"))
+    terms = {"part_count": F.lit(1), "total_amount": exact_part(amount)}
+    sums = {name: Total(term) for name, term in terms.items()}
+    sums |= {f"old_{name}": Total(term, micros(span)) for name, term in terms.items()}
+    return (
+        SlicedWindow(keys, ["at"], like=parts)
+        .apply(parts, through=sums)
+        .withColumns({name: F.col(name) - F.zeroifnull(f"old_{name}") for name in terms})
+        .withColumn("total_amount", F.col("total_amount").cast("double"))
+        .where(F.col("total_amount") > limit)
+        .select("transaction_id", *keys, "amount", *terms)
+    )
+
+
+def _in_runs(
+    payments: DataFrame, keys: Sequence[str], max_gap: timedelta, min_payments: int = 1
 ) -> DataFrame:
-    """Runs of payments by one card at one merchant, each at most ``max_gap`` after the last.
+    """The payments of long enough runs within a group, each with the ``first_ts`` of its run.
 
     Payments in one clock period of length ``max_gap`` always share a run, so runs are found
-    among such periods. The window then sees at most one row per period, however busy a card is,
-    and only the payments of long runs are looked at again.
+    among such periods. The window then sees at most one row per period, however busy a group is.
     """
-    card = list(_CARD_AT_MERCHANT)
-    used = payments.where(all_present("transaction_ts", *card)).withColumn(
+    used = payments.where(all_present("transaction_ts", *keys)).withColumn(
         "period", period_number(F.col("transaction_ts"), max_gap)
     )
-    periods = used.groupBy(*card, "period").agg(
+    periods = used.groupBy(*keys, "period").agg(
         F.min("transaction_ts").alias("opens"),
         F.max("transaction_ts").alias("closes"),
         F.count("*").alias("payments"),
     )
-    in_order = Window.partitionBy(*card).orderBy("period")
+    in_order = Window.partitionBy(*keys).orderBy("period")
     continues = is_true(_within(F.lag("closes").over(in_order), "opens", max_gap))
     runs = (
         periods.withColumn("first_ts", F.when(~continues, F.col("opens")))
         .withColumn("first_ts", F.max("first_ts").over(in_order))
-        .withColumn("size", F.sum("payments").over(Window.partitionBy(*card, "first_ts")))
+        .withColumn("size", F.sum("payments").over(Window.partitionBy(*keys, "first_ts")))
         .where(F.col("size") >= min_payments)
     )
+    return used.join(runs, ["period", *keys])
+
+
+def velocity_bursts(
+    payments: DataFrame, max_gap: timedelta = timedelta(seconds=60), min_payments: int = 5
+) -> DataFrame:
+    """Runs of payments by one card at one merchant, each at most ``max_gap`` after the last."""
     labelled = F.col("is_fraud") & (F.col("fraud_type") == VELOCITY)
     return (
-        used.join(runs, ["period", *card])
-        .groupBy(*card, "first_ts")
+        _in_runs(payments, _CARD_AT_MERCHANT, max_gap, min_payments)
+        .groupBy(*_CARD_AT_MERCHANT, "first_ts")
         .agg(
             F.max("transaction_ts").alias("last_ts"),
             F.count("*").alias("payment_count"),
@@ -100,6 +134,29 @@ def velocity_bursts(
     )
 
 
+def alert_cases(
+    features: DataFrame, min_score: int = 3, max_gap: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """A customer's payments from ``min_score`` up, as cases that an analyst can review at once.
+
+    A case stays open until ``max_gap`` passes without an alert. Its ``lead_transaction_id`` is the
+    one to look at first: the highest score, then the greatest amount, then the least id.
+    """
+    score = F.col("fraud_risk_score")
+    urgency = F.struct(-score, -F.col("amount"), "transaction_id")
+    return (
+        _in_runs(features.where(score >= min_score), ["customer_id"], max_gap)
+        .groupBy("customer_id", "first_ts")
+        .agg(
+            F.max("transaction_ts").alias("last_ts"),
+            F.count("*").alias("alert_count"),
+            F.max(score).alias("top_score"),
+            F.min_by("transaction_id", urgency).alias("lead_transaction_id"),
+            F.count_if("is_fraud").alias("fraud_count"),
+        )
+    )
+
+
 def foreign_after_home(payments: DataFrame, max_gap: timedelta) -> DataFrame:
     """Foreign payments at most ``max_gap`` after one at home, with the latest such time."""
     at_home = F.col("country_code") == F.col("registered_country")

@@ -26,7 +26,7 @@ _SHARES_PER_FILE = 8
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """``file_count`` and compressed ``bytes`` per arrival day, from the file listing alone."""
-    files = lake.list_raw_files(spark, path)
+    files = lake.list_files(spark, path)
     return files.groupBy(*schemas.ARRIVAL_DAY).agg(
         F.count("*").alias("file_count"), F.sum("length").alias("bytes")
     )

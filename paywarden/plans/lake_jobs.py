@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ from paywarden.plans.reporting import log_table
 from paywarden.sources import lake
 from paywarden.sources.catalog import CatalogTable
 from paywarden.sources.folders import require_apart
-from paywarden.sources.partitioned_table import PartitionedTable
+from paywarden.sources.partitioned_table import PartitionedTable, partition_path
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +106,29 @@ def processed_to_features(
     return write_features(job_name, processed, target_path, rules)
 
 
+def _rescore_days(
+    job_name: str, processed_path: str, features: PartitionedTable, chosen: Column, rules: RiskRules
+) -> JobReport:
+    """Replace the chosen days of the feature table, also those that have no payments any more."""
+    processed = lake.read_processed(features.spark, processed_path).where(chosen)
+    scored_before = features.partitions_of(features.read().where(chosen))
+    to_be_scored = features.partitions_of(scoring.scorable(processed))
+    report = _run(
+        job_name,
+        processed,
+        lambda rows: scoring.score(rows, rules),
+        features.folder.path,
+        keep_other_days=True,
+    )
+    features.replace_with_nothing(scored_before - to_be_scored)
+    return report
+
+
+def _feature_table(spark: SparkSession, processed_path: str, path: str) -> PartitionedTable:
+    require_apart(spark, processed_path, path)
+    return PartitionedTable(spark, path, schemas.FEATURES).open_for_writing()
+
+
 def backfill_features(
     spark: SparkSession,
     processed_path: str,
@@ -117,20 +140,29 @@ def backfill_features(
     """Rescore a range of arrival days, both ends included. Other days are not read or written."""
     if first_day > last_day:
         raise ValueError(f"the range {first_day} to {last_day} is empty")
-    require_apart(spark, processed_path, features_path)
+    features = _feature_table(spark, processed_path, features_path)
     chosen = arrival_date().between(first_day, last_day)
-    processed = lake.read_processed(spark, processed_path).where(chosen)
-    features = PartitionedTable(spark, features_path, schemas.FEATURES).open_for_writing()
-    scored_before = features.partitions_of(features.read().where(chosen))
-    to_be_scored = features.partitions_of(scoring.scorable(processed))
-    report = _run(
-        f"backfill of {first_day} to {last_day}",
-        processed,
-        lambda rows: scoring.score(rows, rules),
-        features_path,
-        keep_other_days=True,
-    )
-    features.replace_with_nothing(scored_before - to_be_scored)
+    job_name = f"backfill of {first_day} to {last_day}"
+    return _rescore_days(job_name, processed_path, features, chosen, rules)
+
+
+def refresh_features(
+    spark: SparkSession, processed_path: str, features_path: str, rules: RiskRules = DEFAULT_RULES
+) -> JobReport:
+    """Rescore only the days whose processed files, or whose rules, differ from the last refresh.
+
+    File names are never reused, so a hash of a day's listing tells whether it has changed. The
+    hashes are stored last: after a stop, the next run finds the same days out of date.
+    """
+    features = _feature_table(spark, processed_path, features_path)
+    listing = lake.list_files(spark, processed_path).groupBy(*schemas.ARRIVAL_DAY)
+    current = listing.agg(F.bit_xor(F.xxhash64("path", F.lit(repr(rules)))).alias("scored_from"))
+    record_path = (features.folder / "_refresh" / "days").create().path
+    both = current.union(spark.read.schema(current.schema).parquet(record_path))
+    changed = features.partitions_of(both.groupBy(*both.columns).count().where("count = 1"))
+    chosen = partition_path().isin(*changed)
+    report = _rescore_days("refresh", processed_path, features, chosen, rules)
+    lake.replace_table(current, record_path)
     return report
 
 
@@ -144,7 +176,7 @@ def read_retained(
 
     ``as_of`` defaults to the latest day that has files, which the listing alone tells.
     """
-    as_of = as_of or lake.list_raw_files(spark, raw_path).agg(F.max(arrival_date())).first()[0]
+    as_of = as_of or lake.list_files(spark, raw_path).agg(F.max(arrival_date())).first()[0]
     return cleaning.within_retention(lake.read_raw(spark, raw_path), as_of, days)
 
 

@@ -28,7 +28,8 @@ _DELIVERY = {
 }
 
 
-def _records(files: DataFrame, entity: str) -> DataFrame:
+def delivered_records(files: DataFrame, entity: str) -> DataFrame:
+    """The typed records of those files that hold rows of ``entity``."""
     return master_records(files.where(F.col("entity") == entity), entity)
 
 
@@ -43,7 +44,7 @@ def load_masters(files: DataFrame, target_path: str) -> dict[str, DataFrame]:
     """
     tables = {}
     for entity, schema in schemas.MASTER.items():
-        records = _records(files, entity).select(*_DELIVERY, *schema.names)
+        records = delivered_records(files, entity).select(*_DELIVERY, *schema.names)
         tables[entity] = replace_table(records, f"{target_path}/{entity}")
     return tables
 
@@ -125,7 +126,7 @@ class CustomerTable:
 
         The latest delivery wins, then the greatest file name, then the last record in the file.
         """
-        self._upsert(_records(files, "customers"))
+        self._upsert(delivered_records(files, "customers"))
 
     def _upsert(self, records: DataFrame) -> None:
         table, delivery = self._table.open_for_writing(), F.struct(*_DELIVERY)

@@ -45,20 +45,24 @@ def _action() -> Column:
     return F.when(F.isnull(REPLACED_IN), "inserted").otherwise("updated")
 
 
-def merge_into_processed(raw: DataFrame, processed_path: str) -> DataFrame:
+def merge_into_processed(
+    raw: DataFrame, processed_path: str, raw_files: DataFrame | None = None
+) -> DataFrame:
     """Keep the winning copy of each id among the stored rows and ``raw``, over all days.
 
-    Merging the same rows again, or in several portions, leaves the same table.
+    Merging the same rows again, or in several portions, leaves the same table. A listing of the
+    ``raw_files`` that is no older than ``raw`` saves reading them once more for their days.
 
     Returns:
         The table's rows that changed, each with the ``merge_id`` of this run and its
         ``merge_action``: inserted or updated. Read them before the table is changed again.
     """
     table = PartitionedTable(raw.sparkSession, processed_path, _STORED).open_for_writing()
+    rivals = _stored_rivals(table, table.partitions_of(raw if raw_files is None else raw_files))
     merge_id = uuid.uuid4().hex
     winners = (
         clean(raw)
-        .join(_stored_rivals(table, table.partitions_of(raw)), "transaction_id", "left")
+        .join(rivals, "transaction_id", "left")
         .where(F.isnull(REPLACED_IN) | _beats_stored())
     )
     table.upsert(winners.withColumn("merge_id", F.lit(merge_id)), "transaction_id", merge_id)

@@ -112,6 +112,22 @@ QUALIFY gap_seconds <= 60
 """
 
 
+def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that escape the high-amount flag by being paid in parts within one hour."""
+    return patterns.split_payments(read_table(spark, data_dir, "processed_history"))
+
+
+SPLIT_PAYMENTS_SQL = f"""
+SELECT transaction_id, customer_id, merchant_id, currency, amount,
+    count(*) OVER parts AS part_count,
+    (sum(amount::DECIMAL(24, 6)) OVER parts)::DOUBLE AS total_amount
+FROM {sql.TIMED} WHERE merchant_id IS NOT NULL AND amount > 0 AND amount <= 1000
+WINDOW parts AS (PARTITION BY customer_id, merchant_id, currency
+    ORDER BY epoch_us(transaction_ts) RANGE 3599999999 PRECEDING)
+QUALIFY total_amount > 1000
+"""
+
+
 def velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more quick payments by one customer and account at one merchant."""
     return patterns.velocity_bursts(read_table(spark, data_dir, "processed_history"))

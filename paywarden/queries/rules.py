@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywarden.operators import cleaning, enrichment, evaluation, scoring, thresholds
-from paywarden.plans import training
+from paywarden.operators import (
+    cleaning,
+    enrichment,
+    evaluation,
+    patterns,
+    scoring,
+    thresholds,
+    versions,
+)
+from paywarden.plans import master_data, training
 from paywarden.queries import sql_parts as sql
 from paywarden.sources.snapshot import read_table
-from paywarden.workspace import work_path
+from paywarden.workspace import saved, work_path
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +47,28 @@ FROM {sql.FEATURES} QUALIFY queue_rank <= 20
 """
 
 
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's payments that score three or more, grouped into cases for review."""
+    return patterns.alert_cases(_features(spark, data_dir))
+
+
+ALERT_CASES_SQL = f"""
+WITH starts AS (
+    SELECT *, if(epoch_us(transaction_ts) - lag(epoch_us(transaction_ts)) OVER (
+        PARTITION BY customer_id ORDER BY transaction_ts) <= 86400e6, NULL, transaction_ts) AS opens
+    FROM {sql.FEATURES} WHERE fraud_risk_score >= 3),
+cases AS (
+    SELECT *, max(opens) OVER (PARTITION BY customer_id ORDER BY transaction_ts) AS first_ts
+    FROM starts)
+SELECT customer_id, first_ts, max(transaction_ts) AS last_ts, count(*) AS alert_count,
+    max(fraud_risk_score) AS top_score,
+    first(transaction_id ORDER BY fraud_risk_score DESC, amount DESC, transaction_id)
+        AS lead_transaction_id,
+    count(*) FILTER (is_fraud) AS fraud_count
+FROM cases GROUP BY customer_id, first_ts
+"""
+
+
 def rescore_with_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments whose score changes when they are enriched again from current customer data."""
     history = read_table(spark, data_dir, "processed_history")
@@ -57,6 +87,20 @@ WHERE old_score <> new_score
 """
 
 
+def customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods for which each customer's country, risk tier and verification status held."""
+    delivered = master_data.delivered_records(
+        read_table(spark, data_dir, "master_files"), "customers"
+    )
+    return versions.customer_versions(read_table(spark, data_dir, "customers"), delivered)
+
+
+def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New payments scored by what the master data said of their customer when they were made."""
+    payments = saved(cleaning.clean(read_table(spark, data_dir, "raw_transactions")), "processed")
+    return versions.point_in_time_scores(payments, customer_versions(spark, data_dir))
+
+
 def score_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the rule score at every alert threshold, also per fraud type."""
     return evaluation.threshold_metrics(_features(spark, data_dir))

@@ -35,8 +35,8 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where("line <> ''") if has_day_folders(Folder(spark, path)) else lines.limit(0)
 
 
-def list_raw_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path``, ``length`` and arrival day of each raw file. No file is opened."""
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and arrival day of each file of an area. No file is opened."""
     day = (
         F.regexp_extract("path", f".*/{part}=([^/]+)/", 1).alias(part)
         for part in schemas.ARRIVAL_DAY

@@ -66,6 +66,13 @@ def test_payments_travel_from_a_table_through_the_whole_lake(spark, run, awkward
         "--first-day 2000-01-01 --last-day 2999-01-01 --high-amount 1e9",
     )
     assert lake.read_features(spark, str(features)).where("high_amount_flag = 1").isEmpty()
+    run(f"refresh --processed-path {processed} --features-path {features}")
+    assert rows_of(lake.read_features(spark, str(features)), *expected.columns) == rows_of(expected)
+    run(
+        f"screen-replays --raw-path {raw} --processed-path {processed}",
+        f"--filter-path {tmp_path}/ids --target-path {tmp_path}/replays",
+    )
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/replays"), "maybe_seen")) == {(True,)}
     run(f"quarantine --raw-path {raw} --target-path {tmp_path}/quarantine")
     run(f"summarise --raw-path {raw} --summary-path {tmp_path}/summary --first-day 2000-01-01")
     assert data_files(tmp_path / "quarantine/reason=unreadable_time")
@@ -95,6 +102,11 @@ def test_training_and_stream_jobs(spark, run, awkward_dir, tmp_path, caplog):
         f"--cutoff 2025-11-30T00:00Z --run-path {tmp_path}/run",
     )
     assert "roc_auc" in caplog.text
+    run(
+        f"explain-alerts --processed-path {awkward_dir}/processed_history.parquet",
+        f"--model-path {tmp_path}/run/model --target-path {tmp_path}/reasons",
+    )
+    assert "main_reason" in spark.read.parquet(f"{tmp_path}/reasons").columns
     paths = f"--processed-path {awkward_dir}/processed_history.parquet --tables-path {tmp_path}/t"
     run("calibrate", paths)
     run("score-calibrated", paths, f"--target-path {tmp_path}/scores")

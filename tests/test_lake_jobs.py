@@ -123,6 +123,20 @@ def test_a_backfill_follows_a_payment_that_moved_to_another_day(spark, tmp_path)
         assert rows_of(lake.read_features(spark, target), "transaction_id", "day") == [("a", "02")]
 
 
+def test_a_refresh_rescores_only_the_days_that_changed(spark, tmp_path):
+    processed, features = str(tmp_path / "processed"), str(tmp_path / "features")
+    lake.write_days(payments_frame(spark, payment("kept"), payment("moved", day="02")), processed)
+    assert lake_jobs.refresh_features(spark, processed, features).target_rows == 2
+    untouched = data_files(tmp_path / "features")[0]
+    raw = raw_frame(spark, raw_row("moved", transaction_ts=EARLIER, day="09", is_online=True))
+    merge.merge_into_processed(raw, processed)
+    for rescored in (1, 0):
+        assert lake_jobs.refresh_features(spark, processed, features).target_rows == rescored
+        found = rows_of(lake.read_features(spark, features), "day", "fraud_risk_score")
+        assert found == [("01", 0), ("09", 1)] and untouched.exists()
+    assert lake_jobs.refresh_features(spark, processed, features, RiskRules(5)).target_rows == 2
+
+
 def test_the_quarantine_is_filed_by_reason(spark, tmp_path):
     raw = raw_frame(spark, raw_row("a"), raw_row("a"), raw_row("b", amount=None))
     lake_jobs.quarantine_rejected(raw, str(tmp_path))
