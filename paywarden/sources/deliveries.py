@@ -16,6 +16,7 @@ from paywarden import schemas
 from paywarden.functions import csv_text, json_text
 from paywarden.operators.frames import union_all
 from paywarden.sources.folders import Folder
+from paywarden.sources.splits import spread
 
 
 def _is_archive(path: str) -> bool:
@@ -39,7 +40,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     names begin with ``.`` or ``_``. A path that ends in ``.parquet`` is read as an archive.
     """
     if _is_archive(path):
-        return spark.read.parquet(path)
+        return spread(spark.read.parquet(path), path, "file_name")
     return _listed(spark, path).select(
         _name_below(Folder(spark, path)),
         F.col("modificationTime").alias("delivered_at"),

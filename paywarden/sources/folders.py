@@ -49,6 +49,11 @@ class Folder:
         system, location = self._resolve()
         return system.getFileStatus(location).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        system, location = self._resolve()
+        return system.getContentSummary(location).getLength()
+
     def create(self) -> "Folder":
         system, location = self._resolve()
         system.mkdirs(location)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paywarden import schemas
 from paywarden.sources import lake
 from paywarden.sources.folders import Folder
+from paywarden.sources.splits import spread
 
 TABLES = {
     "raw_transactions": schemas.RAW,
@@ -18,6 +19,7 @@ TABLES = {
     "master_files": schemas.MASTER_FILES,
     **schemas.MASTER,
 }
+_ARCHIVES = ("batch_files", "master_files")
 _LAKE_AREAS = {
     "raw_transactions": ("raw/transactions", lake.read_raw),
     "processed_history": ("processed", lake.read_processed),
@@ -34,7 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in _LAKE_AREAS and not Folder(spark, path).exists():
         area, read = _LAKE_AREAS[name]
         return read(spark, (Folder(spark, data_dir) / area).path)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    table = spark.read.schema(TABLES[name]).parquet(path)
+    return spread(table, path, "file_name") if name in _ARCHIVES else table
 
 
 def read_masters(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -15,6 +15,7 @@ from paywarden.functions.times import format_event_time
 from paywarden.operators.cleaning import with_parsed_time
 from paywarden.operators.scoring import scorable
 from paywarden.sources.folders import Folder
+from paywarden.sources.splits import spread
 from paywarden.streaming.job import file_stream
 
 EMPTY_PAYLOAD = "empty_payload"
@@ -95,7 +96,7 @@ class FolderStream:
             return reader.parquet(self.path)
         # Spark streams from a single file only if the path is a pattern.
         parent, slash, name = self.path.rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        return spread(reader.parquet(f"{parent}{slash}{{{name}}}"), self.path, "sequence_number")
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from paywarden.operators.ordered import SlicedWindow
 from paywarden.plans.lake_jobs import read_retained
 from paywarden.queries import all_queries
 from paywarden.session import overridden
+from paywarden.sources import splits
 from paywarden.sources.folders import Folder
 from paywarden.sources.snapshot import read_table
 from paywarden.streaming.messages import decode_payments
 from tests.builders import land_file, record
-from tests.comparing import plan_of
+from tests.comparing import plan_of, rows_of
 
 # Settings under which the sample's busiest customer is a hot key and nothing can be broadcast.
 AS_IF_HUGE = {
@@ -106,6 +107,25 @@ def test_a_sliced_window_spreads_a_single_group_over_tasks(spark, position):
     assert max(task.rows for task in tasks) < 0.4 * 40_000
 
 
+@pytest.mark.parametrize(
+    "name", ["scan_json_array", "master_data_load", "stream_land_raw", "stream_scoring"]
+)
+def test_spreading_a_single_row_group_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    in_one_task = rows_of(all_queries()[name](spark, awkward_dir))
+    monkeypatch.setattr(splits, "SMALL_BYTES", 0)
+    assert rows_of(all_queries()[name](spark, awkward_dir)) == in_one_task
+
+
+def test_only_an_archive_that_leaves_slots_idle_is_spread(spark, sample_dir, tmp_path, monkeypatch):
+    slots = spark.sparkContext.defaultParallelism
+    files = read_table(spark, sample_dir, "batch_files")
+    assert "Exchange" not in plan_of(files)
+    files.repartition(4 * slots).write.parquet(f"{tmp_path}/batch_files.parquet")
+    monkeypatch.setattr(splits, "SMALL_BYTES", 0)
+    assert ("Exchange" in plan_of(read_table(spark, sample_dir, "batch_files"))) == (slots > 1)
+    assert "Exchange" not in plan_of(read_table(spark, str(tmp_path), "batch_files"))
+
+
 def test_intermediate_tables_go_to_the_session_s_shared_folder(spark):
     [path] = workspace.saved(spark.range(1, numPartitions=1), "one").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
