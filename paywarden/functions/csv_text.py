@@ -18,6 +18,8 @@ _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+# Spark's parser fails on more fields than this, even if they are surplus ones.
+_MOST_FIELDS = 20480
 
 
 def split_records(content: Column) -> Column:
@@ -28,7 +30,9 @@ def split_records(content: Column) -> Column:
 def split_fields(record: Column, count: int) -> Column:
     """A struct of the first ``count`` fields, ``field_0`` on; empty and missing ones are null."""
     layout = ", ".join(f"field_{position} string" for position in range(count))
-    return F.from_csv(record, layout, {"escape": '"'})
+    wanted = F.regexp_extract(record, f"^{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}", 0)
+    parsable = F.when(F.octet_length(record) < _MOST_FIELDS, record).otherwise(wanted)
+    return F.from_csv(parsable, layout, {"escape": '"'})
 
 
 def typed(text: Column, kind: T.DataType) -> Column:

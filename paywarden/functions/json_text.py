@@ -1,5 +1,7 @@
 """Strict decoding and lossless encoding of payments as JSON."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,39 +14,34 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected_text",
 }
+# A name that no sender knows, so that no text can imitate the wrapper around it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def parse_strictly(text: Column, kind: T.DataType) -> Column:
     """Generator: parse ``text`` as one JSON value. Read the outcome with the functions below.
 
     ``from_json`` stops after the first value and ignores whatever follows it. Here the text is
-    parsed inside a wrapper that ends in a marker, so that trailing or missing characters break
+    parsed inside a wrapper that ends in a seal, so that trailing or missing characters break
     the wrapper. As a generator of exactly one row, the parse is done once: the optimizer cannot
     copy it into every filter and projection that looks at the outcome.
     """
-    wrapper = (
-        T.StructType()
-        .add("parsed_values", T.ArrayType(kind))
-        .add("rejected_text", T.StringType())
-    )
-    wrapped = F.concat(F.lit('{"parsed_values":['), text, F.lit(",null]}"))
+    parts = T.MapType(T.StringType(), T.ArrayType(kind))
+    wrapper = T.StructType().add(_SEAL, parts).add("rejected_text", T.StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
     return F.explode(F.array(F.from_json(wrapped, wrapper, _STRICT)))
 
 
 def parsed_value(outcome: Column) -> Column:
     """The value that was parsed. It is meaningful only where :func:`is_well_formed` holds."""
-    return F.get(outcome["parsed_values"], 0)
+    return F.get(outcome[_SEAL]["values"], 0)
 
 
 def is_well_formed(outcome: Column) -> Column:
     """Whether the text was exactly one complete, non-null value of the declared type."""
-    values = outcome["parsed_values"]
-    return is_true(
-        outcome["rejected_text"].isNull()
-        & (F.size(values) == 2)
-        & F.get(values, 0).isNotNull()
-        & F.get(values, 1).isNull()
-    )
+    parts = outcome[_SEAL]
+    intact = outcome["rejected_text"].isNull() & (F.size(parts) == 2) & parts[_SEAL].isNotNull()
+    return is_true(intact & (F.size(parts["values"]) == 1) & parsed_value(outcome).isNotNull())
 
 
 def is_blank(text: Column) -> Column:

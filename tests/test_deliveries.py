@@ -69,6 +69,13 @@ def test_stray_quotes_and_odd_numbers_spoil_no_other_record(spark):
     ]
 
 
+def test_a_record_may_have_any_length_and_any_number_of_surplus_fields(spark):
+    rows = [("m1", 'long "name",\n' * 5000, None, "US"), ("m2", "short", "fuel", None)]
+    content = csv_content("merchants", rows[0], rows[1] + ("surplus", "") * 15_000)
+    files = frame(spark, [("f", content)], schemas.BATCH_FILES)
+    assert rows_of(deliveries.master_records(files, "merchants"), *schemas.MERCHANTS.names) == rows
+
+
 @given(MERCHANT_ROWS)
 def test_an_export_reads_back_exactly_here_and_elsewhere(spark, tmp_path_factory, rows):
     export = tmp_path_factory.mktemp("export")

@@ -109,6 +109,7 @@ def test_a_good_record_is_one_well_typed_object(spark):
     malformed = ["null", "42", '""', "[{}]", "{}{}", "{},{}", "{},null", "{} x", "{}]}", "\f"]
     malformed += ['{"a": 1,}', "{'a': 1}", '{"amount": NaN}', '{"amount": "NaN"}', '{"amount": ""}']
     malformed += ['{"amount": "1"}', '{"amount": true}', '{"is_online": 1}', '{"is_fraud": "true"}']
+    malformed += ["{},null]} x", '{}],"more":[{}', "{}]}} x", '{}],"values":[{}', '{}]},"a":{"b":[']
     assert error_types(spark, good) == [None] * len(good)
     assert error_types(spark, empty) == ["empty_payload"] * len(empty)
     assert error_types(spark, malformed) == ["malformed_record"] * len(malformed)
