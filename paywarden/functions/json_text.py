@@ -2,12 +2,12 @@
 
 import secrets
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paywarden import schemas
-from paywarden.functions.rows import is_true
+from paywarden.functions.rows import evaluated_once
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,30 +18,21 @@ _STRICT = {
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
 
-def parse_strictly(text: Column, kind: T.DataType) -> Column:
-    """Generator: parse ``text`` as one JSON value. Read the outcome with the functions below.
+def with_parsed(rows: DataFrame, name: str, text: Column, kind: T.DataType) -> DataFrame:
+    """Add the JSON value of ``text``; null unless that is exactly one complete value of ``kind``.
 
     ``from_json`` stops after the first value and ignores whatever follows it. Here the text is
-    parsed inside a wrapper that ends in a seal, so that trailing or missing characters break
-    the wrapper. As a generator of exactly one row, the parse is done once: the optimizer cannot
-    copy it into every filter and projection that looks at the outcome.
+    parsed inside a wrapper that ends in a seal, which trailing or missing characters break.
     """
-    parts = T.MapType(T.StringType(), T.ArrayType(kind))
-    wrapper = T.StructType().add(_SEAL, parts).add("rejected_text", T.StringType())
+    layout = T.MapType(T.StringType(), T.ArrayType(kind))
+    wrapper = T.StructType().add(_SEAL, layout).add("rejected_text", T.StringType())
     wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
-    return F.explode(F.array(F.from_json(wrapped, wrapper, _STRICT)))
-
-
-def parsed_value(outcome: Column) -> Column:
-    """The value that was parsed. It is meaningful only where :func:`is_well_formed` holds."""
-    return F.get(outcome[_SEAL]["values"], 0)
-
-
-def is_well_formed(outcome: Column) -> Column:
-    """Whether the text was exactly one complete, non-null value of the declared type."""
-    parts = outcome[_SEAL]
-    intact = outcome["rejected_text"].isNull() & (F.size(parts) == 2) & parts[_SEAL].isNotNull()
-    return is_true(intact & (F.size(parts["values"]) == 1) & parsed_value(outcome).isNotNull())
+    parts = F.col(name)[_SEAL]
+    values = F.get(F.map_values(parts), 0)
+    sealed = F.get(F.map_keys(parts), 1) == _SEAL
+    intact = F.col(name)["rejected_text"].isNull() & sealed & (F.size(values) == 1)
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, wrapper, _STRICT)))
+    return parsed.withColumn(name, evaluated_once(F.when(intact, F.get(values, 0))))
 
 
 def is_blank(text: Column) -> Column:

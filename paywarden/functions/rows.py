@@ -38,6 +38,15 @@ def values_of_key(key: Column, names: Iterable[str]) -> list[Column]:
     return [key[f"part_{2 * position + 1}"].alias(name) for position, name in enumerate(names)]
 
 
+def evaluated_once(value: Column) -> Column:
+    """Generator of exactly one row, for a value that is costly to compute.
+
+    The optimizer does not look through a generator, and so cannot copy the expression into every
+    later filter, projection and join key that uses it.
+    """
+    return F.explode(F.array(value))
+
+
 def as_rows(*rows: dict[str, Column]) -> Column:
     """Generator: turn one input row into several, each given as column names and values."""
     names = list(rows[0])

@@ -167,9 +167,10 @@ def amount_deviation(
     window = SlicedWindow(["customer_id", "currency"], ["at"], like=used)
     variance = F.when(past["low"] == past["high"], 0.0).otherwise(past["m2"] / (past["n"] - 1))
     stddev = F.when(past["n"] >= 2, F.sqrt(variance))
-    unusual = F.when(
-        past["n"] >= min_history, amount - (past["mean"] + deviations * stddev) > LIMIT_MARGIN
-    ).otherwise(amount > default_limit)
+    # A corrupted amount can overflow the moments, and Spark takes NaN as greater than anything.
+    excess = F.nanvl(amount - (past["mean"] + deviations * stddev), F.lit(0.0))
+    established = past["n"] >= min_history
+    unusual = F.when(established, excess > LIMIT_MARGIN).otherwise(amount > default_limit)
     return window.apply(used, through={"past": Moments(amount, lag=1)}).select(
         "transaction_id",
         F.zeroifnull(past["n"]).alias("prior_count"),

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paywarden.functions.rows import flag, is_true
+from paywarden.functions.rows import evaluated_once, flag, is_true
 from paywarden.operators.frames import attach, union_all
 from paywarden.operators.measures import Greatest, Measure, Scope, Total
 from paywarden.operators.skew import SAMPLED_PER_SLICE, load_sample
@@ -179,9 +179,8 @@ class SlicedWindow:
         for power in reversed(range(self._most_cuts.bit_length())):
             reached = F.get("_cuts", passed + (2**power - 1)) <= point
             rows = rows.withColumn("_passed", F.when(reached, passed + 2**power).otherwise(passed))
-        # The optimizer does not look through a generator. Without this one it would inline the
-        # steps into later filters and join keys, tripling the expression's size with each step.
-        rows = rows.withColumn("_passed", F.explode(F.array(passed)))
+        # Inlined into later join keys, the expression would triple in size with each step.
+        rows = rows.withColumn("_passed", evaluated_once(passed))
         lower, upper = F.get("_cuts", passed - 1), F.get("_cuts", passed)
         number = 2 * passed - flag(lower == point)
         return rows.withColumns({"_slice": number, "_lower": lower, "_upper": upper})

@@ -73,13 +73,11 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     # Read as text, the number 1 and the string "1" look alike. A space after every quote is
     # harmless to the JSON, and makes strings, and only strings, begin with a space.
     marked = F.replace("payload", F.lit('"'), F.lit('" '))
-    parse = json_text.parse_strictly(marked, T.MapType(T.StringType(), T.StringType()))
-    outcome = F.col("outcome")
-    types = F.transform(F.map_values(json_text.parsed_value(outcome)), _json_type)
+    types = F.transform(F.map_values("fields"), _json_type)
     # Producers send few distinct shapes, so these are counted before they are taken apart.
     shapes = (
-        messages.withColumn("outcome", parse)
-        .where(json_text.is_well_formed(outcome))
+        json_text.with_parsed(messages, "fields", marked, T.MapType(T.StringType(), T.StringType()))
+        .where(F.isnotnull("fields"))
         .select(F.json_object_keys("payload").alias("names"), types.alias("types"), "arrival_ts")
         .groupBy("names", "types")
         .agg(

@@ -82,13 +82,9 @@ def parse_batch_files(files: DataFrame) -> DataFrame:
     A file is read whole or not at all. It is unreadable unless it is one complete JSON array of
     objects whose amounts and booleans have the right types. Missing fields are null.
     """
-    outcome = F.col("_outcome")
-    records = json_text.parsed_value(outcome)
-    readable = json_text.is_well_formed(outcome) & F.forall(records, F.isnotnull)
-    parse = json_text.parse_strictly(F.col("content"), T.ArrayType(schemas.PAYMENT))
-    return files.withColumn("_outcome", parse).select(
-        *files.columns, F.when(readable, records).alias("records")
-    )
+    records = F.col("records")
+    parsed = json_text.with_parsed(files, "records", F.col("content"), T.ArrayType(schemas.PAYMENT))
+    return parsed.withColumn("records", F.when(F.forall(records, F.isnotnull), records))
 
 
 def batch_records(files: DataFrame) -> DataFrame:

@@ -41,23 +41,19 @@ def classify(messages: DataFrame) -> DataFrame:
     A good record is one complete JSON object whose amount and booleans have the right types.
     Missing and unknown fields are no error.
     """
-    outcome = F.col("_outcome")
+    payload = F.col("payload")
     error_type = (
-        F.when(json_text.is_well_formed(outcome), None)
-        .when(json_text.is_blank(F.col("payload")), EMPTY_PAYLOAD)
+        F.when(F.isnotnull("payment"), None)
+        .when(json_text.is_blank(payload), EMPTY_PAYLOAD)
         .otherwise(MALFORMED_RECORD)
     )
-    parse = json_text.parse_strictly(F.col("payload"), schemas.PAYMENT)
-    return messages.withColumn("_outcome", parse).select(
-        *messages.columns,
-        json_text.parsed_value(outcome).alias("payment"),
-        error_type.alias("error_type"),
-    )
+    decoded = json_text.with_parsed(messages, "payment", payload, schemas.PAYMENT)
+    return decoded.withColumn("error_type", error_type)
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """The good records, with the sixteen payment fields beside the message's own columns."""
-    return classify(messages).where(F.isnull("error_type")).select(*messages.columns, "payment.*")
+    return classify(messages).where(F.isnotnull("payment")).select(*messages.columns, "payment.*")
 
 
 def decode_payments(messages: DataFrame) -> DataFrame:

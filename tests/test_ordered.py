@@ -105,6 +105,13 @@ def test_a_corrupt_amount_does_not_spoil_later_spend(spark):
     assert (spend["0000"], spend["25.5"], spend["0026"]) == (1e30, 0.3, 0.25)
 
 
+def test_a_corrupt_amount_does_not_make_all_later_ones_unusual(spark):
+    amounts = enumerate([1.7e308] + [10.0] * 199)
+    rows = [payment(f"t{n}", transaction_ts=after(hours=n), amount=a) for n, a in amounts]
+    deviation = history.amount_deviation(payments_frame(spark, *rows))
+    assert rows_of(deviation.where("unusual_amount_flag = 1"), "transaction_id") == [("t0",)]
+
+
 def test_equal_earlier_amounts_have_no_spread_at_all(spark):
     rows = [payment(f"t{n}", transaction_ts=after(seconds=n), amount=0.1) for n in range(200)]
     deviation = history.amount_deviation(payments_frame(spark, *rows))

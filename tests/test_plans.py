@@ -16,6 +16,7 @@ from paywarden.session import overridden
 from paywarden.sources import splits
 from paywarden.sources.folders import Folder
 from paywarden.sources.snapshot import read_table
+from paywarden.streaming.ledger import newly_counted
 from paywarden.streaming.messages import decode_payments
 from tests.builders import land_file, record
 from tests.comparing import plan_of, rows_of
@@ -76,6 +77,14 @@ def test_a_payload_is_parsed_once(spark, sample_dir):
     assert plan_of(scored, "formatted").count("from_json(") == 1
 
 
+def test_decoding_generates_no_method_too_large_for_the_jit_compiler(spark, sample_dir):
+    scored = scoring.score(decode_payments(read_table(spark, sample_dir, "stream_records")))
+    counted = newly_counted(scored.select("transaction_id", "sequence_number", "fraud_risk_band"))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(counted, "codegen"))
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize(
     "name",
     [
