@@ -43,8 +43,8 @@ def _timed(payments: DataFrame) -> DataFrame:
 
 
 def _by_customer(payments: DataFrame) -> DataFrame:
-    """Shuffle once for all :func:`_per_customer` windows. A hash sorts faster than the key."""
-    return payments.withColumn("_customer", F.xxhash64("customer_id")).repartition("_customer")
+    """Shuffle once for all joins and windows per customer. A hash sorts faster than the key."""
+    return payments.repartition("customer_id").withColumn("_customer", F.xxhash64("customer_id"))
 
 
 def _per_customer(*columns: str) -> WindowSpec:
@@ -180,6 +180,11 @@ def amount_deviation(
     )
 
 
+def _with_tenure(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    dated = look_up(payments, customers, "customer_id", opened="account_open_date")
+    return dated.withColumn("tenure_days", F.datediff(utc_date(F.col("transaction_ts")), "opened"))
+
+
 def first_seen(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Whether the device, merchant and country are new to the customer, and the tenure in days.
 
@@ -188,10 +193,8 @@ def first_seen(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """
     timed, at = _timed(payments), F.col("at")
     busy = in_oversized_group(timed, ["customer_id"])
-    tenure = F.datediff(utc_date(F.col("transaction_ts")), "opened")
-    dated = look_up(timed, customers, "customer_id", opened="account_open_date")
-    dated = dated.withColumn("tenure_days", tenure)
-    ordinary, oversized = _by_customer(dated.where(~busy)), dated.where(busy)
+    ordinary = _with_tenure(_by_customer(timed.where(~busy)), customers)
+    oversized = _with_tenure(timed.where(busy), customers.where(busy))
     for name, source in NOVELTY_FLAGS.items():
         counted = F.col(source) != ""
         first_use = F.min(at).over(_per_customer(source))
