@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from paywarden import schemas
 from paywarden.sources.folders import Folder
+from paywarden.workspace import saved_with
 
 BROADCAST_BYTES = 64 * 2**20
 # The column in which an upserted row names the partition of the row that it replaces, if any.
@@ -67,7 +68,7 @@ class PartitionedTable:
         return rows.select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        return set(rows.agg(F.collect_set(partition_path(self.partition_by))).first()[0])
+        return set(rows.agg(self._occupied()).first()[0])
 
     def open_for_writing(self) -> "PartitionedTable":
         """Create the table if it is new, and finish a replacement that was stopped midway."""
@@ -104,12 +105,12 @@ class PartitionedTable:
             )
             filled, partitions = added["filled"], {*added["filled"], *added["vacated"]}
             if any((self.folder / partition).exists() for partition in partitions):
-                outgoing = self._staged(staging).where(replaces).select(key)
+                outgoing = self._staged(staging / "rows").where(replaces).select(key)
                 if (added["key_bytes"] or 0) <= BROADCAST_BYTES:
                     kept = self.read(partitions).join(F.broadcast(outgoing), key, "left_anti")
                 else:
                     kept = self._clustered(self.read(partitions).join(outgoing, key, "left_anti"))
-                filled = filled + self._stage(kept, staging)["filled"]
+                filled = filled + saved_with(kept, self._occupied(), "kept", within=staging)[1]
             self._commit(staging, partitions, filled, change)
 
     def replace_with_nothing(self, partitions: Collection[str]) -> None:
@@ -119,19 +120,22 @@ class PartitionedTable:
             nothing = self.spark.read.schema(self.schema).parquet().drop(*self.partition_by)
             nothing.write.parquet((self.folder / partition).path, mode="overwrite")
 
+    def _occupied(self) -> Column:
+        return F.collect_set(partition_path(self.partition_by))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
     def _stage(self, rows: DataFrame, staging: Folder, **figures: Column) -> dict[str, Any]:
         """Add rows to the journal; return the partitions that they ``filled``, and ``figures``."""
-        figures["filled"] = F.collect_set(partition_path(self.partition_by))
+        figures["filled"] = self._occupied()
         observation = Observation()
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
         rows.write.partitionBy(*self.partition_by).parquet((staging / "rows").path, mode="append")
         return observation.get
 
-    def _staged(self, staging: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet((staging / "rows").path)
+    def _staged(self, folder: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder.path)
 
     def _commit(
         self, staging: Folder, partitions: Collection[str], filled: Collection[str], change: str
@@ -156,8 +160,10 @@ class PartitionedTable:
             (staging / "rows" / partition).move_to(self.folder / partition)
         if entry["rewritten"]:
             rewritten = partition_path(self.partition_by).isin(entry["rewritten"])
-            writer = self._staged(staging).where(rewritten).write.partitionBy(*self.partition_by)
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.folder.path)
+            rows = self._staged(staging / "rows").where(rewritten)
+            if (staging / "kept").exists():
+                rows = rows.unionByName(self._staged(staging / "kept"))
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*self.partition_by).parquet(self.folder.path)
         self.replace_with_nothing(entry["emptied"])
         self._applied.write_marker(entry["change"])
