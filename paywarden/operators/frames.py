@@ -3,9 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# About 64 MB of narrow rows in a join's hash table.
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -33,3 +36,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def may_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether so many narrow rows fit a broadcast, in a session that has not turned those off."""
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and rows <= MOST_BROADCAST_ROWS
+
+
+def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow table of counted ``rows`` for broadcast. A larger one is joined by shuffle."""
+    return F.broadcast(table) if may_broadcast(table.sparkSession, rows) else table

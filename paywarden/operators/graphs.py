@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paywarden.functions.rows import as_rows, is_true
+from paywarden.operators.components import to_stars
 from paywarden.operators.frames import attach, union_all
 from paywarden.session import shuffle_partitions
 from paywarden.sources.folders import Folder
@@ -36,37 +37,6 @@ def _shared_device_users(payments: DataFrame, scratch: Folder) -> DataFrame:
     return saved(users.join(shared, "device", "left_semi"), "shared-device-users", scratch)
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _to_stars(edges: DataFrame, scratch: Folder) -> DataFrame:
-    """Rewire edges (``high`` > ``low``) until each node is tied to its component's least.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), which need about log(n) rounds even for a long chain.
-    """
-    high, low, least = F.col("high"), F.col("low"), F.col("least")
-    edges = saved(edges, "edges", within=scratch)
-    for step in count():
-        # Large star: each edge skips over its low end, to that end's least neighbour.
-        lower = _least_neighbours(edges).withColumnRenamed("high", "low")
-        lifted = attach(edges, lower, ["low"]).select(
-            high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
-        )
-        # Small star: a node keeps its least low neighbour and ties the others to that one.
-        rewired = attach(lifted, _least_neighbours(lifted), ["high"]).select(
-            F.when(low == least, high).otherwise(low).alias("high"),
-            least.alias("low"),
-            (F.col("moved") | (low != least)).alias("moved"),
-        )
-        merged = rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, moves = saved_with(merged, F.count_if("moved"), f"stars-{step}", within=scratch)
-        if not moves:
-            break
-    return edges
-
-
 def device_rings(payments: DataFrame) -> DataFrame:
     """Each customer's ring: all customers that chains of shared devices connect to them."""
     activity = payments.groupBy("customer_id").agg(
@@ -76,7 +46,7 @@ def device_rings(payments: DataFrame) -> DataFrame:
         users = _shared_device_users(payments, scratch).withColumnRenamed("customer_id", "high")
         least_users = users.groupBy("device").agg(F.min("high").alias("low"))
         links = attach(users, least_users, ["device"]).where("high > low").drop("device")
-        stars = _to_stars(links, scratch).withColumnRenamed("high", "customer_id")
+        stars = to_stars(links, scratch).withColumnRenamed("high", "customer_id")
         members = activity.join(stars, "customer_id", "left").select(
             *activity.columns, F.coalesce("low", "customer_id").alias("ring_id")
         )
@@ -141,7 +111,7 @@ def _without_avalanches(ties: DataFrame, k: int, scratch: Folder) -> DataFrame:
     fragile = saved(partners.where(F.col("count") <= k), "fragile", within=scratch)
     for end in ends:
         brittle = brittle.join(fragile.select(F.col("node").alias(end)), end, "left_semi")
-    stars = _to_stars(brittle.select(*ends), scratch).withColumnRenamed("high", "node")
+    stars = to_stars(brittle.select(*ends), scratch).withColumnRenamed("high", "node")
     sets = fragile.join(stars, "node", "left").withColumn("root", F.coalesce("low", "node"))
     unstable = sets.where(F.col("count") < k).select("root").distinct()
     falling = saved(attach(sets, unstable, ["root"], "left_semi"), "falling", within=scratch)

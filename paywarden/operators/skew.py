@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task.
+"""Finding the groups that are too large for one task, and joining on their keys.
 
 A small sample finds them. It only decides how work is divided, and never changes a result.
 """
@@ -13,6 +13,8 @@ from paywarden.session import shuffle_partitions
 # A slice is half of a task's fair share of the rows, and the sample has this many rows of each.
 _SLICES_PER_TASK = 2
 SAMPLED_PER_SLICE = 32
+# Salts fall on tasks at random, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 8
 
 
 def load_sample(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
@@ -33,3 +35,17 @@ def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column:
     sampled = load_sample(rows, keys).groupBy("_hash").count()
     oversized = sampled.where(F.col("count") >= SAMPLED_PER_SLICE).collect()
     return F.xxhash64(*keys).isin([group["_hash"] for group in oversized])
+
+
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Column, by: Column
+) -> DataFrame:
+    """Left-join ``table``, dealing the rows of the ``hot`` keys over all tasks ``by`` a value.
+
+    ``hot`` is a condition on the keys. The table's rows of those keys are copied once per task,
+    so the join is balanced whether or not adaptive execution is on.
+    """
+    salts = F.when(hot, shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
