@@ -14,12 +14,11 @@ LINE_END = "\r\n"
 # A quote opens a quoted part only at the start of a field. The quantifiers are possessive, so
 # matching takes linear time and constant stack however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"?'
+_INSIDE_QUOTES = r'^"((?:[^"]++|"")*+)'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
-# Spark's parser fails on more fields than this, even if they are surplus ones.
-_MOST_FIELDS = 20480
 
 
 def split_records(content: Column) -> Column:
@@ -27,12 +26,23 @@ def split_records(content: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD)), "")
 
 
-def split_fields(record: Column, count: int) -> Column:
-    """A struct of the first ``count`` fields, ``field_0`` on; empty and missing ones are null."""
-    layout = ", ".join(f"field_{position} string" for position in range(count))
-    wanted = F.regexp_extract(record, f"^{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}", 0)
-    parsable = F.when(F.octet_length(record) < _MOST_FIELDS, record).otherwise(wanted)
-    return F.from_csv(parsable, layout, {"escape": '"'})
+def split_fields(record: Column) -> Column:
+    """The fields of a record as they are written, quotes and all.
+
+    ``from_csv`` is not used: it takes U+FFFF for the end of its input, and spoils the next record.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+
+
+def unquoted(field: Column) -> Column:
+    """The text that a written field stands for; null if it is empty."""
+    inside = F.replace(F.regexp_extract(field, _INSIDE_QUOTES, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, f"^{_QUOTED}", "")
+    return (
+        F.when(field.isin("", '"', '""'), None)
+        .when(field.startswith('"'), F.concat(inside, after))
+        .otherwise(field)
+    )
 
 
 def typed(text: Column, kind: T.DataType) -> Column:

@@ -5,19 +5,23 @@ Neither format can be split, so files are the unit of parallel work. A DataFrame
 archive that packs many small files, one to a row.
 """
 
-from urllib.parse import unquote
+import re
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paywarden import schemas
 from paywarden.functions import csv_text, json_text
+from paywarden.functions.rows import evaluated_once
 from paywarden.operators.frames import union_all
-from paywarden.sources.folders import Folder
+from paywarden.sources.folders import Folder, input_paths
 from paywarden.sources.splits import spread
 
+# What writers leave beside their files: markers, checksums and unfinished attempts.
+_NOT_DELIVERED = re.compile(r"_SUCCESS|_temporary|\..*\.crc")
+_MOST_HIDDEN_BYTES = 64 * 2**20
+
 
 def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -33,33 +37,40 @@ def _name_below(folder: Folder) -> Column:
     return F.regexp_replace("path", f"^(?:[^/]*/+){{1,{depth}}}", "").alias("file_name")
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def _hidden_files(folder: Folder) -> list[DataFrame]:
+    """The files that Spark does not list, if there are any. They are fetched up to a total size."""
+    rows, size = [], 0
+    for file in folder.hidden_files(unless=_NOT_DELIVERED):
+        size += file.size() + len(file.path)
+        if size > _MOST_HIDDEN_BYTES:
+            raise ValueError(f"rename the files in {folder.path} whose names begin with . or _")
+        rows.append((file.path, file.modified(), file.read_bytes()))
+    layout = "path string, modificationTime timestamp, content binary"
+    return [folder.spark.createDataFrame(rows, layout)] if rows else []
+
+
+def read_files(spark: SparkSession, path: str, with_empty: bool = False) -> DataFrame:
     """Each UTF-8 file under a folder as ``file_name``, ``delivered_at`` and ``content``.
 
-    The name is the path below that folder. Spark skips files of zero bytes, and those whose
-    names begin with ``.`` or ``_``. A path that ends in ``.parquet`` is read as an archive.
+    The name is the path below that folder, and may begin with ``.`` or ``_``; only the markers
+    that writers leave are skipped. A path that ends in ``.parquet`` is read as an archive.
     """
     if _is_archive(path):
         return spread(spark.read.parquet(path), path, "file_name")
-    return _listed(spark, path).select(
-        _name_below(Folder(spark, path)),
-        F.col("modificationTime").alias("delivered_at"),
-        F.col("content").cast("string"),
+    folder, listed = Folder(spark, path), _listed(spark, path)
+    name, hidden = _name_below(folder), _hidden_files(folder)
+    files = union_all([listed, *hidden]).select(
+        name, F.col("modificationTime").alias("delivered_at"), F.col("content").cast("string")
     )
+    if not with_empty:
+        return files
+    empty = input_paths(listed).select(name).join(files, "file_name", "left_anti")
+    return union_all([files, empty.withColumn("content", F.lit(""))])
 
 
 def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_files`, with the files of zero bytes that a failed export leaves behind."""
-    files = read_files(spark, path)
-    if _is_archive(path):
-        return files
-    listed, name = _listed(spark, path), _name_below(Folder(spark, path))
-    paths = pa.array(map(unquote, listed.inputFiles()), pa.string())
-    if len(paths) == listed.count():
-        return files
-    names = spark.createDataFrame(pa.table({"path": paths})).select(name)
-    empty = names.join(listed.select(name), "file_name", "left_anti")
-    return union_all([files, empty.withColumn("content", F.lit(""))])
+    return read_files(spark, path, with_empty=True)
 
 
 def read_master_files(spark: SparkSession, path: str) -> DataFrame:
@@ -104,12 +115,12 @@ def master_records(files: DataFrame, entity: str) -> DataFrame:
     carried = [name for name in files.columns if name != "content"]
     lines = F.posexplode(csv_text.split_records(F.col("content"))).alias("position", "record")
     values = [
-        csv_text.typed(F.col(f"fields.field_{index}"), field.dataType).alias(field.name)
+        csv_text.typed(csv_text.unquoted(F.get("fields", index)), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
     return (
         files.select(*carried, lines)
         .where(F.col("position") > 0)
-        .withColumn("fields", csv_text.split_fields(F.col("record"), len(schema)))
+        .withColumn("fields", evaluated_once(csv_text.split_fields(F.col("record"))))
         .select(*carried, "position", *values)
     )

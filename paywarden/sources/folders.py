@@ -1,14 +1,21 @@
 """Folder operations on any file system that Spark can reach (local, HDFS, object stores).
 
-Only names and small marker files pass through here; rows are always read and written by Spark.
+Only names and small files pass through here; rows are always read and written by Spark.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
 @dataclass(frozen=True)
@@ -54,6 +61,45 @@ class Folder:
         system, location = self._resolve()
         return system.getContentSummary(location).getLength()
 
+    def modified(self) -> datetime:
+        system, location = self._resolve()
+        milliseconds = system.getFileStatus(location).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
+    def read_bytes(self) -> bytes:
+        system, location = self._resolve()
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def hidden_files(self, unless: re.Pattern) -> Iterator["Folder"]:
+        """The files here that Spark's readers skip, for a name that begins with ``.`` or ``_``.
+
+        Files and folders whose names match ``unless`` are left out. Other names are matched where
+        they are listed, and never fetched.
+        """
+        system, location = self._resolve()
+        top = Folder(self.spark, self.qualified())
+        if self.is_file():
+            yield from top._files(unless) if _is_hidden(location.getName()) else ()
+            return
+        level = Folder(self.spark, re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", top.path))
+        while system.globStatus((level / "*")._resolve()[1]):
+            for status in system.globStatus((level / "[._]*")._resolve()[1]):
+                path = status.getPath().toString()
+                *parents, name = path.removeprefix(top.path).split("/")
+                if _is_hidden(name) and not any(map(_is_hidden, parents)):
+                    yield from Folder(self.spark, path)._files(unless)
+            level = level / "*"
+
+    def _files(self, unless: re.Pattern) -> Iterator["Folder"]:
+        if unless.fullmatch(self.path.rpartition("/")[2]):
+            return
+        if self.is_file():
+            yield self
+        else:
+            for name in self.names():
+                yield from (self / name)._files(unless)
+
     def create(self) -> "Folder":
         system, location = self._resolve()
         system.mkdirs(location)
@@ -91,11 +137,7 @@ class Folder:
 
     def read_marker(self, name: str) -> str | None:
         """The text of a small file in this folder, or None if there is no such file."""
-        system, location = (self / name)._resolve()
-        if not system.exists(location):
-            return None
-        with closing(system.open(location)) as stream:
-            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return (self / name).read_bytes().decode() if (self / name).exists() else None
 
     def write_marker(self, name: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
@@ -116,6 +158,16 @@ class Folder:
         system.delete(location, True)
 
 
+def input_paths(files: DataFrame) -> DataFrame:
+    """The ``path`` of every file in a reader's listing, empty ones too. They stay in the JVM."""
+    spark = files.sparkSession
+    as_sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+    listing = as_sequence(files._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(listing, strings).toDF(), spark)
+    return uris.select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target whose replacement would destroy, or mix with, the job's own input."""
     if Folder(spark, source).overlaps(Folder(spark, target)):

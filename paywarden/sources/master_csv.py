@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paywarden import schemas
 from paywarden.functions import csv_text
+from paywarden.sources.deliveries import master_records, read_files
 from paywarden.sources.folders import Folder
 
 # Quoted line breaks make a CSV file unsplittable, so exports are cut into modest files.
@@ -14,12 +15,8 @@ _ROWS_PER_TASK = 2**33
 
 
 def read_master_csv(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """A master table from UTF-8 CSV files of any size, with LF or CRLF line ends.
-
-    Spark's reader turns a CRLF inside a quoted field into LF. Where that matters, use
-    :func:`paywarden.sources.deliveries.master_records`.
-    """
-    return spark.read.csv(path, schemas.MASTER[entity], header=True, escape='"', multiLine=True)
+    """A master table from a UTF-8 CSV file or a folder of them, with LF or CRLF line ends."""
+    return master_records(read_files(spark, path), entity).select(*schemas.MASTER[entity].names)
 
 
 def write_csv(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> int:
