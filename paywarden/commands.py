@@ -1,30 +1,26 @@
 """The jobs as commands: functions of a session and of plain paths, names and numbers."""
 
 import inspect
-import logging
 from datetime import date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paywarden.functions.rules import DEFAULT_RULES, RiskRules
-from paywarden.functions.times import arrival_date
 from paywarden.models.scorecard import Scorecard
 from paywarden.operators.scoring import scorable
 from paywarden.plans import batches, compaction, lake_jobs, master_data, summaries, training
 from paywarden.plans.master_data import current_masters
 from paywarden.plans.merge import merge_into_processed
-from paywarden.plans.reporting import log_table
+from paywarden.plans.reporting import print_rows, print_table
 from paywarden.queries import all_queries
 from paywarden.sources import deliveries, lake
 from paywarden.sources.catalog import CatalogTable
 from paywarden.sources.folders import require_apart
 from paywarden.streaming import alerts, ingestion, lake_updates, scoring, totals
-from paywarden.streaming.job import BUFFER_BYTES, INTERVAL_SECONDS, StreamJob, batch_bytes
+from paywarden.streaming.job import BUFFER_BYTES, INTERVAL_SECONDS, StreamJob
 from paywarden.streaming.messages import open_stream
 
-log = logging.getLogger(__name__)
-
 _STREAM_JOBS = {
     "archive": ingestion.MessageArchive,
     "route-errors": ingestion.ErrorRouting,
@@ -37,10 +33,6 @@ _STREAM_JOBS = {
 }
 
 
-def _since(rows: DataFrame, first_day: date | None) -> DataFrame:
-    return rows.where(arrival_date() >= first_day) if first_day else rows
-
-
 def _follow(job: StreamJob, source: DataFrame, interval_seconds: int, once: bool) -> None:
     job.start(source, None if once else interval_seconds).awaitTermination()
 
@@ -63,14 +55,17 @@ def clean(
     source_table: str,
     target_path: str,
     source_path: str | None = None,
+    first_day: date | None = None,
 ) -> None:
-    """Clean the raw table into the processed table.
+    """Clean the raw table, all or from --first-day on, into the processed table.
 
     With --source-path that folder is first registered under the source's name.
     """
     if source_path:
         register(spark, source_database, source_table, "raw", source_path)
-    lake_jobs.raw_to_processed(spark, job_name, source_database, source_table, target_path)
+    lake_jobs.raw_to_processed(
+        spark, job_name, source_database, source_table, target_path, first_day
+    )
 
 
 def score(
@@ -88,9 +83,10 @@ def score(
     """
     if source_path:
         register(spark, source_database, source_table, "processed", source_path)
-    lake_jobs.processed_to_features(
+    report = lake_jobs.processed_to_features(
         spark, job_name, source_database, source_table, target_path, RiskRules(high_amount)
     )
+    print_rows(f"{job_name} preview", report.preview)
 
 
 def backfill(
@@ -107,30 +103,31 @@ def backfill(
 
 
 def refresh(
-    spark: SparkSession,
-    processed_path: str,
-    features_path: str,
-    high_amount: float = DEFAULT_RULES.high_amount,
+    spark: SparkSession, processed_path: str, features_path: str, high_amount: float | None = None
 ) -> None:
-    """Rescore the arrival days that have changed since the last refresh."""
-    lake_jobs.refresh_features(spark, processed_path, features_path, RiskRules(high_amount))
+    """Rescore the arrival days that have changed since they were scored.
+
+    With --high-amount that threshold is applied to every day that was not backfilled.
+    """
+    rules = None if high_amount is None else RiskRules(high_amount)
+    lake_jobs.refresh_features(spark, processed_path, features_path, rules)
 
 
 def merge(
     spark: SparkSession, raw_path: str, processed_path: str, first_day: date | None = None
 ) -> None:
     """Upsert raw rows, all or from --first-day on, into the processed table."""
-    raw = _since(lake.read_raw(spark, raw_path), first_day)
-    raw_files = _since(lake.list_files(spark, raw_path), first_day)
-    changes = merge_into_processed(raw, processed_path, raw_files)
-    log_table(log, f"changes to {processed_path}", changes.groupBy("merge_action").count())
+    changes = merge_into_processed(lake.read_raw(spark, raw_path, first_day), processed_path)
+    print_table(f"changes to {processed_path}", changes.groupBy("merge_action").count())
 
 
-def quarantine(spark: SparkSession, raw_path: str, target_path: str) -> None:
-    """File the raw rows that never get a score, by reason."""
+def quarantine(
+    spark: SparkSession, raw_path: str, target_path: str, first_day: date | None = None
+) -> None:
+    """File the raw rows, all or from --first-day on, that never get a score, by reason."""
     require_apart(spark, raw_path, target_path)
-    rejected = lake_jobs.quarantine_rejected(lake.read_raw(spark, raw_path), target_path)
-    log_table(log, "rejected rows", rejected.groupBy("reason").count())
+    rejected = lake_jobs.quarantine_rejected(lake.read_raw(spark, raw_path, first_day), target_path)
+    print_table("rejected rows", rejected.groupBy("reason").count())
 
 
 def compact(
@@ -149,7 +146,7 @@ def summarise(
 ) -> None:
     """Store daily customer summaries that outlive the raw files."""
     require_apart(spark, raw_path, summary_path)
-    summaries.store_daily_customers(_since(lake.read_raw(spark, raw_path), first_day), summary_path)
+    summaries.store_daily_customers(lake.read_raw(spark, raw_path, first_day), summary_path)
 
 
 def screen_replays(
@@ -170,7 +167,7 @@ def screen_replays(
         for source_path in (raw_path, processed_path):
             require_apart(spark, source_path, filter_path)
         summaries.store_id_filter(lake.read_processed(spark, processed_path), filter_path)
-    raw = _since(lake.read_raw(spark, raw_path), first_day)
+    raw = lake.read_raw(spark, raw_path, first_day)
     lake.replace_table(summaries.screen_replays(raw, filter_path), target_path)
 
 
@@ -180,9 +177,16 @@ def validate(
     customers_path: str,
     accounts_path: str,
     merchants_path: str,
+    report_path: str | None = None,
 ) -> None:
-    """Check JSON batch files against master keys in CSV, and report PASS or FAIL."""
-    batches.validate_files(spark, batches_path, customers_path, accounts_path, merchants_path)
+    """Check JSON batch files against master keys in CSV, and report PASS or FAIL.
+
+    With --report-path the report and the fraud records per type are also stored as tables.
+    """
+    masters = customers_path, accounts_path, merchants_path
+    outcome = batches.validate_files(spark, batches_path, *masters, report_path)
+    print_table(f"quality of {batches_path}", outcome.report)
+    print_table("fraud records per type", outcome.fraud_types.sort("fraud_count", ascending=False))
 
 
 def gate(spark: SparkSession, batches_path: str, masters_path: str, target_path: str) -> None:
@@ -190,17 +194,21 @@ def gate(spark: SparkSession, batches_path: str, masters_path: str, target_path:
     require_apart(spark, batches_path, target_path)
     files = deliveries.read_batch_files(spark, batches_path)
     verdicts = batches.gate_files(files, current_masters(spark, masters_path), target_path)
-    log_table(log, "files", verdicts.groupBy("verdict").count())
+    print_table("files", verdicts.groupBy("verdict").count())
 
 
 def export_payments(
-    spark: SparkSession, raw_path: str, batches_path: str, target_path: str
+    spark: SparkSession,
+    raw_path: str,
+    batches_path: str,
+    target_path: str,
+    first_day: date | None = None,
 ) -> None:
-    """Export the raw rows, with the batch files' records appended, as JSON lines."""
+    """Export the raw rows, all or from --first-day on, and the batch files' records as JSON."""
     for source_path in (raw_path, batches_path):
         require_apart(spark, source_path, target_path)
     appended = deliveries.batch_records(deliveries.read_files(spark, batches_path))
-    both = batches.append_batches(lake.read_raw(spark, raw_path), appended)
+    both = batches.append_batches(lake.read_raw(spark, raw_path, first_day), appended)
     batches.export_payments(both, target_path)
 
 
@@ -231,7 +239,9 @@ def update_customers(
 
 def train(spark: SparkSession, processed_path: str, cutoff: datetime, run_path: str) -> None:
     """Train the fraud model up to a time such as 2025-11-01T00:00Z, and test it on the rest."""
-    training.train_and_backtest(lake.read_processed(spark, processed_path), cutoff, run_path)
+    processed = lake.read_processed(spark, processed_path)
+    backtest = training.train_and_backtest(processed, cutoff, run_path)
+    print_table(f"model and rules on the payments from {cutoff} on", backtest.quality)
 
 
 def explain_alerts(
@@ -244,7 +254,7 @@ def explain_alerts(
     """List a saved model's alerts, all or from --first-day on, with their reasons."""
     for source_path in (processed_path, model_path):
         require_apart(spark, source_path, target_path)
-    payments = scorable(_since(lake.read_processed(spark, processed_path), first_day))
+    payments = scorable(lake.since(lake.read_processed(spark, processed_path), first_day))
     lake.replace_table(Scorecard.load(spark, model_path).explain_alerts(payments), target_path)
 
 
@@ -280,8 +290,8 @@ def land(
     once: bool = False,
 ) -> None:
     """Land the stream, a folder or kafka://servers/topic, in the raw area."""
-    messages = open_stream(spark, source).follow(batch_bytes(spark, buffer_bytes))
-    _follow(ingestion.RawLanding(spark, target_path), messages, interval_seconds, once)
+    job = ingestion.RawLanding(spark, target_path, buffer_bytes)
+    _follow(job, open_stream(spark, source).follow(), interval_seconds, once)
 
 
 def stream(
@@ -336,10 +346,12 @@ def follow_raw(
     _follow(job, lake_updates.follow_raw(spark, raw_path), interval_seconds, once)
 
 
-def run_lake(spark: SparkSession, source: str, lake_path: str) -> None:
-    """Land what is on the stream, then clean and score it."""
-    messages = open_stream(spark, source).follow(batch_bytes(spark))
-    lake_updates.stream_to_features(messages, lake_path)
+def run_lake(
+    spark: SparkSession, source: str, lake_path: str, first_day: date | None = None
+) -> None:
+    """Land what is on the stream, then clean and score the raw area, all or from --first-day on."""
+    messages = open_stream(spark, source).follow()
+    lake_updates.stream_to_features(messages, lake_path, first_day=first_day)
 
 
 def query(

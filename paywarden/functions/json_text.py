@@ -9,11 +9,14 @@ from pyspark.sql import types as T
 from paywarden import schemas
 from paywarden.functions.rows import evaluated_once
 
-_STRICT = {
+# Standard JSON and nothing else, however deeply it is nested and however long its numbers are.
+STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected_text",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
+_STRICT = STANDARD_JSON | {"columnNameOfCorruptRecord": "rejected_text"}
 # A name that no sender knows, so that no text can imitate the wrapper around it.
 _SEAL = f"seal_{secrets.token_hex(8)}"
 

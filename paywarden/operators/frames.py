@@ -47,3 +47,17 @@ def may_broadcast(spark: SparkSession, rows: int) -> bool:
 def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table of counted ``rows`` for broadcast. A larger one is joined by shuffle."""
     return F.broadcast(table) if may_broadcast(table.sparkSession, rows) else table
+
+
+def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``, and a few more, without shuffling any of them.
+
+    The keys of ``others`` are broadcast as a Bloom filter of bounded size. It lets through under
+    one row in a thousand for a million keys, and more the more keys there are.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(MOST_BROADCAST_ROWS))
+    probes = (F.expr(f"shiftleft(1L, hash(`{key}`, {probe}))") for probe in range(3))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), probes)
+    cells = others.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(cells), passes, "left_semi")

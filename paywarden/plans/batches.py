@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from paywarden import schemas
 from paywarden.operators import quality
 from paywarden.operators.enrichment import Masters
-from paywarden.plans.reporting import log_table
 from paywarden.sources import lake
 from paywarden.sources.deliveries import batch_records, parse_batch_files, read_batch_files
+from paywarden.sources.folders import require_apart
 from paywarden.sources.master_csv import read_master_csv
 
 log = logging.getLogger(__name__)
@@ -22,8 +22,12 @@ def validate_files(
     customers_path: str,
     accounts_path: str,
     merchants_path: str,
+    report_path: str | None = None,
 ) -> quality.Validation:
-    """Check JSON batch files against master keys in CSV. A FAIL is reported, not raised."""
+    """Check JSON batch files against master keys in CSV. A FAIL is reported, not raised.
+
+    With a ``report_path``, the tables ``report`` and ``fraud_types`` under it are replaced.
+    """
     paths = {"customers": customers_path, "accounts": accounts_path, "merchants": merchants_path}
     # A key is never null, so an empty key field is empty text.
     masters = {
@@ -32,9 +36,12 @@ def validate_files(
     }
     files = read_batch_files(spark, batches_path)
     outcome = quality.validate_batches(parse_batch_files(files), masters)
-    log_table(log, f"quality of {batches_path}", outcome.report)
-    log_table(log, "fraud records per type", outcome.fraud_types.orderBy(F.desc("fraud_count")))
-    return outcome
+    if report_path is None:
+        return outcome
+    for source_path in (batches_path, *paths.values()):
+        require_apart(spark, source_path, report_path)
+    tables = outcome._asdict().items()
+    return outcome._make(lake.replace_table(rows, f"{report_path}/{name}") for name, rows in tables)
 
 
 def gate_files(files: DataFrame, masters: Masters, target_path: str) -> DataFrame:

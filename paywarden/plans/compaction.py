@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden import schemas
-from paywarden.functions.times import arrival_date
 from paywarden.operators.frames import union_all
 from paywarden.session import overridden
 from paywarden.sources import lake
@@ -24,9 +23,9 @@ FILE_BYTES = 128 * 2**20
 _SHARES_PER_FILE = 8
 
 
-def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+def file_sizes(spark: SparkSession, path: str, first_day: date | None = None) -> DataFrame:
     """``file_count`` and compressed ``bytes`` per arrival day, from the file listing alone."""
-    files = lake.list_files(spark, path)
+    files = lake.since(lake.list_files(spark, path), first_day)
     return files.groupBy(*schemas.ARRIVAL_DAY).agg(
         F.count("*").alias("file_count"), F.sum("length").alias("bytes")
     )
@@ -70,8 +69,7 @@ def compact_raw(
     """
     require_apart(spark, source_path, target_path)
     Folder(spark, target_path).create()
-    sizes = file_sizes(spark, source_path)
-    pending = _by_folder(sizes.where(arrival_date() >= first_day) if first_day else sizes)
+    pending = _by_folder(file_sizes(spark, source_path, first_day))
     while pending:
         files = {day: max(1, round(size["bytes"] / file_bytes)) for day, size in pending.items()}
         _copy_days(spark, source_path, target_path, files, file_bytes)

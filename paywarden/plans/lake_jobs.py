@@ -5,11 +5,11 @@ run again. Row counts are observed during the one pass that writes the result.
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +17,11 @@ from paywarden import schemas
 from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.functions.times import arrival_date
 from paywarden.operators import cleaning, scoring
-from paywarden.plans.reporting import log_table
+from paywarden.operators.frames import union_all
+from paywarden.plans.scoring_record import ScoringRecord, day_fingerprints
 from paywarden.sources import lake
 from paywarden.sources.catalog import CatalogTable
-from paywarden.sources.folders import require_apart
+from paywarden.sources.folders import Folder, require_apart
 from paywarden.sources.partitioned_table import PartitionedTable, partition_path
 
 log = logging.getLogger(__name__)
@@ -28,13 +29,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobReport:
-    """Schema and row count before and after a job."""
+    """Schema and row count before and after a job, the days it wrote, and some scored rows."""
 
     job_name: str
     source_schema: StructType
     source_rows: int
     target_schema: StructType
     target_rows: int
+    days: frozenset[str]
+    preview: tuple[Row, ...] = ()
 
     def __str__(self) -> str:
         return (
@@ -43,28 +46,38 @@ class JobReport:
         )
 
 
-def _run(
+def _write(
     job_name: str,
     source: DataFrame,
-    transform: Callable[[DataFrame], DataFrame],
+    result: DataFrame,
     target_path: str,
+    read: Observation | None = None,
     keep_other_days: bool = False,
 ) -> JobReport:
-    read, written, rows = Observation(), Observation(), F.count("*").alias("rows")
-    result = transform(source.observe(read, rows))
-    lake.day_writer(result.observe(written, rows), keep_other_days).parquet(target_path)
-    target_rows = written.get["rows"]
+    written, days = Observation(), F.collect_set(partition_path()).alias("days")
+    observed = result.observe(written, F.count("*").alias("rows"), days)
+    lake.day_writer(observed, keep_other_days).parquet(target_path)
+    rows, days = written.get["rows"], frozenset(written.get["days"])
     # When nothing is left, Spark prunes the plan at run time, and the first observation with it.
-    source_rows = read.get["rows"] if target_rows else source.count()
-    report = JobReport(job_name, source.schema, source_rows, result.schema, target_rows)
+    source_rows = read.get["rows"] if read and rows else source.count()
+    report = JobReport(job_name, source.schema, source_rows, result.schema, rows, days)
     log.info("%s", report)
     return report
 
 
-def _catalog_source(spark: SparkSession, database: str, table: str, target_path: str) -> DataFrame:
+def _run(
+    job_name: str, source: DataFrame, transform: Callable[[DataFrame], DataFrame], target_path: str
+) -> JobReport:
+    read = Observation()
+    result = transform(source.observe(read, F.count("*").alias("rows")))
+    return _write(job_name, source, result, target_path, read)
+
+
+def _catalog_source(spark: SparkSession, database: str, table: str, target: str) -> CatalogTable:
     source = CatalogTable(spark, database, table)
-    require_apart(spark, source.location(), target_path)
-    return source.read()
+    require_apart(spark, source.location(), target)
+    spark.catalog.refreshTable(source.name)
+    return source
 
 
 def write_processed(job_name: str, raw: DataFrame, target_path: str) -> JobReport:
@@ -73,24 +86,41 @@ def write_processed(job_name: str, raw: DataFrame, target_path: str) -> JobRepor
 
 
 def write_features(
-    job_name: str, processed: DataFrame, target_path: str, rules: RiskRules = DEFAULT_RULES
+    job_name: str,
+    processed: DataFrame,
+    target_path: str,
+    rules: RiskRules = DEFAULT_RULES,
+    processed_path: str | None = None,
 ) -> JobReport:
-    """Replace the feature table with the scores of ``processed``, and log a preview of it.
+    """Replace the feature table with the scores of ``processed``, and report a preview of it.
 
-    The source is filed by day already, so its files map to the target's without a shuffle.
+    The source is filed by day already, so its files map to the target's without a shuffle. Given
+    the ``processed_path`` of those files, a later refresh knows which days are still current.
     """
+    spark = processed.sparkSession
+    listed = day_fingerprints(spark, processed_path) if processed_path else {}
     report = _run(job_name, processed, lambda rows: scoring.score(rows, rules), target_path)
+    scored = {day: listed[day] for day in report.days & listed.keys()}
+    ScoringRecord(rules, scored).store(Folder(spark, target_path))
     view = scoring.feature_view(scoring.score(processed, rules))
-    log_table(log, f"{job_name} preview", view, scoring.PREVIEW_ROWS)
-    return report
+    return replace(report, preview=tuple(view.take(scoring.PREVIEW_ROWS)))
 
 
 def raw_to_processed(
-    spark: SparkSession, job_name: str, source_database: str, source_table: str, target_path: str
+    spark: SparkSession,
+    job_name: str,
+    source_database: str,
+    source_table: str,
+    target_path: str,
+    first_day: date | None = None,
 ) -> JobReport:
-    """Clean a catalog's raw table into Parquet with one complete row per transaction."""
+    """Clean a catalog's raw table into Parquet with one complete row per transaction.
+
+    A missing file is an error, unless it is of a day before ``first_day``.
+    """
     raw = _catalog_source(spark, source_database, source_table, target_path)
-    return write_processed(job_name, raw, target_path)
+    lake.require_landed_files(spark, raw.location(), first_day)
+    return write_processed(job_name, lake.since(raw.read(), first_day), target_path)
 
 
 def processed_to_features(
@@ -103,24 +133,31 @@ def processed_to_features(
 ) -> JobReport:
     """Score a catalog's processed table into the feature table."""
     processed = _catalog_source(spark, source_database, source_table, target_path)
-    return write_features(job_name, processed, target_path, rules)
+    return write_features(job_name, processed.read(), target_path, rules, processed.location())
 
 
 def _rescore_days(
-    job_name: str, processed_path: str, features: PartitionedTable, chosen: Column, rules: RiskRules
+    job_name: str,
+    processed_path: str,
+    features: PartitionedTable,
+    days: Collection[str],
+    record: ScoringRecord,
 ) -> JobReport:
-    """Replace the chosen days of the feature table, also those that have no payments any more."""
-    processed = lake.read_processed(features.spark, processed_path).where(chosen)
-    scored_before = features.partitions_of(features.read().where(chosen))
-    to_be_scored = features.partitions_of(scoring.scorable(processed))
-    report = _run(
-        job_name,
-        processed,
-        lambda rows: scoring.score(rows, rules),
-        features.folder.path,
-        keep_other_days=True,
+    """Replace some days of the feature table, also those that have no payments any more.
+
+    The record is stored last: after a stop, the next run finds the same days out of date.
+    """
+    alike: dict[RiskRules, list[str]] = {record.rules: []}
+    for day in days:
+        alike.setdefault(record.rules_of(day), []).append(day)
+    chosen = lake.read_processed(features.spark, processed_path).where(partition_path().isin(*days))
+    scored = union_all(
+        scoring.score(chosen.where(partition_path().isin(own)), rules)
+        for rules, own in alike.items()
     )
-    features.replace_with_nothing(scored_before - to_be_scored)
+    report = _write(job_name, chosen, scored, features.folder.path, keep_other_days=True)
+    features.replace_with_nothing(set(days) - report.days)
+    record.store(features.folder)
     return report
 
 
@@ -137,33 +174,40 @@ def backfill_features(
     last_day: date,
     rules: RiskRules,
 ) -> JobReport:
-    """Rescore a range of arrival days, both ends included. Other days are not read or written."""
+    """Rescore a range of arrival days, both ends included. Other days are not read or written.
+
+    Those days keep these rules through every refresh, until the whole table is scored anew.
+    """
     if first_day > last_day:
         raise ValueError(f"the range {first_day} to {last_day} is empty")
     features = _feature_table(spark, processed_path, features_path)
-    chosen = arrival_date().between(first_day, last_day)
+    record, current = ScoringRecord.load(features.folder), day_fingerprints(spark, processed_path)
+    both = union_all([lake.read_processed(spark, processed_path), features.read()])
+    days = features.partitions_of(both.where(arrival_date().between(first_day, last_day)))
+    record.backfilled |= dict.fromkeys(days, rules)
+    record.fingerprints |= {day: current[day] for day in days & current.keys()}
     job_name = f"backfill of {first_day} to {last_day}"
-    return _rescore_days(job_name, processed_path, features, chosen, rules)
+    return _rescore_days(job_name, processed_path, features, days, record)
 
 
 def refresh_features(
-    spark: SparkSession, processed_path: str, features_path: str, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession, processed_path: str, features_path: str, rules: RiskRules | None = None
 ) -> JobReport:
-    """Rescore only the days whose processed files, or whose rules, differ from the last refresh.
+    """Rescore only the days whose processed files have changed, each with the rules that it had.
 
-    File names are never reused, so a hash of a day's listing tells whether it has changed. The
-    hashes are stored last: after a stop, the next run finds the same days out of date.
+    New ``rules`` replace the table's own, and then apply to all days that were not backfilled.
     """
     features = _feature_table(spark, processed_path, features_path)
-    listing = lake.list_files(spark, processed_path).groupBy(*schemas.ARRIVAL_DAY)
-    current = listing.agg(F.bit_xor(F.xxhash64("path", F.lit(repr(rules)))).alias("scored_from"))
-    record_path = (features.folder / "_refresh" / "days").create().path
-    both = current.union(spark.read.schema(current.schema).parquet(record_path))
-    changed = features.partitions_of(both.groupBy(*both.columns).count().where("count = 1"))
-    chosen = partition_path().isin(*changed)
-    report = _rescore_days("refresh", processed_path, features, chosen, rules)
-    lake.replace_table(current, record_path)
-    return report
+    before = ScoringRecord.load(features.folder)
+    current = day_fingerprints(spark, processed_path)
+    after = ScoringRecord(rules or before.rules, current, before.backfilled)
+    changed = {
+        day
+        for day in current.keys() | before.fingerprints.keys()
+        if current.get(day) != before.fingerprints.get(day)
+        or after.rules_of(day) != before.rules_of(day)
+    }
+    return _rescore_days("refresh", processed_path, features, changed, after)
 
 
 def read_retained(

@@ -10,13 +10,14 @@ from pyspark.sql import types as T
 
 from paywarden import schemas
 from paywarden.operators.enrichment import Masters
-from paywarden.operators.frames import first_per_key, union_all
-from paywarden.sources.deliveries import master_records, read_files
+from paywarden.operators.frames import first_per_key, possibly_among, union_all
+from paywarden.session import shuffle_partitions
+from paywarden.sources.deliveries import master_records
 from paywarden.sources.folders import Folder
 from paywarden.sources.lake import replace_table
-from paywarden.sources.master_csv import write_csv
+from paywarden.sources.master_csv import read_master_csv, write_csv
 from paywarden.sources.partitioned_table import REPLACED_IN, PartitionedTable, partition_path
-from paywarden.workspace import saved
+from paywarden.workspace import saved, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +83,7 @@ def read_exported_masters(spark: SparkSession, path: str) -> dict[str, DataFrame
     for entity, schema in schemas.MASTER.items():
         folder = Folder(spark, path) / entity
         if folder.exists():
-            records = master_records(read_files(spark, folder.path), entity)
-            tables[entity] = records.select(*schema.names)
+            tables[entity] = read_master_csv(spark, folder.path, entity)
         else:
             tables[entity] = spark.createDataFrame([], schema)
     return tables
@@ -100,16 +100,19 @@ class CustomerTable:
     """The stored customer table, to which CSV deliveries are applied.
 
     Each row remembers the delivery that it came from, so that files may be applied again or out
-    of order. Rows are filed in hash buckets, and a delivery rewrites only the buckets it changes.
+    of order. Rows are filed in hash buckets, and a delivery rewrites only the buckets in which it
+    replaces a row. Their number is stored with the table when it is first written: ``buckets``,
+    or else one per shuffle partition. Choose more than the customers that a delivery changes.
     """
 
-    BUCKETS = 16
+    FEWEST_BUCKETS = 16
     _STORED = schemas.extended(
         schemas.CUSTOMERS, **_DELIVERY, replaced_in=T.StringType(), bucket=T.IntegerType()
     )
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
         self._table = PartitionedTable(spark, path, self._STORED, ["bucket"])
+        self._wanted_buckets = buckets
 
     def read(self) -> DataFrame:
         """Current customers, with the ``source_file`` of those that a delivery set."""
@@ -128,15 +131,24 @@ class CustomerTable:
         """
         self._upsert(delivered_records(files, "customers"))
 
+    def _buckets(self) -> int:
+        folder, wanted = self._table.folder, self._wanted_buckets
+        if folder.read_marker("_buckets") is None:
+            fitting = max(self.FEWEST_BUCKETS, shuffle_partitions(folder.spark))
+            folder.write_marker("_buckets", str(wanted or fitting))
+        buckets = int(folder.read_marker("_buckets"))
+        if wanted not in (None, buckets):
+            raise ValueError(f"{folder.path} has {buckets} buckets")
+        return buckets
+
     def _upsert(self, records: DataFrame) -> None:
         table, delivery = self._table.open_for_writing(), F.struct(*_DELIVERY)
-        stored = table.read().select(
-            "customer_id", partition_path(["bucket"]).alias(REPLACED_IN), delivery.alias("stored")
-        )
-        winners = (
-            _latest(records, "customer_id")
-            .join(stored, "customer_id", "left")
-            .where(F.isnull(REPLACED_IN) | (delivery > F.col("stored")))
-            .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(self.BUCKETS)))
-        )
-        table.upsert(winners, "customer_id", uuid.uuid4().hex)
+        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(self._buckets()))
+        place = partition_path(["bucket"]).alias(REPLACED_IN)
+        with shared_folder(table.spark).scratch("customers") as scratch:
+            new = saved(_latest(records, "customer_id"), "new", scratch)
+            rivals = possibly_among(table.read(), new, "customer_id")
+            stored = rivals.select("customer_id", place, delivery.alias("stored"))
+            wins = F.isnull(REPLACED_IN) | (delivery > F.col("stored"))
+            winners = new.join(stored, "customer_id", "left").where(wins)
+            table.upsert(winners.withColumn("bucket", bucket), "customer_id", uuid.uuid4().hex)

@@ -1,32 +1,30 @@
 """Upsert newly landed rows into the processed table.
 
 A full rerun of cleaning would lose every payment whose raw files have expired. The merge keeps
-them, and rewrites only the days in which something changes.
+them. It adds files for new payments, and rewrites only the days in which a row is replaced.
 """
 
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paywarden import schemas
 from paywarden.operators.cleaning import DETAILS, TIMING, clean, precedence_key
-from paywarden.operators.frames import union_all
+from paywarden.operators.frames import possibly_among, union_all
 from paywarden.sources.partitioned_table import REPLACED_IN, PartitionedTable, partition_path
+from paywarden.workspace import saved_with, shared_folder
 
-# A row remembers the merge that wrote it. Other readers of the table do not see these columns.
-_STORED = schemas.extended(schemas.PROCESSED, merge_id=T.StringType(), replaced_in=T.StringType())
 
-
-def _stored_rivals(table: PartitionedTable, arrival_days: set[str]) -> DataFrame:
-    """The id and day of every stored row, and what it takes to compare it with a new copy.
+def _stored_rivals(table: PartitionedTable, new: DataFrame, arrival_days: list[str]) -> DataFrame:
+    """The stored rows that may share an id with a new one, and what it takes to compare them.
 
     Time and arrival day rank first among copies. So the other columns can matter, and are read,
     only on the days on which the new rows arrived themselves.
     """
-    stored = table.read().select(
+    stored = possibly_among(table.read(), new, "transaction_id").select(
         "transaction_id",
+        "copy_count",
         partition_path().alias(REPLACED_IN),
         precedence_key(TIMING).alias("stored_timing"),
         precedence_key(DETAILS).alias("stored_details"),
@@ -45,27 +43,23 @@ def _action() -> Column:
     return F.when(F.isnull(REPLACED_IN), "inserted").otherwise("updated")
 
 
-def merge_into_processed(
-    raw: DataFrame, processed_path: str, raw_files: DataFrame | None = None
-) -> DataFrame:
+def merge_into_processed(raw: DataFrame, processed_path: str) -> DataFrame:
     """Keep the winning copy of each id among the stored rows and ``raw``, over all days.
 
-    Merging the same rows again, or in several portions, leaves the same table. A listing of the
-    ``raw_files`` that is no older than ``raw`` saves reading them once more for their days.
+    Merging the same rows again, or in several portions, leaves the same table. A merge
+    therefore counts no copies; a ``copy_count`` that the table holds is kept.
 
     Returns:
         The table's rows that changed, each with the ``merge_id`` of this run and its
         ``merge_action``: inserted or updated. Read them before the table is changed again.
     """
-    table = PartitionedTable(raw.sparkSession, processed_path, _STORED).open_for_writing()
-    rivals = _stored_rivals(table, table.partitions_of(raw if raw_files is None else raw_files))
-    merge_id = uuid.uuid4().hex
-    winners = (
-        clean(raw)
-        .join(rivals, "transaction_id", "left")
-        .where(F.isnull(REPLACED_IN) | _beats_stored())
-    )
-    table.upsert(winners.withColumn("merge_id", F.lit(merge_id)), "transaction_id", merge_id)
+    spark, merge_id = raw.sparkSession, uuid.uuid4().hex
+    table = PartitionedTable(spark, processed_path, schemas.STORED_PROCESSED).open_for_writing()
+    with shared_folder(spark).scratch("merge") as scratch:
+        new, days = saved_with(clean(raw), F.collect_set(partition_path()), "new", scratch)
+        rivals = new.join(_stored_rivals(table, new, days), "transaction_id", "left")
+        winners = rivals.where(F.isnull(REPLACED_IN) | _beats_stored())
+        table.upsert(winners.withColumn("merge_id", F.lit(merge_id)), "transaction_id", merge_id)
     changes = table.read().where(F.col("merge_id") == merge_id)
     return changes.withColumn("merge_action", _action()).drop(REPLACED_IN)
 
@@ -74,5 +68,5 @@ def with_merge_actions(changes: DataFrame, processed_path: str) -> DataFrame:
     """The merged table with what a merge did to each row: inserted, updated or unchanged."""
     changed = F.col("merge_id").isin([row[0] for row in changes.select("merge_id").take(1)])
     action = F.when(changed, _action()).otherwise("unchanged").alias("merge_action")
-    table = PartitionedTable(changes.sparkSession, processed_path, _STORED)
+    table = PartitionedTable(changes.sparkSession, processed_path, schemas.STORED_PROCESSED)
     return table.read().select(*schemas.PROCESSED.names, action)

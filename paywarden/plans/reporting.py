@@ -1,11 +1,19 @@
-"""Showing a job's findings in its log."""
+"""Showing a job's findings to the person who ran it."""
 
-import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
-def log_table(log: logging.Logger, title: str, rows: DataFrame, at_most: int = 100) -> None:
-    """Log the first rows of a table, untruncated. Nothing is computed unless INFO is enabled."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, rows.limit(at_most).toPandas().to_string(index=False))
+def print_rows(title: str, rows: Iterable[Row]) -> None:
+    """Print a title, the column names and every row whole, with tabs between the values."""
+    print(title)
+    for number, row in enumerate(rows):
+        if not number:
+            print(*row.asDict(), sep="\t")
+        print(*row, sep="\t")
+
+
+def print_table(title: str, table: DataFrame) -> None:
+    """Print all rows of a report, fetching one partition at a time."""
+    print_rows(title, table.toLocalIterator())

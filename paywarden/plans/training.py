@@ -1,6 +1,5 @@
 """Jobs that learn from the processed table and store what scoring needs."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -15,12 +14,9 @@ from paywarden.operators.evaluation import area_under_roc
 from paywarden.operators.history import with_behaviour
 from paywarden.operators.scoring import score, with_personal_score
 from paywarden.operators.thresholds import customer_thresholds
-from paywarden.plans.reporting import log_table
 from paywarden.sources.folders import Folder
 from paywarden.sources.lake import replace_table
 
-log = logging.getLogger(__name__)
-
 
 def ensure_model(
     processed: DataFrame, model_path: str, inputs: Sequence[Input] = DEFAULT_INPUTS
@@ -62,7 +58,6 @@ def train_and_backtest(
     scores = replace_table(later, (run / "scores").path)
     areas = area_under_roc(scores, "fraud_probability", "fraud_risk_score")
     quality = replace_table(areas, (run / "quality").path)
-    log_table(log, f"model and rules on the payments from {cutoff} on", quality)
     return Backtest(scores, quality)
 
 

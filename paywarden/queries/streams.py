@@ -7,7 +7,7 @@ from paywarden.plans.training import ensure_model
 from paywarden.queries import sql_parts as sql
 from paywarden.sources.snapshot import read_masters, read_table, table_path
 from paywarden.streaming import alerts, ingestion, lake_updates, scoring, totals
-from paywarden.streaming.job import batch_bytes
+from paywarden.streaming.job import BUFFER_BYTES
 from paywarden.streaming.messages import FolderStream
 from paywarden.workspace import work_path
 
@@ -43,16 +43,17 @@ STREAM_SOURCE_SQL = "SELECT * FROM stream_records"
 
 
 def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches in which the stream is delivered under the size hint, with what each held."""
+    """The batches in which a backlog is delivered under the size hint, with what each held."""
     archive = ingestion.MessageArchive(spark, work_path(spark, "archive"))
-    archive.catch_up(_messages(spark, data_dir, batch_bytes(spark)))
+    a_buffer_per_slot = BUFFER_BYTES * spark.sparkContext.defaultParallelism
+    archive.catch_up(_messages(spark, data_dir, a_buffer_per_slot))
     return archive.batch_sizes()
 
 
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream landed unchanged in the raw area, as gzip lines filed by arrival date."""
     job = ingestion.RawLanding(spark, work_path(spark, "landing"))
-    return job.catch_up(_messages(spark, data_dir, batch_bytes(spark)))
+    return job.catch_up(_messages(spark, data_dir))
 
 
 STREAM_LAND_RAW_SQL = rf"""

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden import schemas
+from paywarden.functions.json_text import STANDARD_JSON
 from paywarden.operators.frames import union_all
 from paywarden.session import overridden
 from paywarden.sources.folders import Folder
-from paywarden.sources.lake import RAW_OPTIONS, has_day_folders
+from paywarden.sources.lake import has_day_folders
 
 # Schema, file format and reading options of each area of the lake.
 AREAS = {
-    "raw": (schemas.RAW, "json", RAW_OPTIONS),
+    "raw": (schemas.RAW, "json", STANDARD_JSON),
     "processed": (schemas.PROCESSED, "parquet", {}),
     "features": (schemas.FEATURES, "parquet", {}),
 }

@@ -1,49 +1,58 @@
 """The raw, processed and feature areas, each filed in ``year=/month=/day=`` folders of arrival."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden import schemas
+from paywarden.functions.json_text import STANDARD_JSON
+from paywarden.functions.times import arrival_date
 from paywarden.sources.folders import Folder
 
-# Readers follow the landing job's log of files, which still names those that have expired since.
-# A line with NaN or single quotes is not JSON, and reads as a row of nulls.
-RAW_OPTIONS = {
-    "ignoreMissingFiles": "true",
-    "allowNonNumericNumbers": "false",
-    "allowSingleQuotes": "false",
-}
-
 
 def has_day_folders(folder: Folder) -> bool:
     return any(name.startswith("year=") for name in folder.names())
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
+def since(rows: DataFrame, first_day: date | None) -> DataFrame:
+    """The rows that arrived from a day on, if one is given. No file of an older day is touched."""
+    return rows.where(arrival_date() >= first_day) if first_day else rows
+
+
+def read_raw(spark: SparkSession, path: str, first_day: date | None = None) -> DataFrame:
     """The raw area: gzip JSON lines, with the arrival day taken from the folder names.
 
-    A field of the wrong type is null, and so are all fields of an unreadable line.
+    A field of the wrong type is null, and so are all fields of an unreadable line. A file that
+    was landed and is gone is an error, so give a ``first_day`` once older days have expired.
     """
-    return spark.read.schema(schemas.RAW).options(**RAW_OPTIONS).json(path)
+    return since(spark.read.schema(schemas.RAW).options(**STANDARD_JSON).json(path), first_day)
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw area without parsing: each non-empty ``line`` and its arrival day."""
     reader = spark.read.schema("line string, year string, month string, day string")
-    lines = reader.options(**RAW_OPTIONS).text(path)
+    lines = reader.text(path)
     # Without any day folder Spark would look for the day's columns inside the text.
     return lines.where("line <> ''") if has_day_folders(Folder(spark, path)) else lines.limit(0)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``length`` and arrival day of each file of an area. No file is opened."""
+    # Spark applies a filter on file metadata to its listing, so expired days can be left out.
     day = (
-        F.regexp_extract("path", f".*/{part}=([^/]+)/", 1).alias(part)
+        F.regexp_extract("_metadata.file_path", f".*/{part}=([^/]+)/", 1).alias(part)
         for part in schemas.ARRIVAL_DAY
     )
     return spark.read.format("binaryFile").load(path).select("path", "length", *day)
 
 
+def require_landed_files(spark: SparkSession, path: str, first_day: date | None = None) -> None:
+    """Fail if a landed file is gone, before a job begins to replace its target with less."""
+    if (Folder(spark, path) / "_spark_metadata").exists():
+        since(list_files(spark, path), first_day).agg(F.sum("length")).collect()
+
+
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PROCESSED).parquet(path)
 

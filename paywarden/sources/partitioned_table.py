@@ -1,17 +1,15 @@
-"""A plain partitioned Parquet table whose partitions can be rewritten without risk of loss.
+"""A plain partitioned Parquet table that can be upserted without risk of loss.
 
-Spark replaces a partition by dropping the old folder and then moving the new one in, one
-partition after the other. A job that is stopped in between has lost rows that it can no longer
-recompute. So the new contents are first saved under ``_journal``, which readers ignore, and the
-next writer finishes any replacement that was begun. One writer at a time is assumed.
-
-A new partition replaces nothing. It is moved out of the journal, so its rows are written once.
+All new files are first written under ``_journal``, which readers ignore, and then moved into
+place, so that a row is written once. A partition that only gains rows keeps its files. One that
+loses a row is emptied first, and the journal also holds its rows that stay. The next writer
+finishes any change that was begun. One writer at a time is assumed.
 """
 
 import json
 import re
-import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,14 +18,14 @@ from pyspark.sql import types as T
 
 from paywarden import schemas
 from paywarden.sources.folders import Folder
-from paywarden.workspace import saved_with
 
 BROADCAST_BYTES = 64 * 2**20
 # The column in which an upserted row names the partition of the row that it replaces, if any.
 REPLACED_IN = "replaced_in"
 
 _BYTES_PER_HASHED_ROW = 100
-_ENTRY = "entry.json"
+_ENTRY, _EMPTIED = "entry.json", "emptied"
+_CONCURRENT_FOLDERS = 16
 _PLAIN_PARTITION = re.compile(r"\w+=\w+(/\w+=\w+)*")
 
 
@@ -43,6 +41,12 @@ def _require_plain(partitions: Collection[str]) -> None:
             raise ValueError(f"{partition!r} is not the name of a partition folder")
 
 
+def _each(action: Callable, *arguments: Collection) -> None:
+    """Do something to several folders at once, as most of the time goes in waiting for storage."""
+    with ThreadPoolExecutor(_CONCURRENT_FOLDERS) as pool:
+        list(pool.map(action, *arguments))
+
+
 class PartitionedTable:
     """Partitions are days or hash buckets: few enough to list, and named by their folders."""
 
@@ -71,7 +75,7 @@ class PartitionedTable:
         return set(rows.agg(self._occupied()).first()[0])
 
     def open_for_writing(self) -> "PartitionedTable":
-        """Create the table if it is new, and finish a replacement that was stopped midway."""
+        """Create the table if it is new, and finish a change that was stopped midway."""
         self.folder.create()
         for name in self._pending.names():
             if (self._pending / name / _ENTRY).exists():
@@ -81,13 +85,6 @@ class PartitionedTable:
     def has_applied(self, change: str) -> bool:
         return (self._applied / change).exists()
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole contents of ``partitions``; they may derive from this table."""
-        if partitions:
-            with self._pending.scratch("change") as staging:
-                filled = self._stage(self._clustered(rows), staging)["filled"]
-                self._commit(staging, partitions, filled, uuid.uuid4().hex)
-
     def upsert(self, rows: DataFrame, key: str, change: str) -> None:
         """Add ``rows``, and drop the stored rows with the same text ``key``.
 
@@ -99,26 +96,30 @@ class PartitionedTable:
         with self._pending.scratch("change") as staging:
             added = self._stage(
                 self._clustered(rows),
-                staging,
+                staging / "added",
                 vacated=F.collect_set(REPLACED_IN),
                 key_bytes=F.sum(F.when(replaces, F.octet_length(key) + _BYTES_PER_HASHED_ROW)),
             )
-            filled, partitions = added["filled"], {*added["filled"], *added["vacated"]}
-            if any((self.folder / partition).exists() for partition in partitions):
-                outgoing = self._staged(staging / "rows").where(replaces).select(key)
-                if (added["key_bytes"] or 0) <= BROADCAST_BYTES:
-                    kept = self.read(partitions).join(F.broadcast(outgoing), key, "left_anti")
+            vacated, filled = added["vacated"], {"added": added["filled"]}
+            _require_plain(vacated + added["filled"])
+            if vacated:
+                outgoing = self._staged(staging / "added").where(replaces).select(key)
+                if added["key_bytes"] <= BROADCAST_BYTES:
+                    kept = self.read(vacated).join(F.broadcast(outgoing), key, "left_anti")
                 else:
-                    kept = self._clustered(self.read(partitions).join(outgoing, key, "left_anti"))
-                filled = filled + saved_with(kept, self._occupied(), "kept", within=staging)[1]
-            self._commit(staging, partitions, filled, change)
+                    kept = self._clustered(self.read(vacated).join(outgoing, key, "left_anti"))
+                filled["kept"] = self._stage(kept, staging / "kept")["filled"]
+            # Once the entry is written, the change is certain to happen.
+            entry = {"change": change, "vacated": vacated, "filled": filled}
+            staging.write_marker(_ENTRY, json.dumps(entry))
+            self._publish(staging)
 
     def replace_with_nothing(self, partitions: Collection[str]) -> None:
-        """Write partitions that have no rows any more, which a partitioned write would skip."""
+        """Overwrite partitions with no rows, which a partitioned write would skip."""
         _require_plain(partitions)
-        for partition in partitions:
-            nothing = self.spark.read.schema(self.schema).parquet().drop(*self.partition_by)
-            nothing.write.parquet((self.folder / partition).path, mode="overwrite")
+        nothing = self.spark.read.schema(self.schema).parquet().drop(*self.partition_by)
+        paths = [(self.folder / name).path for name in partitions]
+        _each(lambda path: nothing.write.parquet(path, mode="overwrite"), paths)
 
     def _occupied(self) -> Column:
         return F.collect_set(partition_path(self.partition_by))
@@ -126,44 +127,25 @@ class PartitionedTable:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
-    def _stage(self, rows: DataFrame, staging: Folder, **figures: Column) -> dict[str, Any]:
+    def _stage(self, rows: DataFrame, folder: Folder, **figures: Column) -> dict[str, Any]:
         """Add rows to the journal; return the partitions that they ``filled``, and ``figures``."""
         figures["filled"] = self._occupied()
         observation = Observation()
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-        rows.write.partitionBy(*self.partition_by).parquet((staging / "rows").path, mode="append")
+        rows.write.partitionBy(*self.partition_by).parquet(folder.path)
         return observation.get
 
     def _staged(self, folder: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.path)
 
-    def _commit(
-        self, staging: Folder, partitions: Collection[str], filled: Collection[str], change: str
-    ) -> None:
-        """Write the journal's entry, after which the change is certain to happen, and apply it."""
-        _require_plain({*partitions, *filled})
-        stored = {partition for partition in filled if (self.folder / partition).exists()}
-        entry = {
-            "change": change,
-            "new": sorted(set(filled) - stored),
-            "rewritten": sorted(stored),
-            "emptied": sorted(set(partitions) - set(filled)),
-        }
-        staging.write_marker(_ENTRY, json.dumps(entry))
-        self._publish(staging)
-
     def _publish(self, staging: Folder) -> None:
         entry = json.loads(staging.read_marker(_ENTRY))
         if self.has_applied(entry["change"]):
             return
-        for partition in entry["new"]:
-            (staging / "rows" / partition).move_to(self.folder / partition)
-        if entry["rewritten"]:
-            rewritten = partition_path(self.partition_by).isin(entry["rewritten"])
-            rows = self._staged(staging / "rows").where(rewritten)
-            if (staging / "kept").exists():
-                rows = rows.unionByName(self._staged(staging / "kept"))
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*self.partition_by).parquet(self.folder.path)
-        self.replace_with_nothing(entry["emptied"])
+        if entry["vacated"] and not (staging / _EMPTIED).exists():
+            self.replace_with_nothing(entry["vacated"])
+            staging.write_marker(_EMPTIED)
+        for part, partitions in entry["filled"].items():
+            sources = [staging / part / name for name in partitions]
+            _each(Folder.move_to, sources, [self.folder / name for name in partitions])
         self._applied.write_marker(entry["change"])

@@ -11,13 +11,26 @@ from paywarden.functions.times import day_columns, period_start, utc_date
 from paywarden.operators.enrichment import Masters, with_reference_checks
 from paywarden.operators.frames import union_all
 from paywarden.sources import lake
-from paywarden.streaming.job import StreamJob
+from paywarden.streaming.job import BUFFER_BYTES, MESSAGE_BYTES, StreamJob
 from paywarden.streaming.messages import classify, decode
 from paywarden.streaming.tables import BatchLog, LiveTable
 
+_REJECTED = (
+    "sequence_number long, record_key string, payload string, arrival_ts timestamp, "
+    "error_type string"
+)
+
 
 class RawLanding(StreamJob):
-    """Append every payload, unparsed and unchanged, to gzip lines filed by arrival date."""
+    """Append every payload, unparsed and unchanged, to gzip lines filed by arrival date.
+
+    A batch takes all that has arrived, so the job keeps up with any rate that the cluster can
+    write. A file is closed after about ``buffer_bytes`` of payloads.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buffer_bytes: int = BUFFER_BYTES) -> None:
+        super().__init__(spark, path)
+        self.lines_per_file = max(buffer_bytes // MESSAGE_BYTES, 1)
 
     @property
     def raw_path(self) -> str:
@@ -31,7 +44,7 @@ class RawLanding(StreamJob):
             stream.withColumns(day_columns(utc_date(F.col("arrival_ts"))))
             .select(line.otherwise(payload).alias("line"), *schemas.ARRIVAL_DAY)
             .writeStream.format("text")
-            .options(path=self.raw_path, compression="gzip")
+            .options(path=self.raw_path, compression="gzip", maxRecordsPerFile=self.lines_per_file)
             .partitionBy(*schemas.ARRIVAL_DAY)
         )
 
@@ -69,10 +82,8 @@ class ErrorRouting(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        message = schemas.MESSAGE.toDDL()
-        self.good = BatchLog(self.folder / "good", message)
-        rejected = f"{message}, error_type string"
-        self.errors = BatchLog(self.folder / "errors", rejected, partition_by="error_type")
+        self.good = BatchLog(self.folder / "good", schemas.MESSAGE.toDDL())
+        self.errors = BatchLog(self.folder / "errors", _REJECTED, partition_by="error_type")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return classify(stream).drop("payment").writeStream.foreachBatch(self._route)
@@ -92,6 +103,21 @@ class ErrorRouting(StreamJob):
         return both.select("sequence_number", "error_type", "payload")
 
 
+class ErrorLanding(StreamJob):
+    """Keep just the messages that cannot be decoded, whole, in one folder per error type."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.errors = BatchLog(self.folder, _REJECTED, partition_by="error_type")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        rejected = classify(stream).drop("payment").where(F.isnotnull("error_type"))
+        return rejected.writeStream.foreachBatch(lambda rows, n: self.errors.append(n, rows))
+
+    def read(self) -> DataFrame:
+        return self.errors.read().drop("batch")
+
+
 class ReferenceChecks(StreamJob):
     """Tell for each good record whether its keys are known, and add their master attributes."""
 

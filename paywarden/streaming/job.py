@@ -8,18 +8,19 @@ from pyspark.sql.types import StructType
 
 from paywarden.sources.folders import Folder
 
-# Delivery hints: how often a batch is cut, and how much input it takes for each task slot.
+# Delivery hints: how often a batch is cut, and how many bytes of payloads go into one file.
 INTERVAL_SECONDS = 60
 BUFFER_BYTES = 5 * 2**20
-
-
-def batch_bytes(spark: SparkSession, buffer_bytes: int = BUFFER_BYTES) -> int:
-    """The size limit of a batch. With a buffer per task slot, throughput grows with the cluster."""
-    return buffer_bytes * spark.sparkContext.defaultParallelism
+# The usual size of a payload, for the limits that Spark and Kafka count in messages.
+MESSAGE_BYTES = 512
 
 
 def file_stream(spark: SparkSession, schema: StructType, max_bytes: int | None) -> DataStreamReader:
-    """A reader of new files. A batch takes files up to ``max_bytes``, and at least one."""
+    """A reader of new files. A batch takes files up to ``max_bytes``, and at least one.
+
+    Give a limit only to catch up, when batches run back to back. With a batch at every interval
+    it would be a ceiling on the job's throughput.
+    """
     # By default Spark would skip a new file whose modification time is a week behind the others.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader

@@ -1,32 +1,31 @@
 """From the stream and the raw area onwards to the processed and feature tables."""
 
 import json
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from paywarden import schemas
+from paywarden.functions.json_text import STANDARD_JSON
 from paywarden.functions.rows import values_of_key
 from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.operators import cleaning
-from paywarden.operators.frames import union_all
+from paywarden.operators.frames import possibly_among, union_all
 from paywarden.plans.lake_jobs import write_features, write_processed
 from paywarden.sources import lake
 from paywarden.sources.folders import Folder
 from paywarden.sources.partitioned_table import REPLACED_IN, PartitionedTable, partition_path
-from paywarden.streaming.ingestion import RawLanding
+from paywarden.streaming.ingestion import ErrorLanding, RawLanding
 from paywarden.streaming.job import StreamJob, file_stream
 from paywarden.streaming.messages import decode
-from paywarden.workspace import saved_with, shared_folder
-
-_STORED = schemas.extended(schemas.PROCESSED, copy_count=T.LongType(), replaced_in=T.StringType())
+from paywarden.workspace import saved, saved_with, shared_folder
 
 
 def follow_raw(spark: SparkSession, raw_path: str, batch_bytes: int | None = None) -> DataFrame:
     """The rows of newly landed raw files, as a stream."""
-    return file_stream(spark, schemas.RAW, batch_bytes).options(**lake.RAW_OPTIONS).json(raw_path)
+    return file_stream(spark, schemas.RAW, batch_bytes).options(**STANDARD_JSON).json(raw_path)
 
 
 def _merged_copies(copies: DataFrame) -> DataFrame:
@@ -35,6 +34,7 @@ def _merged_copies(copies: DataFrame) -> DataFrame:
         F.min(cleaning.precedence_key()).alias("winner"),
         F.sum("copy_count").alias("copy_count"),
         F.max(REPLACED_IN).alias(REPLACED_IN),
+        F.lit(None).cast("string").alias("merge_id"),
     )
     return merged.select("*", *values_of_key(F.col("winner"), cleaning.PRECEDENCE)).drop("winner")
 
@@ -43,12 +43,12 @@ class ProcessedUpdates(StreamJob):
     """Upsert a stream of raw rows into the processed table, counting each payment's copies.
 
     The table itself is the state. A batch reads its id column to find the days that hold earlier
-    copies, and rewrites only those and the days on which the new rows arrived.
+    copies, and rewrites only those. New payments are added as new files.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.table = PartitionedTable(spark, path, _STORED)
+        self.table = PartitionedTable(spark, path, schemas.STORED_PROCESSED)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         copies = cleaning.with_parsed_time(cleaning.complete_rows(stream))
@@ -61,6 +61,7 @@ class ProcessedUpdates(StreamJob):
         if table.has_applied(change):
             return
         with shared_folder(self.spark).scratch("raw-batch") as scratch:
+            copies = saved(copies, "copies", scratch)
             earlier = self._earlier_copies(copies, scratch)
             rivals = union_all([earlier.withColumn(REPLACED_IN, partition_path()), copies])
             table.upsert(_merged_copies(rivals), "transaction_id", change)
@@ -71,25 +72,31 @@ class ProcessedUpdates(StreamJob):
         if stored_ids.isEmpty():
             return self._stored()
         new_ids = copies.select("transaction_id").distinct()
-        resent = stored_ids.join(new_ids, "transaction_id", "left_semi")
+        likely = possibly_among(stored_ids, copies, "transaction_id")
+        resent = likely.join(new_ids, "transaction_id", "left_semi")
         resent, days = saved_with(resent, F.collect_set(partition_path()), "resent", scratch)
-        return self._stored(days).join(resent, "transaction_id", "left_semi")
+        likely = possibly_among(self._stored(days), resent, "transaction_id")
+        return likely.join(resent, "transaction_id", "left_semi")
 
     def _stored(self, days: list[str] | None = None) -> DataFrame:
         """Rows that a batch job wrote have no count of their own, and stand for one copy."""
-        return self.table.read(days).fillna({"copy_count": 1}).drop(REPLACED_IN)
+        return self.table.read(days).fillna({"copy_count": 1}).drop(REPLACED_IN, "merge_id")
 
     def read(self) -> DataFrame:
         return self._stored()
 
 
 def stream_to_features(
-    messages: DataFrame, lake_path: str, rules: RiskRules = DEFAULT_RULES
+    messages: DataFrame,
+    lake_path: str,
+    rules: RiskRules = DEFAULT_RULES,
+    first_day: date | None = None,
 ) -> DataFrame:
     """Land what is on the stream, clean the raw area, score it, and return the feature table.
 
-    Only good records are landed, each on exactly one line. After a stop in any stage, run it
-    again: landing resumes from its checkpoint, and the other two stages replace their targets.
+    Good records are landed, each on exactly one line, and all others are kept in ``raw/errors``.
+    After a stop in any stage, run it again: landing resumes from its checkpoint, and the other
+    two stages replace their targets. Raw days before ``first_day`` are left out.
     """
     spark = messages.sparkSession
     processed_path, features_path = f"{lake_path}/processed", f"{lake_path}/features"
@@ -98,6 +105,10 @@ def stream_to_features(
     landing = RawLanding(spark, f"{lake_path}/raw")
     good = decode(messages).select(one_line, "arrival_ts")
     landing.start(good, interval_seconds=None).awaitTermination()
-    write_processed("clean", lake.read_raw(spark, landing.raw_path), processed_path)
-    write_features("score", lake.read_processed(spark, processed_path), features_path, rules)
+    errors = ErrorLanding(spark, f"{lake_path}/raw/errors")
+    errors.start(messages, interval_seconds=None).awaitTermination()
+    lake.require_landed_files(spark, landing.raw_path, first_day)
+    write_processed("clean", lake.read_raw(spark, landing.raw_path, first_day), processed_path)
+    processed = lake.read_processed(spark, processed_path)
+    write_features("score", processed, features_path, rules, processed_path)
     return lake.read_features(spark, features_path)

@@ -16,7 +16,7 @@ from paywarden.operators.cleaning import with_parsed_time
 from paywarden.operators.scoring import scorable
 from paywarden.sources.folders import Folder
 from paywarden.sources.splits import spread
-from paywarden.streaming.job import file_stream
+from paywarden.streaming.job import MESSAGE_BYTES, file_stream
 
 EMPTY_PAYLOAD = "empty_payload"
 MALFORMED_RECORD = "malformed_record"
@@ -114,9 +114,6 @@ class KafkaStream:
     servers: str
     topic: str
 
-    # Kafka limits a batch by messages rather than bytes; this is the usual size of one.
-    MESSAGE_BYTES = 512
-
     def publish(self, processed: DataFrame) -> None:
         """Send one message per payment, at least once. Consumers recognise resent payments."""
         writer = encode(processed).toDF("key", "value").write.format("kafka")
@@ -131,7 +128,7 @@ class KafkaStream:
             minPartitions=self.spark.sparkContext.defaultParallelism,
         )
         if batch_bytes:
-            reader = reader.option("maxOffsetsPerTrigger", batch_bytes // self.MESSAGE_BYTES + 1)
+            reader = reader.option("maxOffsetsPerTrigger", batch_bytes // MESSAGE_BYTES + 1)
         return from_kafka(reader.load())
 
 

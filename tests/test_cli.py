@@ -65,9 +65,10 @@ def test_payments_travel_from_a_table_through_the_whole_lake(spark, run, awkward
         f"backfill --processed-path {processed} --features-path {features}",
         "--first-day 2000-01-01 --last-day 2999-01-01 --high-amount 1e9",
     )
+    for target in (features, tmp_path / "refreshed"):
+        run(f"refresh --processed-path {processed} --features-path {target}")
     assert lake.read_features(spark, str(features)).where("high_amount_flag = 1").isEmpty()
-    run(f"refresh --processed-path {processed} --features-path {features}")
-    assert rows_of(lake.read_features(spark, str(features)), *expected.columns) == rows_of(expected)
+    assert rows_of(lake.read_features(spark, str(target)), *expected.columns) == rows_of(expected)
     run(
         f"screen-replays --raw-path {raw} --processed-path {processed}",
         f"--filter-path {tmp_path}/ids --target-path {tmp_path}/replays",
@@ -79,7 +80,7 @@ def test_payments_travel_from_a_table_through_the_whole_lake(spark, run, awkward
     assert rows_of(spark.read.parquet(f"{tmp_path}/summary"), "row_count") == [(400,)]
 
 
-def test_master_data_and_batch_files(spark, run, awkward_dir, tmp_path, caplog):
+def test_master_data_and_batch_files(spark, run, awkward_dir, tmp_path, capsys):
     exported, loaded, files = tmp_path / "csv", tmp_path / "loaded", tmp_path / "batches"
     files.mkdir()
     (files / "good.json").write_text(json.dumps([record("a")]))
@@ -90,18 +91,18 @@ def test_master_data_and_batch_files(spark, run, awkward_dir, tmp_path, caplog):
     assert spark.read.parquet(f"{tmp_path}/current").count() == 11
     masters = (f"--{name}-path {exported}/{name}" for name in schemas.MASTER)
     run(f"validate --batches-path {files}", *masters)
-    assert "FAIL" in caplog.text
+    assert "FAIL" in capsys.readouterr().out
     run(f"gate --batches-path {files} --masters-path {loaded} --target-path {tmp_path}/gate")
     verdicts = rows_of(spark.read.parquet(f"{tmp_path}/gate/verdicts"), "file_name", "verdict")
     assert verdicts == [("bad.json", "FAIL"), ("good.json", "PASS")]
 
 
-def test_training_and_stream_jobs(spark, run, awkward_dir, tmp_path, caplog):
+def test_training_and_stream_jobs(spark, run, awkward_dir, tmp_path, capsys):
     run(
         f"train --processed-path {awkward_dir}/processed_history.parquet",
         f"--cutoff 2025-11-30T00:00Z --run-path {tmp_path}/run",
     )
-    assert "roc_auc" in caplog.text
+    assert "roc_auc" in capsys.readouterr().out
     run(
         f"explain-alerts --processed-path {awkward_dir}/processed_history.parquet",
         f"--model-path {tmp_path}/run/model --target-path {tmp_path}/reasons",

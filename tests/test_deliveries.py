@@ -3,7 +3,6 @@
 import csv
 import io
 import json
-import logging
 from datetime import date
 
 import pytest
@@ -19,7 +18,7 @@ from tests.builders import NOON, csv_content, data_files, frame, raw_frame, raw_
 from tests.comparing import assert_same_rows, rows_of
 from tests.snapshots import read_rows
 
-TRICKY_TEXT = st.text('a ,"\\\r\n\t#é🌿', max_size=6)
+TRICKY_TEXT = st.text('a ,"\\\r\n\t#é🌿\uffff', max_size=6)
 MERCHANT_ROWS = st.lists(st.tuples(*[TRICKY_TEXT] * 4), min_size=40, max_size=80)
 SNAPSHOTS = pytest.mark.parametrize("snapshot", ["sample_dir", "awkward_dir"])
 
@@ -76,6 +75,19 @@ def test_a_record_may_have_any_length_and_any_number_of_surplus_fields(spark):
     assert rows_of(deliveries.master_records(files, "merchants"), *schemas.MERCHANTS.names) == rows
 
 
+def test_every_reader_keeps_a_noncharacter_a_quoted_crlf_and_the_next_record(spark, tmp_path):
+    rows = [("CUST-00001", "a\uffffb"), ("CUST-00002", "a\r\nb"), ("CUST-00003", '"\uffff",\r')]
+    content = csv_content("customers", *rows)
+    (tmp_path / "customers.csv").write_bytes(content.encode())
+    files = frame(spark, [("f", "customers", NOON, content)], schemas.MASTER_FILES)
+    table = master_data.CustomerTable(spark, f"{tmp_path}/table")
+    table.apply(files)
+    loaded = master_data.load_masters(files, f"{tmp_path}/loaded")["customers"]
+    scanned = master_csv.read_master_csv(spark, f"{tmp_path}/customers.csv", "customers")
+    for customers in (table.read(), loaded, scanned):
+        assert rows_of(customers, "customer_id", "full_name") == rows
+
+
 @given(MERCHANT_ROWS)
 def test_an_export_reads_back_exactly_here_and_elsewhere(spark, tmp_path_factory, rows):
     export = tmp_path_factory.mktemp("export")
@@ -129,6 +141,15 @@ def test_a_small_delivery_leaves_most_customer_files_alone(spark, tmp_path):
     assert set(data_files(tmp_path)) == applied
 
 
+def test_the_number_of_buckets_is_stored_with_the_customer_table(spark, tmp_path):
+    customers = frame(spark, [{"customer_id": f"c{n}"} for n in range(200)], schemas.CUSTOMERS)
+    master_data.CustomerTable(spark, str(tmp_path), buckets=3).add(customers.limit(1))
+    master_data.CustomerTable(spark, str(tmp_path)).add(customers)
+    assert len({path.parent for path in data_files(tmp_path)}) == 3
+    with pytest.raises(ValueError, match="has 3 buckets"):
+        master_data.CustomerTable(spark, str(tmp_path), buckets=4).add(customers)
+
+
 def test_the_current_master_row_is_the_last_one_delivered(spark, tmp_path):
     contents = {"a": [["c1", "first"]], "b": [["c1", "second"], ["c1", "last"], ["", "no key"]]}
     files = [(n, "customers", NOON, csv_content("customers", *r)) for n, r in contents.items()]
@@ -148,14 +169,14 @@ def test_files_are_named_by_their_path_below_the_folder(spark, tmp_path):
 
 
 def validate(spark, folder, *contents: str):
-    (folder / "batches").mkdir()
+    (folder / "batches").mkdir(exist_ok=True)
     for number, content in enumerate(contents):
         (folder / "batches" / f"{number}.json").write_text(content)
     for entity, key in schemas.MASTER_KEYS.items():
         known = [record("any")[key]]
         (folder / f"{entity}.csv").write_bytes(csv_content(entity, known, known).encode())
     masters = (str(folder / f"{entity}.csv") for entity in schemas.MASTER)
-    return batches.validate_files(spark, str(folder / "batches"), *masters)
+    return batches.validate_files(spark, str(folder / "batches"), *masters, f"{folder}/reports")
 
 
 def test_no_files_pass_validation(spark, tmp_path):
@@ -170,7 +191,7 @@ def test_a_file_of_zero_bytes_is_unreadable(spark, tmp_path):
     assert rows_of(files.where("content = ''"), "file_name") == [("1.json",), ("100% a+b.json",)]
 
 
-def test_labels_at_their_limits_pass_validation(spark, tmp_path, caplog):
+def test_labels_at_their_limits_pass_validation(spark, tmp_path):
     records = [
         record("a", is_fraud=True, fraud_type="HIGH_VALUE", amount=1000),
         record("b", is_fraud=True, fraud_type="HIGH_VALUE", amount=None),
@@ -178,11 +199,36 @@ def test_labels_at_their_limits_pass_validation(spark, tmp_path, caplog):
         record("d", is_fraud=False, fraud_type="GEO_ANOMALY"),
         record(None, is_fraud=True),
     ]
-    caplog.set_level(logging.INFO, "paywarden")
     report, fraud_types = validate(spark, tmp_path, json.dumps(records, indent=2), "[]")
     assert rows_of(report) == [(5, 5, 0, 0, 0, 0, 0, 0, 0, "PASS")]
     assert rows_of(fraud_types) == [("GEO_ANOMALY", 1), ("HIGH_VALUE", 2), (None, 1)]
-    assert "PASS" in caplog.text and "HIGH_VALUE" in caplog.text
+
+
+def test_the_stored_report_has_every_fraud_type(spark, tmp_path):
+    records = [record(f"t{n}", is_fraud=True, fraud_type=f"type {n}") for n in range(150)]
+    validate(spark, tmp_path, json.dumps(records))
+    assert spark.read.parquet(f"{tmp_path}/reports/fraud_types").count() == 150
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/report"), "verdict") == [("PASS",)]
+
+
+def test_files_that_spark_would_hide_are_read_and_only_markers_are_skipped(spark, tmp_path):
+    good = ["plain.json", ".dot.json", "_late/deep/a.json", "day=1/_metadata.json", "_id=1/b.json"]
+    contents = {name: json.dumps([record(name)]) for name in good}
+    # The cut-off files are made up for the test.
+    contents |= dict.fromkeys(["_late.json", "_SUCCESS", "_temporary/0/part.json", ".x.crc"], "[{")
+    for name, content in contents.items():
+        (tmp_path / "batches" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "batches" / name).write_text(content)
+    assert rows_of(validate(spark, tmp_path).report) == [(5, 5, 0, 0, 0, 0, 0, 0, 1, "FAIL")]
+    alone = deliveries.read_batch_files(spark, f"{tmp_path}/batches/_late.json")
+    assert rows_of(alone, "file_name", "content") == [("_late.json", "[{")]
+
+
+def test_deep_and_long_extra_fields_leave_a_file_readable(spark, tmp_path):
+    extras = ["[" * 3000 + "]" * 3000, "9" * 3000]
+    records = (json.dumps(record(extra[0]))[:-1] + f', "extra": {extra}}}' for extra in extras)
+    report = validate(spark, tmp_path, f"[{','.join(records)}]").report
+    assert rows_of(report, "transaction_count", "verdict") == [(2, "PASS")]
 
 
 def test_every_kind_of_violation_is_counted_per_record(spark, tmp_path):

@@ -59,7 +59,8 @@ def test_clean_and_score_by_catalog_name(spark, database, tmp_path, caplog):
         assert found == [("a", "01", 0), ("c" * 80, "08", 1)]
     assert scored.target_schema.names == written.columns == schemas.FEATURES.names
     assert (tmp_path / "features/year=2025/month=12/day=08").is_dir()
-    assert "transaction_ts: timestamp" in caplog.text and "c" * 80 in caplog.text
+    assert "transaction_ts: timestamp" in caplog.text
+    assert sorted(row.transaction_id for row in scored.preview) == ["a", "c" * 80]
 
 
 @pytest.mark.parametrize("lines", [[], [record(None)]])
@@ -137,6 +138,31 @@ def test_a_refresh_rescores_only_the_days_that_changed(spark, tmp_path):
     assert lake_jobs.refresh_features(spark, processed, features, RiskRules(5)).target_rows == 2
 
 
+def test_score_backfill_merge_and_refresh_agree_on_what_is_current(spark, database, tmp_path):
+    processed, features = str(tmp_path / "processed"), str(tmp_path / "features")
+    rows = [payment(day, day=day, amount=700.0) for day in ("01", "02", "03")]
+    lake.write_days(payments_frame(spark, *rows), processed)
+    CatalogTable(spark, database, "processed").register("processed", processed)
+    lake_jobs.processed_to_features(spark, "score", database, "processed", features, RiskRules(800))
+    span = date(2025, 12, 2), date(2025, 12, 3)
+    lake_jobs.backfill_features(spark, processed, features, *span, RiskRules(500))
+    assert lake_jobs.refresh_features(spark, processed, features).target_rows == 0
+    new = raw_row("late", day="03", amount=600.0), raw_row("next", day="04", amount=900.0)
+    merge.merge_into_processed(raw_frame(spark, *new), processed)
+    report = lake_jobs.refresh_features(spark, processed, features)
+    assert sorted(day[-2:] for day in report.days) == ["03", "04"]
+    flags = rows_of(lake.read_features(spark, features), "transaction_id", "high_amount_flag")
+    assert flags == [("01", 0), ("02", 1), ("03", 1), ("late", 1), ("next", 1)]
+
+
+def test_a_merge_that_only_inserts_leaves_the_day_s_files_untouched(spark, tmp_path):
+    lake.write_days(payments_frame(spark, payment("old")), str(tmp_path))
+    [stored] = data_files(tmp_path)
+    merge.merge_into_processed(raw_frame(spark, raw_row("old"), raw_row("new")), str(tmp_path))
+    [added] = set(data_files(tmp_path)) - {stored}
+    assert stored.exists() and spark.read.parquet(str(added)).count() == 1
+
+
 def test_the_quarantine_is_filed_by_reason(spark, tmp_path):
     raw = raw_frame(spark, raw_row("a"), raw_row("a"), raw_row("b", amount=None))
     lake_jobs.quarantine_rejected(raw, str(tmp_path))
@@ -180,7 +206,8 @@ def test_merging_in_portions_equals_one_cleaning(spark, tmp_path, monkeypatch, b
 
 
 def test_a_merge_stopped_after_dropping_a_day_loses_nothing(spark, tmp_path, monkeypatch):
-    lake.write_days(payments_frame(spark, payment("expired from raw")), str(tmp_path))
+    stored = payments_frame(spark, payment("expired from raw"), payment("new", amount=99.0))
+    lake.write_days(stored, str(tmp_path))
     raw = raw_frame(spark, raw_row("new"))
 
     def drop_the_day_and_stop(table, staging):
@@ -192,8 +219,8 @@ def test_a_merge_stopped_after_dropping_a_day_loses_nothing(spark, tmp_path, mon
         patch.setattr(PartitionedTable, "_publish", drop_the_day_and_stop)
         merge.merge_into_processed(raw, str(tmp_path))
     merge.merge_into_processed(raw, str(tmp_path))
-    found = rows_of(lake.read_processed(spark, str(tmp_path)), "transaction_id")
-    assert found == [("expired from raw",), ("new",)]
+    found = rows_of(lake.read_processed(spark, str(tmp_path)), "transaction_id", "amount")
+    assert found == [("expired from raw", 10.0), ("new", 10.0)]
 
 
 @pytest.mark.parametrize("moved_files", [0, 1])
@@ -223,7 +250,9 @@ def test_a_merge_stopped_while_moving_a_new_day_is_finished(
 def test_a_partition_value_cannot_name_another_folder(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), schemas.PROCESSED)
     with pytest.raises(ValueError, match="partition folder"):
-        table.replace(["year=2025/month=12/day=01/../.."], payments_frame(spark))
+        table.replace_with_nothing(["year=2025/month=12/day=01/../.."])
+    with pytest.raises(ValueError, match="partition folder"):
+        merge.merge_into_processed(raw_frame(spark, raw_row("a", day="01/../..")), str(tmp_path))
 
 
 def lines_per_day(area) -> Counter:
