@@ -13,7 +13,7 @@ from paywarden.functions.times import period_number
 from paywarden.operators.frames import attach, union_all
 from paywarden.operators.patterns import foreign_after_home
 from paywarden.streaming.ledger import VERSION_KEY, Ledger, LedgerJob, Movement
-from paywarden.streaming.tables import LiveTable
+from paywarden.streaming.tables import GROWING_SNAPSHOT_EVERY, LiveTable
 from paywarden.workspace import saved, shared_folder
 
 
@@ -47,7 +47,7 @@ class VelocityAlerts(LedgerJob):
         super().__init__(spark, path)
         self.min_payments = min_payments
         keys = ["customer_id", "window_start"]
-        self.table = LiveTable(self.folder / "alerts", self._SCHEMA, keys, snapshot_every=None)
+        self.table = LiveTable(self.folder / "alerts", self._SCHEMA, keys, GROWING_SNAPSHOT_EVERY)
 
     def _update(self, movement: Movement) -> None:
         reach = timedelta(minutes=self.WINDOW_MINUTES)
@@ -95,7 +95,7 @@ class GeoAlerts(LedgerJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         keys = ["transaction_id"]
-        self.table = LiveTable(self.folder / "alerts", self._SCHEMA, keys, snapshot_every=None)
+        self.table = LiveTable(self.folder / "alerts", self._SCHEMA, keys, GROWING_SNAPSHOT_EVERY)
 
     def _update(self, movement: Movement) -> None:
         neighbours = _earlier_neighbours(self.ledger, movement, self.MAX_GAP)

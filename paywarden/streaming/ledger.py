@@ -8,6 +8,7 @@ Batches need not arrive in sequence order. When a lower number turns up late, th
 counted so far is withdrawn, so that outputs never depend on how the stream was cut.
 """
 
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from paywarden.functions.times import period_number
+from paywarden.operators.frames import attach, possibly_among
 from paywarden.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from paywarden.sources.folders import Folder
 from paywarden.streaming.job import INTERVAL_SECONDS, StreamJob
@@ -86,7 +88,7 @@ class Ledger:
         self.columns = StructType.fromDDL(schema).names
         entry = f"{schema}, counted_at long, replaces_since long, event_hour long, event_day long"
         self._entries = BatchLog(folder / "payments", entry, "event_day" if by_event_day else None)
-        self._withdrawals = BatchLog(folder / "withdrawn", entry)
+        self._withdrawals = BatchLog(folder / "withdrawn", f"{entry}, counted_in long")
 
     def record(self, batch: int, versions: DataFrame) -> Movement:
         """Store the output of :func:`newly_counted`, and withdraw the versions that it replaces."""
@@ -97,16 +99,19 @@ class Ledger:
                 "event_day": period_number(F.col("transaction_ts"), timedelta(days=1)),
             }
         )
-        stored = self._entries.append(batch, dated, hours=hours, since=F.min("replaces_since"))
-        added = self._entries.read(this_batch, self._folders(stored["hours"]))
+        clock = F.greatest(F.max("counted_at"), F.lit(self._clock(batch - 1) if batch else 0))
+        figures = {"hours": hours, "since": F.min("replaces_since"), "clock": clock}
+        stored = self._entries.append(batch, dated, **figures)
+        added = self._entries.read(this_batch)
         if stored["since"] is None:
+            self._withdrawals.skip(batch)
             return Movement(batch, added.select(*self.columns), None, frozenset(stored["hours"]))
-        replaced = (
-            self._counted(batch - 1)
-            .where(F.col("counted_at") >= stored["since"])
-            .join(added.where(F.isnotnull("replaces_since")), "transaction_id", "left_semi")
-        )
-        withdrawn = self._withdrawals.append(batch, replaced.drop("batch"), hours=hours)
+        resent = added.where(F.isnotnull("replaces_since"))
+        candidates = self._counted(range(self._batch_at(stored["since"], batch), batch))
+        likely = possibly_among(candidates, resent, "transaction_id")
+        replaced = likely.join(resent, "transaction_id", "left_semi")
+        replaced = replaced.withColumnRenamed("batch", "counted_in")
+        withdrawn = self._withdrawals.append(batch, replaced, hours=hours)
         return Movement(
             batch,
             added.select(*self.columns),
@@ -116,24 +121,40 @@ class Ledger:
 
     def read(self, batch: int | None = None, hours: Collection[int] | None = None) -> DataFrame:
         """Each payment of all or some event hours, as of the given or the last whole batch."""
-        if batch is None:
-            batch = self._entries.last_batch()
-            replaces = batch >= 0 and self._entries.figures(batch)["since"] is not None
-            if replaces and self._withdrawals.figures(batch) is None:
-                batch -= 1
-        return self._counted(batch, hours).select(*self.columns)
+        batch = self._withdrawals.last_batch() if batch is None else batch
+        return self._counted(range(batch + 1), hours).select(*self.columns)
+
+    def since_undisturbed(self, batch: int, keys: DataFrame) -> tuple[int, DataFrame]:
+        """A batch up to which no payment of some keys was ever withdrawn, and their later ones.
+
+        Totals of those keys as of that batch still hold, and only the later payments are read.
+        """
+        start, earliest = batch + 1, batch
+        while earliest is not None and earliest < start:
+            start, unread = earliest, self._withdrawals.read(range(earliest, start))
+            withdrawn = attach(unread, keys, keys.columns, "left_semi")
+            earliest = withdrawn.agg(F.min("counted_in")).first()[0]
+        later = attach(self._counted(range(start, batch + 1)), keys, keys.columns, "left_semi")
+        return start - 1, later.select(*self.columns)
+
+    def _clock(self, batch: int) -> int:
+        """The latest time at which a payment was counted, up to a batch."""
+        return self._entries.figures(batch)["clock"]
+
+    def _batch_at(self, time: int, end: int) -> int:
+        """The first batch that counted a payment at that time or later."""
+        return bisect_left(range(end), time, key=self._clock)
 
     def _folders(self, hours: Collection[int] | None) -> set[int] | None:
         filed_by_day = hours is not None and self._entries.partition_by
         return {hour // 24 for hour in hours} if filed_by_day else None
 
-    def _counted(self, batch: int, hours: Collection[int] | None = None) -> DataFrame:
-        entries = self._entries.read(range(batch + 1), self._folders(hours))
+    def _counted(self, batches: range, hours: Collection[int] | None = None) -> DataFrame:
+        """The versions that began to count in these batches, and still did after the last."""
+        entries = self._entries.read(batches, self._folders(hours))
         if hours is not None:
             entries = entries.where(F.col("event_hour").isin(*hours))
-        if not self._withdrawals.folder.exists():
-            return entries
-        return entries.join(self._withdrawals.read(range(batch + 1)), VERSION_KEY, "left_anti")
+        return entries.join(self._withdrawals.read(batches), VERSION_KEY, "left_anti")
 
 
 class LedgerJob(StreamJob):

@@ -7,7 +7,7 @@ from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.models.scorecard import Scorecard
 from paywarden.operators.scoring import score
 from paywarden.streaming.ledger import LedgerJob, Movement
-from paywarden.streaming.tables import LiveTable
+from paywarden.streaming.tables import GROWING_SNAPSHOT_EVERY, LiveTable
 
 
 class RuleScoring(LedgerJob):
@@ -19,7 +19,7 @@ class RuleScoring(LedgerJob):
         super().__init__(spark, path)
         self.rules = rules
         self.alerts = LiveTable(
-            self.folder / "alerts", self.ledger.schema, ["transaction_id"], snapshot_every=None
+            self.folder / "alerts", self.ledger.schema, ["transaction_id"], GROWING_SNAPSHOT_EVERY
         )
 
     def _prepare(self, payments: DataFrame) -> DataFrame:

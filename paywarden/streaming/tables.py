@@ -3,10 +3,14 @@
 Each batch writes to folders of its own and then leaves a marker. Readers see only batches that
 have one. A batch that is run again after a stop overwrites its unmarked folders or, if it has
 its marker, is not written a second time.
+
+Runs of finished batches are copied into one folder each, so that a reader opens a few dozen
+folders for recent batches and one for every 1,024 older ones. No folder of batches is ever listed.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,13 +20,24 @@ from paywarden.operators.frames import first_per_key, union_all
 from paywarden.session import overridden
 from paywarden.sources.folders import Folder
 
-SNAPSHOT_EVERY = 60
+SNAPSHOT_EVERY = 64
+# A snapshot saves a table that only grows no reading of rows, so it takes fewer of them.
+GROWING_SNAPSHOT_EVERY = 8192
+# The lengths of the runs of batches that are merged, each a multiple of the one before.
+MERGED_RUNS = (32, 1024)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
+def _marker_name(run: range) -> str:
+    return f"{run.start}-{run.stop - 1}" if len(run) > 1 else str(run.start)
+
+
 class BatchLog:
-    """An append-only table: ``batch=N`` folders, optionally below those of a partition column."""
+    """An append-only table: ``batch=N`` folders, optionally below those of a partition column.
+
+    Every batch from 0 on must be appended or skipped, in order.
+    """
 
     def __init__(self, folder: Folder, schema: str, partition_by: str | None = None) -> None:
         self.folder = folder
@@ -31,13 +46,19 @@ class BatchLog:
         self._markers = folder / "_batches"
 
     def last_batch(self) -> int:
-        """The number of the newest finished batch; -1 if there is none."""
-        return max((int(name) for name in self._markers.names() if name.isdigit()), default=-1)
+        """The number of the newest finished batch, found by bisection; -1 if there is none."""
+
+        def is_missing(batch: int) -> bool:
+            return not (self._markers / str(batch)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=is_missing) - 1
 
     def figures(self, batch: int) -> dict[str, Any] | None:
         """What :meth:`append` returned for a batch; None unless that batch is finished."""
-        marker = self._markers.read_marker(str(batch))
-        return None if marker is None else json.loads(marker)
+        return self._marker(range(batch, batch + 1))
 
     def append(self, batch: int, rows: DataFrame, **figures: Column) -> dict[str, Any]:
         """Store a batch's rows, and return their count (``rows``) and the given aggregates."""
@@ -46,65 +67,97 @@ class BatchLog:
             # A stateful stream saves its state only when its output has been read to the end.
             rows.write.format("noop").mode("overwrite").save()
             return earlier_attempt
-        observation = Observation()
-        wanted = (figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items())
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
-        # Streams may switch adaptive execution off; rebalancing and skewed joins depend on it.
-        switched_off = rows.sparkSession.conf.get(_ADAPTIVE) == "false"
-        with overridden(rows.sparkSession, {_ADAPTIVE: "true"} if switched_off else {}):
-            self._write(batch, rows.observe(observation, *wanted))
-        self._markers.write_marker(str(batch), json.dumps(observation.get))
-        return observation.get
+        self._merge_runs_before(batch)
+        return self._store(range(batch, batch + 1), rows, **figures)
 
-    def _write(self, batch: int, rows: DataFrame) -> None:
-        if self.partition_by:
-            writer = rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.partition_by, "batch").parquet(self.folder.path)
-        else:
-            rows.write.parquet((self.folder / f"batch={batch}").path, mode="overwrite")
+    def skip(self, batch: int) -> None:
+        """Finish a batch that has no rows, without running a job."""
+        if self.figures(batch) is None:
+            self._merge_runs_before(batch)
+            self._markers.write_marker(str(batch), json.dumps({"rows": 0}))
 
     def read(
         self, batches: range | None = None, partitions: Collection[Any] | None = None
     ) -> DataFrame:
-        """The rows, with their ``batch``, of the given or else all finished batches.
-
-        Only the folders of the given partitions, or of a short range of batches, are listed.
-        """
+        """The rows, with their ``batch``, of the given or else all finished batches."""
         if batches is None:
             batches = range(self.last_batch() + 1)
-        if not batches:
-            folders = []
-        elif partitions is not None:
-            wanted = {f"{self.partition_by}={value}" for value in partitions}
-            folders = [self.folder / name for name in self.folder.names() if name in wanted]
-        else:
-            few = self.partition_by is None and len(batches) <= SNAPSHOT_EVERY
-            folders = [self.folder / f"batch={n}" for n in batches] if few else [self.folder]
-            folders = [folder for folder in folders if folder.exists()]
+        folders: dict[str, list[str]] = {}
+        for run, marker in self._runs_covering(batches):
+            root, name = self._place(run)
+            for value in marker.get("partitions", [None] if marker["rows"] else []):
+                if partitions is None or value in partitions:
+                    parent = root if value is None else root / f"{self.partition_by}={value}"
+                    folders.setdefault(root.path, []).append((parent / name).path)
         reader = self.folder.spark.read.schema(f"{self.schema}, batch long")
         if not folders:
             # The limit tells the optimizer that there are no rows, so that it drops their joins.
             return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.folder.path).parquet(*(f.path for f in folders))
-        return rows.where(F.col("batch").between(batches.start, batches.stop - 1))
+        parts = (reader.option("basePath", root).parquet(*own) for root, own in folders.items())
+        return union_all(parts).drop("run")
+
+    def _marker(self, run: range) -> dict[str, Any] | None:
+        marker = self._markers.read_marker(_marker_name(run))
+        return None if marker is None else json.loads(marker)
+
+    def _place(self, run: range) -> tuple[Folder, str]:
+        """The root of a run's files, and the name of their folder below any partition."""
+        if len(run) > 1:
+            return self.folder / f"_merged/runs_of_{len(run)}", f"run={run.start}"
+        return self.folder, f"batch={run.start}"
+
+    def _runs_covering(self, batches: range) -> Iterator[tuple[range, dict[str, Any]]]:
+        """The longest stored runs that make up these batches, with their markers."""
+        start = batches.start
+        while start < batches.stop:
+            fitting = (n for n in (1, *MERGED_RUNS) if start % n == 0 and start + n <= batches.stop)
+            for run in [range(start, start + length) for length in fitting][::-1]:
+                if marker := self._marker(run):
+                    break
+            else:
+                raise FileNotFoundError(f"{self.folder.path} has no batch {start}")
+            yield run, marker
+            start = run.stop
+
+    def _merge_runs_before(self, batch: int) -> None:
+        for length in MERGED_RUNS:
+            run = range(batch - length, batch)
+            if batch and batch % length == 0 and self._marker(run) is None:
+                self._store(run, self.read(run))
+
+    def _store(self, run: range, rows: DataFrame, **figures: Column) -> dict[str, Any]:
+        figures["rows"] = F.count("*")
+        if self.partition_by:
+            figures["partitions"] = F.collect_set(self.partition_by)
+            rows = rows.hint("rebalance", self.partition_by)
+        observation = Observation()
+        rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+        # Streams may switch adaptive execution off; rebalancing and skewed joins depend on it.
+        switched_off = rows.sparkSession.conf.get(_ADAPTIVE) == "false"
+        with overridden(rows.sparkSession, {_ADAPTIVE: "true"} if switched_off else {}):
+            self._write(rows, *self._place(run))
+        self._markers.write_marker(_marker_name(run), json.dumps(observation.get))
+        return observation.get
+
+    def _write(self, rows: DataFrame, root: Folder, name: str) -> None:
+        if self.partition_by:
+            column, number = name.split("=")
+            writer = rows.withColumn(column, F.lit(number)).write.mode("overwrite")
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(self.partition_by, column).parquet(root.path)
+        else:
+            rows.write.parquet((root / name).path, mode="overwrite")
 
 
 class LiveTable:
     """A table with a key, kept current by writing only the rows that a batch changes.
 
     Every ``snapshot_every`` batches the whole table is written instead, so that a reader merges
-    a bounded number of changes into one snapshot, and older folders are free to expire. A table
-    that only ever grows, such as one of alerts, gains nothing from that and passes None.
+    a bounded number of changes into one snapshot.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int | None = SNAPSHOT_EVERY,
+        self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
     ) -> None:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
@@ -133,7 +186,7 @@ class LiveTable:
         self._log.append(batch, changes)
 
     def _snapshot_for(self, batch: int) -> int:
-        return batch - batch % self.snapshot_every if self.snapshot_every and batch > 0 else 0
+        return batch - batch % self.snapshot_every if batch > 0 else 0
 
     def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         newest = first_per_key(changes, self.keys, [F.desc("batch"), F.asc("removed")])

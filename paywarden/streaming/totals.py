@@ -91,11 +91,12 @@ class CustomerState(LedgerJob):
     def _update(self, movement: Movement) -> None:
         states = union_all([_stored_rows(self.table, movement), self._as_states(movement.added)])
         if movement.withdrawn is not None:
-            # A maximum cannot be taken back, so these customers are summed up from the ledger.
+            # A maximum cannot be taken back, so these customers restart from an earlier state.
             redone = movement.withdrawn.select("customer_id").distinct()
-            history = attach(self.ledger.read(movement.batch), redone, ["customer_id"], "left_semi")
+            batch, later = self.ledger.since_undisturbed(movement.batch, redone)
+            earlier = attach(self.table.read(batch), redone, ["customer_id"], "left_semi")
             others = attach(states, redone, ["customer_id"], "left_anti")
-            states = union_all([others, self._as_states(history)])
+            states = union_all([others, earlier, self._as_states(later)])
         merged = states.groupBy("customer_id").agg(
             *(F.sum(name).alias(name) for name in _COUNTS),
             F.max("max_amount").alias("max_amount"),

@@ -5,6 +5,7 @@ import json
 import os
 import random
 import shutil
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 
 from paywarden import schemas
 from paywarden.operators.cleaning import clean, complete_rows
+from paywarden.plans import compaction, lake_jobs, merge
 from paywarden.queries import streams
 from paywarden.sources import lake
 from paywarden.sources.catalog import CatalogTable
 from paywarden.sources.folders import Folder
-from paywarden.streaming import alerts, ingestion, lake_updates, messages, scoring, totals
+from paywarden.streaming import alerts, ingestion, lake_updates, messages, scoring, tables, totals
 from paywarden.streaming.tables import LiveTable
 from tests.builders import (
     NOON,
@@ -27,6 +29,8 @@ from tests.builders import (
     land_file,
     payment,
     payments_frame,
+    raw_frame,
+    raw_row,
     record,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -195,16 +199,90 @@ def test_a_new_file_counts_however_old_it_looks(spark, producer, tmp_path):
     assert archive.catch_up(stream).count() == 2
 
 
-def test_the_raw_area_stays_readable_after_files_expire(spark, producer, tmp_path):
+def test_a_missing_raw_file_is_an_error_unless_its_day_is_left_out(spark, producer, tmp_path):
+    job, target = ingestion.RawLanding(spark, str(tmp_path / "lake")), str(tmp_path / "target")
+    sent = {"expired": NOON, "kept": after(days=1)}
+    job.catch_up(producer.send([(1, "key", json.dumps(record(n)), at) for n, at in sent.items()]))
+    CatalogTable(spark, "expiry", "raw").register("raw", job.raw_path)
+    jobs = [
+        partial(lake_jobs.raw_to_processed, spark, "clean", "expiry", "raw", target),
+        partial(compaction.compact_raw, spark, job.raw_path, f"{tmp_path}/compacted"),
+    ]
+    jobs[0]()
+    data_files(tmp_path / "lake")[0].unlink()
+    for run in [*jobs, lake.read_raw(spark, job.raw_path).collect]:
+        with pytest.raises(Exception, match="does not exist"):
+            run()
+    assert lake.read_processed(spark, target).count() == 2
+    for run in jobs:
+        run(first_day=sent["kept"].date())
+    for rows in (lake.read_processed(spark, target), lake.read_raw(spark, f"{tmp_path}/compacted")):
+        assert rows_of(rows, "transaction_id") == [("kept",)]
+
+
+def test_landing_takes_a_backlog_of_many_buffers_in_its_first_batch(spark, producer, tmp_path):
+    for _ in range(3):
+        producer.send([(number, "key", "x" * 511, NOON) for number in range(15_000)])
     job = ingestion.RawLanding(spark, str(tmp_path / "lake"))
-    job.catch_up(producer.send_records({1: record("expired")}))
-    [expired] = data_files(tmp_path / "lake")
-    job.catch_up(producer.send_records({2: record("kept"), 3: record("x", amount=float("nan"))}))
-    expired.unlink()
-    table = CatalogTable(spark, "expiry", "raw").register("raw", job.raw_path)
-    for raw in (lake.read_raw(spark, job.raw_path), table.read()):
-        assert rows_of(clean(raw), "transaction_id") == [("kept",)]
-    assert len(job.read().collect()) == 2
+    query = job.start(producer.stream.follow())
+    try:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 60_000
+        while not query.lastProgress:
+            query.awaitTermination(0.1)
+        assert (query.lastProgress.batchId, query.lastProgress.numInputRows) == (0, 45_000)
+    finally:
+        query.stop()
+    sizes = [len(gzip.decompress(path.read_bytes())) for path in data_files(tmp_path / "lake")]
+    assert max(sizes) == 5 * 2**20 and sum(sizes) == 45_000 * 512
+
+
+def test_only_standard_json_is_a_good_record_however_deep_or_long(spark, producer, tmp_path):
+    extras = {"deep": "[" * 3000 + "]" * 3000, "long": "9" * 3000, "not standard": "NaN"}
+    payloads = [json.dumps(record(name))[:-1] + f', "x": {x}}}' for name, x in extras.items()]
+    job = ingestion.RawLanding(spark, str(tmp_path / "lake"))
+    job.catch_up(producer.send([(1, "key", payload, NOON) for payload in payloads]))
+    landed = clean(lake.read_raw(spark, job.raw_path))
+    for rows in (messages.decode(producer.stream.read_all()), landed):
+        assert rows_of(rows, "transaction_id") == [("deep",), ("long",)]
+
+
+def folders_of(rows) -> set[str]:
+    return {path.rpartition("/")[0] for path in rows.inputFiles()}
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_log_of_many_batches_is_read_from_few_folders(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr(tables, "MERGED_RUNS", (3, 9))
+    log = tables.BatchLog(Folder(spark, str(tmp_path)), "id long, day long", partition_by)
+    for batch in range(23):
+        assert log.last_batch() == batch - 1
+        if batch % 2:
+            log.skip(batch)
+        else:
+            log.append(batch, frame(spark, [(batch, batch // 9)], log.schema))
+    expected = [(batch, batch // 9, batch) for batch in range(0, 23, 2)]
+    assert rows_of(log.read(), "id", "day", "batch") == expected
+    assert rows_of(log.read(range(4, 19)), "id", "day", "batch") == expected[2:10]
+    assert len(folders_of(log.read())) == 4
+
+
+def test_a_late_resend_reads_back_only_to_the_payment_s_first_batch(
+    spark, producer, tmp_path, monkeypatch
+):
+    job, read, starts = totals.CustomerState(spark, f"{tmp_path}/job"), tables.BatchLog.read, []
+    for number in range(5):
+        producer.send_records({10 + number: record(f"t{number}", amount=number)})
+        os.utime(data_files(producer.folder)[-1], (1e9 + number, 1e9 + number))
+    job.catch_up(producer.stream.follow(batch_bytes=1))
+
+    def watched(log, batches=None, partitions=None):
+        if log.folder.path.endswith("payments"):
+            starts.append(batches.start)
+        return read(log, batches, partitions)
+
+    monkeypatch.setattr(tables.BatchLog, "read", watched)
+    state = job.catch_up(producer.send_records({1: record("t4", amount=-1)}))
+    assert rows_of(state, "payment_count", "max_amount") == [(5, 3.0)] and min(starts) == 4
 
 
 def test_the_size_hint_divides_a_backlog_into_batches(spark, producer, tmp_path):
@@ -222,6 +300,9 @@ def test_the_whole_lake_can_be_run_again_as_messages_arrive(spark, awkward_dir,
     expected = streams.stream_to_features(spark, awkward_dir)
     assert features.columns == schemas.FEATURES.names
     assert rows_of(features, *expected.columns) == rows_of(expected)
+    landed = ingestion.RawLanding(spark, f"{tmp_path}/lake/raw").read().count()
+    errors = ingestion.ErrorLanding(spark, f"{tmp_path}/lake/raw/errors").read().count()
+    assert errors and landed + errors == len(rows)
 
 
 def test_following_raw_files_equals_one_cleaning(spark, awkward_dir, tmp_path, monkeypatch):
@@ -253,6 +334,10 @@ def test_following_raw_files_takes_over_a_table_that_others_wrote(spark, tmp_pat
     result = job.catch_up(opened_while_empty)
     found = rows_of(result, "transaction_id", "day", "copy_count")
     assert found == [("a", "01", 1), ("b", "01", 2)]
+    for name in "ab":
+        better = raw_row(name, amount=1.0)
+        merge.merge_into_processed(raw_frame(spark, better), f"{tmp_path}/processed")
+        assert rows_of(job.read(), "transaction_id", "day", "copy_count") == found
     shutil.rmtree(tmp_path / "processed/_checkpoint")
     land_file(tmp_path / "other", "02", "new", record("c"))
     assert job.catch_up(lake_updates.follow_raw(spark, f"{tmp_path}/other")).count() == 3
