@@ -23,3 +23,10 @@ def first_account_key(customer_id: Column) -> Column:
     """The key of a customer's first account: ``CUST-00042`` gives ``ACC-00042``."""
     digits = F.substr(customer_id, F.instr(customer_id, "-") + 1)
     return F.concat(F.lit(ACCOUNT_KEY_PREFIX), digits)
+
+
+def customer_key_of(account_id: Column) -> Column:
+    """The customer key that :func:`first_account_key` turns into this one; null if none does."""
+    digits = F.substr(account_id, F.lit(len(ACCOUNT_KEY_PREFIX) + 1))
+    prefix = F.lit(CUSTOMER_KEY_FORMAT.partition("%")[0])
+    return F.when(account_id.startswith(ACCOUNT_KEY_PREFIX), F.concat(prefix, digits))

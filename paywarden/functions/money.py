@@ -17,6 +17,11 @@ COUNTRY_CURRENCIES = {
 # A double this large has no cents left to preserve.
 _EXACT_BELOW = 1e17
 _EXACT_TYPE = "decimal(24,6)"
+# Larger amounts fall into magnitudes that are so many bits wide, each with a unit of its own.
+_MAGNITUDE_BITS, _LAST_MAGNITUDE = 32, 31
+_UNITS_TYPE = "decimal(28,17)"
+# Squares of amounts above this may overflow in a sum. Times the factor, no double's squares do.
+SQUARABLE_BELOW, SHRINK_FACTOR = 1e140, 2.0**-600
 
 
 def currency_of(country: Column) -> Column:
@@ -39,7 +44,23 @@ def exact_part(amount: Column) -> Column:
 
 def oversized_part(amount: Column) -> Column:
     """An amount too large for :func:`exact_part`, such as a corrupted one; otherwise null."""
-    return F.when(F.abs(amount) >= _EXACT_BELOW, amount)
+    return F.when(is_oversized(amount), amount)
+
+
+def is_oversized(amount: Column) -> Column:
+    """Written without ``abs``, so that a scan skips the files that hold no such amount."""
+    return (amount >= _EXACT_BELOW) | (amount <= -_EXACT_BELOW)
+
+
+def magnitude_unit(amount: Column) -> Column:
+    """A power of two in which an oversized amount has ten whole digits at most."""
+    magnitude = F.least(F.floor(F.log2(F.abs(amount)) / _MAGNITUDE_BITS), F.lit(_LAST_MAGNITUDE))
+    return F.when(is_oversized(amount), F.pow(F.lit(2.0), _MAGNITUDE_BITS * magnitude))
+
+
+def in_units(amount: Column, unit: float) -> Column:
+    """An amount of that magnitude as a decimal number of units, with all its digits; else null."""
+    return F.when(magnitude_unit(amount) == unit, amount / unit).try_cast(_UNITS_TYPE)
 
 
 def rounded_total(exact: Column, oversized: Column) -> Column:

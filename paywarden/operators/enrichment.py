@@ -1,11 +1,11 @@
 """Joining payments to customers, accounts and merchants.
 
 Master tables grow with the business, so none is broadcast by force. Spark broadcasts one while
-it is under the session's size threshold. Beyond that both sides are shuffled, and adaptive
-execution divides the payments of a hot customer or merchant among tasks.
+it is under the session's size threshold. Beyond that both sides are shuffled, and the payments of
+each hot customer, account or merchant, which a sample finds, are dealt over all tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +17,42 @@ from paywarden.functions.rows import as_rows, is_true
 from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.functions.times import format_event_time
 from paywarden.operators.scoring import score
+from paywarden.operators.skew import SALT, in_oversized_group, per_salt, salted, will_be_broadcast
 
 # The customers, accounts and merchants tables by name, each with one row per key.
 Masters = Mapping[str, DataFrame]
 
 
+def _joined(rows: DataFrame, masters: Sequence[DataFrame], key: str, like: DataFrame) -> DataFrame:
+    """Left-join tables that have the same key, with one shuffle of the rows at most."""
+    on = [key]
+    if not (rows.isStreaming or all(map(will_be_broadcast, masters))):
+        hot, on = in_oversized_group(like, [key]), [key, SALT]
+        rows = salted(rows, hot, by=F.col(like.columns[0]))
+        masters = [per_salt(master, hot) for master in masters]
+    for master in masters:
+        rows = rows.join(master, on, "left")
+    return rows.drop(SALT)
+
+
 def look_up(
-    rows: DataFrame, master: DataFrame, key: str, known: str | None = None, **columns: str
+    rows: DataFrame,
+    master: DataFrame,
+    key: str,
+    known: str | None = None,
+    like: DataFrame | None = None,
+    **columns: str,
 ) -> DataFrame:
     """Copy columns of the master row with the same key, given as ``new_name="master_column"``.
 
     They replace columns of the same name, and are null without a match. ``known`` names a
-    further column that tells whether there was one.
+    further column that tells whether there was one. ``like`` is the same rows from before any
+    other look-up, with their own id as the first column; hot keys are sampled from there.
     """
     values = [F.col(source).alias(name) for name, source in columns.items()]
     marker = [F.lit(True).alias(known)] if known else []
-    joined = rows.drop(*columns).join(master.select(key, *marker, *values), key, "left")
+    copied = master.select(key, *marker, *values)
+    joined = _joined(rows.drop(*columns), [copied], key, rows if like is None else like)
     return joined.withColumn(known, is_true(known)) if known else joined
 
 
@@ -69,13 +89,21 @@ def conform(facts: DataFrame, masters: Masters) -> DataFrame:
     The currency follows the payment's country, or else the account. Amounts are rounded to cents
     and never converted. A fact without a label is not fraud.
     """
-    payments = with_customer(with_text_keys(facts), masters["customers"])
-    payments = with_merchant(payments, masters["merchants"])
-    payments = look_up(payments, masters["accounts"], "account_id", currency="currency")
+    keyed = with_text_keys(facts)
+    tier = F.col("risk_tier").alias("customer_risk_tier")
+    customers = masters["customers"].select("customer_id", "registered_country", tier)
+    # An account's key follows from its customer's, so both are joined on the customer.
+    holder = keys.customer_key_of(F.col("account_id")).alias("customer_id")
+    accounts = masters["accounts"].select(holder, "currency")
+    merchants = masters["merchants"].select("merchant_id", "merchant_category")
+    payments = _joined(keyed, [customers, accounts], "customer_id", like=keyed)
+    payments = _joined(payments, [merchants], "merchant_id", like=keyed)
+    country = F.coalesce("country_code", "registered_country")
     return payments.withColumns(
         {
+            "country_code": country,
             "amount": round_to_cents(F.col("amount")),
-            "currency": F.coalesce(currency_of(F.col("country_code")), "currency"),
+            "currency": F.coalesce(currency_of(country), "currency"),
             "transaction_ts": format_event_time(F.col("event_ts")),
             "is_fraud": is_true("is_fraud"),
         }
@@ -84,7 +112,7 @@ def conform(facts: DataFrame, masters: Masters) -> DataFrame:
 
 def with_reference_checks(payments: DataFrame, masters: Masters) -> DataFrame:
     """Tell whether each key is known, and add current attributes from the master tables."""
-    payments = look_up(
+    checked = look_up(
         payments,
         masters["customers"],
         "customer_id",
@@ -92,18 +120,20 @@ def with_reference_checks(payments: DataFrame, masters: Masters) -> DataFrame:
         risk_tier="risk_tier",
         kyc_status="kyc_status",
     )
-    payments = look_up(
-        payments,
+    checked = look_up(
+        checked,
         masters["accounts"],
         "account_id",
         known="account_known",
+        like=payments,
         account_status="account_status",
     )
     return look_up(
-        payments,
+        checked,
         masters["merchants"],
         "merchant_id",
         known="merchant_known",
+        like=payments,
         merchant_category="merchant_category",
     )
 
@@ -128,6 +158,7 @@ def copied_attribute_mismatches(
         merchants,
         "merchant_id",
         known="merchant_known",
+        like=payments,
         master_category="merchant_category",
     )
     local_currency = currency_of(F.col("country_code"))

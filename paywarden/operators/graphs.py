@@ -5,7 +5,9 @@ collected. Each iteration is saved in the shared folder, so that plans stay smal
 executor costs one step at most.
 """
 
+from collections import deque
 from contextlib import ExitStack
+from functools import partial
 from itertools import count, cycle
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paywarden.functions.rows import as_rows, is_true
 from paywarden.operators.components import to_stars
-from paywarden.operators.frames import attach, union_all
+from paywarden.operators.frames import attach, broadcast_if_few
 from paywarden.session import shuffle_partitions
 from paywarden.sources.folders import Folder
 from paywarden.workspace import saved, saved_with, shared_folder
@@ -59,37 +61,50 @@ def device_rings(payments: DataFrame) -> DataFrame:
     return attach(members.select("customer_id", "ring_id"), rings, ["ring_id"])
 
 
+def _next_level(users: DataFrame, frontier: DataFrame, reach: int) -> DataFrame:
+    """The users of the at most ``reach`` devices of a frontier, with their nearest source."""
+    nearest = F.min("nearest_source").alias("nearest_source")
+    sources = broadcast_if_few(frontier.select("customer_id", "nearest_source"), reach)
+    devices = users.join(sources, "customer_id").groupBy("device").agg(nearest)
+    sharing = attach(users, broadcast_if_few(devices, reach), ["device"], "inner")
+    return sharing.groupBy("customer_id", "devices").agg(nearest)
+
+
 def fraud_link_distance(payments: DataFrame) -> DataFrame:
     """The fewest shared-device links from each customer to one with fraud, and to which.
 
     A breadth-first search from all sources at once. Links go both ways, so a customer who is
-    reached is new unless they are in one of the last two levels.
+    reached is new unless they are in one of the last two levels. A small frontier is broadcast,
+    so that a hop shuffles only the customers that it reaches. Whenever half of the links have
+    been passed, they are dropped.
     """
-    nearest = F.min("nearest_source").alias("nearest_source")
+    spark = payments.sparkSession
     customers = payments.groupBy("customer_id").agg(F.bool_or("is_fraud").alias("is_source"))
-    with shared_folder(payments.sparkSession).scratch("link-search") as scratch:
+    with shared_folder(spark).scratch("link-search") as scratch:
         customers = saved(customers, "customers", within=scratch)
         users = _shared_device_users(payments, scratch)
-        levels = [
-            customers.where("is_source").select(
-                "customer_id", F.lit(0).alias("hops"), F.col("customer_id").alias("nearest_source")
-            )
-        ]
-        for hops in count(1):
-            devices = users.join(levels[-1], "customer_id").groupBy("device").agg(nearest)
-            newcomers = users.join(union_all(levels[-2:]), "customer_id", "left_anti")
-            reached = (
-                attach(newcomers, devices, ["device"], "inner")
-                .groupBy("customer_id")
-                .agg(F.lit(hops).alias("hops"), nearest)
-            )
-            level, size = saved_with(reached, F.count("*"), f"level-{hops}", within=scratch)
-            if not size:
+        degrees = users.groupBy("customer_id").agg(F.count("*").alias("devices"))
+        users = attach(users, degrees, ["customer_id"])
+        users, links = saved_with(users, F.count("*"), "links", scratch)
+        sources = customers.where("is_source").join(degrees, "customer_id", "left")
+        reached = sources.selectExpr("customer_id", "devices", "customer_id AS nearest_source")
+        recent, passed = deque(maxlen=2), 0
+        for hops in count():
+            reached = reached.withColumn("hops", F.lit(hops))
+            level, reach = saved_with(reached, F.sum("devices"), f"level-{hops}", scratch)
+            levels = partial(spark.read.schema(level.schema).parquet, (scratch / "level-*").path)
+            if not reach:
                 break
-            levels.append(level)
-        further = scratch.spark.read.schema(level.schema).parquet((scratch / "level-*").path)
-        distances = customers.join(levels[0].union(further), "customer_id", "left")
-        return saved(distances.drop("is_source"), "link-distances")
+            if 2 * passed > links:
+                unsettled = users.join(levels().where(f"hops < {hops}"), "customer_id", "left_anti")
+                users, links, passed = saved(unsettled, f"links-{hops}", scratch), links - passed, 0
+            frontier = level.where(F.isnotnull("devices"))
+            reached, passed = _next_level(users, frontier, reach), passed + reach
+            recent.append(broadcast_if_few(frontier, reach))
+            for settled in recent:
+                reached = reached.join(settled, "customer_id", "left_anti")
+        distances = customers.join(levels(), "customer_id", "left")
+        return saved(distances.select("customer_id", "hops", "nearest_source"), "link-distances")
 
 
 def _as_nodes(*carried: str) -> Column:

@@ -2,22 +2,26 @@
 
 A trailing total is the running total now less the running total one window length ago. A sliding
 window frame would add up the whole window again for every row, in quadratic time.
+
+Each set of features reads the payments three times and shuffles them once: a sample finds the
+customers that are too large for a task, their payments are summed up, and then all are windowed.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywarden.functions import money
 from paywarden.functions.rows import as_rows, flag, is_true
 from paywarden.functions.rules import DEFAULT_RULES
 from paywarden.functions.times import arrival_date, micros, period_number, utc_date
-from paywarden.operators.enrichment import look_up
-from paywarden.operators.frames import attach, union_all
-from paywarden.operators.measures import Greatest, Moments, Total
+from paywarden.operators.frames import union_all
+from paywarden.operators.measures import Greatest, Measure, Moments, Total
 from paywarden.operators.ordered import SlicedWindow
-from paywarden.operators.skew import in_oversized_group
+from paywarden.operators.skew import SALT, in_oversized_group, per_salt, salted
 from paywarden.workspace import saved
 
 DAY = timedelta(hours=24)
@@ -42,101 +46,85 @@ def _timed(payments: DataFrame) -> DataFrame:
     return timed.withColumn("at", F.unix_micros("transaction_ts"))
 
 
-def _by_customer(payments: DataFrame) -> DataFrame:
-    """Shuffle once for all joins and windows per customer. A hash sorts faster than the key."""
-    return payments.repartition("customer_id").withColumn("_customer", F.xxhash64("customer_id"))
+def _by_customer(timed: DataFrame) -> SlicedWindow:
+    return SlicedWindow(["customer_id"], ["at"], like=timed)
+
+
+class _Features(NamedTuple):
+    """Running ``measures`` of a customer's payments, and the ``columns`` that follow from them."""
+
+    measures: dict[str, Measure]
+    columns: dict[str, Column]
+
+
+def _with_features(timed: DataFrame, window: SlicedWindow, *sets: _Features) -> DataFrame:
+    measures = {name: measure for own in sets for name, measure in own.measures.items()}
+    columns = (column.alias(name) for own in sets for name, column in own.columns.items())
+    return window.apply(timed, through=measures).select(*timed.columns, *columns)
 
 
-def _per_customer(*columns: str) -> WindowSpec:
-    return Window.partitionBy("_customer", "customer_id", *columns)
+def _oversized_units(payments: DataFrame) -> list[float]:
+    """The magnitudes of any corrupted, huge amounts. Files without one are skipped unread."""
+    amount = F.col("amount")
+    units = payments.where(money.is_oversized(amount)).select(money.magnitude_unit(amount))
+    return sorted(row[0] for row in units.distinct().collect())
 
 
 def _since(total: str, expired: str) -> Column:
     return F.zeroifnull(total) - F.zeroifnull(expired)
 
 
+def _velocity(units: list[float]) -> _Features:
+    """Each magnitude of amounts has a decimal total of its own, so that all cancel exactly."""
+    one, amount = F.lit(1), F.col("amount")
+    measures = {f"old_{name}": Total(one, micros(span)) for name, span in COUNT_WINDOWS.items()}
+    measures |= {"count": Total(one), "previous": Greatest("at", lag=1)}
+
+    def spent(name: str, part: Column) -> Column:
+        measures[name] = Total(part, within=["currency"])
+        measures[f"old_{name}"] = Total(part, micros(DAY), ["currency"])
+        return _since(name, f"old_{name}")
+
+    oversized = (spent(f"units_{n}", money.in_units(amount, u)) * u for n, u in enumerate(units))
+    ordinary = spent("spent", money.exact_part(amount))
+    total = money.rounded_total(ordinary, sum(oversized, F.lit(0.0)))
+    columns = {name: _since("count", f"old_{name}") for name in COUNT_WINDOWS}
+    pause = (F.col("at") - F.col("previous")) / 1e6
+    return _Features(measures, columns | {"amount_24h": total, "seconds_since_previous": pause})
+
+
 def velocity(payments: DataFrame) -> DataFrame:
     """The customer's payments in the last minute, hour and day, and spend in the same currency.
 
     A window ends at the payment's own time, and includes all payments at that time.
     """
-    timed, one, amount = _timed(payments), F.lit(1), F.col("amount")
-    expired = {f"old_{name}": Total(one, micros(span)) for name, span in COUNT_WINDOWS.items()}
-    counted = SlicedWindow(["customer_id"], ["at"], like=timed).apply(
-        timed, through={"count": Total(one), **expired, "previous": Greatest("at", lag=1)}
-    )
-    parts = {
-        "exact": money.exact_part(amount),
-        "oversized": money.oversized_part(amount),
-        "oversized_count": flag(money.oversized_part(amount).isNotNull()),
-    }
-    sums = {name: Total(part) for name, part in parts.items()}
-    sums |= {f"old_{name}": Total(part, micros(DAY)) for name, part in parts.items()}
-    spent = SlicedWindow(["customer_id", "currency"], ["at"], like=timed).apply(
-        counted, through=sums, origin=timed
-    )
-    # Oversized amounts may leave a residue when they cancel; it must not outlive them.
-    any_oversized = _since("oversized_count", "old_oversized_count") > 0
-    oversized = F.when(any_oversized, _since("oversized", "old_oversized"))
-    return spent.select(
-        "transaction_id",
-        "customer_id",
-        *(_since("count", f"old_{name}").alias(name) for name in COUNT_WINDOWS),
-        money.rounded_total(_since("exact", "old_exact"), oversized).alias("amount_24h"),
-        ((F.col("at") - F.col("previous")) / 1e6).alias("seconds_since_previous"),
-    )
+    timed, features = _timed(payments), _velocity(_oversized_units(payments))
+    found = _with_features(timed, _by_customer(timed), features)
+    return found.select("transaction_id", "customer_id", *features.columns)
 
 
-def _distincts_per_customer(timed: DataFrame) -> DataFrame:
-    """Mark the uses that open and close spans and count them, all after one shuffle."""
-    at, day = F.col("at"), micros(DAY)
-    in_order = _per_customer().orderBy(at)
-    marks, counts = {}, []
-    for name, source in DISTINCT_COUNTS.items():
-        uses, counted = _per_customer(source).orderBy(at), F.col(source) != ""
-        marks[f"opens_{name}"] = flag(counted & ~is_true(at - F.lag(at).over(uses) < day))
-        marks[f"closes_{name}"] = flag(counted & ~is_true(F.lead(at).over(uses) - at < day))
-        opened, closed = (
-            F.sum(f"{mark}_{name}").over(in_order.rangeBetween(Window.unboundedPreceding, -lag))
-            for mark, lag in (("opens", 0), ("closes", day))
-        )
-        counts.append((opened - F.zeroifnull(closed)).alias(name))
-    return _by_customer(timed).withColumns(marks).select("transaction_id", "customer_id", *counts)
+def _uses(timed: DataFrame, sources: Iterable[str]) -> DataFrame:
+    """A row for each ``value``, not null or empty, that a payment has in a ``source`` column."""
+    uses = as_rows(*({"source": F.lit(source), "value": F.col(source)} for source in sources))
+    return timed.select("customer_id", "transaction_ts", "at", uses).where(F.col("value") != "")
 
 
-def _distincts_in_slices(timed: DataFrame) -> DataFrame:
-    """The same counts for customers too large for a task: spans are found from daily aggregates."""
-    uses = as_rows(
-        *(
-            {"facet": F.lit(facet), "value": F.col(source)}
-            for facet, source in enumerate(DISTINCT_COUNTS.values())
-        )
-    )
-    same_value = ["customer_id", "facet", "value"]
+def _span_edges(timed: DataFrame) -> DataFrame:
+    """Where a value comes into view (``sign`` 1) and leaves it (-1), from daily aggregates."""
+    same_value = ["customer_id", "source", "value"]
     daily = (
-        timed.select("customer_id", "transaction_ts", "at", uses)
-        .where(F.col("value") != "")
+        _uses(timed, DISTINCT_COUNTS.values())
         .groupBy(*same_value, period_number(F.col("transaction_ts"), DAY))
         .agg(F.min("at").alias("opens"), (F.max("at") + micros(DAY)).alias("closes"))
     )
     # A day's span begins no earlier than the previous one ends. The window sees a row per day.
     covered_until = F.lag("closes").over(Window.partitionBy(*same_value).orderBy("opens"))
     opens = F.greatest("opens", covered_until).alias("opens")
-    spans = saved(daily.select("customer_id", "facet", opens, "closes"), "value-spans")
+    spans = saved(daily.select("customer_id", "source", opens, "closes"), "value-spans")
     edges = as_rows(
         {"at": F.col("opens"), "sign": F.lit(1)}, {"at": F.col("closes"), "sign": F.lit(-1)}
     )
-    timeline = union_all([timed, spans.select("customer_id", "facet", edges)])
-    open_spans = {
-        name: Total(F.when(F.col("facet") == facet, F.col("sign")).otherwise(0))
-        for facet, name in enumerate(DISTINCT_COUNTS)
-    }
-    return (
-        SlicedWindow(["customer_id"], ["at"], like=timeline)
-        .apply(timeline, through=open_spans)
-        .where(F.isnull("facet"))
-        .select("transaction_id", "customer_id", *DISTINCT_COUNTS)
-    )
+    return spans.select("customer_id", "source", edges)
 
 
 def rolling_distincts(payments: DataFrame) -> DataFrame:
@@ -146,10 +134,64 @@ def rolling_distincts(payments: DataFrame) -> DataFrame:
     so the number that are open at a payment's time is the number of distinct values, and no set
     of values is ever held. Null and empty values are not counted.
     """
-    timed = _timed(payments)
-    busy = in_oversized_group(timed, ["customer_id"])
-    ordinary, oversized = timed.where(~busy), timed.where(busy)
-    return _distincts_per_customer(ordinary).union(_distincts_in_slices(oversized))
+    timed, at, day = _timed(payments), F.col("at"), micros(DAY)
+    window = _by_customer(timed)
+
+    def count_in_one_slice(rows: DataFrame) -> DataFrame:
+        """For a customer that is not cut, the payments themselves open and close the spans."""
+        marks, counts, so_far = {}, {}, window.within_slice().rangeBetween
+        for name, source in DISTINCT_COUNTS.items():
+            uses, counted = window.within_slice(source), F.col(source) != ""
+            marks[f"opens_{name}"] = flag(counted & ~is_true(at - F.lag(at).over(uses) < day))
+            marks[f"closes_{name}"] = flag(counted & ~is_true(F.lead(at).over(uses) - at < day))
+            opened = F.sum(f"opens_{name}").over(so_far(Window.unboundedPreceding, 0))
+            closed = F.sum(f"closes_{name}").over(so_far(Window.unboundedPreceding, -day))
+            counts[f"own_{name}"] = opened - F.zeroifnull(closed)
+        return rows.withColumns(marks).withColumns(counts)
+
+    edges = _span_edges(timed.where(window.is_cut))
+    open_spans = {
+        name: Total(F.when(F.col("source") == source, F.col("sign")))
+        for name, source in DISTINCT_COUNTS.items()
+    }
+    timeline = union_all([timed, edges])
+    counted = window.apply(timeline, through=open_spans, origin=edges, also=count_in_one_slice)
+    counts = (
+        F.when(window.is_cut, F.zeroifnull(name)).otherwise(F.col(f"own_{name}")).alias(name)
+        for name in DISTINCT_COUNTS
+    )
+    return counted.where(F.isnull("sign")).select("transaction_id", "customer_id", *counts)
+
+
+def _deviation(
+    units: list[float],
+    min_history: int = 5,
+    deviations: float = 3.0,
+    default_limit: float = DEFAULT_RULES.high_amount,
+) -> _Features:
+    """Where huge amounts occur, moments are also kept on a scale at which nothing overflows."""
+    amount, past = F.when(F.col("amount") > 0, F.col("amount")), F.col("past")
+    measures = {}
+
+    def mean_and_spread(name: str, scale: float) -> tuple[Column, Column]:
+        measures[name], own = Moments(amount * scale, 1, ["currency"]), F.col(name)
+        variance = F.when(own["low"] == own["high"], 0.0).otherwise(own["m2"] / (own["n"] - 1))
+        return own["mean"] / scale, F.when(own["n"] >= 2, F.sqrt(variance) / scale)
+
+    mean, stddev = plain = mean_and_spread("past", 1.0)
+    if units:
+        safe = past["high"] < money.SQUARABLE_BELOW
+        shrunk = mean_and_spread("shrunk_past", money.SHRINK_FACTOR)
+        mean, stddev = (F.when(safe, a).otherwise(b) for a, b in zip(plain, shrunk))
+    beyond_own = amount - (mean + deviations * stddev) > LIMIT_MARGIN
+    unusual = F.when(past["n"] >= min_history, beyond_own).otherwise(amount > default_limit)
+    columns = {
+        "prior_count": F.zeroifnull(past["n"]),
+        "prior_mean": mean,
+        "prior_stddev": stddev,
+        "unusual_amount_flag": flag(unusual),
+    }
+    return _Features(measures, {n: F.when(amount.isNotNull(), c) for n, c in columns.items()})
 
 
 def amount_deviation(
@@ -162,52 +204,44 @@ def amount_deviation(
 
     Until there are ``min_history`` of those, ``default_limit`` decides what is unusual.
     """
-    amount, past = F.col("amount"), F.col("past")
-    used = _timed(payments.where(amount > 0))
-    window = SlicedWindow(["customer_id", "currency"], ["at"], like=used)
-    variance = F.when(past["low"] == past["high"], 0.0).otherwise(past["m2"] / (past["n"] - 1))
-    stddev = F.when(past["n"] >= 2, F.sqrt(variance))
-    # A corrupted amount can overflow the moments, and Spark takes NaN as greater than anything.
-    excess = F.nanvl(amount - (past["mean"] + deviations * stddev), F.lit(0.0))
-    established = past["n"] >= min_history
-    unusual = F.when(established, excess > LIMIT_MARGIN).otherwise(amount > default_limit)
-    return window.apply(used, through={"past": Moments(amount, lag=1)}).select(
-        "transaction_id",
-        F.zeroifnull(past["n"]).alias("prior_count"),
-        past["mean"].alias("prior_mean"),
-        stddev.alias("prior_stddev"),
-        flag(unusual).alias("unusual_amount_flag"),
-    )
+    used = _timed(payments.where(F.col("amount") > 0))
+    features = _deviation(_oversized_units(payments), min_history, deviations, default_limit)
+    found = _with_features(used, _by_customer(used), features)
+    return found.select("transaction_id", *features.columns)
 
 
-def _with_tenure(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    dated = look_up(payments, customers, "customer_id", opened="account_open_date")
-    return dated.withColumn("tenure_days", F.datediff(utc_date(F.col("transaction_ts")), "opened"))
-
-
-def first_seen(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Whether the device, merchant and country are new to the customer, and the tenure in days.
+def _with_novelty(
+    rows: DataFrame, timed: DataFrame, customers: DataFrame, busy: Column
+) -> DataFrame:
+    """Add the first-seen features to ``rows``: the ``timed`` payments, perhaps with more columns.
 
-    Most customers' payments are compared within one task. For those too large for that, first
-    uses are aggregated and joined back; the time is in the join key, so later uses scatter.
+    A busy customer's payments are dealt over tasks by their time. The time of each first use is
+    found by an aggregate, and sent to the task that holds the payments of that very time.
     """
-    timed, at = _timed(payments), F.col("at")
-    busy = in_oversized_group(timed, ["customer_id"])
-    ordinary = _with_tenure(_by_customer(timed.where(~busy)), customers)
-    oversized = _with_tenure(timed.where(busy), customers.where(busy))
+    at, sources = F.col("at"), NOVELTY_FLAGS.values()
+    firsts = _uses(timed.where(busy), sources).groupBy("customer_id", "source", "value")
+    notices = firsts.agg(F.min(at).alias("at"), F.lit(True).alias("is_notice")).withColumns(
+        {source: F.when(F.col("source") == source, F.col("value")) for source in sources}
+    )
+    dealt = salted(union_all([rows, notices]), busy, at).repartition("customer_id", SALT)
+    opened = per_salt(customers.select("customer_id", "account_open_date"), busy)
+    joined = dealt.join(opened, ["customer_id", SALT], "left")
+    # A hash sorts faster than the key.
+    joined = joined.withColumn("_customer", F.xxhash64("customer_id", SALT))
+    added = {}
     for name, source in NOVELTY_FLAGS.items():
-        counted = F.col(source) != ""
-        first_use = F.min(at).over(_per_customer(source))
-        ordinary = ordinary.withColumn(name, counted & (at == first_use))
-        first_uses = (
-            timed.where(busy & counted)
-            .groupBy("customer_id", source)
-            .agg(F.min(at).alias("at"), F.lit(True).alias(name))
-        )
-        oversized = attach(oversized, first_uses, ["at", "customer_id", source])
-    flags = (flag(F.col(name)).alias(name) for name in NOVELTY_FLAGS)
-    everyone = union_all([ordinary, oversized])
-    return everyone.select("transaction_id", "customer_id", *flags, "tenure_days")
+        uses = Window.partitionBy("_customer", "customer_id", SALT, source)
+        first_use = F.min(F.when(F.col("is_notice") | ~busy, at)).over(uses)
+        added[name] = flag((F.col(source) != "") & (at == first_use))
+    added["tenure_days"] = F.datediff(utc_date(F.col("transaction_ts")), "account_open_date")
+    return joined.withColumns(added).where(F.isnull("is_notice")).select(*rows.columns, *added)
+
+
+def first_seen(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Whether the device, merchant and country are new to the customer, and the tenure in days."""
+    timed = _timed(payments)
+    found = _with_novelty(timed, timed, customers, in_oversized_group(timed, ["customer_id"]))
+    return found.select("transaction_id", "customer_id", *NOVELTY_FLAGS, "tenure_days")
 
 
 def merchant_history(payments: DataFrame) -> DataFrame:
@@ -238,7 +272,7 @@ def merchant_history(payments: DataFrame) -> DataFrame:
 
 def with_behaviour(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Each timed payment with its velocity, first-seen and amount deviation features."""
-    enriched = payments.where(F.isnotnull("transaction_ts"))
-    for part in (velocity(payments), first_seen(payments, customers), amount_deviation(payments)):
-        enriched = enriched.join(part.drop("customer_id"), "transaction_id", "left")
-    return enriched
+    timed, units = _timed(payments), _oversized_units(payments)
+    window = _by_customer(timed)
+    running = _with_features(timed, window, _velocity(units), _deviation(units))
+    return _with_novelty(running, timed, customers, window.is_cut).drop("at")

@@ -1,7 +1,7 @@
 """Aggregates that can be put together from the aggregates of consecutive slices of a group."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,12 +14,14 @@ class Measure(ABC):
     """An aggregate of the non-null ``value``s; null if there are none.
 
     With a ``lag``, a row counts only from that far after its own position on. That needs a sort
-    order of one integer column, such as a time in microseconds.
+    order of one integer column, such as a time in microseconds. With ``within``, only the group's
+    rows that agree with the current one in those columns count.
     """
 
-    def __init__(self, value: Column | str, lag: int = 0) -> None:
+    def __init__(self, value: Column | str, lag: int = 0, within: Sequence[str] = ()) -> None:
         self.value = F.col(value) if isinstance(value, str) else value
         self.lag = lag
+        self.within = tuple(within)
 
     @abstractmethod
     def of_rows(self, value: Column, scope: Scope) -> Column:

@@ -15,16 +15,17 @@ The rows that tie with a cut form a slice of their own. They all get the same an
 summaries alone, so they can be scattered over tasks however many they are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paywarden.functions.rows import evaluated_once, flag, is_true
-from paywarden.operators.frames import attach, union_all
+from paywarden.operators.frames import attach, broadcast_if_few, union_all
 from paywarden.operators.measures import Greatest, Measure, Scope, Total
 from paywarden.operators.skew import SAMPLED_PER_SLICE, load_sample
+from paywarden.workspace import saved_with
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -61,7 +62,8 @@ class _Output(NamedTuple):
 
     def from_summaries(self, slices: WindowSpec) -> Column:
         def up_to(last: int) -> Column:
-            return self.measure.of_slices(F.col(self.name), _over(slices.rowsBetween(_START, last)))
+            frame = slices.rangeBetween(_START, last)
+            return self.measure.of_slices(F.col(self.name), _over(frame))
 
         carried = up_to(_END if self.extent == "overall" else -1)
         if self.extent == "through":
@@ -79,24 +81,27 @@ class SlicedWindow:
     """Groups by ``keys`` (nulls equal), each sorted ascending by ``order``.
 
     ``like`` is sampled to place the cuts. It is usually the rows that the window will run over,
-    but for an aggregate its cheaper input does as well.
+    but for an aggregate its cheaper input does as well. ``is_cut`` then tells by a row's keys
+    whether its group has several slices.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame) -> None:
         self.keys = tuple(keys)
         self.order = tuple(order)
+        self._slice_key = ("_hash", *keys, "_slice")
         self._position = F.struct(*order) if len(order) > 1 else F.col(order[0])
         place = F.row_number().over(Window.partitionBy("_hash").orderBy(*order))
         # About two points per shuffle partition. Fixing them here makes every branch of the
         # plan, and every retried task, cut in the same places.
-        cuts = (
-            load_sample(like, keys, *order)
-            .withColumn("_place", place)
-            .where(F.col("_place") % SAMPLED_PER_SLICE == 0)
-            .groupBy("_hash")
-            .agg(F.sort_array(F.collect_set(self._position)).alias("_cuts"))
-            .toArrow()
-        )
+        with load_sample(like, keys, *order) as sample:
+            cuts = (
+                sample.withColumn("_place", place)
+                .where(F.col("_place") % SAMPLED_PER_SLICE == 0)
+                .groupBy("_hash")
+                .agg(F.sort_array(F.collect_set(self._position)).alias("_cuts"))
+                .toArrow()
+            )
+        self.is_cut = F.xxhash64(*keys).isin(cuts["_hash"].to_pylist())
         self._cuts = like.sparkSession.createDataFrame(cuts) if cuts.num_rows else None
         self._most_cuts = max(map(len, cuts["_cuts"]), default=0)
 
@@ -108,6 +113,7 @@ class SlicedWindow:
         before: Mapping[str, Measure] | None = None,
         overall: Mapping[str, Measure] | None = None,
         origin: DataFrame | None = None,
+        also: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Add one new column per named measure.
 
@@ -115,8 +121,9 @@ class SlicedWindow:
             through: measures of the group's rows up to the current one, and those tied with it.
             before: measures of the rows that precede the current one, in an order without ties.
             overall: measures of the whole group.
-            origin: the same rows from before other columns were added at some cost. The slices
-                are then summed up from there.
+            origin: a cheaper table with all the rows that have a value to measure. The slices are
+                then summed up from there.
+            also: adds further columns by windows :meth:`within_slice`, in the same shuffle.
         """
         extents = {"through": through, "before": before, "overall": overall}
         outputs = [
@@ -125,27 +132,50 @@ class SlicedWindow:
             for name, measure in (measures or {}).items()
         ]
         lags = sorted({0, *(output.measure.lag for output in outputs)})
-        # The hash leads because Spark sorts on the first eight bytes, which text keys share.
-        slice_key = ["_hash", *self.keys, "_slice"]
-        inside = Window.partitionBy(*slice_key, "_scatter").orderBy(*self.order)
-        result = (
-            self._in_slices(rows, lags, "left")
-            .withColumn("_scatter", F.when(_at_cut(), F.spark_partition_id()))
-            .withColumns({output.name: output.inside_slice(inside) for output in outputs})
-        )
+        inside = {
+            output.name: output.inside_slice(self.within_slice(*output.measure.within))
+            for output in outputs
+        }
+        sliced = self._in_slices(rows, lags, "left")
+        sliced = sliced.withColumn("_scatter", F.when(_at_cut(), F.spark_partition_id()))
+        # Windows over parts of a slice would otherwise each get a shuffle of their own.
+        result = sliced.repartition(*self._slice_key, "_scatter").withColumns(inside)
+        result = also(result) if also else result
+        wanted = [*rows.columns, *(name for name in result.columns if name not in sliced.columns)]
         if self._cuts is not None:
-            across = Window.partitionBy(*self.keys).orderBy("_slice")
-            carried = (
-                self._in_slices(rows if origin is None else origin, lags, "inner")
-                .groupBy(*slice_key)
-                .agg(*(output.of_whole_slice() for output in outputs))
-                .select(*slice_key, *(output.from_summaries(across) for output in outputs))
-            )
-            originals = result.where("_counts_0")
-            result = attach(originals, F.broadcast(carried), slice_key).withColumns(
-                {output.name: output.merged() for output in outputs}
-            )
-        return result.select(*rows.columns, *(output.name for output in outputs))
+            result = result.where("_counts_0")
+            measured = self._in_slices(rows if origin is None else origin, lags, "inner")
+            result = self._with_carried(result, measured, outputs, sparse=origin is not None)
+            result = result.withColumns({output.name: output.merged() for output in outputs})
+        return result.select(*wanted)
+
+    def within_slice(self, *columns: str) -> WindowSpec:
+        """The rows of one slice that agree in ``columns``: all of a group that is not cut."""
+        # The hash leads because Spark sorts on the first eight bytes, which text keys share.
+        return Window.partitionBy(*self._slice_key, "_scatter", *columns).orderBy(*self.order)
+
+    def _with_carried(
+        self, rows: DataFrame, measured: DataFrame, outputs: Sequence[_Output], sparse: bool
+    ) -> DataFrame:
+        """Join each row of a cut group to the summary of what precedes its slice."""
+        within = list(dict.fromkeys(name for output in outputs for name in output.measure.within))
+        key = [*self._slice_key, *within]
+        summaries = measured.groupBy(*key).agg(*(output.of_whole_slice() for output in outputs))
+        if sparse:
+            # A slice without any measured row still needs to know what precedes it.
+            groups = measured.groupBy("_hash", *self.keys, *within)
+            numbers = F.explode(F.sequence(F.lit(0), 2 * F.col("_size")))
+            slices = groups.agg(F.max(F.size("_cuts")).alias("_size")).withColumn("_slice", numbers)
+            summaries = attach(slices, summaries, key)
+
+        def across(output: _Output) -> WindowSpec:
+            return Window.partitionBy(*self.keys, *output.measure.within).orderBy("_slice")
+
+        carried = summaries.select(*key, *(out.from_summaries(across(out)) for out in outputs))
+        if not within:
+            return attach(rows, F.broadcast(carried), key)
+        carried, size = saved_with(carried, F.count("*"), "slice-summaries")
+        return attach(rows, broadcast_if_few(carried, size), key)
 
     def _in_slices(self, rows: DataFrame, lags: Sequence[int], how: str) -> DataFrame:
         """Each row in its own ``_slice``, and a copy in any other where a lag makes it count.

@@ -54,13 +54,13 @@ def orphans(payments: DataFrame, master: DataFrame, key: str) -> DataFrame:
 
 def orphan_keys(raw: DataFrame, masters: Masters) -> DataFrame:
     """One row per raw row and key of it that is null or unknown, from one pass over the rows."""
-    checks = []
+    checks, marked = [], raw
     for entity, key in schemas.MASTER_KEYS.items():
-        raw = look_up(raw, masters[entity], key, known=f"in_{entity}")
+        marked = look_up(marked, masters[entity], key, known=f"in_{entity}", like=raw)
         checks.append(
             {"key_column": F.lit(key), "key_value": F.col(key), "known": F.col(f"in_{entity}")}
         )
-    checked = raw.select("transaction_id", as_rows(*checks), *schemas.ARRIVAL_DAY)
+    checked = marked.select("transaction_id", as_rows(*checks), *schemas.ARRIVAL_DAY)
     return checked.where(~F.col("known")).drop("known")
 
 

@@ -3,28 +3,60 @@
 A small sample finds them. It only decides how work is divided, and never changes a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.session import shuffle_partitions
+from paywarden.workspace import saved_with, shared_folder
 
+SALT = "_salt"
 # A slice is half of a task's fair share of the rows, and the sample has this many rows of each.
 _SLICES_PER_TASK = 2
 SAMPLED_PER_SLICE = 32
 # Salts fall on tasks at random, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 8
+# More than a stored key takes. A lower rate than the least means that the size is unknown.
+_MOST_BYTES_PER_ROW, _LEAST_RATE = 128, 1e-9
+# Far from the draw's own seed, to which Spark adds the number of each task.
+_THINNING_SEED = 2**31
 
 
-def load_sample(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess, which costs no pass over the rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark takes the table to be under the session's threshold for a broadcast join."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+@contextmanager
+def load_sample(rows: DataFrame, keys: Sequence[str], *columns: str) -> Iterator[DataFrame]:
     """A sample whose size depends on the number of shuffle partitions and not on the table.
 
-    Groups appear in it by ``_hash``, so that its rows are small however long the keys are.
+    Groups appear in it by ``_hash``, so that its rows are small however long the keys are. One
+    pass draws generously, by the table's estimated size, and the draw is thinned afterwards. Only
+    if that estimate proves far too high are the rows counted and drawn again.
     """
     size = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK * SAMPLED_PER_SLICE
-    sample = rows.select(*keys, *columns).sample(min(1.0, size / max(rows.count(), 1)), seed=0)
-    return sample.select(F.xxhash64(*keys).alias("_hash"), *columns)
+    narrow = rows.select(*keys, *columns)
+    with shared_folder(rows.sparkSession).scratch("load") as scratch:
+
+        def draw(rate: float, label: str) -> tuple[DataFrame, int]:
+            drawn = narrow.sample(min(1.0, rate), seed=0)
+            hashed = drawn.select(F.xxhash64(*keys).alias("_hash"), *columns)
+            return saved_with(hashed, F.count("*"), label, scratch)
+
+        rate = size * _MOST_BYTES_PER_ROW / max(_estimated_bytes(narrow), 1)
+        sample, found = draw(rate, "first") if rate > _LEAST_RATE else (None, 0)
+        if rate < 1 and found < size:
+            sample, found = draw(size / max(rows.count(), 1), "second")
+        yield sample.sample(min(1.0, size / max(found, 1)), seed=_THINNING_SEED)
 
 
 def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -32,20 +64,31 @@ def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     There are at most about two such groups per shuffle partition.
     """
-    sampled = load_sample(rows, keys).groupBy("_hash").count()
-    oversized = sampled.where(F.col("count") >= SAMPLED_PER_SLICE).collect()
+    with load_sample(rows, keys) as sample:
+        sampled = sample.groupBy("_hash").count()
+        oversized = sampled.where(F.col("count") >= SAMPLED_PER_SLICE).collect()
     return F.xxhash64(*keys).isin([group["_hash"] for group in oversized])
 
 
+def _salts(rows: DataFrame, hot: Column) -> Column:
+    return F.when(hot, shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK).otherwise(1)
+
+
+def salted(rows: DataFrame, hot: Column, by: Column) -> DataFrame:
+    """Add a ``SALT`` that deals the ``hot`` rows over all tasks ``by`` a value; otherwise 0."""
+    return rows.withColumn(SALT, F.pmod(F.hash(by), _salts(rows, hot)))
+
+
+def per_salt(table: DataFrame, hot: Column) -> DataFrame:
+    """Each row once for every ``SALT`` that :func:`salted` can give to its key."""
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salts(table, hot) - 1)))
+
+
 def join_spread(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Column, by: Column
 ) -> DataFrame:
     """Left-join ``table``, dealing the rows of the ``hot`` keys over all tasks ``by`` a value.
 
-    ``hot`` is a condition on the keys. The table's rows of those keys are copied once per task,
-    so the join is balanced whether or not adaptive execution is on.
+    ``hot`` is a condition on the keys. The join is balanced with or without adaptive execution.
     """
-    salts = F.when(hot, shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(by), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    return salted(rows, hot, by).join(per_salt(table, hot), [*keys, SALT], "left").drop(SALT)

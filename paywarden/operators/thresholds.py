@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paywarden.functions.money import SHRINK_FACTOR, SQUARABLE_BELOW
 from paywarden.functions.rows import is_true
 from paywarden.functions.rules import DEFAULT_RULES
 from paywarden.operators.frames import attach
@@ -63,24 +64,28 @@ def _baselines(histogram: DataFrame, deviations: float) -> DataFrame:
     )
     # Measuring from the least amount, which is always kept, avoids cancellation in the variance.
     excess, weight = F.col("amount") - F.col("least"), F.col("count")
-    sums = SlicedWindow(_PEERS, ["amount"], like=histogram).apply(
-        attach(histogram, ends, _PEERS),
-        through={
-            "kept_count": Total(weight),
-            "excesses": Total(weight * excess),
-            "squares": Total(weight * excess * excess),
-        },
-    )
-    mean_excess = F.col("excesses") / F.col("kept_count")
-    variance = F.greatest(F.col("squares") / F.col("kept_count") - mean_excess**2, F.lit(0.0))
-    mean = F.col("least") + mean_excess
-    return sums.select(
+    scales = {"plain": 1.0, "shrunk": SHRINK_FACTOR}
+    totals = {"kept_count": Total(weight)}
+    for name, scale in scales.items():
+        totals[f"{name}_sum"] = Total(weight * (excess * scale))
+        totals[f"{name}_squares"] = Total(weight * (excess * scale) * (excess * scale))
+    window = SlicedWindow(_PEERS, ["amount"], like=histogram)
+    sums = window.apply(attach(histogram, ends, _PEERS), through=totals)
+
+    def baseline(name: str) -> Column:
+        mean_excess = F.col(f"{name}_sum") / F.col("kept_count")
+        variance = F.col(f"{name}_squares") / F.col("kept_count") - mean_excess**2
+        mean = F.col("least") + mean_excess / scales[name]
+        spread = F.sqrt(F.greatest(variance, F.lit(0.0))) / scales[name]
+        return F.struct(mean.alias("kept_mean"), (mean + deviations * spread).alias("threshold"))
+
+    found = F.when(excess < SQUARABLE_BELOW, baseline("plain")).otherwise(baseline("shrunk"))
+    return sums.withColumn("baseline", found).select(
         *_PEERS,
         "amount",
         (F.col("amount") == F.col("greatest")).alias("is_start"),
         "kept_count",
-        mean.alias("kept_mean"),
-        (mean + deviations * F.sqrt(variance)).alias("threshold"),
+        "baseline.*",
     )
 
 

@@ -112,6 +112,25 @@ def test_a_corrupt_amount_does_not_make_all_later_ones_unusual(spark):
     assert rows_of(deviation.where("unusual_amount_flag = 1"), "transaction_id") == [("t0",)]
 
 
+def test_huge_amounts_of_different_sizes_do_not_cancel_each_other(spark):
+    amounts = {0: 1e40, 48: 2e17, 49: -1.7e308, 50: 1.7e308, 75: 3.3e25}
+    rows = [payment(f"{h:02}", transaction_ts=after(hours=h), amount=a) for h, a in amounts.items()]
+    found = rows_of(history.velocity(payments_frame(spark, *rows)), "transaction_id", "amount_24h")
+    assert [spend for _, spend in found] == [1e40, 2e17, -1.7e308, 2e17, 3.3e25]
+
+
+def test_one_huge_amount_overflows_no_spread_and_is_clipped_at_once(spark):
+    amounts = [1e200] + [10.0 + number for number in range(130)]
+    hours = enumerate(amounts)
+    rows = [payment(f"{n:03}", transaction_ts=after(hours=n), amount=a) for n, a in hours]
+    payments, ordinary = payments_frame(spark, *rows), amounts[1:]
+    found = rows_of(history.amount_deviation(payments), "transaction_id", "prior_stddev")
+    expected = [statistics.stdev(amounts[:number]) for number in range(2, len(amounts))]
+    assert [spread for _, spread in found[2:]] == pytest.approx(expected)
+    limit = statistics.mean(ordinary) + 3 * statistics.pstdev(ordinary)
+    assert_same_rows(rows_of(clipped_thresholds(payments), "threshold", "rounds"), [(limit, 1)])
+
+
 def test_equal_earlier_amounts_have_no_spread_at_all(spark):
     rows = [payment(f"t{n}", transaction_ts=after(seconds=n), amount=0.1) for n in range(200)]
     deviation = history.amount_deviation(payments_frame(spark, *rows))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paywarden import workspace
-from paywarden.operators import cleaning, scoring
+from paywarden.operators import cleaning, graphs, history, scoring
+from paywarden.operators.frames import possibly_among
 from paywarden.operators.measures import Total
 from paywarden.operators.ordered import SlicedWindow
 from paywarden.plans.lake_jobs import read_retained
@@ -60,7 +61,8 @@ def test_cleaning_filters_in_the_scan_and_drops_copies_before_its_one_shuffle(sp
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir):
     plan = plan_of(all_queries()["velocity_features"](spark, sample_dir), "formatted")
-    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
+    [scan] = re.findall(r"Location: .*processed_history.*\n.*\nReadSchema: (.*)", plan)
+    read = set(re.findall(r"(\w+):", scan))
     assert read == {"transaction_id", "customer_id", "amount", "currency", "transaction_ts"}
 
 
@@ -85,18 +87,75 @@ def test_decoding_generates_no_method_too_large_for_the_jit_compiler(spark, samp
     assert 0 < max(map(int, sizes)) < 8000
 
 
+def shuffle_sizes(rows) -> list[list[int]]:
+    """Run a query, and return the bytes that each partition of each of its shuffles received."""
+    rows.collect()
+    sizes, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return sizes
+
+
 @pytest.mark.parametrize(
-    "name",
+    ("name", "shuffles"),
     [
-        "conform_transactions",
-        "orphan_transactions",
-        "copied_attribute_audit",
-        "rescore_with_master_data",
-        "first_seen_features",
-        "merchant_history_features",
-        "common_purchase_points",
+        ("conform_transactions", 5),
+        ("orphan_transactions", 6),
+        ("copied_attribute_audit", 4),
+        ("rescore_with_master_data", 2),
+        ("first_seen_features", 3),
     ],
 )
+def test_every_shuffle_is_balanced_before_adaptive_execution(spark, skewed_dir, name, shuffles):
+    with overridden(spark, AS_IF_HUGE):
+        sizes = shuffle_sizes(all_queries()[name](spark, skewed_dir))
+        unbroadcast = rows_of(all_queries()[name](spark, skewed_dir))
+    assert len(sizes) == shuffles
+    assert max(max(parts) / sum(parts) for parts in sizes) < 0.06
+    assert unbroadcast == rows_of(all_queries()[name](spark, skewed_dir))
+
+
+@pytest.mark.parametrize(
+    ("features", "passes"),
+    [
+        (lambda payments, _: history.velocity(payments), 3),
+        (lambda payments, _: history.rolling_distincts(payments), 3),
+        (history.first_seen, 3),
+        (history.with_behaviour, 4),
+    ],
+)
+def test_history_features_read_the_payments_few_times(
+    spark, skewed_dir, monkeypatch, features, passes
+):
+    # The search for huge amounts skips files by their statistics, which the counter would prevent.
+    monkeypatch.setattr(history, "_oversized_units", lambda payments: [])
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: read.add(1) is None, "boolean").asNondeterministic()
+    payments = read_table(spark, skewed_dir, "processed_history")
+    features(payments.where(counted()), read_table(spark, skewed_dir, "customers")).collect()
+    assert read.value <= passes * payments.count()
+
+
+def test_stored_rows_are_screened_against_a_change_without_a_shuffle(spark):
+    stored, change = spark.range(200_000), spark.range(0, 400_000, 2000)
+    screened = possibly_among(stored, change, "id")
+    assert sum(map(sum, shuffle_sizes(screened))) < 20_000
+    assert rows_of(screened) == rows_of(change)[:100]
+
+
+def test_a_hop_of_the_link_search_shuffles_only_what_it_reaches(spark):
+    users = spark.range(200_000).selectExpr("id AS customer_id", "id div 2 AS device", "1 devices")
+    frontier = users.where("customer_id = 8").withColumn("nearest_source", F.lit(0))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert sum(map(sum, shuffle_sizes(graphs._next_level(users, frontier, reach=1)))) < 1000
+
+
+@pytest.mark.parametrize("name", ["merchant_history_features", "common_purchase_points"])
 def test_a_join_on_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, skewed_dir, name):
     with overridden(spark, AS_IF_HUGE):
         result = all_queries()[name](spark, skewed_dir)
