@@ -167,8 +167,13 @@ def find_contamination(
 
 def without_spans(text: Column, spans: Column) -> Column:
     """The text with the ``spans`` of :func:`find_contamination` cut out and all else unchanged."""
-    data = text.cast("binary")
     firsts = F.concat(F.array(F.lit(0).cast("long")), spans["end_byte"])
     ends = F.concat(spans["first_byte"], F.array(F.octet_length(text).cast("long")))
-    kept = F.zip_with(firsts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    return F.when(F.size(spans) > 0, F.array_join(kept, "")).otherwise(text)
+
+    def cut(given: Column) -> Column:
+        kept = F.zip_with(given.firsts, given.ends, lambda a, b: given.data.substr(a + 1, b - a))
+        return F.array_join(kept.cast("array<string>"), "")
+
+    # Named inside a lambda, the text could resolve to an output column that replaces it.
+    inputs = F.struct(text.cast("binary").alias("data"), firsts.alias("firsts"), ends.alias("ends"))
+    return F.when(F.size(spans) > 0, F.transform(F.array(inputs), cut)[0]).otherwise(text)
