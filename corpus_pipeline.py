@@ -4,8 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the snapshot tha
 labels and the benchmark. It works on all that the stage before it kept, and its result is stored
 as Parquet. Every stage keeps the columns that it was given, whatever their names, and only the
 last adds any. An empty table stays empty.
+
+Run it as ``python corpus_pipeline.py SNAPSHOT TARGET``, or submit this file to a cluster.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from paywarden.llm.mixing import mix_sources
 from paywarden.llm.near_duplicates import drop_near_duplicates
 from paywarden.llm.quality import ACCEPTED_SCORE, train_quality_model
 from paywarden.llm.tables import read_table
+from paywarden.session import create_session
 from paywarden.workspace import saved
 
 # A document's language must be likelier than all the others together.
@@ -93,3 +98,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Prepare a snapshot's documents for training.")
+    parser.add_argument("snapshot", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("target", help="a new folder for the stream, in order of position")
+    arguments = parser.parse_args()
+    stream = run(create_session("corpus-pipeline"), arguments.snapshot)
+    stream.orderBy("position").write.parquet(arguments.target)
+
+
+if __name__ == "__main__":
+    main()
