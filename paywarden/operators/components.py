@@ -5,9 +5,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.operators.frames import attach
+from paywarden.operators.frames import MOST_BROADCAST_ROWS, attach
+from paywarden.operators.skew import in_oversized_group, join_spread
 from paywarden.sources.folders import Folder
-from paywarden.workspace import saved, saved_with
+from paywarden.workspace import saved_with
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -21,11 +22,16 @@ def to_stars(edges: DataFrame, scratch: Folder) -> DataFrame:
     in MapReduce and Beyond" (2014), which need about log(n) rounds even for a long chain.
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
-    edges = saved(edges, "edges", within=scratch)
+    edges, size = saved_with(edges, F.count("*"), "edges", within=scratch)
     for step in count():
         # Large star: each edge skips over its low end, to that end's least neighbour.
         lower = _least_neighbours(edges).withColumnRenamed("high", "low")
-        lifted = attach(edges, lower, ["low"]).select(
+        if size > MOST_BROADCAST_ROWS:
+            # In the end, all edges of a component share their low end.
+            joined = join_spread(edges, lower, ["low"], in_oversized_group(edges, ["low"]), high)
+        else:
+            joined = attach(edges, lower, ["low"])
+        lifted = joined.select(
             high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
         )
         # Small star: a node keeps its least low neighbour and ties the others to that one.

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from paywarden.operators import graphs
+from paywarden.operators import components, graphs
 from tests.builders import payment, payments_frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -24,7 +24,9 @@ def chain(names: list[str], frauds: tuple[str, ...] = ()) -> list[dict]:
     ]
 
 
-def test_a_long_chain_is_one_ring_and_placeholders_link_nobody(spark):
+@pytest.mark.parametrize("salted_from", [0, components.MOST_BROADCAST_ROWS])
+def test_a_long_chain_is_one_ring_and_placeholders_link_nobody(spark, monkeypatch, salted_from):
+    monkeypatch.setattr(components, "MOST_BROADCAST_ROWS", salted_from)
     names = random.Random(0).sample([f"c{number:03}" for number in range(300)], 300)
     loners = [
         payment(f"{name}{device}", customer_id=name, device_fingerprint=device)
