@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from paywarden.models import anomalies, segments
 from paywarden.operators.cleaning import clean
+from paywarden.operators.rule_mining import mine_rules
 from paywarden.operators.scoring import score
 from paywarden.plans import training
+from paywarden.queries import sql_parts as sql
 from paywarden.sources.snapshot import read_table
 from paywarden.workspace import work_path
 
@@ -33,6 +35,35 @@ def behavioural_classifier(
     return backtest.scores.drop("fraud_risk_score")
 
 
+def fraud_rule_mining(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """The simplest rules that single out earlier fraud, and how they do on later payments."""
+    return mine_rules(read_table(spark, data_dir, "processed_history"), cutoff)
+
+
+FRAUD_RULE_MINING_SQL = f"""
+WITH labelled AS (
+    SELECT transaction_ts < TIMESTAMPTZ '{CUTOFF}' AS earlier, is_fraud, list_sort(list_distinct([
+        'merchant_id=' || merchant_id, 'merchant_category=' || merchant_category,
+        'country_code=' || country_code, 'currency=' || currency, 'device_type=' || device_type,
+        if(night_transaction_flag, 'night', NULL), if(foreign_transaction_flag, 'foreign', NULL),
+        if(high_amount_flag, 'high_amount', NULL), if(online_transaction_flag, 'online', NULL),
+        if(high_risk_customer_flag, 'high_risk_customer', NULL)])) AS held
+    FROM {sql.FEATURES} WHERE is_fraud IS NOT NULL
+), qualified AS (
+    SELECT list_filter(held, lambda c, i: (mask >> (i - 1)) % 2 = 1) AS conditions,
+        count(*) FILTER (earlier) AS payment_count,
+        count(*) FILTER (earlier AND is_fraud) AS fraud_count,
+        count(*) FILTER (NOT earlier) AS later_payments,
+        count(*) FILTER (NOT earlier AND is_fraud) AS later_fraud
+    FROM (SELECT *, unnest(range(1, 1 << len(held))) AS mask FROM labelled) GROUP BY 1
+    HAVING fraud_count >= 5 AND 2 * fraud_count >= payment_count
+        AND 1000 * fraud_count >= (SELECT count(*) FROM labelled WHERE earlier AND is_fraud))
+SELECT array_to_string(conditions, ' & ') AS rule_text, * EXCLUDE (conditions) FROM qualified r
+WHERE NOT EXISTS (FROM qualified part
+    WHERE part.conditions <> r.conditions AND list_has_all(r.conditions, part.conditions))
+"""
+
+
 def model_alert_reasons(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The later payments on which the model alerts, each with the inputs that made it do so."""
     history, time = read_table(spark, data_dir, "processed_history"), F.col("transaction_ts")
