@@ -1,5 +1,7 @@
 """Text keys of the master tables, made from the numbers that upstream systems use."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def customer_key_of(account_id: Column) -> Column:
     digits = F.substr(account_id, F.lit(len(ACCOUNT_KEY_PREFIX) + 1))
     prefix = F.lit(CUSTOMER_KEY_FORMAT.partition("%")[0])
     return F.when(account_id.startswith(ACCOUNT_KEY_PREFIX), F.concat(prefix, digits))
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case, and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -78,6 +78,37 @@ FROM {sql.MESSAGES}
 """
 
 
+def error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each rejected message when wrongly typed values were repaired."""
+    job = ingestion.ErrorRouting(spark, work_path(spark, "routing"))
+    job.catch_up(_messages(spark, data_dir))
+    shown = "transaction_id", "amount", "is_online", "is_fraud"
+    return job.recover().select("sequence_number", "outcome", *shown)
+
+
+_REPAIRED_BOOLEAN = """CASE WHEN json_type(doc, '$.{0}') IN ('VARCHAR', 'BOOLEAN')
+    THEN MAP {{'true': true, 'yes': true, 'y': true, 'false': false, 'no': false, 'n': false}}[
+        lower(doc ->> '$.{0}')]
+    ELSE MAP {{1.0: true, 0.0: false}}[try_cast(doc ->> '$.{0}' AS DOUBLE)] END AS {0}"""
+ERROR_RECOVERY_SQL = rf"""
+WITH repaired AS (
+    SELECT sequence_number, doc, doc ->> '$.transaction_id' AS transaction_id,
+        CASE WHEN json_type(doc, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            OR regexp_full_match(doc ->> '$.amount', '-?[0-9]+(\.[0-9]+)?')
+            THEN try_cast(doc ->> '$.amount' AS DOUBLE) END AS amount,
+        {_REPAIRED_BOOLEAN.format("is_online")}, {_REPAIRED_BOOLEAN.format("is_fraud")}
+    FROM {sql.MESSAGES} WHERE NOT is_good)
+SELECT sequence_number,
+    CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
+        WHEN (amount IS NULL) = ((doc ->> '$.amount') IS NULL)
+            AND (is_online IS NULL) = ((doc ->> '$.is_online') IS NULL)
+            AND (is_fraud IS NULL) = ((doc ->> '$.is_fraud') IS NULL) THEN 'recovered'
+        ELSE 'unrepairable' END AS outcome,
+    if(outcome = 'recovered', COLUMNS('transaction_id|amount|is_.*'), NULL) AS '\0'
+FROM repaired
+"""
+
+
 def stream_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lake from end to end: stream, raw files, processed table, scored features."""
     features = lake_updates.stream_to_features(_messages(spark, data_dir), work_path(spark, "lake"))

@@ -13,7 +13,9 @@ from paywarden.operators.frames import union_all
 from paywarden.sources import lake
 from paywarden.streaming.job import BUFFER_BYTES, MESSAGE_BYTES, StreamJob
 from paywarden.streaming.messages import classify, decode
+from paywarden.streaming.recovery import with_repairs
 from paywarden.streaming.tables import BatchLog, LiveTable
+from paywarden.workspace import saved
 
 _REJECTED = (
     "sequence_number long, record_key string, payload string, arrival_ts timestamp, "
@@ -78,12 +80,17 @@ class MessageArchive(StreamJob):
 
 
 class ErrorRouting(StreamJob):
-    """Send each message to ``good`` or to ``errors``, which has one folder per error type."""
+    """Send each message to ``good`` or to ``errors``, which has one folder per error type.
+
+    Messages that are recovered later count as good from then on. Their repaired form is stored
+    with the good records, and the files of the error area keep them as they were sent.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.good = BatchLog(self.folder / "good", schemas.MESSAGE.toDDL())
         self.errors = BatchLog(self.folder / "errors", _REJECTED, partition_by="error_type")
+        self.recovered = BatchLog(self.good.folder / "_recovered", schemas.MESSAGE.toDDL())
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return classify(stream).drop("payment").writeStream.foreachBatch(self._route)
@@ -98,10 +105,27 @@ class ErrorRouting(StreamJob):
 
     def read(self) -> DataFrame:
         """Both outputs together; ``error_type`` is null for the good records."""
-        finished = range(self.errors.last_batch() + 1)
-        both = union_all([self.good.read(finished), self.errors.read(finished)])
+        recovered, finished = self.recovered.read(), range(self.errors.last_batch() + 1)
+        errors = self.errors.read(finished).join(recovered, "sequence_number", "left_anti")
+        both = union_all([self.good.read(finished), recovered, errors])
         return both.select("sequence_number", "error_type", "payload")
 
+    def recover(self) -> DataFrame:
+        """Repair what can be repaired of the errors that no earlier run has looked at.
+
+        A run takes effect whole or not at all, and the stream may go on meanwhile. Returns those
+        errors' ``sequence_number`` and ``outcome``, with the fields of each recovered payment.
+        """
+        run = self.recovered.last_batch() + 1
+        start = self.recovered.figures(run - 1)["until"] if run else 0
+        batches = range(start, self.errors.last_batch() + 1)
+        judged = saved(with_repairs(self.errors.read(batches)).drop("payload"), "repairs")
+        repaired = judged.where(F.isnotnull("repaired")).withColumnRenamed("repaired", "payload")
+        self.recovered.append(run, repaired[schemas.MESSAGE.names], until=F.lit(batches.stop))
+        payments = decode(self.recovered.read(range(run, run + 1)))
+        outcomes = judged.join(payments, "sequence_number", "left")
+        return outcomes.select("sequence_number", "outcome", *schemas.PAYMENT_FIELDS)
+
 
 class ErrorLanding(StreamJob):
     """Keep just the messages that cannot be decoded, whole, in one folder per error type."""

@@ -246,6 +246,33 @@ def test_only_standard_json_is_a_good_record_however_deep_or_long(spark, produce
         assert rows_of(rows, "transaction_id") == [("deep",), ("long",)]
 
 
+def test_recovery_moves_repairable_errors_to_the_good_records_once(
+    spark, producer, tmp_path, monkeypatch
+):
+    repairable = [{"amount": "-10.50"}, {"is_online": "YES", "is_fraud": 0}, {"is_fraud": "n"}]
+    hopeless = [{"amount": a} for a in ("12,40", " 1", "1e3", "1.", "", True)]
+    hopeless += [{"is_online": "1"}, {"is_online": 2}, {"amount": "1", "is_fraud": "maybe"}]
+    sent = {n: record(f"t{n}", **fields) for n, fields in enumerate(repairable + hopeless)}
+    job = ingestion.ErrorRouting(spark, str(tmp_path / "job"))
+    job.catch_up(producer.send_records(sent | {20: [1], 21: record("good")}))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Folder, "write_marker", None)
+        job.recover()
+    assert rows_of(job.recover(), "sequence_number", "outcome", "amount", "is_online") == [
+        (0, "recovered", -10.5, False),
+        (1, "recovered", 10.0, True),
+        (2, "recovered", 10.0, False),
+        *((number, "unrepairable", None, None) for number in range(3, len(sent))),
+        (20, "unreadable", None, None),
+    ]
+    job.catch_up(producer.send_records({30: record("later", amount="7")}))
+    assert rows_of(job.recover()) == [(30, "recovered", *record("later", amount=7.0).values())]
+    assert job.recover().isEmpty()
+    found = rows_of(job.read(), "sequence_number", "error_type")
+    assert [number for number, error in found if not error] == [0, 1, 2, 21, 30]
+    assert len(found) == len(sent) + 3
+
+
 def folders_of(rows) -> set[str]:
     return {path.rpartition("/")[0] for path in rows.inputFiles()}
 
