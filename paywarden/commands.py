@@ -10,13 +10,14 @@ from paywarden.functions.rules import DEFAULT_RULES, RiskRules
 from paywarden.models.scorecard import Scorecard
 from paywarden.operators.scoring import scorable
 from paywarden.plans import batches, compaction, lake_jobs, master_data, summaries, training
+from paywarden.plans.erasure import erase_customers
 from paywarden.plans.master_data import current_masters
 from paywarden.plans.merge import merge_into_processed
 from paywarden.plans.reporting import print_rows, print_table
 from paywarden.queries import all_queries
 from paywarden.sources import deliveries, lake
 from paywarden.sources.catalog import CatalogTable
-from paywarden.sources.folders import require_apart
+from paywarden.sources.folders import Folder, require_apart
 from paywarden.streaming import alerts, ingestion, lake_updates, scoring, totals
 from paywarden.streaming.job import BUFFER_BYTES, INTERVAL_SECONDS, StreamJob
 from paywarden.streaming.messages import open_stream
@@ -225,18 +226,43 @@ def export_masters(spark: SparkSession, masters_path: str, target_path: str) ->
 
 
 def update_customers(
-    spark: SparkSession, files_path: str, table_path: str, masters_path: str | None = None
+    spark: SparkSession,
+    files_path: str,
+    table_path: str,
+    masters_path: str | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Apply delivered CSV files to the stored customer table.
 
     With --masters-path the customers found there are first added to the table.
     """
-    table = master_data.CustomerTable(spark, table_path)
+    table = master_data.CustomerTable(spark, table_path, buckets)
     if masters_path:
         table.add(current_masters(spark, masters_path)["customers"])
     table.apply(deliveries.read_master_files(spark, files_path))
 
 
+def erase(
+    spark: SparkSession,
+    ids_path: str,
+    customers_path: str,
+    accounts_path: str,
+    raw_path: str,
+    processed_path: str,
+    features_path: str,
+) -> None:
+    """Erase the customers whose ids stand in text files, one to a line, and print a receipt."""
+    paths = {
+        "customers": customers_path,
+        "accounts": accounts_path,
+        "raw_transactions": raw_path,
+        "processed_history": processed_path,
+        "features": features_path,
+    }
+    receipt = erase_customers(spark.read.text(ids_path).toDF("customer_id"), paths)
+    print_table("erased and kept rows", receipt.orderBy(*receipt.columns))
+
+
 def train(spark: SparkSession, processed_path: str, cutoff: datetime, run_path: str) -> None:
     """Train the fraud model up to a time such as 2025-11-01T00:00Z, and test it on the rest."""
     processed = lake.read_processed(spark, processed_path)
@@ -307,6 +333,12 @@ def stream(
     _follow(_STREAM_JOBS[job](spark, target_path), messages, interval_seconds, once)
 
 
+def recover_errors(spark: SparkSession, target_path: str) -> None:
+    """Repair wrongly typed values in the error area of the route-errors job at --target-path."""
+    job = ingestion.ErrorRouting(spark, Folder(spark, target_path).existing().path)
+    print_table("new errors", job.recover().groupBy("outcome").count())
+
+
 def stream_checks(
     spark: SparkSession,
     source: str,
@@ -395,11 +427,13 @@ COMMANDS = (
     load_masters,
     export_masters,
     update_customers,
+    erase,
     train,
     explain_alerts,
     calibrate,
     score_calibrated,
     stream,
+    recover_errors,
     stream_checks,
     stream_model,
     query,

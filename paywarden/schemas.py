@@ -40,6 +40,7 @@ PAYMENT_FIELDS = tuple(PAYMENT.names)
 ARRIVAL_DAY = ("year", "month", "day")
 
 RAW = extended(PAYMENT, year=_TEXT, month=_TEXT, day=_TEXT)
+RAW_LINES = _columns(line=_TEXT, year=_TEXT, month=_TEXT, day=_TEXT)
 PROCESSED = extended(RAW, transaction_ts=T.TimestampType())
 # As the jobs that upsert store it: with a payment's number of copies, the merge that wrote the
 # row, and the day of the row that it replaced. Other readers do not see these columns.

@@ -15,6 +15,11 @@ def has_day_folders(folder: Folder) -> bool:
     return any(name.startswith("year=") for name in folder.names())
 
 
+def has_landing_log(folder: Folder) -> bool:
+    """Whether a stream writes the folder. Readers then see just the files that it has logged."""
+    return (folder / "_spark_metadata").exists()
+
+
 def since(rows: DataFrame, first_day: date | None) -> DataFrame:
     """The rows that arrived from a day on, if one is given. No file of an older day is touched."""
     return rows.where(arrival_date() >= first_day) if first_day else rows
@@ -31,8 +36,7 @@ def read_raw(spark: SparkSession, path: str, first_day: date | None = None) -> D
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw area without parsing: each non-empty ``line`` and its arrival day."""
-    reader = spark.read.schema("line string, year string, month string, day string")
-    lines = reader.text(path)
+    lines = spark.read.schema(schemas.RAW_LINES).text(path)
     # Without any day folder Spark would look for the day's columns inside the text.
     return lines.where("line <> ''") if has_day_folders(Folder(spark, path)) else lines.limit(0)
 
@@ -49,7 +53,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def require_landed_files(spark: SparkSession, path: str, first_day: date | None = None) -> None:
     """Fail if a landed file is gone, before a job begins to replace its target with less."""
-    if (Folder(spark, path) / "_spark_metadata").exists():
+    if has_landing_log(Folder(spark, path)):
         since(list_files(spark, path), first_day).agg(F.sum("length")).collect()
 
 

@@ -8,15 +8,17 @@ finishes any change that was begun. One writer at a time is assumed.
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paywarden import schemas
+from paywarden.sources import lake
 from paywarden.sources.folders import Folder
 
 BROADCAST_BYTES = 64 * 2**20
@@ -26,7 +28,6 @@ REPLACED_IN = "replaced_in"
 _BYTES_PER_HASHED_ROW = 100
 _ENTRY, _EMPTIED = "entry.json", "emptied"
 _CONCURRENT_FOLDERS = 16
-_PLAIN_PARTITION = re.compile(r"\w+=\w+(/\w+=\w+)*")
 
 
 def partition_path(partition_by: Sequence[str] = schemas.ARRIVAL_DAY) -> Column:
@@ -34,13 +35,6 @@ def partition_path(partition_by: Sequence[str] = schemas.ARRIVAL_DAY) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in partition_by))
 
 
-def _require_plain(partitions: Collection[str]) -> None:
-    """Partition values come from the data, and must not be able to name any other folder."""
-    for partition in partitions:
-        if not _PLAIN_PARTITION.fullmatch(partition):
-            raise ValueError(f"{partition!r} is not the name of a partition folder")
-
-
 def _each(action: Callable, *arguments: Collection) -> None:
     """Do something to several folders at once, as most of the time goes in waiting for storage."""
     with ThreadPoolExecutor(_CONCURRENT_FOLDERS) as pool:
@@ -48,7 +42,11 @@ def _each(action: Callable, *arguments: Collection) -> None:
 
 
 class PartitionedTable:
-    """Partitions are days or hash buckets: few enough to list, and named by their folders."""
+    """Partitions are days or hash buckets: few enough to list, and named by their folders.
+
+    A table without partition columns is the one partition "", and has its journal beside it. With
+    ``as_lines`` the files are the raw area's gzip lines.
+    """
 
     def __init__(
         self,
@@ -56,17 +54,22 @@ class PartitionedTable:
         path: str,
         schema: T.StructType,
         partition_by: Sequence[str] = schemas.ARRIVAL_DAY,
+        as_lines: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._pending = self.folder / "_journal" / "pending"
-        self._applied = self.folder / "_journal" / "applied"
+        self._as_lines = as_lines
+        journal = Folder(spark, path.rstrip("/") + ("/_journal" if partition_by else "._journal"))
+        self._pending, self._applied = journal / "pending", journal / "applied"
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the files of the given partitions."""
-        rows = self.spark.read.schema(self.schema).parquet(self.folder.path)
+        if self._as_lines:
+            rows = lake.read_raw_lines(self.spark, self.folder.path)
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(self.folder.path)
         if partitions is not None:
             rows = rows.where(partition_path(self.partition_by).isin(*partitions))
         return rows.select(*self.schema.names)
@@ -85,6 +88,13 @@ class PartitionedTable:
     def has_applied(self, change: str) -> bool:
         return (self._applied / change).exists()
 
+    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole contents of ``partitions``; they may derive from this table."""
+        if partitions:
+            with self._pending.scratch("change") as staging:
+                kept = self._stage(rows.select(*self.schema.names), staging / "kept")
+                self._commit(staging, uuid.uuid4().hex, list(partitions), {"kept": kept["filled"]})
+
     def upsert(self, rows: DataFrame, key: str, change: str) -> None:
         """Add ``rows``, and drop the stored rows with the same text ``key``.
 
@@ -101,7 +111,6 @@ class PartitionedTable:
                 key_bytes=F.sum(F.when(replaces, F.octet_length(key) + _BYTES_PER_HASHED_ROW)),
             )
             vacated, filled = added["vacated"], {"added": added["filled"]}
-            _require_plain(vacated + added["filled"])
             if vacated:
                 outgoing = self._staged(staging / "added").where(replaces).select(key)
                 if added["key_bytes"] <= BROADCAST_BYTES:
@@ -109,17 +118,26 @@ class PartitionedTable:
                 else:
                     kept = self._clustered(self.read(vacated).join(outgoing, key, "left_anti"))
                 filled["kept"] = self._stage(kept, staging / "kept")["filled"]
-            # Once the entry is written, the change is certain to happen.
-            entry = {"change": change, "vacated": vacated, "filled": filled}
-            staging.write_marker(_ENTRY, json.dumps(entry))
-            self._publish(staging)
+            self._commit(staging, change, vacated, filled)
 
     def replace_with_nothing(self, partitions: Collection[str]) -> None:
         """Overwrite partitions with no rows, which a partitioned write would skip."""
-        _require_plain(partitions)
+        self._require_plain(partitions)
         nothing = self.spark.read.schema(self.schema).parquet().drop(*self.partition_by)
         paths = [(self.folder / name).path for name in partitions]
-        _each(lambda path: nothing.write.parquet(path, mode="overwrite"), paths)
+        _each(lambda path: self._writer(nothing).save(path, mode="overwrite"), paths)
+
+    def _require_plain(self, partitions: Collection[str]) -> None:
+        """Partition values come from the data, and must not be able to name any other folder."""
+        plain = re.compile("/".join(rf"{name}=\w+" for name in self.partition_by))
+        for partition in partitions:
+            if not plain.fullmatch(partition):
+                raise ValueError(f"{partition!r} is not the name of a partition folder")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._as_lines:
+            return rows.write.format("text").option("compression", "gzip")
+        return rows.write.format("parquet")
 
     def _occupied(self) -> Column:
         return F.collect_set(partition_path(self.partition_by))
@@ -132,12 +150,21 @@ class PartitionedTable:
         figures["filled"] = self._occupied()
         observation = Observation()
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-        rows.write.partitionBy(*self.partition_by).parquet(folder.path)
+        self._writer(rows).partitionBy(*self.partition_by).save(folder.path)
         return observation.get
 
     def _staged(self, folder: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.path)
 
+    def _commit(
+        self, staging: Folder, change: str, vacated: list[str], filled: dict[str, list[str]]
+    ) -> None:
+        """Write the journal's entry, after which the change is certain to happen, and apply it."""
+        self._require_plain(sum(filled.values(), vacated))
+        entry = {"change": change, "vacated": vacated, "filled": filled}
+        staging.write_marker(_ENTRY, json.dumps(entry))
+        self._publish(staging)
+
     def _publish(self, staging: Folder) -> None:
         entry = json.loads(staging.read_marker(_ENTRY))
         if self.has_applied(entry["change"]):
