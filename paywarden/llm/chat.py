@@ -8,7 +8,6 @@ A conversation of very many turns is first divided into sections, which go to di
 together with the few turns that they repeat.
 """
 
-import hashlib
 import os
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
@@ -22,21 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.llm.batches import map_rows
-from paywarden.llm.chat_template import BEGIN, END, escape, parse_turns, role_line, unescape
+from paywarden.llm.chat_template import BEGIN, END, escape, role_line
 from paywarden.operators.frames import attach, broadcast_if_few, union_all
 from paywarden.operators.ordered import with_rank
 from paywarden.session import shuffle_partitions
 from paywarden.workspace import saved, saved_with
 
+SECTION_TURNS = 1024
 WINDOW = (
-    "conv_id long, first_turn long, new_turns int, repeated_turns int, text string, "
-    "loss_spans array<struct<first:long,end:long>>, token_ids array<int>, "
+    "conv_id long, conv_turns long, first_turn long, new_turns int, repeated_turns int, "
+    "text string, loss_spans array<struct<first:long,end:long>>, token_ids array<int>, "
     "loss_mask array<boolean>, over_budget boolean"
 )
-_DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long, n_windows long"
-)
 _DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
@@ -101,11 +97,15 @@ def _window(repeated: list[_Turn], new: list[_Turn]) -> dict:
 
 
 def _in_sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """Each turn in its ``section``, and as a ``borrowed`` copy in those that may repeat it."""
+    """Each turn in its ``section``, and as a ``borrowed`` copy in those that may repeat it.
+
+    ``turns`` is the length of a conversation that has several sections, and otherwise 0.
+    """
     lengths = turns.groupBy("conv_id").agg(F.count("*").alias("turns"))
     long = lengths.where(F.col("turns") > section_turns)
     long, size = saved_with(long, F.count("*"), "long-chats")
-    whole = {"section": F.lit(0).cast("long"), "borrowed": F.lit(False)}
+    zero = F.lit(0).cast("long")
+    whole = {"section": zero, "borrowed": F.lit(False), "turns": zero}
     if not size:
         return turns.withColumns(whole)
     long = broadcast_if_few(long, size)
@@ -117,7 +117,7 @@ def _in_sections(turns: DataFrame, section_turns: int, history_turns: int) -> Da
     needed_until = F.when(is_system, final).otherwise(F.least(place + history_turns, final))
     own, last = (F.floor(turn / section_turns) for turn in (place, needed_until))
     copies = ranked.withColumn("section", F.explode(F.sequence(own, last)))
-    divided = copies.select(*turns.columns, "section", (F.col("section") > own).alias("borrowed"))
+    divided = copies.withColumn("borrowed", F.col("section") > own).select(*turns.columns, *whole)
     return union_all([attach(turns, long, ["conv_id"], "left_anti").withColumns(whole), divided])
 
 
@@ -125,12 +125,12 @@ def format_conversations(
     turns: DataFrame,
     budget: Budget = Budget(),
     tokenizer_path: str | None = None,
-    section_turns: int = 1024,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """The windows of ``turns`` (conv_id, turn, role, text), in the columns of :data:`WINDOW`.
 
-    A window holds ``repeated_turns``, then ``new_turns`` of which the first is the conversation's
-    ``first_turn`` (from 0). ``loss_spans`` are the code points of ``text`` to learn, and
+    A window holds ``repeated_turns``, then ``new_turns`` that begin at ``first_turn`` (from 0)
+    of all ``conv_turns``. ``loss_spans`` are the code points of ``text`` to learn, and
     ``loss_mask`` marks the same among the ``token_ids``. Nothing is cut off: a turn that does not
     fit beside the system turn gets a window of its own, which is marked ``over_budget``.
 
@@ -161,6 +161,7 @@ def format_conversations(
                 window = _window([own[turn] for turn in repeated], [own[turn] for turn in new])
                 yield window | {
                     "conv_id": conv_id,
+                    "conv_turns": section[0]["turns"] or len(section),
                     "first_turn": number * section_turns + new.start - borrowed,
                     "over_budget": len(window["token_ids"]) > budget.tokens,
                 }
@@ -177,33 +178,3 @@ def format_conversations(
         .sortWithinPartitions("conv_id", "section", *_TURN_ORDER)
     )
     return map_rows(sections, format_sections, WINDOW)
-
-
-def _digests(windows: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, own in groupby(windows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
-        for window in own:
-            for role, text in list(parse_turns(window["text"]))[window["repeated_turns"] :]:
-                turns.update(f"{role}\n{text}\n".encode())
-                totals["n_turns"] += 1
-            for span in window["loss_spans"]:
-                learned = unescape(window["text"][span["first"] : span["end"]])
-                loss.update(learned.encode())
-                totals["loss_chars"] += len(learned)
-            totals["formatted_chars"] += len(window["text"])
-            totals["n_windows"] += 1
-        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-        yield {"conv_id": conv_id} | totals | digests
-
-
-def read_back(windows: DataFrame) -> DataFrame:
-    """Per conversation, counts and SHA-256 digests of what its formatted windows hold.
-
-    ``turns_sha256`` covers each turn's role and text, each followed by a line feed, and
-    ``loss_sha256`` the unescaped text under the mask. A digest cannot be computed in parts, so a
-    conversation streams through one task here, a window at a time.
-    """
-    texts = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
-    ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return map_rows(ordered, _digests, _DIGESTS)

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from paywarden.llm.chat import Budget, format_conversations, read_back
+from paywarden.llm.chat import Budget, format_conversations
+from paywarden.llm.chat_audit import read_back
 from paywarden.llm.chat_template import CONTROL_STRINGS, escape, parse_turns, unescape
 from paywarden.session import overridden
 from tests.builders import frame
@@ -56,7 +57,8 @@ def test_every_turn_and_target_reads_back_once(spark, section_turns):
     turns = with_clashes(turns, "section", "rank", "row", "turns", "borrowed")
     with overridden(spark, TINY_BATCHES):
         windows = format_conversations(turns, Budget(128, 2, 48), section_turns=section_turns)
-        assert_same_rows(rows_of(read_back(windows), *DIGESTS), digests(rows))
+        for arranged in (windows, windows.repartition(3, "text")):
+            assert_same_rows(rows_of(read_back(arranged), *DIGESTS), digests(rows))
 
 
 @pytest.mark.parametrize("section_turns", [16, 1024])
