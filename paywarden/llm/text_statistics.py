@@ -19,6 +19,8 @@ _CHARACTERS = {
     "symbol_share": set(string.punctuation) - set(_SENTENCE_MARKS),
 }
 _KINDS = np.array([[chr(b) in kind for kind in _CHARACTERS.values()] for b in range(256)], float)
+# Distinct words are counted in stretches. Over a whole text their share would fall with its length.
+_WORDS_PER_STRETCH = 100
 
 STATISTICS = (
     *_CHARACTERS,
@@ -36,15 +38,15 @@ STATISTICS = (
 def _of_text(text: bytes, words: np.ndarray, trigrams: np.ndarray) -> list[float]:
     histogram = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    frequencies = tally(words)[1]
+    stretch = np.arange(len(words), dtype=np.uint64) // _WORDS_PER_STRETCH
     size = max(len(words), 1)
     return [
         *(histogram @ _KINDS / max(len(text), 1)),
         len(words),
         len(text) / size,
         len(words) / max(len(lines), 1),
-        len(frequencies) / size,
-        (frequencies.max(initial=1) - 1) / size,
+        len(tally(words + stretch)[0]) / size,
+        (tally(words)[1].max(initial=1) - 1) / size,
         np.count_nonzero(words[1:] == words[:-1]) / size,
         (len(trigrams) - len(tally(trigrams)[0])) / size,
         (len(lines) - len(set(lines))) / max(len(lines), 1),
