@@ -12,12 +12,14 @@ numbers each source's documents and joins them to it.
 
 import heapq
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paywarden.operators.frames import attach
 from paywarden.session import shuffle_partitions
@@ -88,6 +90,13 @@ def _quotas(
     return [size if n == once else n * block_size for size, once, n in zip(sizes, needed, given)]
 
 
+def _small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A broadcast table of sources, buckets or slots, of which there are a bounded number."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def _numbered(rows: DataFrame, total: int) -> DataFrame:
     """Add each row's ``rank`` from 0 within its source, in the order of ``draw``.
 
@@ -97,12 +106,14 @@ def _numbered(rows: DataFrame, total: int) -> DataFrame:
     per_bucket = total // (_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
     fraction = F.shiftrightunsigned("draw", 12) / 2**52
     rows = rows.withColumn("bucket", F.floor(fraction * F.ceil(F.col("size") / per_bucket)))
-    earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
-    counts = rows.groupBy("stream", "bucket").count()
-    starts = counts.select("stream", "bucket", earlier.alias("start"))
+    buckets, numbered = [], Counter()
+    for stream, bucket, count in sorted(rows.groupBy("stream", "bucket").count().collect()):
+        buckets.append((stream, bucket, numbered[stream]))
+        numbered[stream] += count
+    starts = _small_table(rows.sparkSession, buckets, "stream long, bucket long, start long")
     inside = Window.partitionBy("stream", "bucket").orderBy(fraction, "draw")
     rank = F.col("start") + F.row_number().over(inside) - 1
-    return rows.join(F.broadcast(starts), ["stream", "bucket"]).withColumn("rank", rank)
+    return rows.join(starts, ["stream", "bucket"]).withColumn("rank", rank)
 
 
 def mix_sources(
@@ -140,22 +151,16 @@ def mix_sources(
     sizes = {source: size for source, size in sizes.items() if weights.get(source, 0) > 0}
     shares = _shares([weights[source] for source in sizes])
     order, period = pfair_period(shares), max(sum(shares), 1)
-
-    def table(**columns: Sequence) -> DataFrame:
-        typed = {n: pa.array(v, "string" if n == "source" else "int64") for n, v in columns.items()}
-        return F.broadcast(docs.sparkSession.createDataFrame(pa.table(typed)))
-
-    streams = table(
-        source=list(sizes),
-        stream=range(len(sizes)),
-        size=list(sizes.values()),
-        share=shares,
-        quota=_quotas(list(sizes.values()), order, block_size, slots),
+    quotas = _quotas(list(sizes.values()), order, block_size, slots)
+    streams = _small_table(
+        docs.sparkSession,
+        zip(sizes, range(len(sizes)), sizes.values(), shares, quotas),
+        "source string, stream long, size long, share long, quota long",
     )
-    turns = table(
-        stream=[stream for stream, own in enumerate(order) for _ in own],
-        turn=[turn for own in order for turn in range(len(own))],
-        offset=[slot for own in order for slot in own],
+    turns = _small_table(
+        docs.sparkSession,
+        ((stream, *turn) for stream, own in enumerate(order) for turn in enumerate(own)),
+        "stream long, turn long, offset long",
     )
     draw = F.xxhash64(*keys, F.lit(seed)).alias("draw")
     wrapped = docs.select(F.struct("*").alias("row"), "source", draw)
