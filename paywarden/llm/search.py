@@ -9,10 +9,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from paywarden.operators.frames import first_per_key
+from paywarden.session import shuffle_partitions
 from paywarden.workspace import saved_with
 
 _FIRST_DEPTH = 4
@@ -86,16 +87,15 @@ def _search_shard(queries: pa.Table, shard: pa.Table, *, k: int) -> pa.Table:
     return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])
 
 
-def _dealt(rows: DataFrame, part: str, part_size: int) -> tuple[DataFrame, Column]:
-    """The usable vectors with the number of their ``part``, and a generator of all numbers."""
+def _dealt(rows: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:
+    """The usable vectors with the number of their ``part``, and how many parts there are."""
     vectors = rows.select(
         F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>")
     ).where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
     distinct = first_per_key(vectors, ["id"], [F.col("vector")])
     table, size = saved_with(distinct, F.count("*"), f"vectors-by-{part}")
     parts = size // part_size + 1
-    numbered = table.withColumn(part, F.pmod(F.hash("id"), F.lit(parts)))
-    return numbered, F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    return table.withColumn(part, F.pmod(F.hash("id"), F.lit(parts))), parts
 
 
 def top_k(
@@ -112,10 +112,19 @@ def top_k(
     """
     if min(k, shard_size, block_size) < 1:
         raise ValueError("k and the sizes must be at least 1")
-    blocks, every_block = _dealt(queries, "block", block_size)
-    shards, every_shard = _dealt(vectors, "shard", shard_size)
-    asking = blocks.withColumn("shard", every_shard).groupBy("block", "shard")
-    answering = shards.withColumn("block", every_block).groupBy("block", "shard")
+    asking, blocks = _dealt(queries, "block", block_size)
+    answering, shards = _dealt(vectors, "shard", shard_size)
+    tasks = min(blocks * shards, shuffle_partitions(vectors.sparkSession))
+    # Searches take turns over the tasks, which Spark would size by their bytes and not their work.
+    task = ((F.col("block").cast("long") * shards + F.col("shard")) % tasks).cast("int")
+
+    def meeting_every(rows: DataFrame, part: str, parts: int) -> GroupedData:
+        copied = rows.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        dealt = copied.withColumn("task", task).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "block", "shard")
+
+    asking = meeting_every(asking, "shard", shards)
+    answering = meeting_every(answering, "block", blocks)
     found = asking.cogroup(answering).applyInArrow(
         partial(_search_shard, k=k), "query_id long, vec_id long, score long"
     )

@@ -31,8 +31,8 @@ def test_shards_and_blocks_give_the_exact_result(spark, dimensions, spread):
     queries = {n: vector for n, vector in vectors.items() if n % 10 == 0} | {999: vectors[7]}
     tables = (frame(spark, rows.items(), VECTORS) for rows in (queries, vectors))
     found = top_k(*tables, k=5, shard_size=70, block_size=10)
+    assert "Join" not in plan_of(found) and plan_of(found).count("Exchange") == 3
     assert rows_of(found) == every_pair(queries, vectors, 5)
-    assert "Join" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
 def test_the_search_stops_when_the_bound_cannot_beat_the_kth_score():
