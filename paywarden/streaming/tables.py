@@ -26,6 +26,7 @@ GROWING_SNAPSHOT_EVERY = 8192
 # The lengths of the runs of batches that are merged, each a multiple of the one before.
 MERGED_RUNS = (32, 1024)
 
+_MOST_FETCHED_MARKERS = 10_000
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -44,6 +45,7 @@ class BatchLog:
         self.schema = schema
         self.partition_by = partition_by
         self._markers = folder / "_batches"
+        self._fetched: dict[range, dict[str, Any]] = {}
 
     def last_batch(self) -> int:
         """The number of the newest finished batch, found by bisection; -1 if there is none."""
@@ -74,7 +76,7 @@ class BatchLog:
         """Finish a batch that has no rows, without running a job."""
         if self.figures(batch) is None:
             self._merge_runs_before(batch)
-            self._markers.write_marker(str(batch), json.dumps({"rows": 0}))
+            self._mark_empty(range(batch, batch + 1))
 
     def read(
         self, batches: range | None = None, partitions: Collection[Any] | None = None
@@ -97,8 +99,15 @@ class BatchLog:
         return union_all(parts).drop("run")
 
     def _marker(self, run: range) -> dict[str, Any] | None:
-        marker = self._markers.read_marker(_marker_name(run))
-        return None if marker is None else json.loads(marker)
+        """A marker never changes, so those in use are fetched from storage only once."""
+        if run not in self._fetched and (text := self._markers.read_marker(_marker_name(run))):
+            if len(self._fetched) >= _MOST_FETCHED_MARKERS:
+                self._fetched.clear()
+            self._fetched[run] = json.loads(text)
+        return self._fetched.get(run)
+
+    def _mark_empty(self, run: range) -> None:
+        self._markers.write_marker(_marker_name(run), json.dumps({"rows": 0}))
 
     def _place(self, run: range) -> tuple[Folder, str]:
         """The root of a run's files, and the name of their folder below any partition."""
@@ -122,8 +131,12 @@ class BatchLog:
     def _merge_runs_before(self, batch: int) -> None:
         for length in MERGED_RUNS:
             run = range(batch - length, batch)
-            if batch and batch % length == 0 and self._marker(run) is None:
+            if not batch or batch % length or self._marker(run):
+                continue
+            if any(marker["rows"] for _, marker in self._runs_covering(run)):
                 self._store(run, self.read(run))
+            else:
+                self._mark_empty(run)
 
     def _store(self, run: range, rows: DataFrame, **figures: Column) -> dict[str, Any]:
         figures["rows"] = F.count("*")

@@ -94,7 +94,10 @@ def stop_at_marker(monkeypatch, run, position: int) -> None:
 
 
 @pytest.mark.parametrize("job_class", JOBS, ids=lambda job_class: job_class.__name__)
-def test_batches_out_of_order_with_restarts(spark, awkward_dir, producer, tmp_path, job_class):
+def test_batches_out_of_order_with_restarts(
+    spark, awkward_dir, producer, tmp_path, monkeypatch, job_class
+):
+    monkeypatch.setattr(tables, "MERGED_RUNS", (2,))
     rows = read_rows(awkward_dir, "stream_records")
     for portion in (rows[0::3], rows[1::3], [], rows[2::3]):
         result = job_class(spark, str(tmp_path / "job")).catch_up(producer.send(portion))
@@ -297,6 +300,7 @@ def test_a_late_resend_reads_back_only_to_the_payment_s_first_batch(
     spark, producer, tmp_path, monkeypatch
 ):
     job, read, starts = totals.CustomerState(spark, f"{tmp_path}/job"), tables.BatchLog.read, []
+    monkeypatch.setattr(tables, "MERGED_RUNS", (2, 4))
     for number in range(5):
         producer.send_records({10 + number: record(f"t{number}", amount=number)})
         os.utime(data_files(producer.folder)[-1], (1e9 + number, 1e9 + number))
