@@ -28,6 +28,11 @@ REPLACED_IN = "replaced_in"
 _BYTES_PER_HASHED_ROW = 100
 _ENTRY, _EMPTIED = "entry.json", "emptied"
 _CONCURRENT_FOLDERS = 16
+# With these options, a partitioned write of no rows leaves its folder without any file.
+_TO_NOTHING = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def partition_path(partition_by: Sequence[str] = schemas.ARRIVAL_DAY) -> Column:
@@ -121,11 +126,15 @@ class PartitionedTable:
             self._commit(staging, change, vacated, filled)
 
     def replace_with_nothing(self, partitions: Collection[str]) -> None:
-        """Overwrite partitions with no rows, which a partitioned write would skip."""
+        """Overwrite partitions with no rows, which a write to the whole table would skip."""
         self._require_plain(partitions)
-        nothing = self.spark.read.schema(self.schema).parquet().drop(*self.partition_by)
-        paths = [(self.folder / name).path for name in partitions]
-        _each(lambda path: self._writer(nothing).save(path, mode="overwrite"), paths)
+        nothing = self.spark.read.schema(self.schema).parquet()
+
+        def overwrite(partition: str) -> None:
+            writer = self._writer(nothing).partitionBy(*self.partition_by).options(**_TO_NOTHING)
+            writer.save((self.folder / partition).path, mode="overwrite")
+
+        _each(overwrite, partitions)
 
     def _require_plain(self, partitions: Collection[str]) -> None:
         """Partition values come from the data, and must not be able to name any other folder."""

@@ -104,9 +104,12 @@ def stream_to_features(
     one_line = F.replace(F.replace("payload", F.lit("\n")), F.lit("\r")).alias("payload")
     landing = RawLanding(spark, f"{lake_path}/raw")
     good = decode(messages).select(one_line, "arrival_ts")
-    landing.start(good, interval_seconds=None).awaitTermination()
-    errors = ErrorLanding(spark, f"{lake_path}/raw/errors")
-    errors.start(messages, interval_seconds=None).awaitTermination()
+    errors = ErrorLanding(spark, f"{lake_path}/raw/errors").start(messages, interval_seconds=None)
+    try:
+        landing.start(good, interval_seconds=None).awaitTermination()
+        errors.awaitTermination()
+    finally:
+        errors.stop()
     lake.require_landed_files(spark, landing.raw_path, first_day)
     write_processed("clean", lake.read_raw(spark, landing.raw_path, first_day), processed_path)
     processed = lake.read_processed(spark, processed_path)
