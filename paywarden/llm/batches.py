@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,17 @@ from pyspark.sql.types import StructType
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 CHUNK_BYTES = 2**19
 _BYTES_PER_ROW = 32
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless it has been set.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default come to more
+    than a broadcast model does. The work is done in chunks, so it gains nothing from that size.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * CHUNK_BYTES)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:

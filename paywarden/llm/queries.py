@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywarden.llm import warc
+from paywarden.llm.batches import prefer_small_batches
 from paywarden.llm.decontamination import find_contamination
 from paywarden.llm.language import train_language_identifier
 from paywarden.llm.license_templates import BASE_PHRASES
@@ -72,6 +73,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under the n-gram counts of six sevenths of them."""
+    prefer_small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     model = train_ngram_model(docs.where(~held_out(7)))
     train_tokens = F.lit(model.total_tokens).cast("long").alias("train_tokens")
