@@ -126,7 +126,7 @@ def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
     ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 8)
     found = {"probed": probed, "exact": _exact_counts(tokens, counts, keys)}
     answers = {name: packed(np.split(values, ends)[:-1]) for name, values in found.items()}
-    return pa.table({"asker": asked["asker"], "keys": asked["keys"], **answers})
+    return pa.table({"asker": asked["asker"], "answerer": asked["shard"], **answers})
 
 
 def _by_routing(texts: DataFrame, model: NgramModel, scorer: _Scorer, schema: str) -> DataFrame:
@@ -134,18 +134,21 @@ def _by_routing(texts: DataFrame, model: NgramModel, scorer: _Scorer, schema: st
     # Shards are copied until each copy is asked about as much as one batch asks in all.
     copies = batches // shards + 1
 
-    def ask(batch: pa.Table) -> pa.Table:
+    def distinct_keys(batch: pa.Table) -> np.ndarray:
         keys, exists, _ = ngram_keys(batch["text"], scorer.order)
-        columns = by_shard(shards, tally(keys[exists])[0])
+        return tally(keys[exists])[0]
+
+    def ask(batch: pa.Table) -> pa.Table:
+        columns = by_shard(shards, distinct_keys(batch))
         return pa.table({**columns, "asker": pa.repeat(batch["batch"][0], len(columns["shard"]))})
 
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        known = unpacked(answers["keys"], np.uint64)
+        # In the order of their shards the answers follow the keys, which need not come back.
+        asked, answers = distinct_keys(batch), answers.sort_by("answerer")
         probed, exact = unpacked(answers["probed"], float), unpacked(answers["exact"], np.int64)
-        order = np.argsort(known)
 
         def counter(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            places = order[np.searchsorted(known, keys, sorter=order)]
+            places = np.searchsorted(asked, keys)
             return probed[places], exact[places]
 
         parts = (rows[part] for rows in batch.to_batches() for part in chunks(rows["text"]))
@@ -159,7 +162,7 @@ def _by_routing(texts: DataFrame, model: NgramModel, scorer: _Scorer, schema: st
     answers = (
         asked.groupBy("shard", "copy")
         .cogroup(copied.groupBy("shard", "copy"))
-        .applyInArrow(_answer, "asker long, keys binary, probed binary, exact binary")
+        .applyInArrow(_answer, "asker long, answerer long, probed binary, exact binary")
     )
     return batched.cogroup(answers.groupBy("asker")).applyInArrow(score, schema)
 

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from paywarden.llm import lm_scoring
 from paywarden.llm.bloom_counts import build_filter, read_counts
 from paywarden.llm.lm_scoring import Smoothing, score_texts
 from paywarden.llm.ngram_model import train_ngram_model
@@ -63,7 +64,8 @@ def exact_figures(training: list, texts: list, order: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_broadcast_and_routed_scores_agree_with_exact_counts(spark, order):
+def test_broadcast_and_routed_scores_agree_with_exact_counts(spark, monkeypatch, order):
+    monkeypatch.setattr(lm_scoring, "_ROUTED_BATCH_BYTES", 5000)
     draw = random.Random(order)
     training = [chained(draw, 300) for _ in range(100)] + ODD_TEXTS[:-1] * 2
     texts = [chained(draw, 300) for _ in range(20)] + ODD_TEXTS + ["never seen"]
