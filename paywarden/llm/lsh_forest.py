@@ -20,6 +20,7 @@ from paywarden.llm.minhash import DIGIT_BYTES
 from paywarden.session import shuffle_partitions
 
 # A region is also cut where a task ends, or holds too much of it. Both are this rare at most.
+# A document that a task's end leaves alone in its region relies on the other trees.
 _FEWEST_PER_TASK = _MOST_HELD = 2**16
 
 

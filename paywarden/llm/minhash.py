@@ -8,7 +8,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 
-from paywarden.llm.batches import as_structs, bounds_of, tally, text_function
+from paywarden.llm.batches import as_lists, as_structs, bounds_of, tally, text_function
 from paywarden.llm.words import NON_SPACE, mix, rolling_hashes, split_words
 
 # A signature keeps the low two bytes of each minimum.
@@ -23,6 +23,16 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [tally(own)[0] for own in np.split(shingles, bounds[1:-1])]
 
 
+def _shingle_lists(texts: pa.Array, *, width: int) -> pa.Array:
+    sets = shingle_sets(texts, width)
+    return as_lists(bounds_of([len(own) for own in sets]), np.concatenate(sets).view(np.int64))
+
+
+def shingles(text: Column | str, width: int) -> Column:
+    """The hashes of :func:`shingle_sets` as an array column."""
+    return text_function(partial(_shingle_lists, width=width), "array<long>")(text)
+
+
 def _sketches(texts: pa.Array, *, width: int, digits: int) -> pa.Array:
     sets = shingle_sets(texts, width)
     sizes = np.array([len(own) for own in sets])

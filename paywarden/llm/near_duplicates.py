@@ -2,19 +2,22 @@
 
 Documents with equal shingle sets are first reduced to one. The forest then brings similar ones
 together in leaves of bounded size. A task compares the full sets of one leaf and returns a link
-per document at most, so pairs are never listed. To move each text few times, that takes two passes:
+per document at most, so pairs are never listed. To move each text few times, it works in passes:
 
 1. A document goes to just one of its leaves, together with the most central document of that
    region. This joins the copies of one original, however many they are.
 2. Every leaf whose documents are not yet in one group is compared whole.
+3. Regions that were cut into leaves are finished exactly, by :mod:`paywarden.llm.crowds`. So the
+   size of the leaves changes the cost, and no link within a region is lost.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywarden.llm.batches import unused_name
+from paywarden.llm.crowds import remaining_comparisons
 from paywarden.llm.lsh_forest import Forest, forest_leaves
 from paywarden.llm.minhash import shingle_sets, similar_groups, sketch
 from paywarden.operators.components import to_stars
@@ -32,19 +35,29 @@ def _links_within(leaf: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.table({"high": ids[followers], "low": ids[leaders[followers]]})
 
 
-def _members(leaves: DataFrame, *columns: str) -> DataFrame:
+def _members(leaves: DataFrame, *columns: Column | str) -> DataFrame:
     return leaves.select(F.explode("ids").alias("doc_id"), *columns)
 
 
-def _around_centres(leaves: DataFrame, crowding: DataFrame) -> DataFrame:
-    """Each document in one leaf of the region with the most central document, and that one too.
+def _with_groups(members: DataFrame, stars: DataFrame) -> DataFrame:
+    joined = members.join(stars, F.col("doc_id") == F.col("high"), "left")
+    return joined.select(*members.columns, F.coalesce("low", "doc_id").alias("group"))
+
+
+def _with_centres(leaves: DataFrame, crowding: DataFrame) -> DataFrame:
+    """Add the ``centre`` of each leaf's region.
 
     An original agrees with its copies in more trees than they do with each other. So the most
     central document is the one whose regions are the most crowded.
     """
     rated = _members(leaves, "region").join(crowding, "doc_id")
     centres = rated.groupBy("region").agg(F.max(F.struct("crowding", "doc_id")).alias("centre"))
-    offers = _members(attach(leaves, centres, ["region"], "inner"), "centre", "region", "leaf")
+    return attach(leaves, centres, ["region"], "inner")
+
+
+def _around_centres(leaves: DataFrame, crowding: DataFrame) -> DataFrame:
+    """Each document in one leaf of the region with the most central document, and that one too."""
+    offers = _members(_with_centres(leaves, crowding), "centre", "region", "leaf")
     chosen = offers.groupBy("doc_id").agg(F.max(F.struct("centre", "region", "leaf")).alias("best"))
     both = F.explode(F.array("doc_id", "best.centre.doc_id")).alias("doc_id")
     return chosen.where("doc_id != best.centre.doc_id").select("best.leaf", both).distinct()
@@ -52,14 +65,20 @@ def _around_centres(leaves: DataFrame, crowding: DataFrame) -> DataFrame:
 
 def _in_mixed_leaves(leaves: DataFrame, stars: DataFrame) -> DataFrame:
     """The documents of the leaves that hold more than one of the groups found so far."""
-    members = _members(leaves, "leaf").join(stars, F.col("doc_id") == F.col("high"), "left")
-    group, leaf = F.coalesce("low", "doc_id"), Window.partitionBy("leaf")
-    mixed = members.withColumn("mixed", F.min(group).over(leaf) != F.max(group).over(leaf))
+    members, leaf = _with_groups(_members(leaves, "leaf"), stars), Window.partitionBy("leaf")
+    mixed = members.withColumn("mixed", F.min("group").over(leaf) != F.max("group").over(leaf))
     return mixed.where("mixed").select("leaf", "doc_id").distinct()
 
 
+def _in_crowds(leaves: DataFrame, crowding: DataFrame) -> DataFrame:
+    """The documents of the regions that were cut. Regions with one centre are one ``crowd``."""
+    cut = leaves.groupBy("region").count().where("count > 1").select("region")
+    centred = _with_centres(attach(leaves, cut, ["region"], "inner"), crowding)
+    return _members(centred, F.col("centre.doc_id").alias("crowd")).distinct()
+
+
 def _linked(
-    texts: DataFrame, leaves: DataFrame, width: int, percent: int, scratch: Folder
+    texts: DataFrame, leaves: DataFrame, width: int, percent: int, forest: Forest, scratch: Folder
 ) -> DataFrame:
     """Each linked document of the leaves (``high``) with the least of its group (``low``)."""
     sizes = _members(leaves, "region_size").groupBy("doc_id")
@@ -75,10 +94,16 @@ def _linked(
         gathered = members.join(suspects, "doc_id").groupBy("leaf")
         return gathered.applyInArrow(compare, "high long, low long")
 
-    first = links(_around_centres(leaves, broadcast_if_few(crowding, size)))
+    crowding = broadcast_if_few(crowding, size)
+    first = links(_around_centres(leaves, crowding))
     stars = to_stars(first, scratch / "centres").select("high", "low")
     second = links(_in_mixed_leaves(leaves, broadcast_if_few(stars, size)))
-    stars = to_stars(stars.union(second), scratch / "all").select("high", "low")
+    stars = to_stars(stars.union(second), scratch / "whole-leaves").select("high", "low")
+    crowds = _with_groups(_in_crowds(leaves, crowding), broadcast_if_few(stars, size))
+    crowds = saved(crowds, "crowds", scratch)
+    rest = remaining_comparisons(crowds, suspects, width, percent, forest, scratch)
+    if rest is not None:
+        stars = to_stars(stars.union(links(rest)), scratch / "whole-regions").select("high", "low")
     return broadcast_if_few(stars, size)
 
 
@@ -111,10 +136,8 @@ def near_duplicate_groups(
         originals = first_per_key(sketches.where("n_shingles > 0"), ["digest"], ["doc_id"])
         originals, size = saved_with(originals, F.count("*"), "originals", scratch)
         leaves = saved(forest_leaves(originals, size, forest), "leaves", scratch)
-        stars = _linked(texts, leaves, width, percent, scratch)
-        groups = originals.join(stars, F.col("doc_id") == F.col("high"), "left").select(
-            "digest", F.coalesce("low", "doc_id").alias("group")
-        )
+        stars = _linked(texts, leaves, width, percent, forest, scratch)
+        groups = _with_groups(originals, stars).select("digest", "group")
         copies = sketches.drop("signature")
         hot = in_oversized_group(copies, ["digest"])
         component = F.coalesce("group", "doc_id")

@@ -6,10 +6,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from paywarden.llm import crowds
 from paywarden.llm.lsh_forest import Forest, forest_leaves
 from paywarden.llm.minhash import sketch
 from paywarden.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from paywarden.session import overridden
+from paywarden.sources.folders import Folder
 from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.corpora import (
@@ -68,6 +70,44 @@ def test_copies_that_resemble_only_their_original_join_it_however_small_the_leav
     assert rows_of(found) == every_pair(texts)
 
 
+def test_a_borderline_link_between_two_leaves_of_a_crowded_region_is_found(spark):
+    draw, texts = random.Random(3), []
+    for passage in (prose(draw, 104) for _ in range(3)):
+        texts += [f"{passage} {prose(draw, size)}" for size in [16, *[18] * 150, 17]]
+    expected = every_pair(texts)
+    assert expected[151][2:] == (0, False)
+    found = near_duplicate_groups(documents(spark, texts), forest=Forest(leaf_size=4))
+    assert rows_of(found) == expected
+
+
+def left_to_compare(spark, folder, texts: list, groups: list) -> list[set]:
+    rows = [(0, *pair) for pair in enumerate(groups)]
+    members = frame(spark, rows, "crowd long, doc_id long, group long")
+    forest, scratch = Forest(leaf_size=8), Folder(spark, str(folder))
+    rest = crowds.remaining_comparisons(members, documents(spark, texts), 5, 75, forest, scratch)
+    if rest is None:
+        return []
+    return [set(ids) for _, ids in rest.groupBy("leaf").agg(F.collect_list("doc_id")).collect()]
+
+
+def test_groups_that_share_only_a_passage_are_not_compared(spark, tmp_path):
+    draw = random.Random(4)
+    passage, tails = prose(draw, 104), [prose(draw, 20) for _ in range(40)]
+    texts = [f"{passage} {tail} {ending}" for tail in tails for ending in "ab"]
+    assert left_to_compare(spark, tmp_path, texts, [n - n % 2 for n in range(80)]) == []
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10**6])
+def test_all_unsettled_pairs_meet_in_small_leaves(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(crowds, "MOST_BROADCAST_ROWS", most_broadcast)
+    draw = random.Random(5)
+    original, groups = prose(draw, 200), [*range(20), *[20] * 100]
+    leaves = left_to_compare(spark, tmp_path, [edited(draw, original, 2) for _ in groups], groups)
+    met = {pair for leaf in leaves for pair in combinations(sorted(leaf), 2)}
+    assert met >= {(a, b) for a, b in combinations(range(120), 2) if groups[a] != groups[b]}
+    assert max(map(len, leaves)) < 32 and sum(119 in leaf for leaf in leaves) == 3
+
+
 def test_crowded_regions_are_deepened_and_sparse_ones_are_not(spark):
     draw, forest = random.Random(2), Forest(leaf_size=16)
     original, other = prose(draw, 300), prose(draw, 100)
