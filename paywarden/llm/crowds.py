@@ -6,36 +6,57 @@ an overlap with another group, which bounds every similarity that is still unkno
 that this bound does not clear are dealt into blocks, and blocks meet two at a time.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paywarden.llm.batches import chunks
 from paywarden.llm.lsh_forest import Forest
-from paywarden.llm.minhash import shingles
-from paywarden.operators.frames import MOST_BROADCAST_ROWS, attach, broadcast_if_few
-from paywarden.operators.skew import in_oversized_group, join_spread
+from paywarden.llm.minhash import shingle_sets
+from paywarden.operators.frames import attach, broadcast_if_few
 from paywarden.sources.folders import Folder
 from paywarden.workspace import saved, saved_with
 
 
-def _reaches(docs: DataFrame, width: int, percent: int, scratch: Folder) -> DataFrame:
-    """The ``size`` of each set that another group could link with, and that set's ``reach``.
+def _group_shingles(batches: Iterator[pa.RecordBatch], *, width: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of each group, once per chunk however many of its copies have them."""
+    for batch in batches:
+        for part in chunks(batch["text"]):
+            sets = shingle_sets(batch["text"][part], width)
+            groups = np.repeat(batch["group"][part].to_numpy(), [len(own) for own in sets])
+            pairs = pa.table({"group": groups, "shingle": np.concatenate(sets).view(np.int64)})
+            distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+
+def _shared_counts(docs: DataFrame, width: int) -> DataFrame:
+    """How many of each group's shingles are ``shared`` with another: all, less its private ones."""
+    rows = docs.select("group", "text")
+    pairs = rows.mapInArrow(partial(_group_shingles, width=width), "group long, shingle long")
+    pairs = pairs.distinct()
+    owners = pairs.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n"))
+    signed = pairs.select("group", F.lit(1).alias("sign")).union(
+        owners.where("n = 1").select("group", F.lit(-1))
+    )
+    return signed.groupBy("group").agg(F.sum("sign").alias("shared"))
 
-    The reach is the size of the largest partner that would be similar enough if it had all those
-    of the set's shingles that occur in other groups.
+
+def _with_reach(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """The members that another group could link with, each with its ``size`` and ``reach``.
+
+    The reach is the size of the largest partner that would be similar enough if the two had in
+    common all that the member's group shares.
     """
-    rows = docs.select("doc_id", "group", shingles("text", width).alias("set"))
-    rows = rows.select("doc_id", "group", F.explode("set").alias("shingle"))
-    owners = rows.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("shared"))
-    shared, size = saved_with(owners.where("shared"), F.count("*"), "shared-shingles", scratch)
-    if size > MOST_BROADCAST_ROWS:
-        rows = saved(rows, "shingles", scratch)
-        hot = in_oversized_group(rows, ["shingle"])
-        marked = join_spread(rows, shared, ["shingle"], hot, F.col("doc_id"))
-    else:
-        marked = rows.join(F.broadcast(shared), "shingle", "left")
-    sets = marked.groupBy("doc_id").agg(F.count("*").alias("size"), F.count("shared").alias("most"))
-    reach = F.expr(f"most * {100 + percent} div {percent} - size").alias("reach")
-    return sets.where(f"100 * most >= {percent} * size").select("doc_id", "size", reach)
+    size = F.col("n_shingles")
+    bounded = attach(members, counts, ["group"]).withColumn("most", F.least("shared", size))
+    reach = F.expr(f"most * {100 + percent} div {percent}") - size
+    return bounded.where(100 * F.col("most") >= percent * size).select(
+        "crowd", "doc_id", "group", size.alias("size"), reach.alias("reach")
+    )
 
 
 def _within_reach(members: DataFrame) -> DataFrame:
@@ -75,7 +96,7 @@ def remaining_comparisons(
 ) -> DataFrame | None:
     """New leaves, as rows of leaf and doc_id; None if nothing is left to compare.
 
-    ``members`` has each ``crowd`` with its documents and the ``group`` that they are in so far.
+    ``members`` has a ``crowd``, a doc_id, its ``n_shingles`` and the ``group`` it is in so far.
     Any two of a crowd that are similar enough, and not yet in one group, share a new leaf.
     """
     crowds = members.groupBy("crowd").agg((F.min("group") != F.max("group")).alias("mixed"))
@@ -84,7 +105,7 @@ def remaining_comparisons(
     if not size:
         return None
     docs = texts.join(broadcast_if_few(mixed.select("doc_id", "group").distinct(), size), "doc_id")
-    reaches = _reaches(docs, width, percent, scratch)
-    contenders = _within_reach(saved(mixed.join(reaches, "doc_id"), "contenders", scratch))
+    reaching = _with_reach(mixed, _shared_counts(docs, width), percent)
+    contenders = _within_reach(saved(reaching, "contenders", scratch))
     leaves, size = saved_with(_in_block_pairs(contenders, forest), F.count("*"), "blocks", scratch)
     return leaves if size else None

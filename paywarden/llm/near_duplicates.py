@@ -78,7 +78,13 @@ def _in_crowds(leaves: DataFrame, crowding: DataFrame) -> DataFrame:
 
 
 def _linked(
-    texts: DataFrame, leaves: DataFrame, width: int, percent: int, forest: Forest, scratch: Folder
+    texts: DataFrame,
+    sketches: DataFrame,
+    leaves: DataFrame,
+    width: int,
+    percent: int,
+    forest: Forest,
+    scratch: Folder,
 ) -> DataFrame:
     """Each linked document of the leaves (``high``) with the least of its group (``low``)."""
     sizes = _members(leaves, "region_size").groupBy("doc_id")
@@ -100,7 +106,7 @@ def _linked(
     second = links(_in_mixed_leaves(leaves, broadcast_if_few(stars, size)))
     stars = to_stars(stars.union(second), scratch / "whole-leaves").select("high", "low")
     crowds = _with_groups(_in_crowds(leaves, crowding), broadcast_if_few(stars, size))
-    crowds = saved(crowds, "crowds", scratch)
+    crowds = saved(crowds.join(sketches["doc_id", "n_shingles"], "doc_id"), "crowds", scratch)
     rest = remaining_comparisons(crowds, suspects, width, percent, forest, scratch)
     if rest is not None:
         stars = to_stars(stars.union(links(rest)), scratch / "whole-regions").select("high", "low")
@@ -136,7 +142,7 @@ def near_duplicate_groups(
         originals = first_per_key(sketches.where("n_shingles > 0"), ["digest"], ["doc_id"])
         originals, size = saved_with(originals, F.count("*"), "originals", scratch)
         leaves = saved(forest_leaves(originals, size, forest), "leaves", scratch)
-        stars = _linked(texts, leaves, width, percent, forest, scratch)
+        stars = _linked(texts, originals, leaves, width, percent, forest, scratch)
         groups = _with_groups(originals, stars).select("digest", "group")
         copies = sketches.drop("signature")
         hot = in_oversized_group(copies, ["digest"])

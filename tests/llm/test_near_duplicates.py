@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from paywarden.llm import crowds
+from paywarden.llm.crowds import remaining_comparisons
 from paywarden.llm.lsh_forest import Forest, forest_leaves
 from paywarden.llm.minhash import sketch
 from paywarden.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -81,10 +81,10 @@ def test_a_borderline_link_between_two_leaves_of_a_crowded_region_is_found(spark
 
 
 def left_to_compare(spark, folder, texts: list, groups: list) -> list[set]:
-    rows = [(0, *pair) for pair in enumerate(groups)]
-    members = frame(spark, rows, "crowd long, doc_id long, group long")
+    rows = [(0, n, group, len(texts[n].split()) - 4) for n, group in enumerate(groups)]
+    members = frame(spark, rows, "crowd long, doc_id long, group long, n_shingles long")
     forest, scratch = Forest(leaf_size=8), Folder(spark, str(folder))
-    rest = crowds.remaining_comparisons(members, documents(spark, texts), 5, 75, forest, scratch)
+    rest = remaining_comparisons(members, documents(spark, texts), 5, 75, forest, scratch)
     if rest is None:
         return []
     return [set(ids) for _, ids in rest.groupBy("leaf").agg(F.collect_list("doc_id")).collect()]
@@ -97,12 +97,13 @@ def test_groups_that_share_only_a_passage_are_not_compared(spark, tmp_path):
     assert left_to_compare(spark, tmp_path, texts, [n - n % 2 for n in range(80)]) == []
 
 
-@pytest.mark.parametrize("most_broadcast", [0, 10**6])
-def test_all_unsettled_pairs_meet_in_small_leaves(spark, tmp_path, monkeypatch, most_broadcast):
-    monkeypatch.setattr(crowds, "MOST_BROADCAST_ROWS", most_broadcast)
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS | TINY_BATCHES])
+def test_all_unsettled_pairs_meet_in_small_leaves(spark, tmp_path, settings):
     draw = random.Random(5)
     original, groups = prose(draw, 200), [*range(20), *[20] * 100]
-    leaves = left_to_compare(spark, tmp_path, [edited(draw, original, 2) for _ in groups], groups)
+    texts = [edited(draw, original, 2) for _ in groups]
+    with overridden(spark, settings):
+        leaves = left_to_compare(spark, tmp_path, texts, groups)
     met = {pair for leaf in leaves for pair in combinations(sorted(leaf), 2)}
     assert met >= {(a, b) for a, b in combinations(range(120), 2) if groups[a] != groups[b]}
     assert max(map(len, leaves)) < 32 and sum(119 in leaf for leaf in leaves) == 3
