@@ -13,6 +13,7 @@ from paywarden.llm.words import GOLDEN, mix
 _BITS_PER_INSERTION = 10
 _BITS_PER_PROBE = 4
 _LEVEL_SALTS = np.arange(1, 64, dtype=np.uint64) * GOLDEN
+_MIDDLES = np.append(0, (3 * 2.0 ** np.arange(len(_LEVEL_SALTS)) - 1) / 2)
 
 
 def _probe(keys: np.ndarray, level: int, sizes) -> tuple[np.ndarray, np.ndarray]:
@@ -34,19 +35,24 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cells
 
 
-def read_counts(
+def read_levels(
     cells: np.ndarray, keys: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:
-    """The middle of the counts that have each key's level; 0 for a key that is not there.
+    """The number of probes that each key passes, in one byte; 0 for a key that is not there.
 
     ``cells`` may hold several filters. That of each key has ``sizes`` cells from ``firsts`` on.
     """
-    counts = np.zeros(len(keys))
+    levels = np.zeros(len(keys), np.uint8)
     passing = np.arange(len(keys))
     for level in range(len(_LEVEL_SALTS)):
         places, bits = _probe(keys[passing], level, sizes[passing])
         passing = passing[cells[firsts[passing] + places] & bits == bits]
         if not len(passing):
             break
-        counts[passing] = (3 * 2**level - 1) / 2
-    return counts
+        levels[passing] = level + 1
+    return levels
+
+
+def typical_counts(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have each level."""
+    return _MIDDLES[levels]

@@ -15,22 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywarden.llm.batches import bounds_of, chunks, find, tally
-from paywarden.llm.bloom_counts import read_counts
+from paywarden.llm.bloom_counts import read_levels, typical_counts
 from paywarden.llm.ngram_model import (
+    KEY_COLUMNS,
     NgramModel,
     by_shard,
+    is_single,
     ngram_keys,
     packed,
+    received_keys,
     shard_of,
     text_bytes,
     unpacked,
+    within_shard,
 )
 
 _FIGURES = "n_tokens long, n_known long, base_score double, score double"
 _ARRAYS = {"cells": np.uint64, "tokens": np.uint64, "counts": np.int64}
 _ROUTED_BATCH_BYTES = 2**22
 
-# From ascending keys to the filter's counts of them, and the exact counts of single tokens.
+# From ascending keys to the filter's levels of them, and the exact counts of single tokens.
 Counter = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -53,9 +57,9 @@ class _Scorer(NamedTuple):
     def figures(self, rows: pa.RecordBatch, counter: Counter) -> pa.RecordBatch:
         keys, exists, lengths = ngram_keys(rows["text"], self.order)
         distinct, places = np.unique(keys[exists], return_inverse=True)
-        probed, exact = counter(distinct)
+        levels, exact = counter(distinct)
         counts = np.zeros(keys.shape)
-        counts[exists] = np.minimum(probed, self.total_tokens)[places]
+        counts[exists] = np.minimum(typical_counts(levels), self.total_tokens)[places]
         exact = exact[places[: keys.shape[1]]]
         mass = self.total_tokens + self.distinct_tokens + 1
         chance = (counts[0] + 1) / mass
@@ -78,7 +82,7 @@ class _Scorer(NamedTuple):
 
 
 def _exact_counts(tokens: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    single = np.flatnonzero(keys & 1 == 0)
+    single = np.flatnonzero(is_single(keys))
     places = find(tokens, keys[single])
     exact = np.zeros(len(keys), np.int64)
     exact[single[places >= 0]] = counts[places[places >= 0]]
@@ -108,8 +112,8 @@ def _by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer, schema:
     def counter(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bounds, cells, tokens, counts = sent.value
         shards = shard_of(keys, len(bounds) - 1)
-        probed = read_counts(cells, keys, bounds[shards], np.diff(bounds)[shards])
-        return probed, _exact_counts(tokens, counts, keys)
+        levels = read_levels(cells, within_shard(keys), bounds[shards], np.diff(bounds)[shards])
+        return levels, _exact_counts(tokens, counts, keys)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,20 +123,30 @@ def _by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer, schema:
 
 
 def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-    keys = unpacked(asked["keys"], np.uint64)
+    """A byte for each key that was asked for, and the exact count of each single token."""
+    keys = received_keys(asked)
     cells, tokens, counts = (unpacked(shard[name], dtype) for name, dtype in _ARRAYS.items())
     cells = cells if len(cells) else np.zeros(1, np.uint64)
-    probed = read_counts(cells, keys, np.zeros(len(keys), int), np.full(len(keys), len(cells)))
-    ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 8)
-    found = {"probed": probed, "exact": _exact_counts(tokens, counts, keys)}
-    answers = {name: packed(np.split(values, ends)[:-1]) for name, values in found.items()}
-    return pa.table({"asker": asked["asker"], "answerer": asked["shard"], **answers})
+    levels = read_levels(cells, keys, np.zeros(len(keys), int), np.full(len(keys), len(cells)))
+
+    def per_asker(values: np.ndarray, halves: str) -> pa.Array:
+        ends = np.cumsum(pc.binary_length(asked[halves]).to_numpy() // 4)
+        return packed(np.split(values, ends)[:-1])
+
+    return pa.table(
+        {
+            "asker": asked["asker"],
+            "answerer": asked["shard"],
+            "levels": per_asker(levels, "lows"),
+            "exact": per_asker(_exact_counts(tokens, counts, keys[is_single(keys)]), "highs"),
+        }
+    )
 
 
 def _by_routing(texts: DataFrame, model: NgramModel, scorer: _Scorer, schema: str) -> DataFrame:
     shards, batches = model.shards, text_bytes(texts) // _ROUTED_BATCH_BYTES + 1
-    # Shards are copied until each copy is asked about as much as one batch asks in all.
-    copies = batches // shards + 1
+    # Shards are copied until each copy is asked less than two batches ask in all.
+    copies = max(batches // shards, 1)
 
     def distinct_keys(batch: pa.Table) -> np.ndarray:
         keys, exists, _ = ngram_keys(batch["text"], scorer.order)
@@ -145,24 +159,25 @@ def _by_routing(texts: DataFrame, model: NgramModel, scorer: _Scorer, schema: st
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
         # In the order of their shards the answers follow the keys, which need not come back.
         asked, answers = distinct_keys(batch), answers.sort_by("answerer")
-        probed, exact = unpacked(answers["probed"], float), unpacked(answers["exact"], np.int64)
+        levels, exact = unpacked(answers["levels"], np.uint8), np.zeros(len(asked), np.int64)
+        exact[is_single(asked)] = unpacked(answers["exact"], np.int64)
 
         def counter(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             places = np.searchsorted(asked, keys)
-            return probed[places], exact[places]
+            return levels[places], exact[places]
 
         parts = (rows[part] for rows in batch.to_batches() for part in chunks(rows["text"]))
         return pa.Table.from_batches([scorer.figures(rows, counter) for rows in parts])
 
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches))
     batched = texts.withColumn("batch", batch).groupBy("batch")
-    asked = batched.applyInArrow(ask, "shard long, keys binary, asker long")
+    asked = batched.applyInArrow(ask, f"{KEY_COLUMNS}, asker long")
     asked = asked.withColumn("copy", (F.col("asker") % copies).cast("int"))
     copied = model.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     answers = (
         asked.groupBy("shard", "copy")
         .cogroup(copied.groupBy("shard", "copy"))
-        .applyInArrow(_answer, "asker long, answerer long, probed binary, exact binary")
+        .applyInArrow(_answer, "asker long, answerer long, levels binary, exact binary")
     )
     return batched.cogroup(answers.groupBy("asker")).applyInArrow(score, schema)
 

@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.llm.batches import chunks, ranges, run_starts, tally
+from paywarden.llm.batches import bounds_of, chunks, ranges, run_starts, tally
 from paywarden.llm.bloom_counts import build_filter
 from paywarden.llm.words import GOLDEN, NON_SPACE, mix, split_words
 from paywarden.session import shuffle_partitions
 from paywarden.workspace import saved_with
 
+KEY_COLUMNS = "shard long, lows binary, highs binary"
+
 # A task adds up this many keys at a time, and a shard is meant to receive about a million.
 _KEYS_PER_FLUSH = 3 * 2**20
 _TEXT_BYTES_PER_SHARD = 2**23
@@ -58,14 +60,38 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32).view(np.int64) * shards) >> 32
 
 
+def is_single(keys: np.ndarray) -> np.ndarray:
+    return keys & 1 == 0
+
+
+def within_shard(keys: np.ndarray) -> np.ndarray:
+    """Keys as their shard knows them: whole for single tokens, and otherwise the low half.
+
+    That halves most of what is shuffled. Of a shard's million n-grams, one in two thousand then
+    shares its key with another, which is little beside the filter's own false positives.
+    """
+    return np.where(is_single(keys), keys, keys.astype(np.uint32))
+
+
 def by_shard(shards: int, keys: np.ndarray, **values: np.ndarray) -> dict[str, pa.Array]:
     """Columns with one row per shard, holding its part of ascending ``keys`` and their values."""
-    owners = shard_of(keys, shards)
+    owners, single = shard_of(keys, shards), is_single(keys)
     firsts = run_starts(owners)
-    parts = {name: np.split(array, firsts[1:]) for name, array in {"keys": keys, **values}.items()}
+    cuts = firsts[1:]
+    parts = {
+        "lows": np.split(keys.astype(np.uint32), cuts),
+        "highs": np.split((keys[single] >> 32).astype(np.uint32), bounds_of(single)[cuts]),
+    } | {name: np.split(array, cuts) for name, array in values.items()}
     return {"shard": pa.array(owners[firsts])} | {name: packed(parts[name]) for name in parts}
 
 
+def received_keys(rows: pa.Table) -> np.ndarray:
+    """The keys in rows of :func:`by_shard`, in their order, as :func:`within_shard` gives them."""
+    keys = unpacked(rows["lows"], np.uint32).astype(np.uint64)
+    keys[is_single(keys)] |= unpacked(rows["highs"], np.uint32).astype(np.uint64) << 32
+    return keys
+
+
 def packed(arrays: Iterable[np.ndarray]) -> pa.Array:
     return pa.array([array.tobytes() for array in arrays], pa.binary())
 
@@ -94,12 +120,12 @@ def _key_runs(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndar
 
 
 def _build_shard(received: pa.Table) -> pa.Table:
-    keys = unpacked(received["keys"], np.uint64)
+    keys = received_keys(received)
     order = np.argsort(keys)
     firsts = run_starts(keys[order])
     counts = np.add.reduceat(unpacked(received["counts"], np.uint32)[order], firsts, dtype=np.int64)
     keys = keys[order[firsts]]
-    single = keys & 1 == 0
+    single = is_single(keys)
     return pa.table(
         {
             "shard": received["shard"][:1],
@@ -128,7 +154,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
         for keys, counts in map(tally, _key_runs(batches, order)):
             yield pa.record_batch(by_shard(shards, keys, counts=counts.astype(np.uint32)))
 
-    counted = texts.mapInArrow(count, "shard long, keys binary, counts binary")
+    counted = texts.mapInArrow(count, f"{KEY_COLUMNS}, counts binary")
     built = counted.groupBy("shard").applyInArrow(
         _build_shard, "shard long, cells binary, tokens binary, counts binary, total long"
     )

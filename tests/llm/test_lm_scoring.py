@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from paywarden.llm import lm_scoring
-from paywarden.llm.bloom_counts import build_filter, read_counts
+from paywarden.llm.bloom_counts import build_filter, read_levels, typical_counts
 from paywarden.llm.lm_scoring import Smoothing, score_texts
 from paywarden.llm.ngram_model import train_ngram_model
 from paywarden.session import overridden
@@ -104,6 +104,6 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     keys = draw.integers(2**64, size=40_000, dtype=np.uint64)
     counts = np.append(draw.zipf(1.6, 20_000).clip(max=2**40), np.zeros(20_000, int))
     cells = build_filter(keys[:20_000], counts[:20_000])
-    found = read_counts(cells, keys, np.zeros(40_000, int), np.full(40_000, len(cells)))
-    excess = np.frexp(found)[1] - np.frexp(counts)[1]
+    levels = read_levels(cells, keys, np.zeros(40_000, int), np.full(40_000, len(cells)))
+    excess = np.frexp(typical_counts(levels))[1] - np.frexp(counts)[1]
     assert excess.min() == 0 and np.mean(excess > 0) < 0.03
