@@ -8,10 +8,12 @@ digits, again and again: its depth grows until its leaves fit, while sparse regi
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from paywarden.llm.minhash import DIGIT_BYTES
 from paywarden.session import shuffle_partitions
 
 # A region is also cut where a task ends, or holds too much of it. Both are this rare at most.
-# A document that a task's end leaves alone in its region relies on the other trees.
 _FEWEST_PER_TASK = _MOST_HELD = 2**16
 
 
@@ -54,7 +55,10 @@ class Forest(NamedTuple):
                 pending += [(first, cuts[-1]), (cuts[-1], end)]
         return cuts
 
-    def _leaves_of(self, entries: pa.RecordBatch, shared: np.ndarray) -> pa.RecordBatch:
+    def _leaves_of(
+        self, entries: pa.RecordBatch, shared: np.ndarray, at_edge: bool
+    ) -> pa.RecordBatch:
+        """A lone document is no leaf, unless it is the first and ``at_edge`` of another task."""
         regions = np.append(np.flatnonzero(shared < self.min_depth), len(shared))
         loads = bounds_of(entries["n_shingles"].to_numpy().clip(max=self.leaf_shingles // 4))
         sizes = np.diff(regions)
@@ -67,20 +71,23 @@ class Forest(NamedTuple):
             "region_size": sizes,
             "ids": as_lists(bounds, entries["doc_id"]),
         }
-        return pa.record_batch(leaves).filter(sizes > 1)
+        return pa.record_batch(leaves).filter((sizes > 1) | (at_edge & (bounds[:-1] == 0)))
 
-    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(self, batches: Iterator[pa.RecordBatch], *, tasks: int) -> Iterator[pa.RecordBatch]:
         """The leaves of a task's sorted entries. The last region waits for the next batch."""
+        task = TaskContext.get().partitionId()
         held: list[pa.RecordBatch] = []
+        at_edge = task > 0
         for batch in batches:
             entries = pa.concat_batches([*held, batch])
             shared = _shared_digits(entries["label"])
             done = np.flatnonzero(shared < self.min_depth)[-1]
             if len(shared) - done > _MOST_HELD:
                 done = len(shared) - 2
-            yield self._leaves_of(entries[:done], shared[:done])
-            held = [entries[done:]]
-        yield from (self._leaves_of(rest, _shared_digits(rest["label"])) for rest in held)
+            yield self._leaves_of(entries[:done], shared[:done], at_edge)
+            held, at_edge = [entries[done:]], at_edge and not done
+        for rest in held:
+            yield self._leaves_of(rest, _shared_digits(rest["label"]), task < tasks - 1)
 
 
 def _shared_digits(labels: pa.Array) -> np.ndarray:
@@ -110,7 +117,8 @@ def forest_leaves(sketches: DataFrame, size: int, forest: Forest) -> DataFrame:
     tasks = min(most_tasks, shuffle_partitions(sketches.sparkSession))
     order = "label", "doc_id"
     ordered = entries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    leaves = ordered.mapInArrow(forest.cut, "label binary, region_size long, ids array<long>")
+    cut = partial(forest.cut, tasks=tasks)
+    leaves = ordered.mapInArrow(cut, "label binary, region_size long, ids array<long>")
     return leaves.select(
         F.xxhash64(F.substring("label", 1, 1 + stride)).alias("region"),
         "region_size",

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from paywarden.llm import lsh_forest
 from paywarden.llm.crowds import remaining_comparisons
 from paywarden.llm.lsh_forest import Forest, forest_leaves
 from paywarden.llm.minhash import sketch
@@ -124,6 +125,26 @@ def test_crowded_regions_are_deepened_and_sparse_ones_are_not(spark):
     assert all(largest == size for size, _, largest in found if size <= 16)
 
 
+def test_a_pair_that_the_end_of_a_task_divides_keeps_its_region(spark, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "_FEWEST_PER_TASK", 1)
+    forest = Forest(trees=1, min_depth=1, max_depth=2)
+    rows = [(n, 10, bytes([n // 2, 0, n, 0])) for n in range(24)]
+    sketches = frame(spark, rows, "doc_id long, n_shingles long, signature binary")
+    leaves = forest_leaves(sketches, len(rows), forest)
+    ids = F.sort_array(F.flatten(F.collect_list("ids")))
+    found = sorted(ids for _, ids in leaves.groupBy("region").agg(ids).collect())
+    assert found == [[n, n + 1] for n in range(0, 24, 2)] and leaves.count() > len(found)
+
+
+def test_groups_do_not_depend_on_where_the_tasks_end(spark, monkeypatch):
+    draw, forest = random.Random(6), Forest(trees=1, min_depth=1)
+    originals = [prose(draw, 1000) for _ in range(12)]
+    texts = originals + [f"{text} more" for text in originals]
+    monkeypatch.setattr(lsh_forest, "_FEWEST_PER_TASK", 1)
+    found = near_duplicate_groups(documents(spark, texts), forest=forest)
+    assert rows_of(found) == every_pair(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, None), (4, None), (None, "a b"), (None, "c")]
     docs = with_clashes(frame(spark, rows, "doc_id long, text string"), "kept", "count")
