@@ -21,6 +21,7 @@ from paywarden.llm.ngram_model import (
     NgramModel,
     by_shard,
     is_single,
+    key_runs,
     ngram_keys,
     packed,
     received_keys,
@@ -32,7 +33,8 @@ from paywarden.llm.ngram_model import (
 
 _FIGURES = "n_tokens long, n_known long, base_score double, score double"
 _ARRAYS = {"cells": np.uint64, "tokens": np.uint64, "counts": np.int64}
-_ROUTED_BATCH_BYTES = 2**22
+# A batch asks once for each of its n-grams, so larger batches ask for fewer in all.
+_ROUTED_BATCH_BYTES = 2**24
 
 # From ascending keys to the filter's levels of them, and the exact counts of single tokens.
 Counter = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -149,8 +151,8 @@ def _by_routing(texts: DataFrame, model: NgramModel, scorer: _Scorer, schema: st
     copies = max(batches // shards, 1)
 
     def distinct_keys(batch: pa.Table) -> np.ndarray:
-        keys, exists, _ = ngram_keys(batch["text"], scorer.order)
-        return tally(keys[exists])[0]
+        runs = key_runs(batch.to_batches(), scorer.order)
+        return tally(np.concatenate([tally(keys)[0] for keys in runs]))[0]
 
     def ask(batch: pa.Table) -> pa.Table:
         columns = by_shard(shards, distinct_keys(batch))

@@ -105,7 +105,7 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
 
 
-def _key_runs(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
+def key_runs(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
     """The keys of all n-grams of a task's texts, in arrays of bounded size."""
     held: list[np.ndarray] = []
     for batch in batches:
@@ -119,11 +119,21 @@ def _key_runs(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndar
         yield np.concatenate(held)
 
 
+def _in_bytes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys with counts of one byte. The few that occur more often are listed again."""
+    keys, counts = tally(keys)
+    full, rest = np.divmod(counts - 1, 255)
+    ends = np.cumsum(full + 1)
+    portions = np.full(ends[-1], 255, np.uint8)
+    portions[ends - 1] = rest + 1
+    return keys.repeat(full + 1), portions
+
+
 def _build_shard(received: pa.Table) -> pa.Table:
     keys = received_keys(received)
     order = np.argsort(keys)
     firsts = run_starts(keys[order])
-    counts = np.add.reduceat(unpacked(received["counts"], np.uint32)[order], firsts, dtype=np.int64)
+    counts = np.add.reduceat(unpacked(received["counts"], np.uint8)[order], firsts, dtype=np.int64)
     keys = keys[order[firsts]]
     single = is_single(keys)
     return pa.table(
@@ -151,8 +161,8 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     shards = max(fewest, text_bytes(texts) * order // _TEXT_BYTES_PER_SHARD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in map(tally, _key_runs(batches, order)):
-            yield pa.record_batch(by_shard(shards, keys, counts=counts.astype(np.uint32)))
+        for keys, counts in map(_in_bytes, key_runs(batches, order)):
+            yield pa.record_batch(by_shard(shards, keys, counts=counts))
 
     counted = texts.mapInArrow(count, f"{KEY_COLUMNS}, counts binary")
     built = counted.groupBy("shard").applyInArrow(

@@ -90,6 +90,15 @@ def test_word_order_matters_to_the_model_and_not_to_the_baseline(spark):
     assert base == pytest.approx(same_base) and fluent > base + 100 > shuffled + 100
 
 
+def test_counts_around_the_size_of_a_byte_stay_exact(spark):
+    counts = 1, 254, 255, 256, 510, 511, 70_000
+    training, texts = ["".join(f"w{n} " * n for n in counts)], [f"w{n}" for n in counts]
+    model = train_ngram_model(documents(spark, training))
+    found = rows_of(score_texts(documents(spark, texts), model).drop("score"))
+    assert model.total_tokens == sum(counts) + 1
+    assert_same_rows(found, [row[:4] for row in exact_figures(training, texts, 2)])
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 2**20])
 def test_empty_tables_repeated_rows_and_null_ids(spark, max_broadcast_bytes):
     model = train_ngram_model(documents(spark, []))
