@@ -16,7 +16,7 @@ from paywarden.operators.frames import first_per_key
 from paywarden.session import shuffle_partitions
 from paywarden.workspace import saved_with
 
-_FIRST_DEPTH = 4
+_QUERIES_ABREAST = 256
 _LARGEST_SCORE = 2**63 - 1
 
 
@@ -26,65 +26,97 @@ def quantised(vector: Column | str, scale: int = 256) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
+class _Leaders:
+    """Each query's k best ``rows`` so far and their ``scores``; a free place has the row -1."""
+
+    def __init__(self, queries: int, k: int) -> None:
+        self.rows = np.full((queries, k), -1)
+        self.scores = np.full((queries, k), -_LARGEST_SCORE - 1)
+
+    def offer(self, queries: np.ndarray, rows: np.ndarray, products: np.ndarray) -> None:
+        """Take in the scores of some queries for some new rows. Ties go to the earlier row."""
+        k = self.rows.shape[1]
+        contenders = np.flatnonzero(products >= self.scores[queries, -1:].astype(products.dtype))
+        owners, rows = queries[contenders // len(rows)], rows[contenders % len(rows)]
+        scores = products.ravel()[contenders].astype(np.int64)
+        wins = (scores > self.scores[owners, -1]) | (rows < self.rows[owners, -1])
+        owners = np.append(queries.repeat(k), owners[wins])
+        rows = np.append(self.rows[queries], rows[wins])
+        scores = np.append(self.scores[queries], scores[wins])
+        order = np.lexsort((rows, ~scores, owners))
+        best = order[np.searchsorted(owners[order], queries)[:, None] + np.arange(k)]
+        self.rows[queries], self.scores[queries] = rows[best], scores[best]
+
+
 class SortedLists:
-    """For each dimension, a shard's vectors in ascending and in descending order."""
+    """For each dimension, a shard's vectors in ascending order; then the same in descending."""
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
         ascending = np.argsort(vectors.T, axis=1)
-        self.lists = np.stack([ascending, ascending[:, ::-1]])
+        self.lists = np.concatenate([ascending, ascending[:, ::-1]])
+        self.dimensions = np.tile(np.arange(vectors.shape[1]), 2)
 
-    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The k best rows (ties to the earlier), their scores, and how many rows were scored.
+    def best(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query: its k best rows, their scores, and how many rows it has scored.
 
-        Each list is read from the end that suits the query's sign, twice as deep at every step.
+        A query reads the lists that suit its signs, twice as deep at every step. The queries read
+        side by side, so that one matrix product scores the new rows for all that still search.
         No unseen row can score above the sum of the components last read. One that only equals
-        that bound could still win a tie, so the search ends when the kth score is above it.
+        that bound could still win a tie, so a query stops when its kth score is above it.
         """
-        dimensions = np.flatnonzero(query) if query.any() else np.zeros(1, int)
-        ends = (query[dimensions] > 0).astype(int)
-        seen = np.zeros(len(self.vectors), bool)
-        rows, scores = np.zeros(0, int), np.zeros(0, self.vectors.dtype)
-        depth = 0
-        while not seen.all():
-            met = self.lists[ends, dimensions, depth : max(2 * depth, _FIRST_DEPTH)]
+        weights = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
+        reads = weights != 0
+        reads[~reads.any(axis=1), 0] = True
+        leaders, scored = _Leaders(len(queries), k), np.zeros(len(queries), int)
+        searching, seen, depth = np.arange(len(queries)), np.zeros(len(self.vectors), bool), 0
+        while len(searching) and not seen.all():
+            read = reads[searching].any(axis=0)
+            met = self.lists[read, depth : max(2 * depth, 1)]
             depth += met.shape[1]
             before = seen.copy()
             seen[met] = True
             fresh = np.flatnonzero(seen != before)
-            products = (self.vectors[fresh] @ query).clip(-_LARGEST_SCORE, _LARGEST_SCORE)
-            contenders = products >= scores[-1] if len(rows) == k else slice(None)
-            rows = np.concatenate([rows, fresh[contenders]])
-            scores = np.concatenate([scores, products[contenders]])
-            leaders = np.lexsort((rows, -scores.astype(np.int64)))[:k]
-            rows, scores = rows[leaders], scores[leaders]
-            bound = self.vectors[met[:, -1], dimensions] @ query[dimensions]
-            if len(rows) == k and scores[-1] > max(bound, -_LARGEST_SCORE):
-                break
-        return rows, scores.astype(np.int64), np.count_nonzero(seen)
+            leaders.offer(searching, fresh, _products(queries[searching], self.vectors[fresh].T))
+            scored[searching] += len(fresh)
+            last = self.vectors[met[:, -1], self.dimensions[read]]
+            bounds = _products(weights[np.ix_(searching, read)], last).astype(np.int64)
+            searching = searching[leaders.scores[searching, -1] <= bounds]
+        return leaders.rows, leaders.scores, scored
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix product, saturating at 64 bits."""
+    products = left @ right
+    return products.clip(-_LARGEST_SCORE, _LARGEST_SCORE) if products.dtype == object else products
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Rows padded with zeros: doubles while those multiply exactly, else Python's integers."""
+    """Rows padded with zeros, in the cheapest type that holds every score and bound exactly."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    doubles = matrix.astype(float)
-    return doubles if np.square(doubles).sum(axis=1).max() < 2**52 else matrix.astype(object)
+    sizes = np.abs(matrix.astype(float))
+    largest = (sizes @ sizes.max(axis=0)).max()
+    return matrix.astype(np.float32 if largest < 2**24 else float if largest < 2**52 else object)
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, *, k: int) -> pa.Table:
-    found = [np.zeros((0, 3), np.int64)]
+    found = [np.zeros((3, 0), np.int64)]
     if queries.num_rows and shard.num_rows:
         shard = shard.sort_by("id")
-        ids = shard["id"].to_numpy()
+        ids, query_ids = shard["id"].to_numpy(), queries["id"].to_numpy()
         matrix = _matrix(pa.concat_arrays([*shard["vector"].chunks, *queries["vector"].chunks]))
-        lists = SortedLists(matrix[: len(ids)])
-        for query_id, query in zip(queries["id"].to_numpy(), matrix[len(ids) :]):
-            rows, scores, _ = lists.best(query, k + (query_id in ids))
-            hits = np.column_stack([np.full(len(rows), query_id), ids[rows], scores])
-            found.append(hits[ids[rows] != query_id][:k])
-    return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])
+        lists, asking = SortedLists(matrix[: len(ids)]), matrix[len(ids) :]
+        for first in range(0, len(asking), _QUERIES_ABREAST):
+            part = slice(first, first + _QUERIES_ABREAST)
+            # One more than k, in case a query's own row is among them.
+            rows, scores, _ = lists.best(asking[part], min(k + 1, len(ids)))
+            askers = np.broadcast_to(query_ids[part, None], rows.shape)
+            others = ids[rows] != askers
+            wanted = others & (others.cumsum(axis=1) <= k)
+            found.append(np.stack([askers, ids[rows], scores])[:, wanted])
+    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
 def _dealt(rows: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:

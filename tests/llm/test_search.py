@@ -38,11 +38,26 @@ def test_shards_and_blocks_give_the_exact_result(spark, dimensions, spread):
 def test_the_search_stops_when_the_bound_cannot_beat_the_kth_score():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 3)).astype(float)
     query = np.array([5.0, -3.0, 0.0])
-    rows, _, scored = SortedLists(vectors).best(query, 5)
+    (rows,), _, (scored,) = SortedLists(vectors).best(query[None], 5)
     assert rows.tolist() == np.argsort(-vectors @ query, kind="stable")[:5].tolist()
     assert scored < 2000
 
 
+def test_queries_that_read_side_by_side_each_stop_at_their_own_bound():
+    vectors = np.random.default_rng(1).integers(-1000, 1000, (20_000, 3)).astype(float)
+    queries = np.array([[0.0, 0.0, -1.0], [5.0, -3.0, 0.0], [0.0, 0.0, 0.0]])
+    rows, _, scored = SortedLists(vectors).best(queries, 5)
+    assert rows.tolist() == np.argsort(-queries @ vectors.T, kind="stable")[:, :5].tolist()
+    assert scored[0] < scored[1] < 4000 and scored[2] == len(vectors)
+
+
+@pytest.mark.parametrize("size", [2**11, 2**12, 2**25, 2**27])
+def test_scores_that_differ_by_one_stay_apart_at_the_limits_of_each_number_type(spark, size):
+    vectors = {n: [size, n] for n in range(12)}
+    table = frame(spark, vectors.items(), VECTORS)
+    assert rows_of(top_k(table, table, 3)) == every_pair(vectors, vectors, 3)
+
+
 def test_null_and_non_finite_vectors_take_no_part(spark):
     embeddings = [[0.5, -0.001], [1.0, 1.0], None, [None, 1.0], [math.nan, 1.0], [-math.inf, 0.0]]
     rows = [*enumerate(embeddings), (None, [9.0, 9.0]), (1, [1.0, 1.0]), (1, [2.0, 0.0])]
