@@ -46,8 +46,8 @@ def _timed(payments: DataFrame) -> DataFrame:
     return timed.withColumn("at", F.unix_micros("transaction_ts"))
 
 
-def _by_customer(timed: DataFrame) -> SlicedWindow:
-    return SlicedWindow(["customer_id"], ["at"], like=timed)
+def _by_customer(timed: DataFrame, weight: int = 1) -> SlicedWindow:
+    return SlicedWindow(["customer_id"], ["at"], like=timed, weight=weight)
 
 
 class _Features(NamedTuple):
@@ -135,7 +135,8 @@ def rolling_distincts(payments: DataFrame) -> DataFrame:
     of values is ever held. Null and empty values are not counted.
     """
     timed, at, day = _timed(payments), F.col("at"), micros(DAY)
-    window = _by_customer(timed)
+    # Each payment of a customer that is cut brings up to two edges for every count.
+    window = _by_customer(timed, weight=1 + 2 * len(DISTINCT_COUNTS))
 
     def count_in_one_slice(rows: DataFrame) -> DataFrame:
         """For a customer that is not cut, the payments themselves open and close the spans."""

@@ -6,28 +6,43 @@ answers as a parallel prefix scan:
 
 1. A sample yields points in the sort order that cut each oversized group into slices. All other
    groups are a single slice.
-2. An ordinary window runs inside each slice. This is the only shuffle of the rows.
+2. An ordinary window runs inside each slice. This is the only shuffle of the rows. A larger
+   table gets more slices and more tasks, so what one task sorts does not grow with it.
 3. Each slice of a cut group is summed up in one row, and what precedes a slice is merged into
-   its rows. There are a few such rows per shuffle partition, however large the table is, so
-   they are broadcast.
+   its rows. There are only a few such rows per task, so they are broadcast.
 
 The rows that tie with a cut form a slice of their own. They all get the same answer, from the
 summaries alone, so they can be scattered over tasks however many they are.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paywarden.functions.rows import evaluated_once, flag, is_true
 from paywarden.operators.frames import attach, broadcast_if_few, union_all
 from paywarden.operators.measures import Greatest, Measure, Scope, Total
 from paywarden.operators.skew import SAMPLED_PER_SLICE, load_sample
+from paywarden.session import shuffle_partitions
 from paywarden.workspace import saved_with
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+# A task holds its rows once for each sort order, at a few hundred bytes each.
+_ROWS_PER_TASK = 2**16
+
+
+def _task_count(spark: SparkSession, rows: int) -> int | None:
+    """Enough tasks for so many rows, in whole waves; None if the session's own choice will do.
+
+    Adaptive execution merges partitions down to one per slot by their compressed size, which is
+    a small part of what sorting them takes. It leaves an explicit number alone.
+    """
+    slots = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    waves = math.ceil(rows / (slots * _ROWS_PER_TASK))
+    return waves * slots if waves > 1 else None
 
 
 def _over(frame: WindowSpec) -> Scope:
@@ -82,25 +97,31 @@ class SlicedWindow:
 
     ``like`` is sampled to place the cuts. It is usually the rows that the window will run over,
     but for an aggregate its cheaper input does as well. ``is_cut`` then tells by a row's keys
-    whether its group has several slices.
+    whether its group has several slices. If the caller adds rows to those groups, ``weight`` is
+    the most rows that each of theirs becomes, and they are cut that much finer.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame) -> None:
+    def __init__(
+        self, keys: Sequence[str], order: Sequence[str], like: DataFrame, weight: int = 1
+    ) -> None:
         self.keys = tuple(keys)
         self.order = tuple(order)
         self._slice_key = ("_hash", *keys, "_slice")
         self._position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-        place = F.row_number().over(Window.partitionBy("_hash").orderBy(*order))
-        # About two points per shuffle partition. Fixing them here makes every branch of the
-        # plan, and every retried task, cut in the same places.
-        with load_sample(like, keys, *order) as sample:
+        group = Window.partitionBy("_hash").orderBy(*order)
+        sampled = F.count("*").over(group.rowsBetween(_START, _END))
+        step = max(SAMPLED_PER_SLICE // weight, 1)
+        # A few points per task. Fixing them here makes every branch of the plan, and every
+        # retried task, cut in the same places.
+        with load_sample(like, keys, *order, rows_per_task=_ROWS_PER_TASK) as (sample, size):
             cuts = (
-                sample.withColumn("_place", place)
-                .where(F.col("_place") % SAMPLED_PER_SLICE == 0)
+                sample.withColumns({"_place": F.row_number().over(group), "_sampled": sampled})
+                .where((F.col("_sampled") >= SAMPLED_PER_SLICE) & (F.col("_place") % step == 0))
                 .groupBy("_hash")
                 .agg(F.sort_array(F.collect_set(self._position)).alias("_cuts"))
                 .toArrow()
             )
+        self._tasks = _task_count(like.sparkSession, size)
         self.is_cut = F.xxhash64(*keys).isin(cuts["_hash"].to_pylist())
         self._cuts = like.sparkSession.createDataFrame(cuts) if cuts.num_rows else None
         self._most_cuts = max(map(len, cuts["_cuts"]), default=0)
@@ -137,10 +158,13 @@ class SlicedWindow:
             for output in outputs
         }
         sliced = self._in_slices(rows, lags, "left")
-        sliced = sliced.withColumn("_scatter", F.when(_at_cut(), F.spark_partition_id()))
+        # One column, because Spark drops constants from a window's keys and would shuffle anew.
+        scatter, part = F.when(_at_cut(), F.spark_partition_id()), F.col("_part")
+        sliced = sliced.withColumn("_part", F.xxhash64("_hash", "_slice", scatter))
         # Windows over parts of a slice would otherwise each get a shuffle of their own.
-        result = sliced.repartition(*self._slice_key, "_scatter").withColumns(inside)
-        result = also(result) if also else result
+        result = sliced.repartition(self._tasks, part) if self._tasks else sliced.repartition(part)
+        # In this order, the measures can share the last sort of the further columns.
+        result = (also(result) if also else result).withColumns(inside)
         wanted = [*rows.columns, *(name for name in result.columns if name not in sliced.columns)]
         if self._cuts is not None:
             result = result.where("_counts_0")
@@ -152,7 +176,7 @@ class SlicedWindow:
     def within_slice(self, *columns: str) -> WindowSpec:
         """The rows of one slice that agree in ``columns``: all of a group that is not cut."""
         # The hash leads because Spark sorts on the first eight bytes, which text keys share.
-        return Window.partitionBy(*self._slice_key, "_scatter", *columns).orderBy(*self.order)
+        return Window.partitionBy("_part", *self._slice_key, *columns).orderBy(*self.order)
 
     def _with_carried(
         self, rows: DataFrame, measured: DataFrame, outputs: Sequence[_Output], sparse: bool

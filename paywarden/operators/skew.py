@@ -3,6 +3,7 @@
 A small sample finds them. It only decides how work is divided, and never changes a result.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -36,27 +37,33 @@ def will_be_broadcast(table: DataFrame) -> bool:
 
 
 @contextmanager
-def load_sample(rows: DataFrame, keys: Sequence[str], *columns: str) -> Iterator[DataFrame]:
-    """A sample whose size depends on the number of shuffle partitions and not on the table.
+def load_sample(
+    rows: DataFrame, keys: Sequence[str], *columns: str, rows_per_task: float = math.inf
+) -> Iterator[tuple[DataFrame, int]]:
+    """A sample with a fixed number of rows for each task, and the table's estimated row count.
 
-    Groups appear in it by ``_hash``, so that its rows are small however long the keys are. One
+    There is a task per shuffle partition, and more if each would have over ``rows_per_task``.
+
+    Groups appear by ``_hash``, so that the sample's rows are small however long the keys are. One
     pass draws generously, by the table's estimated size, and the draw is thinned afterwards. Only
     if that estimate proves far too high are the rows counted and drawn again.
     """
-    size = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK * SAMPLED_PER_SLICE
+    per_task = _SLICES_PER_TASK * SAMPLED_PER_SLICE
+    size, needed_rate = shuffle_partitions(rows.sparkSession) * per_task, per_task / rows_per_task
     narrow = rows.select(*keys, *columns)
     with shared_folder(rows.sparkSession).scratch("load") as scratch:
 
-        def draw(rate: float, label: str) -> tuple[DataFrame, int]:
-            drawn = narrow.sample(min(1.0, rate), seed=0)
-            hashed = drawn.select(F.xxhash64(*keys).alias("_hash"), *columns)
-            return saved_with(hashed, F.count("*"), label, scratch)
+        def draw(rate: float, label: str) -> tuple[DataFrame, int, float]:
+            rate = min(1.0, max(rate, needed_rate))
+            hashed = narrow.sample(rate, seed=0).select(F.xxhash64(*keys).alias("_hash"), *columns)
+            return *saved_with(hashed, F.count("*"), label, scratch), rate
 
         rate = size * _MOST_BYTES_PER_ROW / max(_estimated_bytes(narrow), 1)
-        sample, found = draw(rate, "first") if rate > _LEAST_RATE else (None, 0)
+        sample, found, rate = draw(rate, "first") if rate > _LEAST_RATE else (None, 0, rate)
         if rate < 1 and found < size:
-            sample, found = draw(size / max(rows.count(), 1), "second")
-        yield sample.sample(min(1.0, size / max(found, 1)), seed=_THINNING_SEED)
+            sample, found, rate = draw(size / max(rows.count(), 1), "second")
+        kept = min(1.0, max(size / max(found, 1), needed_rate / rate))
+        yield sample.sample(kept, seed=_THINNING_SEED), round(found / rate)
 
 
 def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -64,7 +71,7 @@ def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     There are at most about two such groups per shuffle partition.
     """
-    with load_sample(rows, keys) as sample:
+    with load_sample(rows, keys) as (sample, _):
         sampled = sample.groupBy("_hash").count()
         oversized = sampled.where(F.col("count") >= SAMPLED_PER_SLICE).collect()
     return F.xxhash64(*keys).isin([group["_hash"] for group in oversized])

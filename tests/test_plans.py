@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from paywarden import workspace
-from paywarden.operators import cleaning, graphs, history, scoring
+from paywarden.operators import cleaning, graphs, history, ordered, scoring
 from paywarden.operators.frames import possibly_among
 from paywarden.operators.measures import Total
 from paywarden.operators.ordered import SlicedWindow
 from paywarden.plans.lake_jobs import read_retained
-from paywarden.queries import all_queries
+from paywarden.queries import all_queries, behaviour
 from paywarden.session import overridden
 from paywarden.sources import splits
 from paywarden.sources.folders import Folder
@@ -20,7 +20,7 @@ from paywarden.sources.snapshot import read_table
 from paywarden.streaming.ledger import newly_counted
 from paywarden.streaming.messages import decode_payments
 from tests.builders import land_file, record
-from tests.comparing import plan_of, rows_of
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 # Settings under which the sample's busiest customer is a hot key and nothing can be broadcast.
 AS_IF_HUGE = {
@@ -212,3 +212,23 @@ def test_scratch_space_is_removed_and_nothing_beside_it(spark, tmp_path):
     with folder.scratch("work") as scratch:
         scratch.write_marker("temporary")
     assert folder.names() == ["kept"]
+
+
+@pytest.mark.parametrize("key", ["id div 10", "'all'"], ids=["small groups", "one group"])
+def test_a_task_of_a_sliced_window_does_not_grow_with_the_table(spark, key):
+    table = spark.range(1_500_000).selectExpr(f"{key} AS key", "id AS at")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        window = SlicedWindow(["key"], ["at"], like=table)
+        counted = window.apply(table, through={"n": Total(F.lit(1))})
+        tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("n").alias("rows")).collect()
+    assert sum(task.rows for task in tasks) == 1_500_000
+    assert max(task.rows for task in tasks) < 300_000
+
+
+def test_rolling_distincts_are_exact_in_more_tasks_than_the_session_has_partitions(
+    spark, skewed_dir, monkeypatch
+):
+    monkeypatch.setattr(ordered, "_ROWS_PER_TASK", 200)
+    counted = behaviour.rolling_distinct_features(spark, skewed_dir)
+    assert counted.rdd.getNumPartitions() > 24
+    assert_matches_sql(counted, skewed_dir, behaviour.ROLLING_DISTINCT_FEATURES_SQL)
