@@ -11,38 +11,89 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywarden.llm.batches import chunks
+from paywarden.llm.batches import CHUNK_BYTES, as_lists, bounds_of, chunks, run_starts, tally
 from paywarden.llm.lsh_forest import Forest
 from paywarden.llm.minhash import shingle_sets
+from paywarden.llm.words import mix
 from paywarden.operators.frames import attach, broadcast_if_few
 from paywarden.sources.folders import Folder
 from paywarden.workspace import saved, saved_with
 
+# The text whose shingles a task reduces at once, and the shingles that it then counts at once.
+_REDUCED_BYTES = 4 * CHUNK_BYTES
+_SHINGLES_PER_SHARD = 2**19
+_SHARDED = "sign long, shard long, keys array<long>, groups array<long>"
 
-def _group_shingles(batches: Iterator[pa.RecordBatch], *, width: int) -> Iterator[pa.RecordBatch]:
-    """The shingles of each group, once per chunk however many of its copies have them."""
+
+def _owners(keys: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, with the least and the greatest of the groups that have each."""
+    order = np.argsort(keys)
+    keys, groups = keys[order], groups[order]
+    firsts = run_starts(keys)
+    return keys[firsts], np.minimum.reduceat(groups, firsts), np.maximum.reduceat(groups, firsts)
+
+
+def _in_shards(keys: np.ndarray, groups: np.ndarray, sign: int, shards: int) -> pa.RecordBatch:
+    """A row for each shard of the keys. Two groups prove a key shared, so no more are sent."""
+    keys, least, greatest = _owners(keys.view(np.int64), groups)
+    shared = least != greatest
+    keys, groups = np.append(keys, keys[shared]), np.append(least, greatest[shared])
+    order = np.argsort(keys % shards, kind="stable")
+    numbers, sizes = tally(keys % shards)
+    lists = (as_lists(bounds_of(sizes), values[order]) for values in (keys, groups))
+    columns = [np.full(len(numbers), sign), numbers, *lists]
+    return pa.record_batch(columns, names=["sign", "shard", "keys", "groups"])
+
+
+def _claims(
+    batches: Iterator[pa.RecordBatch], *, width: int, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Keys that add their ``sign`` to a group's count if no other group claims them.
+
+    With -1 they are the shingles themselves, which counts the private ones. With 1 they are
+    hashed together with the group, which counts all; a document that is ``alone`` needs none.
+    """
     for batch in batches:
-        for part in chunks(batch["text"]):
+        for part in chunks(batch["text"], _REDUCED_BYTES):
             sets = shingle_sets(batch["text"][part], width)
-            groups = np.repeat(batch["group"][part].to_numpy(), [len(own) for own in sets])
-            pairs = pa.table({"group": groups, "shingle": np.concatenate(sets).view(np.int64)})
-            distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-
-def _shared_counts(docs: DataFrame, width: int) -> DataFrame:
-    """How many of each group's shingles are ``shared`` with another: all, less its private ones."""
-    rows = docs.select("group", "text")
-    pairs = rows.mapInArrow(partial(_group_shingles, width=width), "group long, shingle long")
-    pairs = pairs.distinct()
-    owners = pairs.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n"))
-    signed = pairs.select("group", F.lit(1).alias("sign")).union(
-        owners.where("n = 1").select("group", F.lit(-1))
+            shingles, sizes = np.concatenate(sets), [len(own) for own in sets]
+            groups = np.repeat(batch["group"][part].to_numpy(), sizes)
+            yield _in_shards(shingles, groups, -1, shards)
+            joined = ~np.repeat(batch["alone"][part].to_numpy(zero_copy_only=False), sizes)
+            shingles, groups = shingles[joined], groups[joined]
+            yield _in_shards(shingles ^ mix(groups.view(np.uint64)), groups, 1, shards)
+
+
+def _undisputed(shard: pa.Table) -> pa.Table:
+    """For each group, the signed number of the shard's keys that it alone claims."""
+    keys, groups = (pc.list_flatten(shard[name]).to_numpy() for name in ("keys", "groups"))
+    _, least, greatest = _owners(keys, groups)
+    groups, counts = tally(least[least == greatest])
+    return pa.table({"group": groups, "count": counts * shard["sign"][0].as_py()})
+
+
+def _shared_counts(
+    members: DataFrame, texts: DataFrame, width: int, size: int, shingles: int
+) -> DataFrame:
+    """How many of each group's shingles are ``shared`` with another: all, less its private ones.
+
+    There are ``size`` members, with so many ``shingles`` together. A passage that a whole crowd
+    has is sent twice per chunk of text, however many groups the chunk holds.
+    """
+    groups = members.groupBy("group").agg(
+        (F.min("doc_id") == F.max("doc_id")).alias("alone"), F.max("n_shingles").alias("count")
     )
-    return signed.groupBy("group").agg(F.sum("sign").alias("shared"))
+    docs = attach(members.select("doc_id", "group").distinct(), groups.drop("count"), ["group"])
+    rows = texts.join(broadcast_if_few(docs, size), "doc_id").select("group", "alone", "text")
+    shards = shingles // _SHINGLES_PER_SHARD + 1
+    claims = rows.mapInArrow(partial(_claims, width=width, shards=shards), _SHARDED)
+    counts = claims.groupBy("sign", "shard").applyInArrow(_undisputed, "group long, count long")
+    counts = counts.union(groups.where("alone").drop("alone"))
+    return counts.groupBy("group").agg(F.sum("count").alias("shared"))
 
 
 def _with_reach(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
@@ -101,11 +152,11 @@ def remaining_comparisons(
     """
     crowds = members.groupBy("crowd").agg((F.min("group") != F.max("group")).alias("mixed"))
     mixed = attach(members, crowds.where("mixed").select("crowd"), ["crowd"], "inner")
-    mixed, size = saved_with(mixed, F.count("*"), "mixed-crowds", scratch)
+    figures = F.struct(F.count("*"), F.sum("n_shingles"))
+    mixed, (size, shingles) = saved_with(mixed, figures, "mixed-crowds", scratch)
     if not size:
         return None
-    docs = texts.join(broadcast_if_few(mixed.select("doc_id", "group").distinct(), size), "doc_id")
-    reaching = _with_reach(mixed, _shared_counts(docs, width), percent)
+    reaching = _with_reach(mixed, _shared_counts(mixed, texts, width, size, shingles), percent)
     contenders = _within_reach(saved(reaching, "contenders", scratch))
     leaves, size = saved_with(_in_block_pairs(contenders, forest), F.count("*"), "blocks", scratch)
     return leaves if size else None

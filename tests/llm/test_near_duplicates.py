@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from paywarden.llm import lsh_forest
+from paywarden.llm import crowds, lsh_forest
 from paywarden.llm.crowds import remaining_comparisons
 from paywarden.llm.lsh_forest import Forest, forest_leaves
 from paywarden.llm.minhash import sketch
@@ -98,6 +98,52 @@ def test_groups_that_share_only_a_passage_are_not_compared(spark, tmp_path):
     assert left_to_compare(spark, tmp_path, texts, [n - n % 2 for n in range(80)]) == []
 
 
+def test_a_common_passage_is_not_sent_once_for_each_group(spark, tmp_path, monkeypatch):
+    rows, size = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def metered(table, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                rows.add(len(batch))
+                size.add(batch.nbytes)
+                yield batch
+
+        return map_in_arrow(table.coalesce(4), counted, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", metered)
+    draw = random.Random(7)
+    passage = prose(draw, 104)
+    texts = [f"{passage} {prose(draw, 20)}" for _ in range(1000)]
+    assert left_to_compare(spark, tmp_path, texts, list(range(1000))) == []
+    assert 0 < rows.value < len(texts)
+    assert size.value < 8 * 100 * len(texts)
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS | TINY_BATCHES])
+def test_shared_shingles_are_counted_exactly_across_shards(spark, monkeypatch, settings):
+    monkeypatch.setattr(crowds, "_SHINGLES_PER_SHARD", 500)
+    draw = random.Random(8)
+    originals = [prose(draw, 60) for _ in range(3)]
+    texts = [edited(draw, originals[n // 30], 2) for n in range(90)] + ["short"]
+    groups = [*range(-10, 10), *[20] * 25, *[21] * 15, *[22] * 30, 23]
+    sets = [set(zip(*(text.split()[n:] for n in range(5)))) or {text} for text in texts]
+
+    def shared(group: int) -> int:
+        inside, outside = set(), set()
+        for owner, own in zip(groups, sets):
+            (inside if owner == group else outside).update(own)
+        return len(inside & outside)
+
+    rows = [(crowd, n, groups[n], len(own)) for n, own in enumerate(sets) for crowd in (0, 1)]
+    members = frame(spark, rows, "crowd long, doc_id long, group long, n_shingles long")
+    shingles = sum(row[-1] for row in rows)
+    with overridden(spark, settings):
+        found = crowds._shared_counts(members, documents(spark, texts), 5, len(rows), shingles)
+        assert rows_of(found) == [(group, shared(group)) for group in sorted(set(groups))]
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS | TINY_BATCHES])
 def test_all_unsettled_pairs_meet_in_small_leaves(spark, tmp_path, settings):
     draw = random.Random(5)
