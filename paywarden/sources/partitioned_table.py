@@ -28,11 +28,9 @@ REPLACED_IN = "replaced_in"
 _BYTES_PER_HASHED_ROW = 100
 _ENTRY, _EMPTIED = "entry.json", "emptied"
 _CONCURRENT_FOLDERS = 16
-# With these options, a partitioned write of no rows leaves its folder without any file.
-_TO_NOTHING = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# A write with these options replaces only its own partitions, with files that readers ignore.
+_AS_MARKERS = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_emptied"}
 
 
 def partition_path(partition_by: Sequence[str] = schemas.ARRIVAL_DAY) -> Column:
@@ -126,15 +124,26 @@ class PartitionedTable:
             self._commit(staging, change, vacated, filled)
 
     def replace_with_nothing(self, partitions: Collection[str]) -> None:
-        """Overwrite partitions with no rows, which a write to the whole table would skip."""
-        self._require_plain(partitions)
-        nothing = self.spark.read.schema(self.schema).parquet()
-
-        def overwrite(partition: str) -> None:
-            writer = self._writer(nothing).partitionBy(*self.partition_by).options(**_TO_NOTHING)
-            writer.save((self.folder / partition).path, mode="overwrite")
+        """Overwrite partitions with no rows, in one job however many they are.
 
-        _each(overwrite, partitions)
+        Spark skips a partition for which a write has nothing. So each gets a blank marker file,
+        which readers ignore as they do ``_SUCCESS``.
+        """
+        self._require_plain(partitions)
+        if not partitions:
+            return
+        if self.partition_by:
+            folders = self.spark.range(1, numPartitions=1).select(
+                F.explode(F.lit(list(partitions))).alias("folder")
+            )
+            values = F.str_to_map("folder", F.lit("/"), F.lit("="))
+            blanks = folders.select(F.lit(""), *(values[n].alias(n) for n in self.partition_by))
+            writer = blanks.write.format("text").options(**_AS_MARKERS)
+        else:
+            # An empty file keeps the schema, which is all that tells the table's columns.
+            writer = self._writer(self.spark.read.schema(self.schema).parquet())
+        writer = writer.partitionBy(*self.partition_by).options(**_UNMARKED)
+        writer.save(self.folder.path, mode="overwrite")
 
     def _require_plain(self, partitions: Collection[str]) -> None:
         """Partition values come from the data, and must not be able to name any other folder."""

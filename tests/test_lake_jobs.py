@@ -247,6 +247,20 @@ def test_a_merge_stopped_while_moving_a_new_day_is_finished(
     assert found == [("kept", "01"), ("moved", "09"), ("new", "09"), ("newer", "09")]
 
 
+def test_any_number_of_days_is_emptied_by_one_job(spark, tmp_path):
+    days = [f"{day:02}" for day in range(1, 21)]
+    lake.write_days(payments_frame(spark, *(payment(day, day=day) for day in days)), str(tmp_path))
+    table, files = PartitionedTable(spark, str(tmp_path), schemas.PROCESSED), data_files(tmp_path)
+    table.replace_with_nothing([])
+    assert data_files(tmp_path) == files
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    earlier_jobs = scheduler.numTotalJobs()
+    table.replace_with_nothing({f"year=2025/month=12/day={day}" for day in days[1:]})
+    assert scheduler.numTotalJobs() - earlier_jobs == 1
+    assert data_files(tmp_path) == files[:1]
+    assert rows_of(table.read(), "transaction_id", "day") == [("01", "01")]
+
+
 def test_a_partition_value_cannot_name_another_folder(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), schemas.PROCESSED)
     with pytest.raises(ValueError, match="partition folder"):
