@@ -15,6 +15,7 @@ from paywarden.functions.keys import ascii_lower
 from paywarden.functions.rows import evaluated_once
 from paywarden.operators.enrichment import look_up
 from paywarden.operators.frames import attach, union_all
+from paywarden.session import overridden
 from paywarden.sources import lake
 from paywarden.sources.folders import Folder
 from paywarden.sources.partitioned_table import PartitionedTable, partition_path
@@ -22,6 +23,12 @@ from paywarden.workspace import saved, saved_with, shared_folder
 
 _BY_DAY = {"processed_history": schemas.STORED_PROCESSED, "features": schemas.FEATURES}
 _RAW = "raw_transactions"
+_RECEIPT_KEY = ("table_name", *schemas.ARRIVAL_DAY)
+# Only Spark's newer Parquet reader answers a count from the files' footers.
+_COUNT_BY_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 def _comparable(customer_id: Column) -> Column:
@@ -41,25 +48,48 @@ def _stored_table(spark: SparkSession, name: str, path: str) -> PartitionedTable
     return PartitionedTable(spark, path, spark.read.parquet(path).schema, sorted(buckets))
 
 
-def _erase(name: str, table: PartitionedTable, ids: DataFrame, scratch: Folder) -> DataFrame:
-    """Remove the listed customers' rows from one table, and return its part of the receipt."""
-    table.open_for_writing()
+def _days(table: PartitionedTable) -> list[str]:
+    return [part for part in schemas.ARRIVAL_DAY if part in table.partition_by]
+
+
+def _marked(name: str, table: PartitionedTable, ids: DataFrame) -> DataFrame:
+    """The table's rows, each with whether its customer is ``listed``."""
     parsed = F.from_json("line", "customer_id string", STANDARD_JSON)
     customer = parsed["customer_id"] if name == _RAW else F.col("customer_id")
     keyed = table.read().withColumn("comparable", evaluated_once(_comparable(customer)))
-    marked = look_up(keyed, ids, "comparable", known="listed")
-    folder = partition_path(table.partition_by)
-    days = [part for part in schemas.ARRIVAL_DAY if part in table.partition_by]
+    return look_up(keyed, ids, "comparable", known="listed")
+
+
+def _stacked(spark: SparkSession, parts: Mapping[str, DataFrame], figures: str) -> DataFrame:
+    """The rows of all parts under the receipt's key; ``figures`` declares their other columns."""
+    key = ", ".join(f"{name} string" for name in _RECEIPT_KEY)
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in parts.items())
+    return union_all([spark.createDataFrame([], f"{key}, {figures}").limit(0), *named])
+
+
+def _erased_per_day(
+    spark: SparkSession, tables: Mapping[str, PartitionedTable], marked: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The ``erased_rows`` of each table and day, and the ``touched`` folders that hold them."""
+    parts = {}
+    for name, table in tables.items():
+        folder = F.when(F.col("listed"), partition_path(table.partition_by))
+        parts[name] = marked[name].select(*_days(table), folder.alias("folder"))
+        if not _days(table):
+            # A blank row puts a master table on the receipt even if it is empty.
+            parts[name] = union_all([parts[name], spark.range(1, numPartitions=1).select()])
+    return (
+        _stacked(spark, parts, "folder string")
+        .groupBy(*_RECEIPT_KEY)
+        .agg(F.count("folder").alias("erased_rows"), F.collect_set("folder").alias("touched"))
+    )
 
-    def per_day(rows: DataFrame, *figures: Column) -> DataFrame:
-        return rows.groupBy(*days).agg(F.lit(name).alias("table_name"), *figures)
 
-    touched = F.collect_set(F.when(F.col("listed"), folder)).alias("touched")
-    before = per_day(marked, F.count_if("listed").alias("erased_rows"), touched)
-    before, touched = saved_with(before, F.flatten(F.collect_list("touched")), name, scratch)
-    table.replace(touched, marked.where(folder.isin(touched) & ~F.col("listed")))
-    after = per_day(table.read(), F.count("*").alias("kept_rows"))
-    return attach(before, after, ["table_name", *days]).fillna({"kept_rows": 0})
+def _kept_per_day(spark: SparkSession, tables: Mapping[str, PartitionedTable]) -> DataFrame:
+    """The ``kept_rows`` of each table and day, read back from the files that are there now."""
+    kept = F.count("*").alias("kept_rows")
+    parts = {name: table.read().groupBy(*_days(table)).agg(kept) for name, table in tables.items()}
+    return _stacked(spark, parts, "kept_rows long")
 
 
 def erase_customers(customers: DataFrame, paths: Mapping[str, str]) -> DataFrame:
@@ -74,10 +104,16 @@ def erase_customers(customers: DataFrame, paths: Mapping[str, str]) -> DataFrame
     """
     spark = customers.sparkSession
     tables = {name: _stored_table(spark, name, path) for name, path in paths.items()}
-    no_day = spark.createDataFrame([], "year string, month string, day string").limit(0)
     with shared_folder(spark).scratch("erasure") as scratch:
         ids = customers.select(_comparable(F.col("customer_id")).alias("comparable")).distinct()
         ids = saved(ids, "ids", scratch)
-        parts = [_erase(name, table, ids, scratch) for name, table in tables.items()]
-        columns = "table_name", *schemas.ARRIVAL_DAY, "erased_rows", "kept_rows"
-        return saved(union_all([no_day, *parts]).select(*columns), "erasure-receipt")
+        marked = {name: _marked(name, tables[name].open_for_writing(), ids) for name in tables}
+        folders = F.collect_list(F.struct("table_name", "touched"))
+        before, days = saved_with(_erased_per_day(spark, tables, marked), folders, "days", scratch)
+        for name, table in tables.items():
+            touched = [folder for day in days if day.table_name == name for folder in day.touched]
+            stays = partition_path(table.partition_by).isin(touched) & ~F.col("listed")
+            table.replace(touched, marked[name].where(stays))
+        with overridden(spark, _COUNT_BY_FOOTERS):
+            receipt = attach(before.drop("touched"), _kept_per_day(spark, tables), _RECEIPT_KEY)
+            return saved(receipt.fillna({"kept_rows": 0}), "erasure-receipt")

@@ -2,17 +2,19 @@
 
 import gzip
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from paywarden import commands, schemas
-from paywarden.plans import lake_jobs
+from paywarden.plans import erasure, lake_jobs
 from paywarden.plans.erasure import erase_customers
 from paywarden.plans.master_data import CustomerTable
+from paywarden.session import overridden
 from paywarden.sources import lake
 from paywarden.sources.folders import Folder
 from tests.builders import data_files, frame, land_file, payment, payments_frame, record
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 OWNERS = {"01": ["stays", None], "02": [" GONE ", "stays", "stays", "gone\t"], "03": ["gone"]}
 
@@ -54,6 +56,43 @@ def test_only_the_listed_customer_s_rows_and_days_change(spark, paths, tmp_path,
     assert [line.split("\t")[4] for line in lines] == ["0"] * 8
 
 
+def test_all_tables_are_searched_together_and_parquet_is_counted_by_footers(
+    spark, paths, monkeypatch
+):
+    plans, save, settings = [], erasure.saved, spark.conf.getAll
+
+    def explain_and_save(rows, *place):
+        plans.append(plan_of(rows, "formatted"))
+        return save(rows, *place)
+
+    monkeypatch.setattr(erasure, "saved", explain_and_save)
+    monkeypatch.setattr(erasure, "saved_with", Mock(wraps=erasure.saved_with))
+    erase(spark, paths)
+    assert erasure.saved_with.call_count == 1
+    assert plans[-1].count("PushedAggregation: [COUNT(*)]") == 4
+    assert spark.conf.getAll == settings
+
+
+def test_the_receipt_shows_rows_that_a_rewrite_has_lost(spark, paths, monkeypatch):
+    monkeypatch.setattr(Folder, "move_to", lambda source, target: None)
+    names = "features", "raw_transactions"
+    days = ("01", 0, 2), ("02", 1, 0), ("03", 1, 0)
+    receipt = erase(spark, {name: paths[name] for name in names})
+    assert receipt == [(name, *day) for name in names for day in days]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_empty_tables_and_odd_lines_are_accounted_for(spark, tmp_path, broadcast_bytes):
+    paths = {name: str(tmp_path / name) for name in ("accounts", "features", "raw_transactions")}
+    lake.replace_table(frame(spark, [], schemas.ACCOUNTS), paths["accounts"])
+    lake_jobs.write_features("score", payments_frame(spark), paths["features"])
+    gone, nobody = record("t", customer_id="gone"), record(None, customer_id=None)
+    # The broken line is made up for the test.
+    land_file(tmp_path / "raw_transactions", "01", "a", gone, gone, nobody, nobody, "", "{broken")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert erase(spark, paths) == [("accounts", None, 0, 0), ("raw_transactions", "01", 2, 3)]
+
+
 @pytest.mark.parametrize(("name", "kept"), [("accounts", 1), ("raw_transactions", 5)])
 def test_an_erasure_stopped_after_emptying_loses_nothing(spark, paths, monkeypatch, name, kept):
     def stop(source, target):
