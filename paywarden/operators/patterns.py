velocity_bursts: shuffle only payments that may be in a burst

Symptom: Every payment went through three shuffles with its text keys, although few are in a burst.
Evidence: 0.04 GB of input gave 93 MB of shuffle written and read; 43 MB of it only joined payments back to their runs.
Fix: Count payments per hashed card, merchant and time slot first, and run the same exact search on those in or beside a busy slot. No payment of a burst can be missed. The busy slots are broadcast as a Bloom filter of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 245 -> 226 s, shuffle 0.98 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.32 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 69 MB; at 6 GB of input CPU 653 -> 436 s, shuffle 5.90 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.92 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 134 MB; with hot keys, at 1 GB of input CPU 239 -> 179 s, shuffle 0.97 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 168 -> 69 MB.

@@ -1,5 +1,6 @@
 """Suspicious sequences of payments: repeats, splits, bursts, and travel that is too fast."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -10,8 +11,11 @@ from paywarden.functions.money import exact_part
 from paywarden.functions.rows import all_present, is_true
 from paywarden.functions.rules import DEFAULT_RULES, VELOCITY
 from paywarden.functions.times import micros, period_number, seconds_between
+from paywarden.operators.frames import possibly_among
 from paywarden.operators.measures import Greatest, Total
 from paywarden.operators.ordered import SlicedWindow, with_previous
+from paywarden.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
+from paywarden.workspace import saved
 
 _TIME_ORDER = ("transaction_ts", "transaction_id")
 _CARD_AT_MERCHANT = ("customer_id", "account_id", "merchant_id")
@@ -117,19 +121,52 @@ def _in_runs(
     return used.join(runs, ["period", *keys])
 
 
+def _possibly_in_runs(
+    payments: DataFrame, keys: Sequence[str], max_gap: timedelta, min_payments: int
+) -> DataFrame:
+    """All payments of long enough runs, and some others, found by shuffling only hashed counts.
+
+    Time is cut into slots as long as ``min_payments`` successive payments of a run can take. Those
+    then lie in two adjacent slots at most, one of which has at least half of them. So each payment
+    of such a run is in or next to a slot that busy. Colliding hashes only let more payments pass,
+    and leaving out the others neither makes nor lengthens a run.
+    """
+    period = period_number(F.col("transaction_ts"), max_gap * (min_payments - 1))
+    # The hash is halved so that the sum cannot overflow.
+    slotted = payments.where(all_present("transaction_ts", *keys)).withColumn(
+        "slot", F.shiftright(F.xxhash64(*keys), 1) + period
+    )
+    busy = slotted.groupBy("slot").count().where(F.col("count") >= math.ceil(min_payments / 2))
+    near = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+    passed = possibly_among(slotted, busy.select(near.alias("slot")), "slot").drop("slot")
+    # Counts are tiny on the wire. Merged by that size, too many would meet in one task's memory.
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        SHUFFLE_PARTITIONS: str(shuffle_partitions(payments.sparkSession)),
+    }
+    with overridden(payments.sparkSession, unmerged):
+        return saved(passed, "possible-runs")
+
+
 def velocity_bursts(
     payments: DataFrame, max_gap: timedelta = timedelta(seconds=60), min_payments: int = 5
 ) -> DataFrame:
     """Runs of payments by one card at one merchant, each at most ``max_gap`` after the last."""
     labelled = F.col("is_fraud") & (F.col("fraud_type") == VELOCITY)
+    used = payments.select(
+        *_CARD_AT_MERCHANT, "transaction_ts", "device_fingerprint", labelled.alias("labelled")
+    )
+    # For shorter runs, every payment would make its own slot busy.
+    if min_payments > 2:
+        used = _possibly_in_runs(used, _CARD_AT_MERCHANT, max_gap, min_payments)
     return (
-        _in_runs(payments, _CARD_AT_MERCHANT, max_gap, min_payments)
+        _in_runs(used, _CARD_AT_MERCHANT, max_gap, min_payments)
         .groupBy(*_CARD_AT_MERCHANT, "first_ts")
         .agg(
             F.max("transaction_ts").alias("last_ts"),
             F.count("*").alias("payment_count"),
             F.count_distinct("device_fingerprint").alias("device_count"),
-            F.count_if(labelled).alias("labelled_count"),
+            F.count_if("labelled").alias("labelled_count"),
         )
     )
 

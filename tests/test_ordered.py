@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,31 @@ def test_a_burst_is_whole_across_midnight_and_ends_after_a_longer_gap(spark):
     assert rows_of(bursts, "first_ts", "last_ts", "payment_count") == [(times[0], times[120], 121)]
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 6])
+def test_the_slowest_bursts_are_whole_wherever_on_the_clock_they_begin(spark, size):
+    starts = [after(days=days, seconds=s) for days in (0, -30_000) for s in range(0, 300, 20)]
+    runs = {
+        f"{start} {length}": [start + timedelta(minutes=minute) for minute in range(length)]
+        for start in starts
+        for length in (size - 1, size, size + 1, 2 * size + 1)
+    }
+    rows = [payment("t", customer_id=who, transaction_ts=at) for who in runs for at in runs[who]]
+    bursts = patterns.velocity_bursts(payments_frame(spark, *rows), min_payments=size)
+    expected = [(who, run[0], run[-1], len(run)) for who, run in runs.items() if len(run) >= size]
+    found = rows_of(bursts, "customer_id", "first_ts", "last_ts", "payment_count")
+    assert found == sorted(expected)
+
+
+def test_a_burst_counts_repeated_rows_and_empty_text_but_no_null_keys(spark):
+    rows = [payment("t", merchant_id="", device_fingerprint=name) for name in (None, "", "a")]
+    rows += [payment("t", merchant_id="", is_fraud=True, fraud_type="VELOCITY")] * 2
+    rows.append(payment("t", merchant_id="", is_fraud=None, fraud_type="VELOCITY"))
+    for name in ("customer_id", "account_id", "merchant_id", "transaction_ts"):
+        rows += [payment("t", **{name: None})] * 5
+    bursts = patterns.velocity_bursts(payments_frame(spark, *rows))
+    assert rows_of(bursts, "payment_count", "device_count", "labelled_count") == [(6, 3, 2)]
+
+
 def test_clipping_goes_on_for_as_many_rounds_as_it_takes(spark):
     amounts = [1.0] * 30 + [10.0**power for power in range(1, 41)]
     rows = [payment(f"t{number}", amount=amount) for number, amount in enumerate(amounts)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paywarden import workspace
-from paywarden.operators import cleaning, graphs, history, ordered, scoring
+from paywarden.operators import cleaning, graphs, history, ordered, patterns, scoring
 from paywarden.operators.frames import possibly_among
 from paywarden.operators.measures import Total
 from paywarden.operators.ordered import SlicedWindow
@@ -19,7 +19,7 @@ from paywarden.sources.folders import Folder
 from paywarden.sources.snapshot import read_table
 from paywarden.streaming.ledger import newly_counted
 from paywarden.streaming.messages import decode_payments
-from tests.builders import land_file, record
+from tests.builders import after, land_file, payment, payments_frame, record
 from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 # Settings under which the sample's busiest customer is a hot key and nothing can be broadcast.
@@ -141,6 +141,15 @@ def test_history_features_read_the_payments_few_times(
     assert read.value <= passes * payments.count()
 
 
+def test_payments_far_from_any_burst_are_not_shuffled_in_search_of_runs(spark):
+    burst = [payment("t", transaction_ts=after(seconds=n)) for n in range(5)]
+    lone = [payment("t", transaction_ts=after(hours=n)) for n in range(1, 5000)]
+    with overridden(spark, AS_IF_HUGE):
+        bursts = patterns.velocity_bursts(payments_frame(spark, *burst, *lone))
+        assert sum(map(sum, shuffle_sizes(bursts))) < 5000
+    assert rows_of(bursts, "payment_count") == [(5,)]
+
+
 def test_stored_rows_are_screened_against_a_change_without_a_shuffle(spark):
     stored, change = spark.range(200_000), spark.range(0, 400_000, 2000)
     screened = possibly_among(stored, change, "id")
