@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywarden import schemas
-from paywarden.operators.cleaning import DETAILS, TIMING, clean, precedence_key
+from paywarden.operators.cleaning import DETAILS, TIMING, clean, complete_rows, precedence_key
 from paywarden.operators.frames import possibly_among, union_all
 from paywarden.sources.partitioned_table import REPLACED_IN, PartitionedTable, partition_path
 from paywarden.workspace import saved_with, shared_folder
@@ -56,8 +56,9 @@ def merge_into_processed(raw: DataFrame, processed_path: str) -> DataFrame:
     spark, merge_id = raw.sparkSession, uuid.uuid4().hex
     table = PartitionedTable(spark, processed_path, schemas.STORED_PROCESSED).open_for_writing()
     with shared_folder(spark).scratch("merge") as scratch:
-        new, days = saved_with(clean(raw), F.collect_set(partition_path()), "new", scratch)
-        rivals = new.join(_stored_rivals(table, new, days), "transaction_id", "left")
+        # Saved before they are cleaned, so that cleaning and the join share one shuffle by id.
+        new, days = saved_with(complete_rows(raw), F.collect_set(partition_path()), "new", scratch)
+        rivals = clean(new).join(_stored_rivals(table, new, days), "transaction_id", "left")
         winners = rivals.where(F.isnull(REPLACED_IN) | _beats_stored())
         table.upsert(winners.withColumn("merge_id", F.lit(merge_id)), "transaction_id", merge_id)
     changes = table.read().where(F.col("merge_id") == merge_id)

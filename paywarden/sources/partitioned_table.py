@@ -27,6 +27,9 @@ REPLACED_IN = "replaced_in"
 
 _BYTES_PER_HASHED_ROW = 100
 _ENTRY, _EMPTIED = "entry.json", "emptied"
+# An upsert writes its rows, and apart from them the keys that they replace, in the same pass.
+_KEY_ONLY = "key_only"
+_ADDED, _OUTGOING = f"added/{_KEY_ONLY}=false", f"added/{_KEY_ONLY}=true"
 _CONCURRENT_FOLDERS = 16
 _UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # A write with these options replaces only its own partitions, with files that readers ignore.
@@ -44,6 +47,13 @@ def _each(action: Callable, *arguments: Collection) -> None:
         list(pool.map(action, *arguments))
 
 
+def _with_outgoing_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, and for each that replaces a stored one a further row with only its ``key``."""
+    copies = F.when(F.isnull(REPLACED_IN), F.lit([False])).otherwise(F.lit([False, True]))
+    others = {name: F.when(~F.col(_KEY_ONLY), F.col(name)) for name in rows.columns if name != key}
+    return rows.withColumn(_KEY_ONLY, F.explode(copies)).withColumns(others)
+
+
 class PartitionedTable:
     """Partitions are days or hash buckets: few enough to list, and named by their folders.
 
@@ -108,14 +118,16 @@ class PartitionedTable:
         replaces = F.isnotnull(REPLACED_IN)
         with self._pending.scratch("change") as staging:
             added = self._stage(
-                self._clustered(rows),
+                self._clustered(_with_outgoing_keys(rows, key), _KEY_ONLY),
                 staging / "added",
+                _KEY_ONLY,
+                filled=F.collect_set(F.when(~F.col(_KEY_ONLY), partition_path(self.partition_by))),
                 vacated=F.collect_set(REPLACED_IN),
                 key_bytes=F.sum(F.when(replaces, F.octet_length(key) + _BYTES_PER_HASHED_ROW)),
             )
-            vacated, filled = added["vacated"], {"added": added["filled"]}
+            vacated, filled = added["vacated"], {_ADDED: added["filled"]}
             if vacated:
-                outgoing = self._staged(staging / "added").where(replaces).select(key)
+                outgoing = self._staged(staging / _OUTGOING).select(key)
                 if added["key_bytes"] <= BROADCAST_BYTES:
                     kept = self.read(vacated).join(F.broadcast(outgoing), key, "left_anti")
                 else:
@@ -160,15 +172,20 @@ class PartitionedTable:
     def _occupied(self) -> Column:
         return F.collect_set(partition_path(self.partition_by))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+    def _clustered(self, rows: DataFrame, *further: str) -> DataFrame:
+        return rows.select(*self.schema.names, *further).hint("rebalance", *self.partition_by)
 
-    def _stage(self, rows: DataFrame, folder: Folder, **figures: Column) -> dict[str, Any]:
-        """Add rows to the journal; return the partitions that they ``filled``, and ``figures``."""
-        figures["filled"] = self._occupied()
+    def _stage(
+        self, rows: DataFrame, folder: Folder, *apart: str, **figures: Column
+    ) -> dict[str, Any]:
+        """Add rows to the journal; return the partitions that they ``filled``, and ``figures``.
+
+        The ``apart`` columns become folders above those of the partitions.
+        """
+        figures.setdefault("filled", self._occupied())
         observation = Observation()
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-        self._writer(rows).partitionBy(*self.partition_by).save(folder.path)
+        self._writer(rows).partitionBy(*apart, *self.partition_by).save(folder.path)
         return observation.get
 
     def _staged(self, folder: Folder) -> DataFrame:

@@ -28,7 +28,7 @@ from tests.builders import (
     raw_row,
     record,
 )
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.snapshots import awkward_tables
 
 EARLIER = "2025-12-01T11:00:00Z"
@@ -195,6 +195,46 @@ def test_a_merge_rewrites_only_the_days_that_change(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_a_merge_shuffles_by_id_once_and_reads_back_only_replaced_keys(
+    spark, tmp_path, monkeypatch
+):
+    plans, read_back = [], []
+    upsert, staged = PartitionedTable.upsert, PartitionedTable._staged
+
+    def explain_and_upsert(table, rows, *arguments):
+        plans.append(plan_of(rows))
+        upsert(table, rows, *arguments)
+
+    def note_what_is_read(table, folder):
+        read_back.extend(rows_of(staged(table, folder), "transaction_id"))
+        return staged(table, folder)
+
+    monkeypatch.setattr(PartitionedTable, "upsert", explain_and_upsert)
+    monkeypatch.setattr(PartitionedTable, "_staged", note_what_is_read)
+    lake.write_days(payments_frame(spark, payment("old")), str(tmp_path))
+    raw = raw_frame(spark, raw_row("old", amount=9.0), raw_row("new"), raw_row("newer"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge.merge_into_processed(raw, str(tmp_path))
+    assert read_back == [("old",)]
+    from_join_to_cleaning = plans[0][plans[0].index("SortMergeJoin") : plans[0].index("Window")]
+    assert "Exchange" not in from_join_to_cleaning
+
+
+def test_a_merge_of_odd_rows_into_one_day_keeps_each_winner_once(spark, tmp_path):
+    stored = payment("stays"), payment(""), payment("untimed", transaction_ts=None)
+    lake.write_days(payments_frame(spark, *stored), str(tmp_path))
+    incomplete = [raw_row(None), raw_row("stays", transaction_ts=EARLIER, amount=None)]
+    complete = [raw_row("", amount=9.0), raw_row("untimed"), raw_row("new", transaction_ts=None)]
+    raw = raw_frame(spark, *incomplete, *complete, *complete, raw_row("stays", day="02"))
+    merged = merge.with_merge_actions(merge.merge_into_processed(raw, str(tmp_path)), str(tmp_path))
+    assert rows_of(merged, "transaction_id", "day", "amount", "merge_action") == [
+        ("", "01", 9.0, "updated"),
+        ("new", "01", 10.0, "inserted"),
+        ("stays", "01", 10.0, "unchanged"),
+        ("untimed", "01", 10.0, "updated"),
+    ]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, partitioned_table.BROADCAST_BYTES])
 def test_merging_in_portions_equals_one_cleaning(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(partitioned_table, "BROADCAST_BYTES", broadcast_bytes)
